@@ -1,0 +1,90 @@
+"""Embedding profiles and answering look-alike requests as they arrive."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kinscope.operators.accounts import newest_lines
+from kinscope.operators.joins import join_many_to_one
+from kinscope.operators.preprocessing import vector_slots
+from kinscope.operators.ranking import with_similarity_score
+from kinscope.operators.search import ExactSearch
+from kinscope.plans.book import SavedBook
+from kinscope.session import run_concurrently
+from kinscope.sources.feature_files import parse_feature_lines, quarantine
+from kinscope.sources.saved import AppendedTable, KeyedTable
+from kinscope.sources.workspace import checkpointed, counted_checkpoint, work_folder
+from kinscope.streaming.feeds import Feed, start, stream_table
+
+
+def keep_profile_embeddings(
+    lines: DataFrame,
+    embed: Callable[[DataFrame, Sequence[str]], DataFrame],
+    folder: str,
+    interval: str | None = None,
+) -> Feed:
+    """Keep the embedding of each account's highest good line, and set broken lines aside.
+
+    `embed(rows, keys)` applies frozen statistics and a frozen model. The store itself prefers the
+    higher line, so a late line cannot undo a newer one and no batch has to read the store.
+    """
+    spark = lines.sparkSession
+    store = KeyedTable(spark, f"{folder}/table", ["account_id"], newest_by="line_id")
+
+    def embed_batch(rows: DataFrame, label: str) -> None:
+        good, broken = parse_feature_lines(rows)
+        writes = [
+            lambda: store.upsert(embed(newest_lines(good), ["account_id", "line_id"]), label),
+            lambda: quarantine(spark, folder).upsert(broken, label),
+        ]
+        run_concurrently(spark, writes)
+
+    return Feed(start(lines, folder, embed_batch, interval), store)
+
+
+def answer_requests(
+    requests: DataFrame, search: ExactSearch, folder: str, interval: str | None = None
+) -> Feed:
+    """Answer each request id once, in `answers`; those without an answer go to `unanswered`.
+
+    An account is searched once per batch, however many of the batch's requests name it.
+    """
+    spark = requests.sparkSession
+    answers = AppendedTable(spark, f"{folder}/answers")
+    unanswered = AppendedTable(spark, f"{folder}/unanswered")
+
+    def answer_batch(rows: DataFrame, label: str) -> None:
+        rows, count = counted_checkpoint(rows)
+        entries = F.collect_list(F.struct("rank", "account_id", "similarity_score")).alias("entries")
+        lists = with_similarity_score(search.for_accounts(rows)).groupBy("query_id").agg(entries)
+        asked = rows.selectExpr("request_id", "account_id AS query_id")
+        outcomes = checkpointed(join_many_to_one(asked, lists, "query_id", "left", count))
+        found = outcomes.selectExpr("request_id", "query_id", "inline(entries)")
+        missed = outcomes.where("entries IS NULL").selectExpr("request_id", "query_id AS account_id")
+        run_concurrently(
+            spark, [lambda: answers.append(found, label), lambda: unanswered.append(missed, label)]
+        )
+
+    return Feed(start(requests.dropDuplicates(["request_id"]), folder, answer_batch, interval), answers)
+
+
+def stream_profile_embeddings(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Each delivered account's newest embedding, after catching up with the stream of lines."""
+    book = SavedBook(spark, data_dir, work_folder(spark, work_dir))
+    folder = f"{book.work_dir}/streams/profile_embeddings"
+    lines = stream_table(spark, data_dir, "profile_lines", folder)
+    store = keep_profile_embeddings(lines, book.embed, folder).result()
+    return vector_slots(store.select("account_id", "embedding", "line_id"), "embedding")
+
+
+def stream_recommendations(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The look-alikes for each request, after catching up with the stream of requests."""
+    folder = f"{work_folder(spark, work_dir)}/streams/recommendations"
+    requests = stream_table(spark, data_dir, "lookalike_requests", folder)
+    search = ExactSearch(SavedBook(spark, data_dir).embeddings)
+    return answer_requests(requests, search, folder).result()
