@@ -6,10 +6,10 @@ from kinscope.plans.model_sql import ALL_BUCKETS, forward
 from kinscope.plans.profiles_sql import PROFILES, preprocessing, slots
 
 
-def unit_length(rows: str) -> str:
+def unit_length(rows: str, floor: float = 1e-12) -> str:
     """Rows with their `embedding` scaled to length 1, and its former `norm`."""
     return f"""
-    SELECT * REPLACE (list_transform(embedding, lambda x: x / greatest(norm, 1e-12)) AS embedding)
+    SELECT * REPLACE (list_transform(embedding, lambda x: x / greatest(norm, {floor})) AS embedding)
     FROM (SELECT *, {NORM} AS norm FROM ({rows}))"""
 
 

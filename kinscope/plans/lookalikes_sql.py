@@ -16,7 +16,7 @@ EXAMPLE = "FROM pool WHERE account_id = 9579"
 
 def directions(rows: str) -> str:
     """The rows whose embedding is not all zero, at unit length."""
-    return f"FROM ({unit_length(rows)}) WHERE norm > 0"
+    return f"FROM ({unit_length(rows, floor=0)}) WHERE norm > 0"
 
 
 def lists(

@@ -13,6 +13,7 @@ from kinscope.sources.saved import MARK_SUCCESS, KeyedTable, SavedTable
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
