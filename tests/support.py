@@ -1,6 +1,8 @@
 """Helpers shared by the tests: DuckDB comparisons, small tables and brute-force answers."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -46,6 +48,29 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def read_rows(data_dir: str, table: str) -> list[tuple]:
+    """The declared columns of a table's rows."""
+    rows = pq.read_table(Path(data_dir, f"{table}.parquet"), columns=list(TABLES[table]))
+    return [tuple(row.values()) for row in rows.to_pylist()]
+
+
+def with_extra_rows(data_dir: str, extra: Mapping[str, list[tuple]], folder: Path) -> str:
+    """A copy of a data folder with more rows in some tables."""
+    return write_tables(folder, {t: read_rows(data_dir, t) + extra.get(t, []) for t in TABLES})
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def fail(*_args, **_options):
+    """Stands in for a step that must not run, or that is cut short."""
+    raise RuntimeError("stopped by the test")
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder, computed without spilling."""
     with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as database:

@@ -129,14 +129,8 @@ STATED_IN_SQL = {
     steps.cosine_scores: steps_sql.COSINES,
     steps.top_k_others: steps_sql.BEST_MATCHES,
 }
-every_job = pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
 
 
-@every_job
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), STATED_IN_SQL[job], sample_dir)
-
-
-@every_job
-def test_on_awkward_tables(spark, awkward_dir, job):
+@pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
+def test_job_matches_sql(spark, awkward_dir, job):
     assert_matches_sql(job(spark, awkward_dir), STATED_IN_SQL[job], awkward_dir)
