@@ -3,14 +3,6 @@
 import numpy as np
 import pyarrow as pa
 
-from kinscope.rules import TIE_DIGITS
-
-# One matrix product covers this many queries and candidates, which keeps it in the CPU cache.
-TILE_QUERIES = 128
-TILE_CANDIDATES = 2048
-# Scores are screened by the maximum of each run of this many candidates.
-RUN_LENGTH = 16
-
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix of doubles."""
@@ -22,8 +14,12 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as an Arrow column with one list per row."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return ragged_lists(np.full(len(matrix), matrix.shape[1]), matrix.ravel())
+
+
+def ragged_lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """Values cut into consecutive lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)
 
 
 def unit_rows(matrix: np.ndarray, floor: float = 0.0) -> np.ndarray:
@@ -35,51 +31,3 @@ def unit_rows(matrix: np.ndarray, floor: float = 0.0) -> np.ndarray:
 def sum_by_label(matrix: np.ndarray, labels: np.ndarray, label_count: int) -> np.ndarray:
     """The sum of the rows that carry each label from 0 to `label_count` - 1."""
     return np.stack([np.bincount(labels, column, label_count) for column in matrix.T], axis=1)
-
-
-def best_matches(
-    queries: np.ndarray, candidates: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and cosines of each unit query's `count` best unit candidates, best first.
-
-    Of tied candidates the earlier one wins, so pass them in ascending order of id.
-    """
-    count = min(count, len(candidates))
-    positions = np.empty((len(queries), count), np.int64)
-    cosines = np.empty((len(queries), count))
-    offsets = range(0, len(candidates), TILE_CANDIDATES)
-    for start in range(0, len(queries) if count else 0, TILE_QUERIES):
-        rows = slice(start, start + TILE_QUERIES)
-        tiles = [_screen_tile(queries[rows], candidates, offset, count) for offset in offsets]
-        places, scores = (np.concatenate(parts, axis=1) for parts in zip(*tiles))
-        best = _leading_columns(scores, count)
-        positions[rows] = np.take_along_axis(places, best, axis=1)
-        cosines[rows] = np.take_along_axis(scores, best, axis=1)
-    return positions, cosines
-
-
-def _screen_tile(
-    queries: np.ndarray, candidates: np.ndarray, offset: int, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and scores of the `count` best runs of a tile, which hold its best candidates."""
-    tile = candidates[offset : offset + TILE_CANDIDATES]
-    runs = -(-len(tile) // RUN_LENGTH)
-    scores = np.empty((runs * RUN_LENGTH, len(queries)))
-    scores[len(tile) :] = -np.inf
-    np.matmul(tile, queries.T, out=scores[: len(tile)])
-    peaks = scores.reshape(runs, RUN_LENGTH, -1).max(axis=1).T
-    best_runs = np.sort(_leading_columns(peaks, min(count, runs)), axis=1)
-    places = (best_runs[:, :, None] * RUN_LENGTH + np.arange(RUN_LENGTH)).reshape(len(queries), -1)
-    return places + offset, scores.take(places * len(queries) + np.arange(len(queries))[:, None])
-
-
-def _leading_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    """Each row's `count` highest columns, highest first; the leftmost of tied ones leads."""
-    keys = np.multiply(scores, 10.0**TIE_DIGITS, order="C")
-    np.rint(keys, out=keys)
-    rows = np.arange(len(keys))
-    leaders = np.empty((len(keys), count), np.int64)
-    for place in range(count):
-        leaders[:, place] = keys.argmax(axis=1)
-        keys[rows, leaders[:, place]] = -np.inf
-    return leaders

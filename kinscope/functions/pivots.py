@@ -1,21 +1,23 @@
 """The geometry of cells: each unit vector belongs to the cell of its nearest pivot."""
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 
+from kinscope.functions.matching import single_precision_error
 from kinscope.functions.matrices import sum_by_label, unit_rows
 
 PIVOT_PASSES = 5
 # Scores are computed for about this many pairs at a time.
-CHUNK_PAIRS = 262_144
+CHUNK_PAIRS = 524_288
 # Bounds are widened by this much, which is more than rounding errors and tied scores amount to.
 SLACK = 1e-7
 
 
 def score_chunks(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Slices of `rows`, each with its dot products against all of `others`."""
-    step = max(CHUNK_PAIRS // len(others), 32)
+    step = max(CHUNK_PAIRS // max(len(others), 1), 32)
     for start in range(0, len(rows), step):
         yield slice(start, start + step), rows[start : start + step] @ others.T
 
@@ -34,10 +36,13 @@ def nearest_pivots(rows: np.ndarray, pivots: np.ndarray, count: int = 1) -> np.n
 def fit_pivots(sample: np.ndarray, count: int, min_members: int) -> np.ndarray:
     """Up to `count` pivots from a shuffled sample, by a few passes of spherical k-means.
 
-    Pivots start on sample rows, so dense regions get more of them. A pivot with too few rows is
-    dropped, which only adds to the other cells.
+    Pivots start on sample rows, so dense regions get more of them; copies count once. A pivot
+    with too few rows is dropped, which only adds to the other cells.
     """
-    pivots = sample[:count]
+    if not len(sample):
+        return np.eye(1, sample.shape[1])
+    different = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
+    sample, pivots = different, different[: ceil(count * len(different) / len(sample))]
     for _ in range(PIVOT_PASSES):
         sums = sum_by_label(sample, nearest_pivots(sample, pivots)[:, 0], len(pivots))
         pivots = unit_rows(np.where(sums.any(axis=1, keepdims=True), sums, pivots))
@@ -76,5 +81,5 @@ def might_reach(queries: np.ndarray, floors: np.ndarray, members: np.ndarray) ->
     """
     peaks = np.empty(len(queries))
     for chunk, scores in score_chunks(queries.astype(np.float32), members.astype(np.float32)):
-        peaks[chunk] = scores.max(axis=1)
-    return peaks >= floors - (members.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        peaks[chunk] = scores.max(axis=1, initial=-np.inf)
+    return peaks >= floors - single_precision_error(members.shape[1])

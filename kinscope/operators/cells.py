@@ -5,6 +5,7 @@ that geometry cannot rule out (Lu et al., VLDB 2012); the approximate search to
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from math import ceil, isqrt
 
 import numpy as np
@@ -13,82 +14,70 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinscope.functions.matching import MATCHES, candidate_block, directions, match
-from kinscope.functions.matrices import to_lists, to_matrix
+from kinscope.functions.matching import MATCHES, TIE_MARGIN, candidate_block, directions, match
+from kinscope.functions.matrices import ragged_lists, to_lists, to_matrix
 from kinscope.functions.pivots import fit_pivots, might_reach, nearest_pivots, reachable_cells
+from kinscope.functions.sampling import uniform_draw
 from kinscope.operators.ranking import top_per_list
 from kinscope.session import small_frame
-from kinscope.sources.workspace import checkpointed, counted_checkpoint
+from kinscope.sources.workspace import checkpointed
 
-# Cells are planned at this size, or at the square root of the table's size times CELL_GROWTH if
-# that is more. The pivots are broadcast, and are fitted on a sample; both have a fixed ceiling.
+# Cells are planned at MIN_CELL_ROWS, or at CELL_GROWTH times the square root of the table's size
+# if that is more. The pivots are broadcast and are fitted on a sample; both have a fixed ceiling.
 MIN_CELL_ROWS = 1_024
 CELL_GROWTH = 4
 MAX_CELLS = 16_384
 SAMPLE_ROWS_PER_CELL = 64
 MAX_SAMPLE_ROWS = 262_144
 
-# A task joins at most about this many members of a cell with this many of its queries. A crowded
-# or popular cell is cut into as many such tiles as it takes.
-TILE_MEMBERS = 16_384
-TILE_QUERIES = 32_768
-QUERIES_PER_TASK = 262_144
+# A tile pairs a block of a cell's members with a stripe of its queries. However crowded or
+# popular the cell, no tile is larger than this.
+BLOCK_MEMBERS = 16_384
+STRIPE_QUERIES = 16_384
+ROWS_PER_TASK = 131_072
 
+TILE = ("cell", "block", "stripe")
+QUERY_COLUMNS = ("list_id", "query_id", "embedding")
 
-def sample_rows(rows: DataFrame, row_count: int, size: int, seed: int) -> pa.Table:
-    """At most `size` rows in shuffled order, chosen by a hash of `account_id` alone."""
-    draw = f"pmod(xxhash64({seed}, account_id), {2**53}) / {2**53}"
-    drawn = rows.where(f"{draw} < {size / row_count!r}D")
-    return drawn.orderBy(F.expr(draw), "account_id").limit(size).toArrow()
-
-
-def without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
-    """Of accounts with one and the same embedding, those that can appear in a list of `k`.
-
-    Ties go to the smaller id, so these are the `k` smallest, and one more for their own lists.
-    The others are dropped before the shuffle; they still get lists of their own as queries.
-    """
-    place = F.row_number().over(Window.partitionBy("_hash", "embedding").orderBy("account_id"))
-    hashed = candidates.withColumn("_hash", F.xxhash64("embedding"))
-    return hashed.withColumn("_place", place).where(f"_place <= {k + 1}").drop("_hash", "_place")
+TileSearch = Callable[[tuple, pa.Table, pa.Table], pa.Table]
 
 
 class CellIndex:
-    """Candidates by cell, for lists of up to `k`.
+    """Candidates by cell, for lists of up to `k`. Queries are rows of QUERY_COLUMNS.
 
     members: (account_id, embedding, cell).
-    cells: (cell, pivot, size, radius), where `radius` is the widest angle of a member to the pivot.
+    cells: (cell, pivot, size, radius), the radius being the widest angle from pivot to member.
     """
 
     def __init__(self, members: DataFrame, cells: pa.Table, k: int) -> None:
         self.members, self.cells, self.k = members, cells.sort_by("cell"), k
         self.width = len(self.cells["pivot"][0])
         self.pivots = to_matrix(self.cells["pivot"], self.width)
-        self._pivots = members.sparkSession.sparkContext.broadcast(self.pivots)
+        self._shared_pivots = members.sparkSession.sparkContext.broadcast(self.pivots)
 
     @classmethod
-    def build(cls, candidates: DataFrame, width: int, k: int) -> "CellIndex":
-        """Index searchable rows (account_id, embedding). Their order and layout do not matter."""
-        distinct, count = counted_checkpoint(without_surplus_copies(candidates, k))
-        pivots = np.eye(1, width)
-        if count:
-            wanted = min(ceil(count / max(MIN_CELL_ROWS, CELL_GROWTH * isqrt(count))), MAX_CELLS)
-            size = min(wanted * SAMPLE_ROWS_PER_CELL, MAX_SAMPLE_ROWS)
-            sample = directions(sample_rows(distinct, count, size, seed=0), width)
-            pivots = fit_pivots(sample, wanted, k + 1) if len(sample) else pivots
+    def build(cls, candidates: DataFrame, count: int, width: int, k: int) -> "CellIndex":
+        """Index `count` searchable rows (account_id, embedding), whatever their order."""
+        wanted = min(ceil(count / max(MIN_CELL_ROWS, CELL_GROWTH * isqrt(count))), MAX_CELLS)
+        sample = sample_rows(candidates, count, min(wanted * SAMPLE_ROWS_PER_CELL, MAX_SAMPLE_ROWS))
+        pivots = fit_pivots(directions(sample, width), wanted, min_members=k + 1)
         shared = candidates.sparkSession.sparkContext.broadcast(pivots)
-        placed = checkpointed(_near_cells(distinct, shared, 1).selectExpr("*", "cells[0] AS cell"))
+        placed = _with_nearest_cells(without_surplus_copies(candidates, k), shared, 1)
+        placed = checkpointed(placed.selectExpr("account_id", "embedding", "cells[0] cell", "angle"))
+
         sizes, radii = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
-        for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("angle")).collect():
+        extents = placed.groupBy("cell").agg(F.count("*"), F.max("angle"))
+        for cell, size, radius in extents.collect():
             sizes[cell], radii[cell] = size, radius
         numbers = np.arange(len(pivots), dtype=np.int32)
-        cells = pa.table({"cell": numbers, "pivot": to_lists(pivots), "size": sizes, "radius": radii})
-        return cls(placed.select("account_id", "embedding", "cell"), cells, k)
+        cells = {"cell": numbers, "pivot": to_lists(pivots), "size": sizes, "radius": radii}
+        return cls(placed.drop("angle"), pa.table(cells), k)
 
     def search_nearest(self, queries: DataFrame, probes: int) -> DataFrame:
         """Each query's best matches within its `probes` nearest cells."""
-        routes = checkpointed(_near_cells(queries, self._pivots, probes))
-        return top_per_list(self._visit(routes), "list_id", self.k)
+        routes = checkpointed(_with_nearest_cells(queries, self._shared_pivots, probes))
+        found = self._join_tiles(routes, partial(_search_tile, self.width, self.k), MATCHES)
+        return top_per_list(found, "list_id", self.k)
 
     def search_exactly(self, queries: DataFrame) -> DataFrame:
         """Each query's true best matches.
@@ -96,99 +85,68 @@ class CellIndex:
         Its own cell gives it a first list, whose last cosine is a floor for the final one. It
         then visits just the cells that might hold something at or above that floor.
         """
-        width, k, pivots, radii = self.width, self.k, self._pivots, self.cells["radius"].to_numpy()
-
-        def first_lists(tile: tuple, asking: pa.Table, members: pa.Table) -> pa.Table:
-            found = match(asking, candidate_block(members, width), k)
-            lengths = found.listed.sum(axis=1)
-            last = found.cosines.min(axis=1, where=found.listed, initial=1.0)
-            floors = np.where(lengths == k, last, -1.0)
-            onward = np.zeros(len(asking), int), np.empty(0, np.int32)
-            if len(asking) and tile[1].as_py() == 0:
-                vectors = directions(asking, width)
-                onward = reachable_cells(vectors, floors, tile[0].as_py(), pivots.value, radii)
-            return pa.table(
-                {
-                    **{name: asking[name] for name in ("list_id", "query_id", "embedding")},
-                    "accounts": _ragged(lengths, found.accounts[found.listed]),
-                    "cosines": _ragged(lengths, found.cosines[found.listed]),
-                    "floor": floors,
-                    "cells": _ragged(*onward),
-                }
-            )
-
-        schema = f"""list_id bigint, query_id bigint, embedding {dict(queries.dtypes)["embedding"]},
+        radii = self.cells["radius"].to_numpy()
+        search_home = partial(_search_home, self.k, self._shared_pivots, radii)
+        layout = f"""{queries.select(*QUERY_COLUMNS).schema.toDDL()},
             accounts array<bigint>, cosines array<double>, floor double, cells array<int>"""
-        at_home = checkpointed(_near_cells(queries, pivots, 1))
-        firsts = checkpointed(self._join_tiles(at_home, first_lists, schema))
-        near = firsts.selectExpr(
+        homes = checkpointed(_with_nearest_cells(queries, self._shared_pivots, 1))
+        first_lists = checkpointed(self._join_tiles(homes, search_home, layout))
+
+        near = first_lists.selectExpr(
             "list_id", "query_id", "inline(arrays_zip(accounts, cosines)) AS (account_id, cosine)"
         )
-        far = self._visit(firsts).drop("rank")
-        return top_per_list(near.unionByName(far), "list_id", k)
-
-    def _visit(self, routes: DataFrame) -> DataFrame:
-        """The best matches of each query in each of its `cells`; none below its `floor`, if any."""
-        width, k = self.width, self.k
-
-        def visit(_: tuple, asking: pa.Table, members: pa.Table) -> pa.Table:
-            block = candidate_block(members, width)
-            floors = np.full(len(asking), -np.inf)
-            if "floor" in asking.column_names and len(members):
-                floors = asking["floor"].to_numpy() - TIE_MARGIN
-                hopeful = might_reach(directions(asking, width), floors, block[1])
-                asking, floors = asking.filter(hopeful), floors[hopeful]
-            found = match(asking, block, k)
-            found.listed[found.cosines < floors[:, None]] = False
-            return pa.Table.from_batches([found.as_rows(asking)])
-
-        return self._join_tiles(routes, visit, MATCHES)
+        search_onward = partial(_search_above_floor, self.width, self.k)
+        far = self._join_tiles(first_lists, search_onward, MATCHES, "floor").drop("rank")
+        return top_per_list(near.unionByName(far), "list_id", self.k)
 
     def _join_tiles(
-        self, routes: DataFrame, search: Callable[[tuple, pa.Table, pa.Table], pa.Table], schema: str
+        self, routes: DataFrame, search: TileSearch, schema: str, *carried: str
     ) -> DataFrame:
-        """Bring each query to the members of its `cells`, in tiles (cell, block, stripe)."""
+        """Bring each query to all members of its `cells`, and search tile by tile."""
         spark = routes.sparkSession
-        demand = routes.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect()
-        sizes = self.cells["size"].to_pylist()
-        cuts = (
-            {
-                "cell": cell,
-                "blocks": max(ceil(sizes[cell] / TILE_MEMBERS), 1),
-                "stripes": ceil(visits / TILE_QUERIES),
-            }
-            for cell, visits in demand
-        )
+        visits = routes.selectExpr("explode(cells) AS cell", *QUERY_COLUMNS, *carried)
+        sizes, cuts, rows = self.cells["size"].to_pylist(), [], 0
+        for cell, visitors in visits.groupBy("cell").count().collect():
+            blocks = max(ceil(sizes[cell] / BLOCK_MEMBERS), 1)
+            stripes = ceil(visitors / STRIPE_QUERIES)
+            cuts.append({"cell": cell, "blocks": blocks, "stripes": stripes})
+            rows += visitors * blocks + sizes[cell] * stripes
         layout = F.broadcast(small_frame(spark, cuts, "cell int, blocks int, stripes int"))
-        carried = [name for name in routes.columns if name in QUERY_COLUMNS]
-        asking = routes.selectExpr(*carried, "explode(cells) AS cell").join(layout, "cell")
-        asking = asking.selectExpr(
-            "cell",
+
+        queries = visits.join(layout, "cell").selectExpr(
+            *visits.columns,
             "explode(sequence(0, blocks - 1)) AS block",
             "int(pmod(xxhash64(list_id), stripes)) AS stripe",
-            *carried,
         )
         members = self.members.join(layout, "cell").selectExpr(
-            "cell",
+            *self.members.columns,
             "int(pmod(xxhash64(account_id), blocks)) AS block",
             "explode(sequence(0, stripes - 1)) AS stripe",
-            "account_id",
-            "embedding",
         )
-        # Tiles are heavy on arithmetic for their bytes, so their partitions are not left to be
-        # coalesced by size.
-        rows = sum((visits * ceil(sizes[cell] / TILE_MEMBERS) + sizes[cell]) for cell, visits in demand)
-        tasks = max(ceil(rows / QUERIES_PER_TASK), spark.sparkContext.defaultParallelism)
-        tile = ("cell", "block", "stripe")
-        asking, members = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asking, members))
-        return asking.cogroup(members).applyInArrow(search, schema)
+        # Tiles are heavy on arithmetic for their bytes, so Spark must not coalesce them by size.
+        tasks = max(ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+        left, right = (side.repartition(tasks, *TILE).groupBy(*TILE) for side in (queries, members))
+        return left.cogroup(right).applyInArrow(lambda tile, a, b: search(tile, a, b), schema)
 
 
-QUERY_COLUMNS = ("list_id", "query_id", "embedding", "floor")
-TIE_MARGIN = 2e-9
+def sample_rows(rows: DataFrame, row_count: int, size: int, seed: int = 0) -> pa.Table:
+    """At most `size` rows in shuffled order, chosen by a hash of `account_id` alone."""
+    draw = uniform_draw("account_id", seed)
+    return rows.where(draw * row_count < size).orderBy(draw, "account_id").limit(size).toArrow()
+
+
+def without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """Of accounts with one and the same embedding, those that can appear in a list of `k`.
+
+    Ties go to the smaller id, so these are the `k` smallest, and one more for their own lists.
+    The others are dropped before the shuffle; as queries they still get lists of their own.
+    """
+    place = F.row_number().over(Window.partitionBy("_hash", "embedding").orderBy("account_id"))
+    hashed = candidates.withColumn("_hash", F.xxhash64("embedding"))
+    return hashed.withColumn("_place", place).where(f"_place <= {k + 1}").drop("_hash", "_place")
 
 
-def _near_cells(rows: DataFrame, pivots: Broadcast, count: int) -> DataFrame:
+def _with_nearest_cells(rows: DataFrame, pivots: Broadcast, count: int) -> DataFrame:
     """Add each row's `count` nearest `cells`, and its `angle` to the pivot of the first."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,5 +160,42 @@ def _near_cells(rows: DataFrame, pivots: Broadcast, count: int) -> DataFrame:
     return rows.mapInArrow(route, f"{rows.schema.toDDL()}, cells array<int>, angle double")
 
 
-def _ragged(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)
+def _search_tile(width: int, k: int, _: tuple, queries: pa.Table, members: pa.Table) -> pa.Table:
+    found = match(queries, candidate_block(members, width), k)
+    return pa.Table.from_batches([found.as_rows(queries)])
+
+
+def _search_home(
+    k: int, pivots: Broadcast, radii: np.ndarray, tile: tuple, queries: pa.Table, members: pa.Table
+) -> pa.Table:
+    """The queries with their list from this block, its floor, and the cells still to visit."""
+    cell, block, _ = (part.as_py() for part in tile)
+    width = pivots.value.shape[1]
+    found = match(queries, candidate_block(members, width), k)
+    lengths = found.listed.sum(axis=1)
+    floors = np.where(lengths == k, found.cosines.min(axis=1, where=found.listed, initial=1), -1)
+    # A query meets every block of its own cell, and only the first one sends it on.
+    onward = np.zeros(len(queries), int), np.empty(0, np.int32)
+    if block == 0 and len(queries):
+        onward = reachable_cells(directions(queries, width), floors, cell, pivots.value, radii)
+    return pa.table(
+        {
+            **{name: queries[name] for name in QUERY_COLUMNS},
+            "accounts": ragged_lists(lengths, found.accounts[found.listed]),
+            "cosines": ragged_lists(lengths, found.cosines[found.listed]),
+            "floor": floors,
+            "cells": ragged_lists(*onward),
+        }
+    )
+
+
+def _search_above_floor(
+    width: int, k: int, _: tuple, queries: pa.Table, members: pa.Table
+) -> pa.Table:
+    """The matches that beat or tie a query's floor. Most visits find none, and end early."""
+    block, floors = candidate_block(members, width), queries["floor"].to_numpy() - TIE_MARGIN
+    hopeful = might_reach(directions(queries, width), floors, block[1])
+    queries = queries.filter(hopeful)
+    found = match(queries, block, k)
+    found.listed[found.cosines < floors[hopeful, None]] = False
+    return pa.Table.from_batches([found.as_rows(queries)])

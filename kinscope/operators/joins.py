@@ -14,7 +14,9 @@ from kinscope.sources.workspace import checkpointed, counted_checkpoint
 # less than one part in MAX_HOT_KEYS of the table.
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
-BROADCAST_KEYS = 2_000_000
+
+# Up to this many ids, with a few numbers each, may be broadcast.
+BROADCAST_KEYS = 500_000
 
 
 def left_join_all(base: DataFrame, others: Iterable[DataFrame], key: str) -> DataFrame:
@@ -67,6 +69,11 @@ def join_many_to_one(
     return cool.union(many.where(is_hot).join(partners, key, "left" if how == "left" else "inner"))
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if `count`, a proven bound on their number, is small."""
+    return F.broadcast(rows) if count <= BROADCAST_KEYS else rows
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in `keys`, a single column of distinct ids.
 

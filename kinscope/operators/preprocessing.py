@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from kinscope.functions.cleaning import blank_to_null
 from kinscope.functions.vectors import double_literal
-from kinscope.operators.aggregates import column_mode
 from kinscope.rules import SIZE_BANDS, STALEST_BUCKET
 from kinscope.session import run_concurrently, small_frame
 
@@ -90,8 +89,9 @@ def _fit_recency(features: DataFrame) -> list[ColumnStats]:
 
 def _fit_size(features: DataFrame) -> list[ColumnStats]:
     sizes = features.select(blank_to_null(F.col(SIZE))).toDF(SIZE)
-    missing, mode = sizes.agg(F.count_if(F.isnull(SIZE)), column_mode(sizes, SIZE).scalar()).first()
-    return [ColumnStats(SIZE, missing, fill_text=mode)]
+    blank_then_commonest = (F.isnotnull(SIZE), F.desc("count"), SIZE)
+    counts = dict(sizes.groupBy(SIZE).count().orderBy(*blank_then_commonest).take(2))
+    return [ColumnStats(SIZE, counts.pop(None, 0), fill_text=next(iter(counts), None))]
 
 
 def _fit_numeric(features: DataFrame) -> list[ColumnStats]:

@@ -21,9 +21,9 @@ from kinscope.rules import EMBEDDING_WIDTH, LIST_LENGTH
 from kinscope.sources.saved import SavedTable
 from kinscope.sources.workspace import counted_checkpoint
 
-# A side is broadcast only if it has been counted and holds at most this many numbers: 12 MiB of
+# A side is broadcast only if it has been counted and holds at most this many numbers: 16 MiB of
 # candidates, or few enough queries that one scan for them is cheaper than building an index.
-BROADCAST_CANDIDATE_VALUES = 49_152 * EMBEDDING_WIDTH
+BROADCAST_CANDIDATE_VALUES = 65_536 * EMBEDDING_WIDTH
 BROADCAST_QUERY_VALUES = 2_048 * EMBEDDING_WIDTH
 
 # An approximate index probes as many cells as it takes to find this share of the true
@@ -76,7 +76,7 @@ class ExactSearch:
 
     @cached_property
     def _index(self) -> CellIndex:
-        return CellIndex.build(self.candidates, self.width, self.k)
+        return CellIndex.build(self.candidates, self.count, self.width, self.k)
 
     @cached_property
     def _block(self) -> Broadcast:
@@ -109,7 +109,8 @@ class ApproximateSearch:
         recall: float = TARGET_RECALL,
     ) -> "ApproximateSearch":
         """Index the candidates, and measure on them how many cells a query has to probe."""
-        index = CellIndex.build(candidates.select("account_id", "embedding"), width, k)
+        candidates, count = counted_checkpoint(candidates.select("account_id", "embedding"))
+        index = CellIndex.build(candidates, count, width, k)
         return cls(index, _probes_for(index, recall) if len(index.pivots) > 1 else 1)
 
     @classmethod

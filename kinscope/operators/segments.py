@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kinscope.functions.matching import directions
 from kinscope.functions.matrices import sum_by_label, unit_rows
+from kinscope.functions.sampling import uniform_draw
 from kinscope.operators.shards import Shards
 from kinscope.rules import EMBEDDING_WIDTH
 from kinscope.sources.workspace import checkpointed
@@ -70,7 +71,7 @@ def _best_start(
     vectors nor one that a third of all accounts share can be overlooked.
     """
     chance = f"least(1D, {SAMPLE_ROWS}D * (1D / {distinct} + copies / {accounts}D))"
-    drawn = vectors.where(f"pmod(xxhash64(account_id), {2**53}) / {2**53} < {chance}")
+    drawn = vectors.where(uniform_draw("account_id", seed=0) < F.expr(chance))
     sample = drawn.selectExpr("*", f"copies / {chance} AS weight").toArrow().sort_by("account_id")
     rows, weights = directions(sample, width), sample["weight"].to_numpy()
     matrix = np.column_stack([rows, weights])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinscope.functions.network import Autoencoder, adam_update, smooth_l1
+from kinscope.functions.sampling import portable_draw
 from kinscope.operators.shards import Shards
 from kinscope.rules import EMBEDDING_WIDTH
 from kinscope.session import small_frame
@@ -84,8 +85,8 @@ def train_validation_split(
 
     All rows of a key stay together, and a key keeps its side as the table grows or is reordered.
     """
-    draw = f"bigint(conv(left(md5(concat('{seed}:', {key})), 8), 16, 10)) / {2**32}"
-    return frame.withColumn("side", F.expr(f"if({draw} < {fraction}, 'validation', 'train')"))
+    held_out = portable_draw(key, seed) < fraction
+    return frame.withColumn("side", F.when(held_out, "validation").otherwise("train"))
 
 
 class TrainingSet:

@@ -1,20 +1,34 @@
 """Tables as file streams, and the common way in which the streaming jobs run."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kinscope.sources.files import is_file
 from kinscope.sources.saved import SavedTable, VersionedFolder
 from kinscope.sources.tables import conform, table_path
 
-# A backlog is taken in at least this many batches, none of them with more files than this.
-MIN_BATCHES = 3
+# A backlog is taken in this many batches, or in more if a batch would have too many files.
+BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 4_096
 ROWS_PER_REPLAY_FILE = 250_000
 
+# Stream state grows with the accounts and ids seen, so it belongs on disk rather than in the
+# heap. These apply to a stream unless the session has settings of its own.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class Feed(NamedTuple):
     """A running stream and the table that it keeps current."""
@@ -28,6 +42,15 @@ class Feed(NamedTuple):
         return self.table.load()
 
 
+class _ReplayFiles(SavedTable):
+    """A table saved as enough files for several batches."""
+
+    def _write(self, frame: DataFrame, path: str) -> None:
+        count = frame.count()
+        files = BACKLOG_BATCHES * max(ceil(count / BACKLOG_BATCHES / ROWS_PER_REPLAY_FILE), 1)
+        self._writer(frame).option("maxRecordsPerFile", ceil(count / files)).parquet(path)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, work_dir: str, also: Sequence[str] = ()
 ) -> DataFrame:
@@ -38,21 +61,27 @@ def stream_table(
     """
     path = table_path(data_dir, table)
     stored = spark.read.parquet(path)
-    if any(file.endswith(f"/{table}.parquet") for file in stored.inputFiles()):
-        rows, replay = conform(stored, table, also), ReplayFiles(spark, f"{work_dir}/replay/{table}")
-        stored, path = replay.load_or_build(lambda: rows), f"{replay.folder}/{replay.stamp()}"
-    per_batch = min(max(len(stored.inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    if is_file(spark, path):
+        replay = _ReplayFiles(spark, f"{work_dir}/replay/{table}")
+        stored = replay.load_or_build(partial(conform, stored, table, also))
+        path = f"{replay.folder}/{replay.stamp()}"
+    per_batch = min(ceil(len(stored.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", per_batch)
     return conform(reader.parquet(path), table, also)
 
 
-class ReplayFiles(SavedTable):
-    """A table saved as enough files for several batches."""
+def each_id_once(stream: DataFrame, row_id: str) -> DataFrame:
+    """Pass on the first delivery of each row id, however long after it the others come.
 
-    def _write(self, frame: DataFrame, path: str) -> None:
-        count = frame.count()
-        files = MIN_BATCHES * max(ceil(count / MIN_BATCHES / ROWS_PER_REPLAY_FILE), 1)
-        self._writer(frame).option("maxRecordsPerFile", ceil(count / files)).parquet(path)
+    Spark's streaming deduplication shuffles every copy, so copies that are read together are
+    merged beforehand; a row resent a million times then does not swamp one task.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates([row_id])
 
 
 def start(
@@ -67,11 +96,19 @@ def start(
     under the same label. With an `interval` such as '1 minute' the stream keeps running; without
     one it takes what has arrived and stops.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
         .foreachBatch(lambda rows, number: handle_batch(rows, f"batch{number}"))
-        .trigger(**trigger)
-        .start()
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
+    # A stream copies the session's settings when it starts, so they can be put back at once.
+    settings = stream.sparkSession.conf
+    unset = [name for name in STATE_DEFAULTS if settings.get(name, None) is None]
+    try:
+        for name in unset:
+            settings.set(name, STATE_DEFAULTS[name])
+        return writer.start()
+    finally:
+        for name in unset:
+            settings.unset(name)

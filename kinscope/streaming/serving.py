@@ -15,7 +15,7 @@ from kinscope.session import run_concurrently
 from kinscope.sources.feature_files import parse_feature_lines, quarantine
 from kinscope.sources.saved import AppendedTable, KeyedTable
 from kinscope.sources.workspace import checkpointed, counted_checkpoint, work_folder
-from kinscope.streaming.feeds import Feed, start, stream_table
+from kinscope.streaming.feeds import Feed, each_id_once, start, stream_table
 
 
 def keep_profile_embeddings(
@@ -66,7 +66,8 @@ def answer_requests(
             spark, [lambda: answers.append(found, label), lambda: unanswered.append(missed, label)]
         )
 
-    return Feed(start(requests.dropDuplicates(["request_id"]), folder, answer_batch, interval), answers)
+    new_requests = each_id_once(requests, "request_id")
+    return Feed(start(new_requests, folder, answer_batch, interval), answers)
 
 
 def stream_profile_embeddings(

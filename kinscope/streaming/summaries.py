@@ -15,14 +15,14 @@ from kinscope.operators import accounts
 from kinscope.operators.aggregates import conditional_counts, sum_by_key
 from kinscope.operators.filters import fill_defaults, filter_verified
 from kinscope.operators.hierarchy import family_members
-from kinscope.operators.joins import union_all
+from kinscope.operators.joins import broadcast_if_few, union_all
 from kinscope.rules import AS_OF, STALEST_BUCKET
 from kinscope.schemas import ACTIVITY_COUNTS, INVITATION_COUNTS
 from kinscope.session import run_concurrently
 from kinscope.sources.saved import KeyedTable
 from kinscope.sources.tables import read_table
-from kinscope.sources.workspace import scratch_table, work_folder
-from kinscope.streaming.feeds import Feed, start, stream_table
+from kinscope.sources.workspace import counted_checkpoint, scratch_table, work_folder
+from kinscope.streaming.feeds import Feed, each_id_once, start, stream_table
 
 
 def keep_subscription_summary(payments: DataFrame, folder: str, interval: str | None = None) -> Feed:
@@ -41,10 +41,9 @@ def keep_monthly_invitations(
     """Keep invitation counts per account and month current, counting each invitation id once."""
     kinds = (test.alias(name) for name, test in accounts.invitation_kinds().items())
     month = F.expr("trunc(date(created_at), 'month') AS month")
+    dated = invitations.dropna(subset=["account_id", "created_at"])
     counts = (
-        invitations.dropna(subset=["account_id", "created_at"])
-        .select("invitation_id", "account_id", month, *kinds)
-        .dropDuplicates(["invitation_id"])
+        each_id_once(dated.select("invitation_id", "account_id", month, *kinds), "invitation_id")
         .groupBy("account_id", "month")
         .agg(*(F.count_if(name).alias(name) for name in INVITATION_COUNTS))
     )
@@ -82,13 +81,14 @@ def keep_rollup_activity(
     ).select("account_id", *ACTIVITY_COUNTS)
 
     def add_batch(rows: DataFrame, label: str) -> None:
-        own = conditional_counts(rows, "account_id", {name: F.col(name) for name in ACTIVITY_COUNTS})
-        gains = own.join(members, "account_id").selectExpr(
-            "root_id AS account_id", *ACTIVITY_COUNTS, "1 AS gains"
-        )
-        parts = [gains, table.load()] if table.exists() else [gains]
-        totals = sum_by_key(union_all(parts), "account_id", [*ACTIVITY_COUNTS, "gains"])
-        table.upsert(totals.where("gains > 0").drop("gains"), label)
+        kinds = {name: F.col(name) for name in ACTIVITY_COUNTS}
+        own, count = counted_checkpoint(conditional_counts(rows, "account_id", kinds))
+        credited = members.join(broadcast_if_few(own, count), "account_id")
+        parts = [credited.selectExpr("root_id AS account_id", *ACTIVITY_COUNTS)]
+        if table.exists():
+            touched = broadcast_if_few(parts[0].select("account_id").distinct(), count)
+            parts.append(table.load().join(touched, "account_id", "left_semi"))
+        table.upsert(sum_by_key(union_all(parts), "account_id", ACTIVITY_COUNTS), label)
 
     return Feed(start(activity, folder, add_batch, interval), table)
 

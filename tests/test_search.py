@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kinscope.functions.matrices import best_matches
+from kinscope.functions.matching import best_matches
 from kinscope.functions.pivots import fit_pivots, might_reach, nearest_pivots, reachable_cells
 from kinscope.operators import cells, search
 from kinscope.operators.recommend import recommend
@@ -52,8 +52,8 @@ def every_route(request, monkeypatch):
         monkeypatch.setattr(cells, "MIN_CELL_ROWS", 20)
         monkeypatch.setattr(cells, "CELL_GROWTH", 1)
     if request.param == "split cells":
-        monkeypatch.setattr(cells, "TILE_MEMBERS", 8)
-        monkeypatch.setattr(cells, "TILE_QUERIES", 150)
+        monkeypatch.setattr(cells, "BLOCK_MEMBERS", 8)
+        monkeypatch.setattr(cells, "STRIPE_QUERIES", 150)
 
 
 def test_lists_of_all_accounts_are_exact(spark, every_route):
@@ -76,7 +76,7 @@ def test_few_candidates_give_short_lists(spark, every_route, count):
 
 
 @settings(deadline=None, max_examples=40, database=None)
-@given(st.integers(0, 2**32), st.integers(1, 5_000), st.integers(1, 40), st.integers(1, 4))
+@given(st.integers(0, 2**32), st.integers(1, 20_000), st.integers(1, 40), st.integers(1, 4))
 def test_the_kernel_ranks_like_a_stable_sort(seed, size, count, width):
     draw = np.random.default_rng(seed)
     candidates, queries = (unit(draw.integers(-3, 3, (n, width)) + 0.5) for n in (size, 9))

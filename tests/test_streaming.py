@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kinscope.plans import features_sql
+from kinscope.schemas import TABLES
 from kinscope.sources.feature_files import parse_feature_lines, quarantine
 from kinscope.sources.saved import AppendedTable
 from kinscope.sources.tables import read_table
-from kinscope.schemas import TABLES
 from kinscope.streaming import feeds, serving, serving_sql, summaries, summaries_sql
 from tests.support import (
     assert_matches_sql,
@@ -99,7 +99,7 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, small
     for _ in range(2):
         totals = summaries.stream_subscription_summary(spark, small_dir, str(tmp_path))
         assert_matches_sql(totals, features_sql.SUBSCRIPTION_SUMMARY, small_dir)
-        assert len(list(tmp_path.rglob("commits/[0-9]*"))) == feeds.MIN_BATCHES
+        assert len(list(tmp_path.rglob("commits/[0-9]*"))) == feeds.BACKLOG_BATCHES
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
