@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -49,6 +50,7 @@ OPTION_KINDS = {
     datetime: {"type": datetime.fromisoformat},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
+    Mapping[str, str] | None: {"type": json.loads},
 }
 
 
@@ -79,7 +81,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if kind := OPTION_KINDS.get(parameter.annotation):
                 flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, default=parameter.default, help="%(default)s", **kind)
+                default = {"default": parameter.default, "help": "default: %(default)s"}
+                command.add_argument(flag, **default, **kind)
     return parser
 
 

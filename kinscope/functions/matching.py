@@ -81,7 +81,9 @@ def best_matches(
     rough = queries.astype(np.float32), candidates.astype(np.float32)
     shortlist, estimates = _best_by_product(*rough, count + SPARE_PLACES)
     shortlist.sort(axis=1)
-    exact = np.einsum("qd,qcd->qc", queries, candidates[shortlist])
+    exact = np.empty(shortlist.shape)
+    for column, chosen in zip(exact.T, shortlist.T):
+        column[:] = np.einsum("ij,ij->i", queries, candidates[chosen])
     places, cosines = _leading(shortlist, exact, count)
     if shortlist.shape[1] < len(candidates):
         doubtful = cosines[:, -1] <= estimates[:, -1] + single_precision_error(queries.shape[1])

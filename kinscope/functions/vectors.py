@@ -22,22 +22,26 @@ def double_literal(number: float) -> str:
 
 def vector_norm(column: str, width: int = EMBEDDING_WIDTH) -> Column:
     """Euclidean length in double precision; null if a slot is null or absent."""
-    squares = " + ".join(f"pow(get(`{column}`, {slot}), 2)" for slot in range(width))
+    squares = " + ".join(f"pow(get({column}, {slot}), 2)" for slot in range(width))
     return F.expr(f"sqrt({squares})")
 
 
 def dot_with(column: str, constant: Sequence[float]) -> Column:
     """The dot product of a vector column with one given vector."""
-    terms = (f"get(`{column}`, {slot}) * {double_literal(x)}" for slot, x in enumerate(constant))
+    terms = (f"get({column}, {slot}) * {double_literal(x)}" for slot, x in enumerate(constant))
     return F.expr(" + ".join(terms))
 
 
 def is_well_formed(column: str, width: int = EMBEDDING_WIDTH) -> Column:
-    """Whether the vector has exactly `width` values, all of them finite."""
-    return (F.size(column) == width) & (vector_norm(column, width) < float("inf"))
+    """True if the vector has exactly `width` values, all of them finite."""
+    # Looking for NaN also catches nulls, for which the answer is unknown rather than false.
+    return F.expr(
+        f"""size({column}) = {width} AND NOT array_contains({column}, float('NaN'))
+        AND array_min({column}) > float('-inf') AND array_max({column}) < float('inf')"""
+    )
 
 
 def is_searchable(column: str, width: int = EMBEDDING_WIDTH) -> Column:
-    """Whether the vector is well formed and not all zero, so that it has a direction."""
-    # The logarithm is null at zero and below infinity for every other finite length.
-    return (F.size(column) == width) & (F.log(vector_norm(column, width)) < float("inf"))
+    """True if the vector is well formed and not all zero, so that it has a direction."""
+    not_all_zero = F.expr(f"array_min({column}) < 0 OR array_max({column}) > 0")
+    return is_well_formed(column, width) & not_all_zero

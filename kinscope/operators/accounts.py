@@ -5,7 +5,7 @@ summaries share one partitioning by `account_id`.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ from kinscope.operators.filters import fill_defaults, filter_verified, sub_accou
 from kinscope.operators.hierarchy import add_child_totals, attach_child_count
 from kinscope.operators.joins import join_many_to_one, left_join_all
 from kinscope.rules import DEFAULT_RULES, FeatureRules
-from kinscope.schemas import ACTIVITY_COUNTS, FEATURE_COLUMNS, FEATURE_TABLE
+from kinscope.schemas import ACTIVITY_COUNTS, FEATURE_COLUMNS, FEATURE_TABLE, MONEY
 
 # What the feature table holds for an account without wallet, payments or a usable login.
 FEATURE_DEFAULTS = {
@@ -100,6 +100,29 @@ def login_recency(logins: DataFrame, as_of: datetime = rules.AS_OF) -> DataFrame
     return with_recency(latest_logins(logins), instant(as_of)).drop("latest_login")
 
 
+def recency_snapshots(accounts: DataFrame, logins: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Each account's recency at the start of each `as_of` date, by the logins up to then.
+
+    One scan serves all dates, and still shuffles just one row per account.
+    """
+    days = sorted(set(dates))
+    midnights = F.array(*(instant(datetime.combine(day, time())) for day in days))
+    times = logins.withColumns({"at": coerce_timestamp(F.col("last_login")), "limits": midnights})
+    by_date = ", ".join(f"max(at) FILTER (WHERE at <= limits[{n}])" for n in range(len(days)))
+    latest = aggregate_by_key(times, "account_id", {"latest": F.expr(f"array({by_date})")})
+    snapshots = (
+        accounts.join(latest, "account_id", "left")
+        .select("*", F.posexplode(midnights).alias("place", "midnight"))
+        .selectExpr("account_id", "midnight", "latest[place] AS latest_login")
+    )
+    return with_recency(snapshots, F.col("midnight")).selectExpr(
+        "date(midnight) AS as_of",
+        "account_id",
+        "days_since_login",
+        f"coalesce(since_last_login, {rules.STALEST_BUCKET}) AS since_last_login",
+    )
+
+
 def invitation_kinds() -> dict[str, Column]:
     """The test behind each invitation count. Anything not merely invited is done."""
     mode, stage = F.col("interview_mode"), F.col("interview_status")
@@ -172,7 +195,7 @@ def rollup_accounts(
         roots = roots.join(freshest.toDF("account_id", "child_bucket"), "account_id", "left")
         roots = roots.withColumn("since_last_login", F.least(bucket, "child_bucket"))
     rows = _once_per_wallet(roots.drop("wallet_rows"), wallets).select(*FEATURE_TABLE)
-    money = {name: round_half_even(F.col(name), 1) for name in ("wallet_amount", "subscription_sum")}
+    money = {name: round_half_even(F.col(name), 1) for name in MONEY}
     return fill_defaults(rows, FEATURE_DEFAULTS).withColumns(money)
 
 

@@ -5,7 +5,7 @@ rebuild a stage whenever its input is rebuilt, put the input's `stamp` into its
 """
 
 from collections.abc import Callable
-from typing import Generic, NamedTuple, TypeVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,39 +20,36 @@ from kinscope.operators.training import (
     train_autoencoder,
 )
 from kinscope.sources.saved import KeyedTable, SavedTable
-
-T = TypeVar("T")
-
-
-class Stage(NamedTuple, Generic[T]):
-    """A saved result as read back, and the name of its version."""
-
-    saved: T
-    stamp: str
+from kinscope.sources.workspace import fingerprint
 
 
 class SavedModel(NamedTuple):
     """The best epoch's weights, and the losses of all epochs."""
 
-    weights: DataFrame
-    history: DataFrame
+    weights: SavedTable
+    history: SavedTable
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "SavedModel":
+        """The model in a folder, whether or not it has been saved yet."""
+        return cls(SavedTable(spark, f"{folder}/weights"), SavedTable(spark, f"{folder}/history"))
+
+    def save(self, trained: TrainedModel) -> None:
+        """The weights go last, so that their presence vouches for the history."""
+        self.history.save(trained.history_table(self.history.spark))
+        self.weights.save(weights_table(self.weights.spark, trained.model))
 
 
 def store_feature_stats(
     spark: SparkSession, folder: str, features: Callable[[], DataFrame], fit: bool = True
-) -> Stage[DataFrame]:
+) -> SavedTable:
     """The statistics saved in `folder`; if there are none, fit them or raise FileNotFoundError."""
     table = SavedTable(spark, folder)
-    if fit and not table.exists():
+    if not table.exists():
+        if not fit:
+            raise FileNotFoundError(f"no statistics are saved in {folder}, and fitting is off")
         table.save(stats_table(spark, fit_feature_stats(features())))
-    return Stage(table.load(), table.stamp())
-
-
-def save_model(spark: SparkSession, folder: str, trained: TrainedModel) -> Stage[SavedModel]:
-    """Save a model. The weights go last, so that their presence vouches for the history."""
-    weights, history = SavedTable(spark, f"{folder}/weights"), SavedTable(spark, f"{folder}/history")
-    losses = history.save(trained.history_table(spark))
-    return Stage(SavedModel(weights.save(weights_table(spark, trained.model)), losses), weights.stamp())
+    return table
 
 
 def store_model(
@@ -60,12 +57,12 @@ def store_model(
     folder: str,
     data: Callable[[], TrainingSet],
     settings: TrainingSettings = DEFAULT_TRAINING,
-) -> Stage[SavedModel]:
-    """The model saved in `folder`; if there is none, train it or finish an interrupted run."""
-    weights, history = SavedTable(spark, f"{folder}/weights"), SavedTable(spark, f"{folder}/history")
-    if weights.exists():
-        return Stage(SavedModel(weights.load(), history.load()), weights.stamp())
-    return save_model(spark, folder, train_autoencoder(data(), settings, f"{folder}/progress"))
+) -> SavedModel:
+    """The model saved in `folder` for these settings; otherwise train it, or finish doing so."""
+    model = SavedModel.at(spark, f"{folder}/{fingerprint(settings)}")
+    if not model.weights.exists():
+        model.save(train_autoencoder(data(), settings, f"{folder}/progress"))
+    return model
 
 
 def store_embeddings(

@@ -6,12 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from kinscope.functions.matrices import to_lists, to_matrix, unit_rows
-from kinscope.functions.network import OUTPUT_LAYER, Autoencoder
-from kinscope.functions.vectors import NORM_FLOOR, double_literal, vector_norm
-from kinscope.rules import EMBEDDING_WIDTH
+from kinscope.functions.network import OUTPUT_LAYER, Autoencoder, smooth_l1
+from kinscope.functions.vectors import NORM_FLOOR, double_literal
 from kinscope.session import small_frame
 
 WEIGHTS_SCHEMA = (
@@ -53,50 +52,56 @@ def read_model(weights: DataFrame, width: int) -> Autoencoder:
 
 def encode_rows(vectors: DataFrame, model: Autoencoder) -> DataFrame:
     """Replace each row's `vector` with its `code`."""
-    return _run_model(vectors, model.widths[0], model.encode, "code")
+
+    def encode(rows: np.ndarray) -> list[pa.Array]:
+        return [to_lists(model.encode(rows))]
+
+    return _map_vectors(vectors, model.widths[0], encode, "code array<double>")
 
 
 def embed_rows(vectors: DataFrame, model: Autoencoder) -> DataFrame:
     """Replace each row's `vector` with its `embedding`: the code at unit length."""
 
-    def embed(rows: np.ndarray) -> np.ndarray:
-        return unit_rows(model.encode(rows), NORM_FLOOR)
+    def embed(rows: np.ndarray) -> list[pa.Array]:
+        return [to_lists(unit_rows(model.encode(rows), NORM_FLOOR))]
 
-    return _run_model(vectors, model.widths[0], embed, "embedding")
+    return _map_vectors(vectors, model.widths[0], embed, "embedding array<double>")
 
 
 def reconstruct_rows(vectors: DataFrame, model: Autoencoder) -> DataFrame:
     """Add each row's `reconstruction` beside its `vector`."""
-    return _run_model(vectors, model.widths[0], model.reconstruct, "reconstruction", keep=True)
 
+    def reconstruct(rows: np.ndarray) -> list[pa.Array]:
+        return [to_lists(rows), to_lists(model.reconstruct(rows))]
+
+    columns = "vector array<double>, reconstruction array<double>"
+    return _map_vectors(vectors, model.widths[0], reconstruct, columns)
+
+
+def row_losses(vectors: DataFrame, model: Autoencoder) -> DataFrame:
+    """Replace each row's `vector` with its mean `loss` and the first `worst_slot`."""
+
+    def judge(rows: np.ndarray) -> list[np.ndarray]:
+        error = model.reconstruct(rows) - rows
+        return [smooth_l1(error).mean(axis=1), abs(error).argmax(axis=1).astype(np.int32)]
+
+    return _map_vectors(vectors, model.widths[0], judge, "loss double, worst_slot int")
 
-def _run_model(
-    vectors: DataFrame,
-    width: int,
-    run: Callable[[np.ndarray], np.ndarray],
-    name: str,
-    keep: bool = False,
+
+def _map_vectors(
+    vectors: DataFrame, width: int, compute: Callable[[np.ndarray], list], columns: str
 ) -> DataFrame:
-    schema = StructType([field for field in vectors.schema if keep or field.name != "vector"])
-    kept = schema.fieldNames()
+    """Replace `vector` with the `columns` that `compute` makes of each batch's matrix."""
+    kept = vectors.drop("vector").schema
+    schema = StructType([*kept, *StructType.fromDDL(columns)])
+    keys, names = kept.fieldNames(), schema.fieldNames()
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            output = run(to_matrix(batch["vector"], width))
-            yield batch.select(kept).append_column(name, to_lists(output))
+            computed = compute(to_matrix(batch["vector"], width))
+            yield pa.record_batch([*batch.select(keys).columns, *computed], names)
 
-    return vectors.mapInArrow(transform, schema.add(name, ArrayType(DoubleType())))
-
-
-def l2_normalize(frame: DataFrame, column: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
-    """Scale a vector column to unit length, and add its former length as `norm`."""
-    slots = (f"get({column}, {slot}) / _divisor" for slot in range(width))
-    return (
-        frame.withColumn("norm", vector_norm(column, width))
-        .withColumn("_divisor", F.greatest("norm", F.lit(NORM_FLOOR)))
-        .withColumn(column, F.expr(f"array({', '.join(slots)})"))
-        .drop("_divisor")
-    )
+    return vectors.mapInArrow(transform, schema)
 
 
 def reconstruction_slots(vectors: DataFrame, model: Autoencoder) -> DataFrame:
@@ -126,22 +131,5 @@ def reconstruction_loss(vectors: DataFrame, model: Autoencoder) -> DataFrame:
     return with_total.fillna(-1, "slot")
 
 
-def row_losses(vectors: DataFrame, model: Autoencoder) -> DataFrame:
-    """Replace each row's `vector` with its mean `loss` and the first `worst_slot`."""
-    keys = [name for name in vectors.columns if name != "vector"]
-    slots = range(model.widths[0])
-    errors = ", ".join(f"abs(reconstruction[{slot}] - vector[{slot}])" for slot in slots)
-    total = " + ".join(_smooth_l1(f"errors[{slot}]") for slot in slots)
-    return (
-        reconstruct_rows(vectors, model)
-        .selectExpr(*keys, f"array({errors}) AS errors")
-        .selectExpr(
-            *keys,
-            f"({total}) / {len(slots)} AS loss",
-            "int(array_position(errors, array_max(errors))) - 1 AS worst_slot",
-        )
-    )
-
-
 def _smooth_l1(error: str) -> str:
     return f"if(abs({error}) < 1, pow({error}, 2) / 2, abs({error}) - 0.5D)"

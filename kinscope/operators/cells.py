@@ -63,7 +63,7 @@ class CellIndex:
         pivots = fit_pivots(directions(sample, width), wanted, min_members=k + 1)
         shared = candidates.sparkSession.sparkContext.broadcast(pivots)
         placed = _with_nearest_cells(without_surplus_copies(candidates, k), shared, 1)
-        placed = checkpointed(placed.selectExpr("account_id", "embedding", "cells[0] cell", "angle"))
+        placed = checkpointed(placed.selectExpr("* EXCEPT (cells)", "cells[0] AS cell"))
 
         sizes, radii = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
         extents = placed.groupBy("cell").agg(F.count("*"), F.max("angle"))

@@ -24,14 +24,10 @@ def mutual_links(lists: DataFrame) -> DataFrame:
 
 def exposure(accounts: DataFrame, lists: DataFrame) -> DataFrame:
     """How often each account is listed, listed first, and listed back by those it lists."""
-    credits = union_all(
-        [
-            accounts.select("account_id"),
-            lists.selectExpr("account_id", "1 AS times_listed", "int(rank = 1) AS times_first"),
-            mutual_links(lists).selectExpr("explode(array(a, b)) AS account_id", "1 AS mutual_count"),
-        ]
-    )
-    totals = sum_by_key(credits, "account_id", ["times_listed", "times_first", "mutual_count"])
+    listed = lists.selectExpr("account_id", "1 AS times_listed", "int(rank = 1) AS times_first")
+    ends = mutual_links(lists).selectExpr("explode(array(a, b)) AS account_id", "1 AS mutual_count")
+    tallies = union_all([accounts.select("account_id"), listed, ends])
+    totals = sum_by_key(tallies, "account_id", ["times_listed", "times_first", "mutual_count"])
     return totals.fillna(0).withColumn("mutual_count", F.expr("int(mutual_count)"))
 
 
@@ -49,7 +45,7 @@ def list_overlap(accounts: DataFrame, old: DataFrame, new: DataFrame) -> DataFra
         "shared_count": F.expr("size(array_intersect(collect_list(old), collect_list(new)))"),
         "same_first": F.expr(same_first),
     }
-    return aggregate_by_key(entries, "query_id", measures).withColumnRenamed("query_id", "account_id")
+    return aggregate_by_key(entries, "query_id", measures).toDF("account_id", *measures)
 
 
 def connected_groups(accounts: DataFrame, links: DataFrame) -> DataFrame:

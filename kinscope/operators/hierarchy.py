@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from kinscope.operators.aggregates import aggregate_by_key, min_by_key, sum_by_key, value_counts
 from kinscope.operators.filters import filter_hierarchy_level, sub_accounts
-from kinscope.operators.joins import join_many_to_one
+from kinscope.operators.joins import join_many_to_one, named_in
 from kinscope.rules import NO_PARENT
 from kinscope.sources.workspace import scratch_table
 
 FAMILY_HEAD = f"if(parent_id = {NO_PARENT}, account_id, parent_id)"
 NAMES_NO_PARENT = f"parent_id IS NULL OR parent_id = {NO_PARENT}"
 
+# The finished walks that others look up are cut down to those still needed when they are more
+# than this many, and this many times more than the unfinished ones.
+PRUNE_ROWS = 1_000_000
+PRUNE_RATIO = 10
+
 
 def attach_child_count(accounts: DataFrame) -> DataFrame:
     """Add `sub_user`: how many of these accounts name each one as their parent."""
@@ -84,9 +89,15 @@ def trace_roots(accounts: DataFrame) -> DataFrame:
     walking = sub_accounts(accounts).selectExpr(
         "account_id", "parent_id AS ancestor", "1L AS depth", "string(NULL) AS outcome"
     )
-    remaining, before = walking.count(), None
+    sizes = accounts.selectExpr("count(*)", f"count_if(parent_id <> {NO_PARENT})")
+    anchor_rows, remaining = sizes.first()
+    anchors, before = finished, None
     while remaining not in (0, before):
-        progress = finished.union(walking).toDF("ancestor", "onward", "links", "ending")
+        # Walks only ever move on to ancestors that some walk points at already.
+        if anchor_rows > max(PRUNE_RATIO * remaining, PRUNE_ROWS):
+            wanted = walking.selectExpr("ancestor AS account_id")
+            anchors, anchor_rows = scratch_table(named_in(anchors, wanted))
+        progress = anchors.union(walking).toDF("ancestor", "onward", "links", "ending")
         skipped = join_many_to_one(walking, progress, "ancestor", "left", remaining).selectExpr(
             "account_id",
             "onward AS ancestor",
@@ -95,8 +106,8 @@ def trace_roots(accounts: DataFrame) -> DataFrame:
         )
         before = remaining
         skipped, remaining = scratch_table(skipped, counting=F.isnull("outcome"))
-        finished = finished.union(skipped.where("outcome IS NOT NULL"))
-        walking = skipped.where("outcome IS NULL")
+        arrived, walking = skipped.where("outcome IS NOT NULL"), skipped.where("outcome IS NULL")
+        finished, anchors = finished.union(arrived), anchors.union(arrived)
     return finished.union(walking).selectExpr(
         "account_id",
         "coalesce(outcome, 'cycle') AS outcome",

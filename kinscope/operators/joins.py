@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import inf
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinscope.operators.aggregates import value_counts
-from kinscope.sources.workspace import checkpointed, counted_checkpoint
+from kinscope.sources.workspace import checkpointed
 
 # A key is hot above this many rows. Only the largest hot keys need special care: any other holds
 # less than one part in MAX_HOT_KEYS of the table.
@@ -39,10 +39,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def named_in(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows whose `account_id` another table names, however often it does."""
+    return rows.join(other.select("account_id").distinct(), "account_id", "left_semi")
+
+
 def hot_keys(frame: DataFrame, key: str) -> list:
-    """The keys with too many rows for one task, at most MAX_HOT_KEYS of them."""
-    hot = value_counts(frame, key).where(f"frequency > {HOT_KEY_ROWS}")
-    return [row[key] for row in hot.orderBy(F.desc("frequency")).limit(MAX_HOT_KEYS).collect()]
+    """The keys, null among them, with too many rows for one task; at most MAX_HOT_KEYS."""
+    hot = frame.groupBy(key).count().where(f"count > {HOT_KEY_ROWS}")
+    return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
 def join_many_to_one(
@@ -50,23 +55,27 @@ def join_many_to_one(
     one: DataFrame,
     key: str,
     how: Literal["inner", "left", "right"] = "inner",
-    max_rows_per_key: int | None = None,
+    max_rows_per_key: float = inf,
+    max_keys: float = inf,
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key, however the keys are skewed.
 
     Rows of hot keys are never shuffled: their few partners, one per hot key, are broadcast to
-    them. Finding the hot keys takes a pass over the key column of `many`, which is skipped if
-    the caller's `max_rows_per_key` rules them out.
+    them. Finding the hot keys takes a pass over the key column of `many`. It is skipped if the
+    caller has a bound that rules them out, or one on the rows of a narrow `one` that lets all of
+    it be broadcast.
     """
-    ruled_out = max_rows_per_key is not None and max_rows_per_key <= HOT_KEY_ROWS
-    hot = [] if ruled_out else hot_keys(many, key)
+    if max_keys <= BROADCAST_KEYS and how != "right":
+        return many.join(F.broadcast(one), key, how)
+    hot = hot_keys(many, key) if max_rows_per_key > HOT_KEY_ROWS else []
     if not hot:
         return many.join(one, key, how)
-    is_hot = F.isnotnull(key) & F.col(key).isin(hot)
+    is_hot = F.isnotnull(key) & F.col(key).isin([value for value in hot if value is not None])
+    stays_put = is_hot | F.isnull(key)
     one = checkpointed(one)
-    cool = many.where(~is_hot).join(one.where(~is_hot), key, how)
-    partners = F.broadcast(one.where(is_hot))
-    return cool.union(many.where(is_hot).join(partners, key, "left" if how == "left" else "inner"))
+    shuffled = many.where(~stays_put).join(one.where(~is_hot), key, how)
+    hot_how = "left" if how == "left" else "inner"
+    return shuffled.union(many.where(stays_put).join(F.broadcast(one.where(is_hot)), key, hot_how))
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
@@ -74,17 +83,6 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_KEYS else rows
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is in `keys`, a single column of distinct ids.
-
-    The keys are counted first. If they are few, they are broadcast and no row is shuffled.
-    """
-    keys, count = counted_checkpoint(keys)
-    if count <= BROADCAST_KEYS:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return join_many_to_one(rows, keys, keys.columns[0])
-
-
 def compare_by_key(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `after` with a `change` column: 'inserted', 'updated' or 'unchanged'."""
     values = f"struct({', '.join(name for name in after.columns if name not in keys)})"

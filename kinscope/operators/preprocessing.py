@@ -6,32 +6,18 @@ the plans as literals, so encoding is a plain projection with no join and no shu
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from kinscope.functions.cleaning import blank_to_null
 from kinscope.functions.vectors import double_literal
 from kinscope.rules import SIZE_BANDS, STALEST_BUCKET
+from kinscope.schemas import COUNTS, FLAGS, MONEY, NUMERIC, RECENCY, SIZE
 from kinscope.session import run_concurrently, small_frame
 
-# The columns of a vector, in slot order: one indicator per recency bucket, the rank of the size
-# band, the flags as they are, z-scores of the counts, and z-scores of the logarithms of money.
-RECENCY = "since_last_login"
-SIZE = "company_size"
-FLAGS = ("is_premium", "is_unlimited", "subscription_status")
-COUNTS = (
-    "sub_user",
-    "subscription_count",
-    "live_interview_count",
-    "interview_done",
-    "pre_recorded_kit_counts",
-    "invites_count",
-    "jobs_posted",
-)
-MONEY = ("subscription_sum", "wallet_amount")
-NUMERIC = (*FLAGS, *COUNTS, *MONEY)
-
 # More distinct values than this mean that the column holds something other than buckets.
 MAX_CATEGORIES = 10_000
 
@@ -74,7 +60,7 @@ def read_stats(table: DataFrame) -> FeatureStats:
 def fit_feature_stats(features: DataFrame) -> FeatureStats:
     """Learn fill values, recency categories, centres and scales from all rows."""
     fits = (_fit_recency, _fit_size, _fit_numeric)
-    fitted = run_concurrently(features.sparkSession, (lambda f=f: f(features) for f in fits))
+    fitted = run_concurrently(features.sparkSession, (partial(fit, features) for fit in fits))
     return {column.column_name: column for columns in fitted for column in columns}
 
 
@@ -96,7 +82,7 @@ def _fit_size(features: DataFrame) -> list[ColumnStats]:
 
 def _fit_numeric(features: DataFrame) -> list[ColumnStats]:
     """One pass gathers the moments of the present values; the fills are then pooled into them."""
-    present = features.selectExpr(*(f"{_present(name)} AS {name}" for name in NUMERIC))
+    present = features.selectExpr(*(f"{_present(features, name)} AS {name}" for name in NUMERIC))
     moments = ", ".join(_moments(name) for name in NUMERIC)
     pooled = (
         present.selectExpr("count(*) AS total", f"array({moments}) AS moments")
@@ -122,8 +108,10 @@ def _fit_numeric(features: DataFrame) -> list[ColumnStats]:
     ]
 
 
-def _present(name: str) -> str:
+def _present(features: DataFrame, name: str) -> str:
     """A numeric column as a double: null where it is missing, and money never below 0."""
+    if name not in MONEY and isinstance(features.schema[name].dataType, IntegralType):
+        return f"double({name})"
     value = f"greatest(0D, {name})" if name in MONEY else f"double({name})"
     return f"if(abs(double({name})) < double('inf'), {value}, NULL)"
 
@@ -149,16 +137,17 @@ def impute_mean(
     features: DataFrame, stats: FeatureStats, columns: Sequence[str] = NUMERIC
 ) -> DataFrame:
     """Fill null, NaN and infinite numbers with their column's mean. Negative money becomes 0."""
-    filled = {
-        name: F.expr(f"coalesce({_present(name)}, {double_literal(stats[name].fill_value)})")
-        for name in columns
-    }
-    return features.withColumns(filled)
 
+    def filled(name: str) -> Column:
+        mean = double_literal(stats[name].fill_value)
+        return F.expr(f"coalesce({_present(features, name)}, {mean})")
+
+    return features.withColumns({name: filled(name) for name in columns})
 
-def one_hot_encode(column: str, categories: Sequence[int]) -> Column:
+
+def one_hot_encode(column: str, categories: Sequence[int]) -> list[Column]:
     """One 0/1 slot per category. A value that is none of them gives all zeros."""
-    return F.expr(f"array({', '.join(f'int({column} <=> {value})' for value in categories)})")
+    return [F.expr(f"int({column} <=> {value})") for value in categories]
 
 
 def ordinal_encode(column: str, categories: Sequence[str] = SIZE_BANDS) -> Column:
@@ -203,16 +192,10 @@ def apply_features(
     filled = impute_mean(impute_mode(features, stats), stats)
     scaled = log_scale(standard_scale(filled, stats), stats)
     indicators = one_hot_encode(RECENCY, buckets or stats[RECENCY].categories)
-    vector = F.concat(indicators, F.array(ordinal_encode(SIZE), *NUMERIC))
+    vector = F.array(*indicators, ordinal_encode(SIZE), *NUMERIC)
     return scaled.select(*keys, vector.alias("vector"))
 
 
 def assemble_features(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fit on the rows and encode them."""
     return apply_features(features, fit_feature_stats(features), keys)
-
-
-def vector_slots(frame: DataFrame, column: str) -> DataFrame:
-    """One row per slot: the vector column gives way to `slot`, from 0, and `value`."""
-    spread = f"posexplode({column}) AS (slot, value)"
-    return frame.selectExpr(*(spread if name == column else name for name in frame.columns))

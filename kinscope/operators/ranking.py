@@ -22,9 +22,11 @@ def with_similarity_score(scored: DataFrame) -> DataFrame:
 
 
 def top_rows(frame: DataFrame, order: list[Column], count: int) -> DataFrame:
-    """The first `count` rows with their `rank`. Each task passes on only its own first ones."""
-    rank = F.row_number().over(Window.orderBy(order))
-    return frame.orderBy(order).limit(count).select(rank.alias("rank"), "*")
+    """The `count` rows lowest in `order`, with their `rank`. No task passes on more than that."""
+    keys = (key.alias(f"key{place}") for place, key in enumerate(order))
+    entry = F.struct(*keys, F.struct(*frame.columns).alias("fields"))
+    best = frame.orderBy(order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("best"))
+    return best.select(F.posexplode("best")).selectExpr("pos + 1 AS rank", "col.fields.*")
 
 
 def top_per_list(matches: DataFrame, key: str, count: int) -> DataFrame:

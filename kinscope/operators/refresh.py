@@ -15,15 +15,16 @@ from kinscope.operators.accounts import (
     rollup_accounts,
 )
 from kinscope.operators.aggregates import aggregate_by_key
-from kinscope.operators.joins import changed_rows, join_many_to_one, union_all
+from kinscope.operators.joins import changed_rows, join_many_to_one, named_in, union_all
 from kinscope.operators.ranking import top_per_list
 from kinscope.operators.search import ExactSearch
 from kinscope.rules import DEFAULT_RULES, EMBEDDING_WIDTH, LIST_LENGTH, FeatureRules
 from kinscope.schemas import ACTIVITY_COUNTS, INVITATION_COUNTS, SOURCE_COLUMNS
 from kinscope.session import run_concurrently
 from kinscope.sources.saved import AppendedTable, KeyedTable
-from kinscope.sources.workspace import checkpointed
+from kinscope.sources.workspace import checkpointed, counted_checkpoint
 
+LEDGERS = ("accounts", "wallets", "totals")
 LIST_KEYS = ("query_id", "rank")
 
 
@@ -39,9 +40,7 @@ class FeatureStore:
     ) -> None:
         self.spark, self.options = spark, options
         self.features = KeyedTable(spark, f"{folder}/features", ["account_id"])
-        self._ledgers = {
-            name: AppendedTable(spark, f"{folder}/{name}") for name in ("accounts", "wallets", "totals")
-        }
+        self._ledgers = {name: AppendedTable(spark, f"{folder}/{name}") for name in LEDGERS}
 
     def apply(self, delivery: str, sources: Mapping[str, DataFrame]) -> None:
         """Merge new rows of the seven source tables, and write the accounts that they change.
@@ -68,8 +67,8 @@ class FeatureStore:
         added = ("subscription_sum", "subscription_count", *ACTIVITY_COUNTS)
         measures = {**{name: F.sum(name) for name in added}, "latest_login": F.max("latest_login")}
         if self.options.invitation_join == "left":
-            uses_recordings = measures["recorded_interview_count"] > 0
-            measures |= {name: F.when(uses_recordings, measures[name]) for name in INVITATION_COUNTS}
+            records = measures["recorded_interview_count"] > 0
+            measures |= {name: F.when(records, measures[name]) for name in INVITATION_COUNTS}
         totals = aggregate_by_key(entries, "account_id", measures)
         wallets = clean_wallets(wallets, self.options.clamp_negative)
         rows = rollup_accounts(clean_accounts(accounts), wallets, [totals], self.options)
@@ -83,29 +82,33 @@ def refresh_lists(
     k: int = LIST_LENGTH,
     width: int = EMBEDDING_WIDTH,
 ) -> None:
-    """Make stored lists equal a fresh search of the searchable `embeddings`, with less work.
+    """Make stored lists equal a fresh search of the searchable `embeddings`; write what differs.
 
     `changed` names the accounts that were added, restated or removed since the lists were made.
-    Their own lists, and those they were in, are searched anew. Any other list still holds the
-    best of the unchanged accounts, so only the changed ones have to be tried against it.
+    Each spoils its own list and about `k` others. If that reaches most lists, all are redone.
     """
-    stored = lists.load()
-    changed = checkpointed(changed.select("account_id").distinct())
-    everyone, newcomers = run_concurrently(
-        lists.spark,
-        (
-            partial(ExactSearch, candidates, k, width)
-            for candidates in (embeddings, embeddings.join(changed, "account_id", "left_semi"))
-        ),
-    )
-    bereft = join_many_to_one(stored, changed, "account_id").selectExpr("query_id AS account_id")
-    stale = checkpointed(bereft.union(changed).distinct())
-    intact = everyone.candidates.join(stale, "account_id", "left_anti")
-    searched, challengers = run_concurrently(
-        lists.spark, [partial(everyone.for_accounts, stale), partial(newcomers.lookalikes, intact)]
-    )
-    holders = stored.join(stale.toDF("query_id"), "query_id", "left_anti")
-    defended = top_per_list(holders.unionByName(challengers), "query_id", k)
-    current = checkpointed(searched.unionByName(defended))
+    stored, everyone = lists.load(), ExactSearch(embeddings, k, width)
+    changed, count = counted_checkpoint(changed.select("account_id").distinct())
+    if count * (k + 1) < everyone.count:
+        current = checkpointed(_repaired(stored, everyone, changed, count))
+    else:
+        current = checkpointed(everyone.lookalikes())
     dropped = stored.join(current, list(LIST_KEYS), "left_anti")
     lists.upsert(changed_rows(stored, current, LIST_KEYS), deleted=dropped)
+
+
+def _repaired(
+    stored: DataFrame, everyone: ExactSearch, changed: DataFrame, count: int
+) -> DataFrame:
+    """Search anew the lists of the changed accounts, and the lists that they were in.
+
+    Any other list still holds the best of the unchanged accounts, so only the changed ones have
+    to be tried against it.
+    """
+    bereft = join_many_to_one(stored, changed, "account_id", max_keys=count)
+    stale = checkpointed(changed.union(bereft.select("query_id")).distinct())
+    newcomers = ExactSearch(named_in(everyone.candidates, changed), everyone.k, everyone.width)
+    challengers = newcomers.lookalikes(everyone.candidates.join(stale, "account_id", "left_anti"))
+    holders = stored.join(stale.toDF("query_id"), "query_id", "left_anti")
+    defended = top_per_list(holders.unionByName(challengers), "query_id", everyone.k)
+    return everyone.for_accounts(stale).unionByName(defended)

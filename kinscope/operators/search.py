@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinscope.functions.matching import MATCHES, candidate_block, directions, match
-from kinscope.functions.vectors import is_searchable
-from kinscope.operators.cells import CellIndex, sample_rows
+from kinscope.operators.cells import QUERY_COLUMNS, CellIndex, sample_rows
+from kinscope.operators.joins import named_in
 from kinscope.operators.ranking import top_per_list
 from kinscope.rules import EMBEDDING_WIDTH, LIST_LENGTH
 from kinscope.sources.saved import SavedTable
@@ -32,16 +32,6 @@ TARGET_RECALL = 0.97
 CALIBRATION_QUERIES = 512
 
 
-def searchable(embeddings: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
-    """The rows whose embedding has `width` finite values, not all zero."""
-    return embeddings.where(is_searchable("embedding", width))
-
-
-def named_in(embeddings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The embeddings of the accounts that another table names, however often it does."""
-    return embeddings.join(accounts.select("account_id").distinct(), "account_id", "left_semi")
-
-
 class ExactSearch:
     """The true `k` best candidates for any number of queries.
 
@@ -54,7 +44,7 @@ class ExactSearch:
         self, candidates: DataFrame, k: int = LIST_LENGTH, width: int = EMBEDDING_WIDTH
     ) -> None:
         self.k, self.width = k, width
-        self.candidates, self.count = counted_checkpoint(candidates.select("account_id", "embedding"))
+        self.candidates, self.count = _counted(candidates)
 
     def lookalikes(self, queries: DataFrame | None = None, key: str | None = None) -> DataFrame:
         """One list per query; without `queries`, one per candidate.
@@ -109,16 +99,18 @@ class ApproximateSearch:
         recall: float = TARGET_RECALL,
     ) -> "ApproximateSearch":
         """Index the candidates, and measure on them how many cells a query has to probe."""
-        candidates, count = counted_checkpoint(candidates.select("account_id", "embedding"))
-        index = CellIndex.build(candidates, count, width, k)
-        return cls(index, _probes_for(index, recall) if len(index.pivots) > 1 else 1)
+        index = CellIndex.build(*_counted(candidates), width, k)
+        cells = len(index.pivots)
+        return cls(index, min(_probes_for(index, recall), cells) if cells > 1 else 1)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ApproximateSearch | None":
         """The index saved in `folder`, if a complete one is there."""
         members = SavedTable(spark, f"{folder}/members")
-        cells = members.exists() and SavedTable(spark, f"{folder}/cells/{members.stamp()}")
-        if not (cells and cells.exists()):
+        if not members.exists():
+            return None
+        cells = SavedTable(spark, f"{folder}/cells/{members.stamp()}")
+        if not cells.exists():
             return None
         saved = cells.load().toArrow()
         index = CellIndex(members.load(), saved.drop(["k", "probes"]), saved["k"][0].as_py())
@@ -138,8 +130,12 @@ class ApproximateSearch:
         return _as_lists(self.index.search_nearest(_as_queries(queries, key), self.probes), key)
 
 
+def _counted(candidates: DataFrame) -> tuple[DataFrame, int]:
+    return counted_checkpoint(candidates.select("account_id", "embedding"))
+
+
 def _as_queries(rows: DataFrame, key: str | None) -> DataFrame:
-    return rows.selectExpr(f"{key or 'account_id'} AS list_id", "account_id AS query_id", "embedding")
+    return rows.select(key or "account_id", "account_id", "embedding").toDF(*QUERY_COLUMNS)
 
 
 def _as_lists(matches: DataFrame, key: str | None) -> DataFrame:
@@ -161,17 +157,13 @@ def _scan(candidates: DataFrame, queries: pa.Table, k: int, width: int) -> DataF
 
 def _probes_for(index: CellIndex, recall: float) -> int:
     """How many nearest cells hold `recall` of the true look-alikes of a sample of the members."""
-    member_count = sum(index.cells["size"].to_pylist())
-    sample = sample_rows(index.members, member_count, CALIBRATION_QUERIES, seed=1)
-    queries = pa.table(
-        {
-            "list_id": np.arange(len(sample)),
-            "query_id": sample["account_id"],
-            "embedding": sample["embedding"],
-        }
-    )
+    sizes = index.cells["size"].to_numpy()
+    sample = sample_rows(index.members, int(sizes.sum()), CALIBRATION_QUERIES, seed=1)
+    columns = [np.arange(len(sample)), sample["account_id"], sample["embedding"]]
+    queries = pa.table(columns, QUERY_COLUMNS)
     truth = F.broadcast(_scan(index.members, queries, index.k, index.width))
     found = index.members.join(truth, "account_id").select("list_id", "cell").collect()
     scores = directions(queries, index.width) @ index.pivots.T
     needed = [(scores[query] >= scores[query, cell]).sum() for query, cell in found]
-    return int(np.quantile(needed, recall, method="higher"))
+    # Whatever the sample says, one of the probed cells must be able to fill a list.
+    return int(max(np.quantile(needed, recall, method="higher"), 1 + (sizes <= index.k).sum()))

@@ -139,14 +139,11 @@ def train_autoencoder(
         progress_dir += f"/{fingerprint(settings, data.width, data.shards.row_count)}"
         progress = _restore(data.spark, progress_dir) or progress
 
-    def finished() -> bool:
-        last = progress.history[-1] if progress.history else None
-        return bool(last) and (last.epoch >= settings.epochs or last.stale_epochs >= settings.patience)
-
     # One job validates the epoch just trained and already trains the next, halving the job count.
     sweep = partial(_sweep, data.shards, start.widths, settings)
-    trained = None if finished() else sweep(progress.state, len(progress.history) + 1)
-    while not finished():
+    trained = None
+    while not progress.is_final(settings):
+        trained = trained or sweep(progress.state, len(progress.history) + 1)
         following = sweep(trained.state, len(progress.history) + 2)
         progress = progress.after(trained.state, trained.train_loss, following.loss_before)
         trained = following
@@ -189,6 +186,8 @@ def _shard_gradient(model: Autoencoder, _: int, matrix: np.ndarray) -> np.ndarra
 
 
 class _Sweep(NamedTuple):
+    """The validation loss going into an epoch, the loss during it, and Adam's state after it."""
+
     loss_before: float
     train_loss: float
     state: np.ndarray
@@ -216,7 +215,8 @@ def _shard_epoch(
 ) -> np.ndarray:
     """One shard's loss sums and value counts, then its trained state times its weight."""
     rows, held = _sides(matrix)
-    held_loss = smooth_l1(Autoencoder(widths, state[0].astype(float)).reconstruct(held) - held).sum()
+    received = Autoencoder(widths, state[0].astype(float))
+    held_loss = smooth_l1(received.reconstruct(held) - held).sum()
 
     draw = np.random.default_rng([settings.seed, epoch, shard])
     rows = rows[draw.permutation(len(rows))].astype(np.float32)
@@ -226,7 +226,8 @@ def _shard_epoch(
     for step, start in enumerate(starts, start=(epoch - 1) * len(starts) + 1):
         batch = rows[start : start + settings.batch_size]
         kept = draw.random((len(batch), widths[1]), np.float32) >= settings.dropout
-        batch_loss, gradient = model.loss_and_gradient(batch, kept / np.float32(1 - settings.dropout))
+        dropout = kept / np.float32(1 - settings.dropout)
+        batch_loss, gradient = model.loss_and_gradient(batch, dropout)
         loss += batch_loss
         gradient /= batch.size
         adam_update(state, gradient, step, settings.learning_rate, settings.weight_decay)
@@ -234,10 +235,16 @@ def _shard_epoch(
 
 
 class _Progress(NamedTuple):
+    """All that a run needs to go on: Adam's state, the best parameters and the epochs so far."""
+
     state: np.ndarray
     best: np.ndarray
     history: list[Epoch]
 
+    def is_final(self, settings: TrainingSettings) -> bool:
+        out_of_patience = bool(self.history) and self.history[-1].stale_epochs >= settings.patience
+        return out_of_patience or len(self.history) >= settings.epochs
+
     def after(self, state: np.ndarray, train_loss: float, validation_loss: float) -> "_Progress":
         improved = all(validation_loss < epoch.validation_loss for epoch in self.history)
         stale = 0 if improved else self.history[-1].stale_epochs + 1
@@ -256,5 +263,6 @@ def _restore(spark: SparkSession, folder: str) -> _Progress | None:
     if not epochs:
         return None
     saved = np.load(io.BytesIO(read_bytes(spark, epochs[-1])))
-    history = [Epoch(int(n), *losses, int(stale)) for n, *losses, stale in saved["history"].tolist()]
+    rows = saved["history"].tolist()
+    history = [Epoch(int(epoch), *losses, int(stale)) for epoch, *losses, stale in rows]
     return _Progress(saved["state"], saved["best"], history)

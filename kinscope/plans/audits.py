@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +12,15 @@ from kinscope.functions.cleaning import coerce_numeric
 from kinscope.functions.recency import coerce_timestamp, instant
 from kinscope.functions.vectors import vector_norm
 from kinscope.operators.aggregates import count_by_key
-from kinscope.operators.filters import filter_hierarchy_level, filter_verified, sub_accounts
+from kinscope.operators.filters import filter_hierarchy_level, filter_verified, is_root
 from kinscope.operators.hierarchy import child_sums, family_members
-from kinscope.operators.joins import anchored_join_counts, rows_with_keys, union_all
+from kinscope.operators.joins import anchored_join_counts, join_many_to_one, union_all
 from kinscope.plans.families import verified_activity
 from kinscope.rules import AS_OF, EMBEDDING_WIDTH, SIZE_BANDS, VERIFIED
 from kinscope.schemas import OWNED_TABLES, SOURCE_COLUMNS, row_id
 from kinscope.sources.saved import SavedTable
 from kinscope.sources.tables import read_sources, read_table, read_tables
-from kinscope.sources.workspace import work_folder
+from kinscope.sources.workspace import counted_checkpoint, work_folder
 
 UNIT_TOLERANCE = 0.001
 DATED_TABLES = ("subscriptions", "invitations", "kits", "job_postings")
@@ -34,13 +36,9 @@ def source_validation(
     The invalid values themselves are saved under `invalid_values`, each with its row id.
     """
     sources = read_sources(spark, data_dir, also=[row_id(table) for table in SOURCE_COLUMNS])
-    invalid = [_unknown_accounts(sources)]
-    for table, checks in _value_checks(as_of).items():
-        for column, is_valid in checks.items():
-            broken = sources[table].where(f"{column} <> ''").where(~F.coalesce(is_valid, F.lit(False)))
-            invalid.append(broken.selectExpr(*_located(table, column), f"{column} AS value"))
     side_table = SavedTable(spark, f"{work_folder(spark, work_dir)}/invalid_values")
-    invalid_counts = count_by_key(side_table.save(union_all(invalid)), "column_name", "invalid_count")
+    invalid = side_table.save(_invalid_values(sources, as_of).hint("rebalance"))
+    invalid_counts = count_by_key(invalid, "column_name", "invalid_count")
     gaps = union_all(_gap_counts(table, rows) for table, rows in sources.items())
     return anchored_join_counts([gaps, invalid_counts], "column_name")
 
@@ -65,33 +63,49 @@ def _value_checks(as_of: datetime) -> dict[str, dict[str, Column]]:
         "subscriptions": {"subscription_amount": number("subscription_amount") >= 0},
         "logins": {"last_login": coerce_timestamp(F.col("last_login")) <= instant(as_of)},
         "invitations": {
-            column: F.col(column).isin(*"0123456789")
+            column: (F.octet_length(column) == 1) & F.col(column).between("0", "9")
             for column in ("interview_mode", "interview_status")
         },
     }
 
 
-def _located(table: str, column: str) -> tuple[str, str]:
-    return f"'{table}.{column}' AS column_name", f"{row_id(table)} AS row_id"
-
-
 def _account_column(table: str) -> str:
     """The column through which a table's rows point at an account."""
     return "parent_id" if table == "accounts" else "account_id"
 
 
 def _unknown_accounts(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows that point at no known account. The ids are checked once each, not once per row."""
-    pointing = {**sources, "accounts": sub_accounts(sources["accounts"])}
-    pointers = union_all(
-        rows.selectExpr(*_located(table, _account_column(table)), f"{_account_column(table)} AS value")
-        for table, rows in pointing.items()
-    ).where("value IS NOT NULL")
-    known = sources["accounts"].selectExpr("account_id AS value")
-    unknown = pointers.select("value").distinct().join(known, "value", "left_anti")
-    return rows_with_keys(pointers, unknown).withColumn("value", F.expr("string(value)"))
-
-
+    """The ids that rows point at but that name no account. Each is checked once, not per row."""
+    ids = union_all(
+        rows.select(_account_column(table)).toDF("account_id") for table, rows in sources.items()
+    )
+    return ids.dropna().distinct().join(sources["accounts"], "account_id", "left_anti")
+
+
+def _invalid_values(sources: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
+    """(column_name, row_id, value) for each invalid value, from one scan of every table."""
+    unknown, count = counted_checkpoint(_unknown_accounts(sources))
+    value_checks, found = _value_checks(as_of), []
+    for table, rows in sources.items():
+        pointer = _account_column(table)
+        marks = unknown.selectExpr(f"account_id AS {pointer}", "true AS dangling")
+        if table == "accounts":
+            marks = marks.where(~is_root())
+        faults = {pointer: F.col("dangling")}
+        for column, is_valid in value_checks.get(table, {}).items():
+            faults[column] = (F.col(column) != "") & ~F.coalesce(is_valid, F.lit(False))
+        cells = {
+            f"{table}.{column}": F.when(fault, F.col(column).cast("string"))
+            for column, fault in faults.items()
+        }
+        found.append(
+            join_many_to_one(rows, marks, pointer, "left", max_keys=count)
+            .where(reduce(or_, faults.values()))
+            .select(row_id(table), *cells.values())
+            .toDF("row_id", *cells)
+            .unpivot("row_id", None, "column_name", "value")
+        )
+    return union_all(found).where("value IS NOT NULL").select("column_name", "row_id", "value")
 def _gap_counts(table: str, rows: DataFrame) -> DataFrame:
     empties = {name: f"count_if({name} = '')" for name, kind in rows.dtypes if kind == "string"}
     counts = ", ".join(
@@ -126,7 +140,7 @@ def unattributed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wallet_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roots that several wallet rows repeat or inflate in the feature table, and by how much."""
+    """The roots that several wallet rows repeat or inflate as features, and by how much."""
     activity = verified_activity(spark, data_dir)
     wallets = read_table(spark, data_dir, "wallets")
     repeated = count_by_key(wallets, "account_id", "copies").where("copies > 1")
@@ -154,10 +168,10 @@ def saved_artifact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                       WHEN norm = 0 THEN 'zero'
                       WHEN abs(norm - 1) > {UNIT_TOLERANCE}D THEN 'not_unit'
                       ELSE 'ok' END AS health"""
-    checked = embeddings.withColumn("norm", vector_norm("embedding")).selectExpr("account_id", health)
+    measured = embeddings.withColumn("norm", vector_norm("embedding"))
     return (
         count_by_key(profiles, "account_id", "profiles")
-        .join(checked, "account_id", "full")
+        .join(measured.selectExpr("account_id", health), "account_id", "full")
         .selectExpr(
             "account_id",
             "coalesce(profiles, 0) AS profile_rows",
@@ -171,13 +185,12 @@ def active_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only fixed-size sketches are shuffled, and 'any' is their union, not a second scan.
     """
+    tables = read_tables(spark, data_dir, *DATED_TABLES, also=["created_at"])
     rows = union_all(
         table.dropna(subset=["account_id", "created_at"]).selectExpr(
             "trunc(date(created_at), 'month') AS month", f"'{name}' AS source_table", "account_id"
         )
-        for name, table in zip(
-            DATED_TABLES, read_tables(spark, data_dir, *DATED_TABLES, also=["created_at"])
-        )
+        for name, table in zip(DATED_TABLES, tables)
     )
     return (
         rows.groupBy("month", "source_table")

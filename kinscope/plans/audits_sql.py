@@ -48,7 +48,8 @@ GROUP BY 1, 2"""
 
 WALLET_FANOUT_AUDIT = f"""
 WITH counted AS (
-    SELECT *, greatest((SELECT count(*) FROM wallets WHERE account_id = own.account_id), 1) AS copies
+    SELECT *,
+           greatest((SELECT count(*) FROM wallets WHERE account_id = own.account_id), 1) AS copies
     FROM ({VERIFIED_ACTIVITY}) own)
 SELECT root.account_id, root.copies AS feature_rows, count(child.account_id) AS inflated_children,
        coalesce(sum((child.copies - 1) * (child.invites_count + child.interview_done)), 0)::BIGINT

@@ -10,16 +10,16 @@ from kinscope.operators.accounts import first_profiles
 from kinscope.operators.artifacts import store_embeddings, store_feature_stats
 from kinscope.operators.autoencoder import embed_rows, read_model
 from kinscope.operators.preprocessing import (
-    RECENCY,
     FeatureStats,
     apply_features,
     fit_feature_stats,
     read_stats,
     vector_width,
 )
-from kinscope.operators.search import searchable
 from kinscope.operators.training import TrainingSet
+from kinscope.operators.vectors import searchable
 from kinscope.rules import RECENCY_BUCKETS
+from kinscope.schemas import RECENCY
 from kinscope.sources.feature_files import ParsedLines, parse_feature_lines
 from kinscope.sources.saved import KeyedTable
 from kinscope.sources.tables import read_table
@@ -65,7 +65,7 @@ class SavedBook:
     def saved_stats(self, fit: bool = True) -> DataFrame:
         """The statistics table in the work folder."""
         folder = f"{self.work_dir}/profile_statistics"
-        return store_feature_stats(self.spark, folder, lambda: self.profiles, fit).saved
+        return store_feature_stats(self.spark, folder, lambda: self.profiles, fit).load()
 
     def model_inputs(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Feature rows as vectors for the saved model."""

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinscope.functions.vectors import is_well_formed
 from kinscope.operators.accounts import newest_lines
-from kinscope.operators.autoencoder import l2_normalize
-from kinscope.operators.preprocessing import vector_slots
 from kinscope.operators.segments import SEGMENTS, segment_accounts
+from kinscope.operators.vectors import l2_normalize, vector_slots
 from kinscope.plans.book import SavedBook
 from kinscope.session import run_concurrently
 from kinscope.sources.feature_files import quarantine
@@ -22,7 +21,7 @@ def embedding_store(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def merge_delivery(book: SavedBook, store: KeyedTable) -> None:
-    """Embed the newest good line of each delivered account into the store; set broken ones aside."""
+    """Embed each delivered account's newest good line into the store; set broken lines aside."""
     writes = [
         lambda: store.upsert(book.embed(newest_lines(book.lines.good), ["account_id", "line_id"])),
         lambda: quarantine(book.spark, book.work_dir).upsert(book.lines.broken),

@@ -9,10 +9,12 @@ from kinscope.operators import graph
 from kinscope.operators.accounts import first_profiles
 from kinscope.operators.aggregates import aggregate_by_key
 from kinscope.operators.autoencoder import embed_rows
+from kinscope.operators.joins import named_in
 from kinscope.operators.preprocessing import apply_features
 from kinscope.operators.recommend import attach_profiles
-from kinscope.operators.search import ExactSearch, named_in, searchable
-from kinscope.operators.training import SEED, TrainingSettings, train_autoencoder
+from kinscope.operators.search import ExactSearch
+from kinscope.operators.training import DEFAULT_TRAINING, SEED, TrainingSettings, train_autoencoder
+from kinscope.operators.vectors import searchable
 from kinscope.plans.book import SavedBook
 from kinscope.session import run_concurrently
 from kinscope.sources.workspace import checkpointed, scratch_table, work_folder
@@ -38,10 +40,10 @@ def lookalike_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("inline(tallies)")
         .withColumn("agreement", F.try_divide("agreeing_pairs", "pair_count"))
     )
-    values = traits.selectExpr(*(f"string({name}) AS {name}" for name in TRAITS))
-    holders = values.unpivot([], None, "column_name", "value").dropna().groupBy("column_name", "value")
+    texts = traits.selectExpr(*(f"string({name}) AS {name}" for name in TRAITS))
+    values = texts.unpivot([], None, "column_name", "value").dropna()
     same_by_chance = {"chance": F.expr("sum(pow(count, 2)) / pow(sum(count), 2)")}
-    chance = aggregate_by_key(holders.count(), "column_name", same_by_chance)
+    chance = aggregate_by_key(values.groupBy(values.columns).count(), "column_name", same_by_chance)
     return agreement.join(chance, "column_name", "left")
 
 
@@ -73,7 +75,8 @@ def retrain_stability(
     book = SavedBook(spark, data_dir, work_folder(spark, work_dir))
     data, progress_dir = book.training_set(), f"{book.work_dir}/stability/progress"
     vectors = apply_features(first_profiles(book.profiles), book.stats, ["account_id"])
-    runs = (partial(train_autoencoder, data, TrainingSettings(seed=n), progress_dir) for n in (SEED, seed))
+    both = DEFAULT_TRAINING, TrainingSettings(seed=seed)
+    runs = (partial(train_autoencoder, data, settings, progress_dir) for settings in both)
     return _compare(*(embed_rows(vectors, run.model) for run in run_concurrently(spark, runs)))
 
 

@@ -47,8 +47,10 @@ FROM reached GROUP BY node"""
 
 LOOKALIKE_OVERLAP = f"""
 WITH saved AS ({directions(WELL_FORMED)}), modelled AS ({directions(STORED_EMBEDDINGS)}),
-earlier AS ({lists("SELECT account_id, embedding FROM saved SEMI JOIN modelled USING (account_id)")}),
-later AS ({lists("SELECT account_id, embedding FROM modelled SEMI JOIN saved USING (account_id)")}),
+old_pool AS (SELECT account_id, embedding FROM saved SEMI JOIN modelled USING (account_id)),
+new_pool AS (SELECT account_id, embedding FROM modelled SEMI JOIN saved USING (account_id)),
+earlier AS MATERIALIZED ({lists("FROM old_pool")}),
+later AS MATERIALIZED ({lists("FROM new_pool")}),
 shared AS (SELECT query_id, earlier.rank = 1 AND later.rank = 1 AS leads
            FROM earlier JOIN later USING (query_id, account_id))
 SELECT account_id, count(leads)::INT AS shared_count, coalesce(bool_or(leads), false) AS same_first

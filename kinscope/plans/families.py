@@ -33,8 +33,8 @@ def verified_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invitations, kits and postings of each root and its direct sub-accounts together."""
-    totals = add_child_totals(attach_child_count(verified_activity(spark, data_dir)), ACTIVITY_COUNTS)
-    return totals.select("account_id", "sub_user", *ACTIVITY_COUNTS)
+    own = attach_child_count(verified_activity(spark, data_dir))
+    return add_child_totals(own, ACTIVITY_COUNTS).select("account_id", "sub_user", *ACTIVITY_COUNTS)
 
 
 def account_roots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def sibling_login_recency(spark: SparkSession, data_dir: str, as_of: datetime =
 def family_login_recency(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each root's own recency beside its family's, to find customers that only look dormant."""
     buckets = fill_defaults(_own_buckets(spark, data_dir, as_of), {"own_bucket": STALEST_BUCKET})
-    members = buckets.selectExpr(f"{FAMILY_HEAD} AS account_id", "parent_id", "own_bucket AS bucket")
+    members = buckets.selectExpr(f"{FAMILY_HEAD} account_id", "parent_id", "own_bucket bucket")
     # Counting the members below every possible bucket spares joining the root's back to them.
     root_bucket = f"max(bucket) FILTER (WHERE parent_id = {NO_PARENT})"
     fresher = ", ".join(f"count_if(bucket < {bucket})" for bucket in RECENCY_BUCKETS)

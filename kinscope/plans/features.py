@@ -1,18 +1,17 @@
 """The feature table and the per-account summaries that it is made of."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinscope.functions.recency import coerce_timestamp, instant
+from kinscope.functions.recency import instant
 from kinscope.operators import accounts
-from kinscope.operators.aggregates import aggregate_by_key
-from kinscope.operators.filters import fill_defaults, verified_roots
+from kinscope.operators.filters import verified_roots
 from kinscope.operators.joins import compare_by_key, outer_join_counts
 from kinscope.operators.refresh import FeatureStore
-from kinscope.rules import AS_OF, STALEST_BUCKET, FeatureRules
+from kinscope.rules import AS_OF, FeatureRules
 from kinscope.sources.feature_files import SavedFeatureFile
 from kinscope.sources.saved import DatedTable
 from kinscope.sources.tables import read_sources, read_table, read_tables
@@ -60,7 +59,8 @@ def job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def kit_and_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kits and job postings side by side, for every account that has either."""
     kits, postings = read_tables(spark, data_dir, "kits", "job_postings")
-    return outer_join_counts([accounts.kit_counts(kits), accounts.job_counts(postings)], "account_id")
+    counts = [accounts.kit_counts(kits), accounts.job_counts(postings)]
+    return outer_join_counts(counts, "account_id")
 
 
 def merged_accounts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -106,7 +106,7 @@ def account_features_variant(
 
 
 def rollup_accounts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The feature table with the fullest roll-up: a sub-account's login also counts for its root."""
+    """The feature table with logins rolled up too: a sub-account's also counts for its root."""
     options = FeatureRules(as_of, inherit_child_login=True)
     return accounts.account_features(read_sources(spark, data_dir), options)
 
@@ -141,25 +141,12 @@ def login_recency_backfill(
 ) -> DataFrame:
     """Every root account's login recency as it stood on past dates, saved in a folder per date.
 
-    Without `dates`, these are the last twelve firsts of a month. All are served by one scan of
-    the logins; dates saved earlier and not named now stay as they are.
+    Without `dates`, these are the last twelve firsts of a month. Dates that were saved earlier
+    and are not named now stay as they are.
     """
     now = AS_OF.year * 12 + AS_OF.month
     dates = dates or [date(n // 12, n % 12 + 1, 1) for n in range(now - BACKFILL_MONTHS, now)]
     owners, logins = read_tables(spark, data_dir, "accounts", "logins")
-    midnights = F.array(*(instant(datetime.combine(day, time())) for day in sorted(set(dates))))
-    times = logins.withColumns({"at": coerce_timestamp(F.col("last_login")), "midnights": midnights})
-    by_date = (f"max(at) FILTER (WHERE at <= midnights[{n}])" for n in range(len(set(dates))))
-    latest = aggregate_by_key(times, "account_id", {"latest": F.expr(f"array({', '.join(by_date)})")})
-    snapshots = (
-        verified_roots(owners)
-        .join(latest, "account_id", "left")
-        .select("*", F.posexplode(midnights).alias("place", "midnight"))
-        .selectExpr("account_id", "midnight", "latest[place] AS latest_login")
-    )
-    rows = accounts.with_recency(snapshots, F.col("midnight")).selectExpr(
-        "date(midnight) AS as_of", "account_id", "days_since_login", "since_last_login"
-    )
     table = DatedTable(spark, f"{work_folder(spark, work_dir)}/login_recency", "as_of")
-    table.replace_dates(fill_defaults(rows, {"since_last_login": STALEST_BUCKET}))
+    table.replace_dates(accounts.recency_snapshots(verified_roots(owners), logins, dates))
     return table.load()

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from kinscope.operators import recommend
 from kinscope.operators.accounts import first_profiles
-from kinscope.operators.joins import union_all
+from kinscope.operators.joins import named_in, union_all
 from kinscope.operators.ranking import with_similarity_score
 from kinscope.operators.refresh import LIST_KEYS, refresh_lists
-from kinscope.operators.search import ApproximateSearch, ExactSearch, named_in, searchable
+from kinscope.operators.search import ApproximateSearch, ExactSearch
+from kinscope.operators.vectors import searchable
 from kinscope.plans.book import SavedBook
 from kinscope.plans.embeddings import merge_delivery
 from kinscope.rules import LIST_LENGTH, SIZE_BANDS
@@ -37,8 +38,10 @@ def recommend_account(
 
 def recommend_batch(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Look-alikes with their profiles for every account in the table of requests."""
-    tables = read_tables(spark, data_dir, "saved_profiles", "saved_embeddings", "lookalike_requests")
-    return recommend.recommend_batch(*tables, k, choose=first_profiles)
+    profiles, embeddings, requests = read_tables(
+        spark, data_dir, "saved_profiles", "saved_embeddings", "lookalike_requests"
+    )
+    return recommend.recommend_batch(profiles, embeddings, requests, k, choose=first_profiles)
 
 
 def similarity_ranking(

@@ -20,7 +20,11 @@ def directions(rows: str) -> str:
 
 
 def lists(
-    pool: str, queries: str = "FROM pool", keep: str = "rank <= 5", pair: str = "true", key: str = ""
+    pool: str,
+    queries: str = "FROM pool",
+    keep: str = "rank <= 5",
+    pair: str = "true",
+    key: str = "",
 ) -> str:
     """Each query's ranking of the other accounts of `pool`, among the pairs (q, c) that qualify."""
     return f"""

@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kinscope.operators import autoencoder, training
-from kinscope.operators.artifacts import SavedModel, save_model, store_model
+from kinscope.operators.artifacts import SavedModel, store_model
 from kinscope.operators.ranking import best_first, top_rows
 from kinscope.operators.shards import Shards
 from kinscope.operators.training import TrainingSettings
 from kinscope.plans.book import SavedBook
 from kinscope.session import run_concurrently, small_frame
 from kinscope.sources.saved import SavedTable
-from kinscope.sources.workspace import fingerprint, work_folder
+from kinscope.sources.workspace import work_folder
 
 FINE_TUNE_STEPS = 10
 CODE_WIDTHS = (8, 16, 32)
@@ -34,21 +34,20 @@ def autoencoder_train(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, seed: int = training.SEED
 ) -> DataFrame:
     """The best epoch's weights, one row per layer: loaded if saved, otherwise trained."""
-    return _profile_model(spark, data_dir, work_dir, seed).weights
+    return _model(spark, data_dir, work_dir, seed).weights.load()
 
 
 def autoencoder_early_stopping(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, seed: int = training.SEED
 ) -> DataFrame:
     """The losses of every epoch of that training, up to the one at which it stopped."""
-    return _profile_model(spark, data_dir, work_dir, seed).history
+    return _model(spark, data_dir, work_dir, seed).history.load()
 
 
-def _profile_model(spark: SparkSession, data_dir: str, work_dir: str | None, seed: int) -> SavedModel:
+def _model(spark: SparkSession, data_dir: str, work_dir: str | None, seed: int) -> SavedModel:
     book = SavedBook(spark, data_dir, work_folder(spark, work_dir))
-    settings = TrainingSettings(seed=seed)
-    folder = f"{book.work_dir}/profile_model/{fingerprint(settings)}"
-    return store_model(spark, folder, book.training_set, settings).saved
+    folder = f"{book.work_dir}/profile_model"
+    return store_model(spark, folder, book.training_set, TrainingSettings(seed=seed))
 
 
 def autoencoder_fine_tune(
@@ -81,7 +80,7 @@ def embedding_width_search(
     )
     baseline, *models = run_concurrently(spark, [data.baseline_loss, *runs])
     chosen = min(models, key=lambda trained: trained.best.validation_loss)
-    save_model(spark, folder, chosen)
+    SavedModel.at(spark, folder).save(chosen)
     report = (
         {
             "code_width": width,
@@ -110,8 +109,10 @@ def reconstruction_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return autoencoder.reconstruction_loss(book.model_inputs(book.profiles, []), book.model)
 
 
-def unusual_profiles(spark: SparkSession, data_dir: str, count: int = UNUSUAL_PROFILES) -> DataFrame:
-    """The profiles that the saved model reconstructs worst, whose look-alikes deserve least trust."""
+def unusual_profiles(
+    spark: SparkSession, data_dir: str, count: int = UNUSUAL_PROFILES
+) -> DataFrame:
+    """The profiles that the saved model reconstructs worst; trust their look-alikes least."""
     book = SavedBook(spark, data_dir)
     vectors = book.model_inputs(book.profiles, ["profile_id", "account_id"])
     losses = autoencoder.row_losses(vectors, book.model)

@@ -6,8 +6,8 @@ ALL_BUCKETS = "[0, 1, 2, 3, 4]"
 
 TRAIN_VALIDATION_SPLIT = """
 SELECT profile_id, account_id,
-       if(('0x' || left(md5('42:' || account_id), 8))::BIGINT < 0.2 * 2 ** 32, 'validation', 'train')
-           AS side
+       if(('0x' || left(md5('42:' || account_id), 8))::BIGINT < 0.2 * 2 ** 32,
+          'validation', 'train') AS side
 FROM saved_profiles"""
 
 

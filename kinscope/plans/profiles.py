@@ -1,5 +1,6 @@
 """Turning feature tables into vectors, and watching the distributions behind them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,19 @@ from kinscope.functions.cleaning import finite_or_null
 from kinscope.operators import preprocessing
 from kinscope.operators.accounts import account_features, one_row_per_account
 from kinscope.operators.aggregates import aggregate_by_key
-from kinscope.operators.preprocessing import COUNTS, MONEY, RECENCY, SIZE, vector_slots
+from kinscope.operators.joins import union_all
+from kinscope.operators.vectors import vector_slots
 from kinscope.plans.book import SavedBook
 from kinscope.rules import AS_OF, FeatureRules
-from kinscope.schemas import FEATURE_COLUMNS
+from kinscope.schemas import COUNTS, FEATURE_COLUMNS, FLAGS, MONEY, RECENCY, SIZE
 from kinscope.sources.tables import read_sources
 from kinscope.sources.workspace import checkpointed, work_folder
 
 NUMERIC_FEATURES = tuple(name for name in FEATURE_COLUMNS if name not in (SIZE, RECENCY))
-MEASURES = tuple(name for name in NUMERIC_FEATURES if name not in preprocessing.FLAGS)
+MEASURES = tuple(name for name in NUMERIC_FEATURES if name not in FLAGS)
 PERCENTILES = (25, 50, 75, 90, 99)
 # A percentile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_500
 
 
 def feature_stats_store(
@@ -33,17 +35,18 @@ def feature_stats_store(
 def impute_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved profiles with every gap in a model column filled by its mode or mean."""
     book = SavedBook(spark, data_dir)
-    filled = preprocessing.impute_mean(preprocessing.impute_mode(book.profiles, book.stats), book.stats)
-    return filled.drop("recorded_interview_count")
+    filled = preprocessing.impute_mode(book.profiles, book.stats)
+    return preprocessing.impute_mean(filled, book.stats).drop("recorded_interview_count")
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's size band as a rank, and its login recency as indicator slots."""
     book = SavedBook(spark, data_dir)
+    indicators = preprocessing.one_hot_encode(RECENCY, book.stats[RECENCY].categories)
     return preprocessing.impute_mode(book.profiles, book.stats).select(
         "profile_id",
         preprocessing.ordinal_encode(SIZE).alias("size_code"),
-        preprocessing.one_hot_encode(RECENCY, book.stats[RECENCY].categories).alias("recency_slots"),
+        F.array(*indicators).alias("recency_slots"),
     )
 
 
@@ -74,7 +77,9 @@ def account_vectors(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return vector_slots(root_vectors(spark, data_dir, as_of)[0], "vector")
 
 
-def apply_feature_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def apply_feature_stats(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each delivered line as a vector by the saved statistics, which it does not affect."""
     book = SavedBook(spark, data_dir, work_folder(spark, work_dir))
     vectors = preprocessing.apply_features(book.lines.good, book.stats, ["line_id", "account_id"])
@@ -89,7 +94,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     book = SavedBook(spark, data_dir)
     saved = aggregate_by_key(
-        _finite_values(book.profiles),
+        _finite_values(book.profiles, NUMERIC_FEATURES),
         "column_name",
         {
             "saved_count": F.count("value"),
@@ -102,7 +107,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per feature column, whatever the size of the data.
     saved = spark.createDataFrame(saved.toArrow())
     new = aggregate_by_key(
-        _finite_values(book.lines.good).join(F.broadcast(saved), "column_name"),
+        _finite_values(book.lines.good, NUMERIC_FEATURES).join(F.broadcast(saved), "column_name"),
         "column_name",
         {
             "new_count": F.count("value"),
@@ -110,37 +115,37 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             "outside_count": F.expr("count_if(value NOT BETWEEN lowest AND highest)"),
         },
     )
-    return saved.join(new, "column_name", "left").selectExpr(
+    return saved.join(new, "column_name").selectExpr(
         "column_name",
         "saved_count",
-        "coalesce(new_count, 0) AS new_count",
+        "new_count",
         "saved_mean",
         "new_mean",
         "saved_deviation",
         "try_divide(new_mean - saved_mean, saved_deviation) AS shift",
-        "coalesce(outside_count, 0) AS outside_count",
+        "outside_count",
     )
 
 
-def _finite_values(features: DataFrame) -> DataFrame:
-    values = features.unpivot([], list(NUMERIC_FEATURES), "column_name", "value")
-    return values.withColumn("value", finite_or_null(F.col("value")))
-
-
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the long-tailed money and activity features, from one scan."""
-    finite = {name: finite_or_null(F.expr(f"double({name})")) for name in MEASURES}
-    shares = ", ".join(str(percentile / 100) for percentile in PERCENTILES)
-    sketches = ", ".join(
-        f"""struct('{name}' AS column_name, count({name}) AS value_count,
-                   percentile_approx({name}, array({shares}), {QUANTILE_ACCURACY}) AS found)"""
-        for name in MEASURES
-    )
+    shares = [percentile / 100 for percentile in PERCENTILES]
+    measures = {
+        "value_count": F.count("value"),
+        "found": F.percentile_approx("value", shares, QUANTILE_ACCURACY),
+    }
+    # One task merges all sketches of a column, so there is one sketch per core, not one per file.
+    values = _finite_values(SavedBook(spark, data_dir).profiles, MEASURES)
+    values = values.coalesce(spark.sparkContext.defaultParallelism + 1)
     return (
-        SavedBook(spark, data_dir)
-        .profiles.withColumns(finite)
-        .selectExpr(f"array({sketches}) AS sketches")
-        .selectExpr("inline(sketches)")
+        aggregate_by_key(values, "column_name", measures)
         .selectExpr("*", f"posexplode(array{PERCENTILES}) AS (place, percentile)")
         .selectExpr("column_name", "percentile", "value_count", "found[place] AS value")
     )
+
+
+def _finite_values(features: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, value), with null for what is not finite. No column is without a row."""
+    padded = union_all([features, features.sparkSession.range(1, numPartitions=1).select()])
+    values = padded.unpivot([], list(columns), "column_name", "value")
+    return values.withColumn("value", finite_or_null(F.col("value")))

@@ -46,9 +46,11 @@ def preprocessing(fit: str, rows: str, buckets: str = "categories") -> str:
     filled AS ({_filled(_present(rows))}),
     scaled AS (SELECT logged.* REPLACE ({each(MEASURES, "(@ - @_centre) / @_scale AS @")}),
                       {SIZE_CODE} AS size_code,
-                      list_transform({buckets}, lambda b: (b = since_last_login)::INT) AS recency_slots
+                      list_transform({buckets}, lambda b: (b = since_last_login)::INT)
+                          AS recency_slots
                FROM ({_logged("FROM filled")}) logged, moments),
-    encoded AS (SELECT *, recency_slots::DOUBLE[] || [size_code, {NUMERIC}] AS vector FROM scaled)"""
+    encoded AS (SELECT *, recency_slots::DOUBLE[] || [size_code, {NUMERIC}] AS vector
+                FROM scaled)"""
 
 
 def slots(column: str) -> str:
@@ -64,20 +66,22 @@ PROFILE_VECTORS = f"{SAVED} SELECT profile_id, {slots('vector')} FROM encoded"
 
 ROOT_PROFILES = f"FROM ({ACCOUNT_FEATURES}) QUALIFY {FULLEST_WALLET}"
 ACCOUNT_VECTORS = f"""
-{preprocessing(ACCOUNT_FEATURES, ROOT_PROFILES)} SELECT account_id, {slots("vector")} FROM encoded"""
+{preprocessing(ACCOUNT_FEATURES, ROOT_PROFILES)}
+SELECT account_id, {slots("vector")} FROM encoded"""
 
 APPLY_FEATURE_STATS = f"""
 {preprocessing(PROFILES, FEATURE_FILE_LOAD)}
 SELECT line_id, account_id, {slots("vector")} FROM encoded"""
 
 COLUMN_ROW = "SELECT '@' AS column_name, (SELECT count(*) - count(@) FROM seen) AS missing_count"
+MEASURE_ROW = f"UNION ALL {COLUMN_ROW}, NULL, @, NULL, @_centre, @_scale FROM fills, moments"
 FEATURE_STATS = f"""{SAVED}
 {each("since_last_login", COLUMN_ROW)}, since_last_login::VARCHAR AS fill_text,
     NULL::DOUBLE AS fill_value, categories, NULL::DOUBLE AS centre, NULL::DOUBLE AS scale
 FROM fills, moments
 UNION ALL {each("company_size", f"{COLUMN_ROW}, @, NULL, NULL, NULL, NULL FROM fills")}
 {each(FLAGS, f"UNION ALL {COLUMN_ROW}, NULL, @, NULL, NULL, NULL FROM fills", " ")}
-{each(MEASURES, f"UNION ALL {COLUMN_ROW}, NULL, @, NULL, @_centre, @_scale FROM fills, moments", " ")}
+{each(MEASURES, MEASURE_ROW, " ")}
 """
 
 COLUMN_DRIFT = """

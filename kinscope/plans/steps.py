@@ -21,13 +21,13 @@ from kinscope.operators import (
     preprocessing,
     recommend,
 )
-from kinscope.operators.preprocessing import COUNTS, MONEY, NUMERIC, RECENCY, SIZE
 from kinscope.operators.ranking import with_similarity_score
+from kinscope.operators.vectors import vector_slots
 from kinscope.plans.book import SavedBook
 from kinscope.plans.families import verified_activity
 from kinscope.plans.lookalikes import EXAMPLE_ACCOUNT
 from kinscope.rules import AS_OF, LIST_LENGTH
-from kinscope.schemas import ACTIVITY_COUNTS
+from kinscope.schemas import ACTIVITY_COUNTS, COUNTS, MONEY, NUMERIC, RECENCY, SIZE
 from kinscope.sources import saved
 from kinscope.sources.tables import read_table, read_tables
 from kinscope.sources.workspace import work_folder
@@ -192,9 +192,9 @@ def child_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anchored_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six activity counts of just those accounts that use recorded interviews."""
-    invitations, kits, postings = read_tables(spark, data_dir, "invitations", "kits", "job_postings")
+    invitations, kits, jobs = read_tables(spark, data_dir, "invitations", "kits", "job_postings")
     recorders = accounts.invitation_summary(invitations, invitation_join="left")
-    counts = [recorders, accounts.kit_counts(kits), accounts.job_counts(postings)]
+    counts = [recorders, accounts.kit_counts(kits), accounts.job_counts(jobs)]
     return joins.anchored_join_counts(counts, "account_id")
 
 
@@ -222,7 +222,7 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered line's unfilled bucket as indicators; all zero if it was not seen at fit."""
     book = SavedBook(spark, data_dir)
-    slots = preprocessing.one_hot_encode(RECENCY, book.stats[RECENCY].categories)
+    slots = F.array(*preprocessing.one_hot_encode(RECENCY, book.stats[RECENCY].categories))
     return book.lines.good.select("line_id", RECENCY, slots.alias("recency_slots"))
 
 
@@ -250,10 +250,12 @@ def encode_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's code by the saved model, before scaling to unit length; a row per slot."""
     book = SavedBook(spark, data_dir)
     codes = autoencoder.encode_rows(book.model_inputs(book.profiles, ["profile_id"]), book.model)
-    return preprocessing.vector_slots(codes, "code")
+    return vector_slots(codes, "code")
 
 
-def cosine_scores(spark: SparkSession, data_dir: str, account_id: int = EXAMPLE_ACCOUNT) -> DataFrame:
+def cosine_scores(
+    spark: SparkSession, data_dir: str, account_id: int = EXAMPLE_ACCOUNT
+) -> DataFrame:
     """The unrounded cosine of every searchable account to one account, itself included."""
     return recommend.cosine_scores(read_table(spark, data_dir, "saved_embeddings"), account_id)
 

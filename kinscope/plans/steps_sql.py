@@ -25,7 +25,8 @@ from kinscope.plans.profiles_sql import COUNTS, MONEY, NUMERIC, SAVED, SIZE_CODE
 
 UNBLANKED = each("verified, is_premium, subscription_status, company_size", "nullif(@, '') AS @")
 ACCOUNTS = """
-SELECT account_id, verified, parent_id, is_premium, subscription_status, company_size FROM accounts"""
+SELECT account_id, verified, parent_id, is_premium, subscription_status, company_size
+FROM accounts"""
 INVITATIONS = "SELECT invitation_id, account_id, interview_mode, interview_status FROM invitations"
 ZERO_FILLED = each(ACTIVITY_COUNTS, "coalesce(@, 0) AS @")
 

@@ -31,6 +31,23 @@ INVITATION_COUNTS = (
 )
 ACTIVITY_COUNTS = (*INVITATION_COUNTS, "pre_recorded_kit_counts", "jobs_posted")
 
+# The columns of a vector, in slot order: one indicator per recency bucket, the rank of the size
+# band, the flags as they are, z-scores of the counts, and z-scores of the logarithms of money.
+RECENCY = "since_last_login"
+SIZE = "company_size"
+FLAGS = ("is_premium", "is_unlimited", "subscription_status")
+COUNTS = (
+    "sub_user",
+    "subscription_count",
+    "live_interview_count",
+    "interview_done",
+    "pre_recorded_kit_counts",
+    "invites_count",
+    "jobs_posted",
+)
+MONEY = ("subscription_sum", "wallet_amount")
+NUMERIC = (*FLAGS, *COUNTS, *MONEY)
+
 # The first column of each table is its row id.
 TABLES: Mapping[str, Schema] = {
     "accounts": {

@@ -3,9 +3,10 @@
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinscope.functions.cleaning import blank_to_null
 from kinscope.schemas import FEATURE_TABLE, Schema, ddl
 from kinscope.sources.saved import MARK_SUCCESS, KeyedTable, SavedTable
 
@@ -23,6 +24,7 @@ ROWS_PER_FILE = 1_000_000
 
 HEADER_START = "account_id,"
 TEXT_COLUMN = "company_size"
+NUMBER_COLUMNS = {name: kind for name, kind in FEATURE_TABLE.items() if name != TEXT_COLUMN}
 ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 WHOLE_NUMBER = r"(?:-?[0-9]++)?"
 DECIMAL_NUMBER = r"(?:-?[0-9]++(?:\.[0-9]++)?)?"
@@ -68,32 +70,34 @@ def parse_feature_lines(lines: DataFrame) -> ParsedLines:
     """Check delivered lines (line_id, line_text) against the feature table's schema.
 
     Header lines are skipped wherever they stand; every other line is either good or broken.
-    Spark's own CSV parser would accept more than the format allows, such as '1e3', 'NaN' or a
-    stray quote, so a pattern decides what is well formed.
+    Spark's CSV parser accepts more than the format allows, such as '1e3', 'NaN' or a stray quote,
+    so it is given only lines that a pattern has found well formed.
     """
-    text = F.col("line_text")
-    well_formed = text.rlike(_line_pattern(_field_pattern(kind) for kind in FEATURE_TABLE.values()))
-    # Filters do not move below a generator, so each line is matched and split just once.
-    split = F.when(well_formed, F.split(text, ","))
-    typed = (
-        lines.where(text.isNull() | ~text.startswith(HEADER_START))
-        .withColumn("parts", F.explode(F.array(split)))
-        .selectExpr("*", *(f"{_typed_field(name)} AS {name}" for name in FEATURE_TABLE))
+    line = F.col("line_text")
+    numbers, text = _numbers_and_text(line)
+    schema = f"{ddl(NUMBER_COLUMNS)}, unfit string"
+    parsed = F.from_csv(numbers, schema, {"columnNameOfCorruptRecord": "unfit"})
+    well_formed = line.rlike(_line_pattern(map(_field_pattern, FEATURE_TABLE.values())))
+    # Filters do not move below a generator, so each line is matched and parsed just once.
+    typed = lines.where(line.isNull() | ~line.startswith(HEADER_START)).withColumn(
+        "fields", F.explode(F.array(F.when(well_formed, parsed)))
     )
-    fits = " AND ".join(_fits(name) for name in FEATURE_TABLE if name != TEXT_COLUMN)
-    is_good = f"account_id IS NOT NULL AND {fits}"
+
+    doubles = [name for name, kind in NUMBER_COLUMNS.items() if kind == "double"]
+    finite = " AND ".join(f"NOT abs(fields.{name}) <=> double('inf')" for name in doubles)
+    in_range = F.expr(f"fields.unfit IS NULL AND {finite}")
+    is_good = F.isnotnull("fields.account_id") & in_range
     reason = (
-        F.when(F.expr("coalesce(line_text, '') = ''"), "empty_line")
-        .when(~text.rlike(rf"\A{ANY_FIELD}(?:,{ANY_FIELD})*+\z"), "stray_quote")
-        .when(~text.rlike(_line_pattern(ANY_FIELD for _ in FEATURE_TABLE)), "wrong_field_count")
-        .when(F.isnull("parts"), "malformed_number")
-        .when(F.expr(f"{_number_text('account_id')} = ''"), "no_account_id")
-        .otherwise("number_out_of_range")
-    )
-    return ParsedLines(
-        typed.where(is_good).select("line_id", *FEATURE_TABLE),
-        typed.where(f"NOT ({is_good})").select("line_id", "line_text", reason.alias("reason")),
+        F.when(line.isNull() | (line == ""), "empty_line")
+        .when(~line.rlike(rf"\A{ANY_FIELD}(?:,{ANY_FIELD})*+\z"), "stray_quote")
+        .when(~line.rlike(_line_pattern(ANY_FIELD for _ in FEATURE_TABLE)), "wrong_field_count")
+        .when(F.isnull("fields"), "malformed_number")
+        .when(~in_range, "number_out_of_range")
+        .otherwise("no_account_id")
     )
+    good = typed.where(is_good).select("line_id", "fields.*", text.alias(TEXT_COLUMN))
+    broken = typed.where(~is_good).select("line_id", "line_text", reason.alias("reason"))
+    return ParsedLines(good.select("line_id", *FEATURE_TABLE), broken)
 
 
 def quarantine(spark: SparkSession, work_dir: str) -> KeyedTable:
@@ -112,29 +116,14 @@ def _line_pattern(fields: Iterable[str]) -> str:
     return rf"\A{','.join(fields)}\z"
 
 
-def _places(name: str) -> tuple[int, int]:
-    """How many fields stand before and after a column."""
-    before = list(FEATURE_TABLE).index(name)
-    return before, len(FEATURE_TABLE) - before - 1
-
-
-def _number_text(name: str) -> str:
-    # Only the text field can hold commas, so the fields after it are counted from the line's end.
-    before, after = _places(name)
-    place = before + 1 if before < _places(TEXT_COLUMN)[0] else -after - 1
-    return f"""replace(try_element_at(parts, {place}), '"')"""
+def _numbers_and_text(line: Column) -> tuple[Column, Column]:
+    """A well-formed line without its text field and quotes, and the value of that field.
 
-
-def _typed_field(name: str) -> str:
-    if name != TEXT_COLUMN:
-        return f"try_cast(nullif({_number_text(name)}, '') AS {FEATURE_TABLE[name]})"
-    before, after = _places(name)
-    field = f"array_join(slice(parts, {before + 1}, size(parts) - {before + after}), ',')"
-    return rf"""nullif(replace(regexp_replace({field}, r'\A"|"\z', ''), '""', '"'), '')"""
-
-
-def _fits(name: str) -> str:
-    in_range = f"{name} IS NOT NULL"
-    if FEATURE_TABLE[name] == "double":
-        in_range = f"(abs({name}) < double('inf')) IS TRUE"
-    return f"({in_range} OR {_number_text(name)} = '')"
+    Only the text can hold commas, so the fields after it are counted from the end of the line.
+    """
+    before = list(FEATURE_TABLE).index(TEXT_COLUMN)
+    head = F.substring_index(line, ",", before)
+    tail = F.substring_index(line, ",", before - len(NUMBER_COLUMNS))
+    field = line.substr(F.length(head) + 2, F.length(line) - F.length(head) - F.length(tail) - 2)
+    text = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.replace(F.concat_ws(",", head, tail), F.lit('"')), blank_to_null(text)

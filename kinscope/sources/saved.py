@@ -64,7 +64,8 @@ class VersionedFolder:
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"nothing is saved in {self.folder}")
-        return versions[max((n for n, version in enumerate(versions) if version.whole), default=0) :]
+        last_whole = max((n for n, version in enumerate(versions) if version.whole), default=0)
+        return versions[last_whole:]
 
     def _path(self, version: Version) -> str:
         return f"{self.folder}/{version.name}"

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from kinscope.operators.accounts import newest_lines
 from kinscope.operators.joins import join_many_to_one
-from kinscope.operators.preprocessing import vector_slots
 from kinscope.operators.ranking import with_similarity_score
 from kinscope.operators.search import ExactSearch
+from kinscope.operators.vectors import vector_slots
 from kinscope.plans.book import SavedBook
 from kinscope.session import run_concurrently
 from kinscope.sources.feature_files import parse_feature_lines, quarantine
@@ -56,12 +56,13 @@ def answer_requests(
 
     def answer_batch(rows: DataFrame, label: str) -> None:
         rows, count = counted_checkpoint(rows)
-        entries = F.collect_list(F.struct("rank", "account_id", "similarity_score")).alias("entries")
-        lists = with_similarity_score(search.for_accounts(rows)).groupBy("query_id").agg(entries)
-        asked = rows.selectExpr("request_id", "account_id AS query_id")
-        outcomes = checkpointed(join_many_to_one(asked, lists, "query_id", "left", count))
-        found = outcomes.selectExpr("request_id", "query_id", "inline(entries)")
-        missed = outcomes.where("entries IS NULL").selectExpr("request_id", "query_id AS account_id")
+        entries = F.collect_list(F.struct("rank", "account_id", "similarity_score"))
+        scored = with_similarity_score(search.for_accounts(rows))
+        lists = scored.groupBy("query_id").agg(entries).toDF("account_id", "entries")
+        outcomes = checkpointed(join_many_to_one(rows, lists, "account_id", "left", count))
+        found = outcomes.selectExpr("request_id", "account_id AS query_id", "entries")
+        found = found.selectExpr("request_id", "query_id", "inline(entries)")
+        missed = outcomes.where("entries IS NULL").select("request_id", "account_id")
         run_concurrently(
             spark, [lambda: answers.append(found, label), lambda: unanswered.append(missed, label)]
         )

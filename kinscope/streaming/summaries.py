@@ -25,7 +25,9 @@ from kinscope.sources.workspace import counted_checkpoint, scratch_table, work_f
 from kinscope.streaming.feeds import Feed, each_id_once, start, stream_table
 
 
-def keep_subscription_summary(payments: DataFrame, folder: str, interval: str | None = None) -> Feed:
+def keep_subscription_summary(
+    payments: DataFrame, folder: str, interval: str | None = None
+) -> Feed:
     """Keep each account's payment total and count current."""
     return _keep(accounts.subscription_summary(payments), ["account_id"], folder, interval)
 
@@ -127,5 +129,6 @@ def stream_rollup_activity(
     """The activity of every active root, from the streams of invitations, kits and postings."""
     folder = f"{work_folder(spark, work_dir)}/streams/rollup_activity"
     tables = ("invitations", "kits", "job_postings")
-    streams = run_concurrently(spark, (partial(stream_table, spark, data_dir, t, folder) for t in tables))
+    readers = (partial(stream_table, spark, data_dir, table, folder) for table in tables)
+    streams = run_concurrently(spark, readers)
     return keep_rollup_activity(read_table(spark, data_dir, "accounts"), *streams, folder).result()

@@ -48,7 +48,8 @@ def best_of_ten_k_means_runs(points):
 
 def test_segments_are_settled_compact_and_numbered_by_their_first_account(spark, data_dir):
     accounts, vectors = zip(*tuples(SavedBook(spark, data_dir).embeddings))
-    ids, labels, distances = map(np.array, zip(*tuples(embeddings.account_segments(spark, data_dir))))
+    found = tuples(embeddings.account_segments(spark, data_dir))
+    ids, labels, distances = map(np.array, zip(*found))
     assert tuple(ids) == accounts and list(dict.fromkeys(labels)) == list(range(8))
     points = unit(np.array(vectors))
     centres = np.array([points[labels == n].mean(axis=0) for n in range(8)])

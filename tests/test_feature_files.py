@@ -12,11 +12,15 @@ from tests.support import frame, tuples, write_tables
 
 
 def test_text_and_doubles_come_back_exactly(spark, tmp_path):
-    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "﻿", " ", "𝄞"]
+    # Made-up text: every short mix of the characters that a CSV dialect could mistreat.
+    pieces = 'a ,"\\\n\r\t\0#\ufeff\u2028\U0001d11e'
     texts = ["".join(parts) for length in (1, 2, 3) for parts in product(pieces, repeat=length)]
     texts += ["null", "NaN", "id,text,number", "\nid,text,number\n", "x" * 100_000]
     draw = random.Random(1)
-    rows = [(2**63 - 1 - n, t, draw.uniform(-1, 1) * 10 ** (n % 600 - 300)) for n, t in enumerate(texts)]
+    rows = [
+        (2**63 - 1 - n, text, draw.uniform(-1, 1) * 10 ** (n % 600 - 300))
+        for n, text in enumerate(texts)
+    ]
     path = str(tmp_path / "files")
     sink_csv(frame(spark, "id bigint, text string, number double", rows).repartition(3), path)
     loaded = scan_csv(spark, path, {"id": "bigint", "text": "string", "number": "double"})
@@ -39,7 +43,7 @@ def test_the_cache_is_written_once(spark, small_dir, tmp_path):
 
 def test_every_line_is_good_a_header_or_quarantined_with_its_reason(spark, tmp_path):
     lines = [*GOOD_LINES, *HEADER_LINES, *BROKEN_LINES]
-    data_dir, work = write_tables(tmp_path, {"profile_lines": enumerate(lines)}), str(tmp_path / "w")
+    data_dir, work = write_tables(tmp_path, {"profile_lines": enumerate(lines)}), f"{tmp_path}/work"
     good = tuples(ingest.feature_file_load(spark, data_dir, work))
     assert [row[0] for row in good] == list(range(len(GOOD_LINES)))
     sizes = ["1-25", "1-25", 'a,b,"c",d', '"', ",", "two\nlines", " padded ", None]

@@ -102,7 +102,8 @@ def test_each_rule_set_has_its_own_table(spark, book_dir, tmp_path):
 
 def test_wallet_rows_repeat_a_root_and_multiply_a_child(spark, tmp_path):
     wallets = [*BOOK["wallets"], (5, 2, "1", "0"), (6, 1, "7", "0")]
-    rows = tuples(features.account_features(spark, write_tables(tmp_path, BOOK | {"wallets": wallets})))
+    data_dir = write_tables(tmp_path, BOOK | {"wallets": wallets})
+    rows = tuples(features.account_features(spark, data_dir))
     counts = (3, 2, 1, 4, 5, 1)
     assert [(row[5], row[9:15]) for row in rows if row[0] == 1] == [(7.0, counts), (100.2, counts)]
 
@@ -132,7 +133,9 @@ def test_sources_may_hold_numbers_where_text_is_declared(spark, tmp_path):
     assert tuples(features.invitation_summary(spark, str(tmp_path))) == [(1, 1, 1, 1, 1)]
 
 
-def test_deliveries_add_up_to_a_fresh_build_even_across_a_stop(spark, book_dir, tmp_path, monkeypatch):
+def test_deliveries_add_up_to_a_fresh_build_even_across_a_stop(
+    spark, book_dir, tmp_path, monkeypatch
+):
     options = FeatureRules(invitation_join="left")
     store = FeatureStore(spark, str(tmp_path / "store"), options)
     store.apply("first", read_sources(spark, book_dir))

@@ -4,8 +4,7 @@ import random
 
 import pytest
 
-from kinscope.operators import graph, joins
-from kinscope.operators.hierarchy import trace_roots
+from kinscope.operators import graph, hierarchy, joins
 from kinscope.operators.ranking import best_first, rank_all
 from kinscope.plans import audits, audits_sql, families, families_sql, features, features_sql
 from tests.support import assert_matches_sql, assert_same_rows, frame, tuples
@@ -23,7 +22,7 @@ def test_setting_hot_keys_apart_changes_no_row(spark, keys_get_hot_early, how):
     keys = [1] * 9 + [2] * 8 + [None] * 7 + [3] * 3 + [4] * 2 + [5, 6]
     many = frame(spark, "detail int, key int", ((n % 3, key) for n, key in enumerate(keys)))
     one = frame(spark, "key int, name string", zip([1, 3, 4, 5, 7, None], "abcdef"))
-    assert joins.hot_keys(many, "key") == [1, 2, 3]
+    assert joins.hot_keys(many, "key") == [1, 2, None]
     assert_same_rows(joins.join_many_to_one(many, one, "key", how), many.join(one, "key", how))
 
 
@@ -40,9 +39,11 @@ def test_jobs_give_the_same_rows_with_hot_keys(spark, awkward_dir, keys_get_hot_
     assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
 
 
-def test_walks_of_any_length_end_where_stepping_ends(spark):
+def test_walks_of_any_length_end_where_stepping_ends(spark, monkeypatch):
+    monkeypatch.setattr(hierarchy, "PRUNE_ROWS", 0)
     draw = random.Random(3)
     parents = {n: draw.choice([0, None, 9_999, *range(1, 60)]) for n in range(1, 200)}
+    parents |= dict.fromkeys(range(3_000, 9_000), 0)
     parents |= {n: n - 1 for n in range(1_001, 1_300)} | {1_000: 0}
     parents |= {n: 2_000 + (n + 1) % 16 for n in range(2_000, 2_040)}
 
@@ -57,14 +58,15 @@ def test_walks_of_any_length_end_where_stepping_ends(spark):
         return start, "cycle", None, None
 
     accounts = frame(spark, "account_id bigint, parent_id bigint", parents.items())
-    assert tuples(trace_roots(accounts)) == sorted(map(walk, parents))
+    assert tuples(hierarchy.trace_roots(accounts)) == sorted(map(walk, parents))
 
 
 def test_ranks_run_on_across_ranges_and_through_ties(spark):
     scores = {n: (n * 7 % 5) / 5 + n * 1e-14 for n in range(500)}
+    rows = frame(spark, "account_id bigint, cosine double", scores.items())
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        ranked = rank_all(frame(spark, "account_id bigint, cosine double", scores.items()), best_first())
+        ranked = rank_all(rows, best_first())
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     expected = sorted(scores, key=lambda n: (-round(scores[n], 9), n))

@@ -27,16 +27,18 @@ def test_siblings_never_meet_in_one_window(spark, small_dir):
 
 
 def test_encoding_neither_shuffles_nor_leaves_the_jvm(spark, small_dir):
-    assert not re.search("Exchange|Python|Arrow", plan_of(profiles.profile_vectors(spark, small_dir)))
+    plan = plan_of(profiles.profile_vectors(spark, small_dir))
+    assert not re.search("Exchange|Python|Arrow", plan)
 
 
 def test_one_accounts_best_matches_need_no_sort_or_shuffle(spark, small_dir):
     scores = recommend.cosine_scores(read_table(spark, small_dir, "saved_embeddings"), 9579)
     plan = plan_of(recommend.top_k_others(scores, 9579))
-    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+    assert "TakeOrderedAndProject" in plan and not re.search("Exchange|Window", plan)
 
 
 def test_surplus_rows_of_a_group_are_dropped_before_the_shuffle(spark, small_dir):
     copies = without_surplus_copies(read_table(spark, small_dir, "saved_embeddings"), 5)
     firsts = accounts.first_profiles(read_table(spark, small_dir, "saved_profiles"))
-    assert all(re.search(r"row_number\(\), \d, Partial", plan_of(rows)) for rows in (copies, firsts))
+    for rows in (copies, firsts):
+        assert re.search(r"row_number\(\), \d, Partial", plan_of(rows))

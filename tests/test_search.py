@@ -64,7 +64,8 @@ def test_lists_of_all_accounts_are_exact(spark, every_route):
 
 def test_queries_from_elsewhere_are_exact_and_skip_their_own_account(spark, every_route):
     candidates, queries = hard_vectors(1), hard_vectors(2)
-    found = ExactSearch(embeddings(spark, candidates), 1, WIDTH).lookalikes(embeddings(spark, queries))
+    nearest = ExactSearch(embeddings(spark, candidates), k=1, width=WIDTH)
+    found = nearest.lookalikes(embeddings(spark, queries))
     assert listed(found) == brute_force_lists(candidates, queries, k=1)
 
 
@@ -120,9 +121,11 @@ def test_one_account_gets_ranked_profiles(spark):
         assert nothing.dtypes == found.dtypes and nothing.isEmpty()
 
 
-def test_refreshed_lists_equal_a_fresh_search(spark, tmp_path):
+@pytest.mark.parametrize("every", [17, 2], ids=["few changes", "many changes"])
+def test_refreshed_lists_equal_a_fresh_search(spark, tmp_path, every):
     before, other = hard_vectors(4), hard_vectors(5)
-    moved = {n: other[n] for n in range(-100, 800, 17)} | {1_000 + n: other[n] for n in range(30)}
+    moved = {n: other[n] for n in range(-100, 800, every)}
+    moved |= {1_000 + n: other[n] for n in range(30)}
     removed = range(-99, 800, 23)
     after = {n: vector for n, vector in (before | moved).items() if n not in removed}
     changed = frame(spark, "account_id bigint", zip([*moved, *removed]))
@@ -171,4 +174,5 @@ def test_a_saved_index_answers_again_without_being_rebuilt(spark, large_dir, tmp
     first = lookalikes.recommend_batch_approx(spark, large_dir, str(tmp_path))
     assert_near_best(first, vectors, asked)
     monkeypatch.setattr(ApproximateSearch, "build", fail)
-    assert tuples(lookalikes.recommend_batch_approx(spark, large_dir, str(tmp_path))) == tuples(first)
+    again = lookalikes.recommend_batch_approx(spark, large_dir, str(tmp_path))
+    assert tuples(again) == tuples(first)

@@ -87,7 +87,9 @@ def test_the_highest_line_wins_and_broken_lines_are_kept_once(
     assert_same_rows(quarantine(spark, f"{tmp_path}/streams/profile_embeddings").load(), broken)
 
 
-def test_each_request_is_answered_or_recorded_exactly_once(spark, interrupted, awkward_dir, tmp_path):
+def test_each_request_is_answered_or_recorded_exactly_once(
+    spark, interrupted, awkward_dir, tmp_path
+):
     answers = interrupted(serving.stream_recommendations, "lookalike_requests")
     assert_matches_sql(answers, serving_sql.ANSWERS, awkward_dir)
     unanswered = AppendedTable(spark, f"{tmp_path}/streams/recommendations/unanswered").load()

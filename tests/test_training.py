@@ -64,7 +64,7 @@ def test_equal_rows_get_equal_codes_wherever_they_stand():
 def test_a_fifth_of_any_range_of_accounts_validates(spark):
     sides = training.train_validation_split(spark.range(20_000).toDF("account_id"))
     held = sides.where("side = 'validation'").selectExpr("account_id DIV 10000 AS half")
-    assert [abs(count - 2_000) <= 200 for _, count in tuples(held.groupBy("half").count())] == [True] * 2
+    assert dict(tuples(held.groupBy("half").count())) == pytest.approx({0: 2000, 1: 2000}, abs=200)
 
 
 def test_shard_totals_are_the_same_through_a_tree(spark, monkeypatch):
@@ -133,7 +133,8 @@ def test_one_row_is_enough_and_none_is_an_error(spark):
 
 def test_fine_tuning_equals_adam_on_one_machine(spark, awkward_dir, tmp_path):
     rows = np.array(run_sql(model_sql.MODEL_INPUTS, awkward_dir)["vector"].to_pylist())
-    layers = [[np.array(w), np.array(b)] for _, w, b in sorted(read_rows(awkward_dir, "saved_weights"))]
+    saved = sorted(read_rows(awkward_dir, "saved_weights"))
+    layers = [[np.array(weight), np.array(bias)] for _, weight, bias in saved]
     expected, moments = [], {}
     for step in range(1, 12):
         signals = outputs(layers, rows)
@@ -146,7 +147,8 @@ def test_fine_tuning_equals_adam_on_one_machine(spark, awkward_dir, tmp_path):
                 gradient = gradient + 1e-5 * layers[n][part]
                 m, v = moments.get((n, part), (0, 0))
                 moments[n, part] = m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
-                layers[n][part] -= 1e-3 * m / (1 - 0.9**step) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+                spread = np.sqrt(v / (1 - 0.999**step)) + 1e-8
+                layers[n][part] -= 1e-3 * m / (1 - 0.9**step) / spread
 
     found = tuples(model.autoencoder_fine_tune(spark, awkward_dir, str(tmp_path)))
     assert found == [(step, pytest.approx(loss, rel=1e-9)) for step, loss in enumerate(expected)]
