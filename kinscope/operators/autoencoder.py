@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from kinscope.functions.matrices import to_lists, to_matrix, unit_rows
 from kinscope.functions.network import OUTPUT_LAYER, Autoencoder, smooth_l1
 from kinscope.functions.vectors import NORM_FLOOR, double_literal
+from kinscope.operators.joins import union_all
 from kinscope.session import small_frame
 
 WEIGHTS_SCHEMA = (
@@ -126,7 +127,9 @@ def reconstruction_loss(vectors: DataFrame, model: Autoencoder) -> DataFrame:
         f"{_smooth_l1(f'input_value - {slot_mean}')} AS baseline_loss",
     )
     averages = [F.avg(name).alias(name) for name in ("loss", "baseline_loss")]
-    per_slot = losses.groupBy("slot").agg(F.count("*").alias("value_count"), *averages)
+    every_slot = small_frame(vectors.sparkSession, ({"slot": slot} for slot in slots), "slot int")
+    by_slot = union_all([losses, every_slot.coalesce(1)]).groupBy("slot")
+    per_slot = by_slot.agg(F.count("loss").alias("value_count"), *averages)
     with_total = per_slot.rollup("slot").agg(F.sum("value_count").alias("value_count"), *averages)
     return with_total.fillna(-1, "slot")
 

@@ -40,11 +40,12 @@ SELECT profile_id, (generate_subscripts(inputs.vector, 1) - 1)::INT AS slot,
 FROM inputs JOIN ({forward("FROM inputs", "profile_id", 6)}) outputs USING (profile_id)"""
 
 RECONSTRUCTION_LOSS = f"""
-SELECT coalesce(slot, -1) AS slot, count(*) AS value_count,
+SELECT coalesce(slot, -1) AS slot, count(input_value) AS value_count,
        avg({smooth_l1("output_value - input_value")}) AS loss,
        avg({smooth_l1("input_value - slot_mean")}) AS baseline_loss
 FROM (SELECT *, avg(input_value) OVER (PARTITION BY slot) AS slot_mean
       FROM ({RECONSTRUCT_PROFILES}))
+RIGHT JOIN (SELECT range::INT AS slot FROM range(18)) USING (slot)
 GROUP BY ROLLUP (slot)"""
 
 UNUSUAL_PROFILES = f"""

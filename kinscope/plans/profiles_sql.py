@@ -34,7 +34,7 @@ def _logged(rows: str) -> str:
 
 def preprocessing(fit: str, rows: str, buckets: str = "categories") -> str:
     """A WITH clause that fits on one query's rows and leaves another's `filled` and `encoded`."""
-    moments = "avg(@) AS @_centre, if(min(@) = max(@), 1, stddev_pop(@)) AS @_scale"
+    moments = "coalesce(avg(@), 0) AS @_centre, if(min(@) < max(@), stddev_pop(@), 1) AS @_scale"
     return f"""
     WITH seen AS ({_present(fit)}),
     fills AS (SELECT {each(NUMERIC, "coalesce(avg(@), 0) AS @")},
