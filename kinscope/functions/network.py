@@ -37,13 +37,12 @@ class Autoencoder:
         layers = [draw.uniform(-1, 1, (n + 1) * m) / np.sqrt(n) for n, m in pairwise(widths)]
         return cls(widths, np.concatenate(layers))
 
-    def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Each layer's weight (inputs by outputs) and bias, as views of the flat vector."""
+    def layers(self) -> list[np.ndarray]:
+        """Each layer as a view of the flat vector: a row of weights per input, then the biases."""
         views, start = [], 0
         for n, m in pairwise(self.widths):
-            block = self.parameters[start : start + (n + 1) * m].reshape(n + 1, m)
-            views.append((block[:n], block[n]))
-            start += block.size
+            views.append(self.parameters[start : start + (n + 1) * m].reshape(n + 1, m))
+            start += views[-1].size
         return views
 
     def encode(self, rows: np.ndarray) -> np.ndarray:
@@ -59,22 +58,23 @@ class Autoencoder:
     ) -> tuple[float, np.ndarray]:
         """The reconstruction loss summed over rows and slots, and its flat gradient.
 
-        `dropout` multiplies the first layer's output.
+        `dropout` multiplies the first layer's output, and has a row per unit.
         """
         layers = self.layers()
         signals = _forward(layers, rows, dropout)
-        error = signals[-1] - rows
+        error = signals[-1][:-1] - signals[0][:-1]
         slope = error.clip(-1, 1)
-        parts = []
+        gradient = np.empty_like(self.parameters)
+        by_layer = Autoencoder(self.widths, gradient).layers()
         for number in range(OUTPUT_LAYER, 0, -1):
             if number not in (CODE_LAYER, OUTPUT_LAYER):
-                slope *= signals[number] > 0
+                slope *= signals[number][:-1] > 0
             if number == 1 and dropout is not None:
                 slope *= dropout
-            parts += [slope.sum(axis=0), (signals[number - 1].T @ slope).ravel()]
+            np.dot(signals[number - 1], slope.T, out=by_layer[number - 1])
             if number > 1:
-                slope = slope @ layers[number - 1][0].T
-        return float(smooth_l1(error).sum()), np.concatenate(parts[::-1])
+                slope = layers[number - 1][:-1].dot(slope)
+        return float(smooth_l1(error).sum()), gradient
 
     def _output_of(self, layer: int, rows: np.ndarray) -> np.ndarray:
         layers = self.layers()[:layer]
@@ -82,22 +82,23 @@ class Autoencoder:
         output = np.empty((len(padded), self.widths[layer]))
         for start in range(0, len(padded), GROUP_ROWS):
             group = slice(start, start + GROUP_ROWS)
-            output[group] = _forward(layers, padded[group])[-1]
+            output[group] = _forward(layers, padded[group])[-1][:-1].T
         return output[: len(rows)]
 
 
 def _forward(
-    layers: list[tuple[np.ndarray, np.ndarray]], rows: np.ndarray, dropout: np.ndarray | None = None
+    layers: list[np.ndarray], rows: np.ndarray, dropout: np.ndarray | None = None
 ) -> list[np.ndarray]:
-    """The input, followed by the output of each layer."""
-    signals = [rows]
-    for number, (weight, bias) in enumerate(layers, start=1):
-        signal = signals[-1] @ weight
-        signal += bias
+    """The input and each layer's output: a row per unit, then a row of ones to meet the biases."""
+    signals = [np.ones((rows.shape[1] + 1, len(rows)), rows.dtype)]
+    signals[0][:-1] = rows.T
+    for number, layer in enumerate(layers, start=1):
+        signal = np.ones((layer.shape[1] + 1, len(rows)), rows.dtype)
+        output = np.dot(layer.T, signals[-1], out=signal[:-1])
         if number not in (CODE_LAYER, OUTPUT_LAYER):
-            np.maximum(signal, 0, out=signal)
+            np.maximum(output, 0, out=output)
         if number == 1 and dropout is not None:
-            signal *= dropout
+            output *= dropout
         signals.append(signal)
     return signals
 
@@ -114,8 +115,18 @@ def adam_update(
     """Make Adam update number `step` in place. The rows of `state` are parameters and moments."""
     parameters, mean, square = state
     fast, slow = ADAM_DECAY
-    gradient = gradient + weight_decay * parameters
-    mean += (1 - fast) * (gradient - mean)
-    square += (1 - slow) * (gradient * gradient - square)
-    spread = np.sqrt(square * (1 / (1 - slow**step))) + ADAM_EPSILON
-    parameters -= rate / (1 - fast**step) * mean / spread
+    pull = weight_decay * parameters
+    pull += gradient
+    mean *= fast
+    mean += (1 - fast) * pull
+    # From here on, `pull` is reused as the only scratch space.
+    pull *= pull
+    pull *= 1 - slow
+    square *= slow
+    square += pull
+    warm_up = (1 - slow**step) ** 0.5
+    spread = np.sqrt(square, out=pull)
+    spread += ADAM_EPSILON * warm_up
+    change = np.divide(mean, spread, out=pull)
+    change *= rate * warm_up / (1 - fast**step)
+    parameters -= change

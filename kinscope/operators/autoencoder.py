@@ -24,12 +24,12 @@ def weights_table(spark: SparkSession, model: Autoencoder) -> DataFrame:
     rows = (
         {
             "layer": number,
-            "in_width": len(weight),
-            "out_width": len(bias),
-            "weight": weight.T.tolist(),
-            "bias": bias.tolist(),
+            "in_width": model.widths[number - 1],
+            "out_width": model.widths[number],
+            "weight": layer[:-1].T.tolist(),
+            "bias": layer[-1].tolist(),
         }
-        for number, (weight, bias) in enumerate(model.layers(), start=1)
+        for number, layer in enumerate(model.layers(), start=1)
     )
     return small_frame(spark, rows, WEIGHTS_SCHEMA).coalesce(1)
 

@@ -56,4 +56,9 @@ def sub_accounts(accounts: DataFrame) -> DataFrame:
 
 def lookup_account(frame: DataFrame, account_id: int) -> DataFrame:
     """The rows of one account; none if it is unknown."""
-    return frame.where(F.col("account_id") == account_id)
+    return lookup_accounts(frame, [account_id])
+
+
+def lookup_accounts(frame: DataFrame, account_ids: Iterable[int]) -> DataFrame:
+    """The rows of the named accounts."""
+    return frame.where(F.col("account_id").isin(list(account_ids)))

@@ -4,7 +4,7 @@ Candidates and queries are rows (account_id, embedding) that have passed `search
 returns (query_id, rank, account_id, cosine), and never lists an account for itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kinscope.functions.matching import MATCHES, candidate_block, directions, match
 from kinscope.operators.cells import QUERY_COLUMNS, CellIndex, sample_rows
+from kinscope.operators.filters import lookup_accounts
 from kinscope.operators.joins import named_in
 from kinscope.operators.ranking import top_per_list
 from kinscope.rules import EMBEDDING_WIDTH, LIST_LENGTH
@@ -84,6 +85,19 @@ class ExactSearch:
         return queries.repartition(cores, "list_id").mapInArrow(search, MATCHES)
 
 
+def search_by_id(
+    candidates: DataFrame,
+    account_ids: Sequence[int],
+    k: int = LIST_LENGTH,
+    width: int = EMBEDDING_WIDTH,
+) -> DataFrame:
+    """The exact lists of the named candidates. A few take one scan, with nothing prepared."""
+    asked = lookup_accounts(candidates, account_ids)
+    if len(account_ids) * width > BROADCAST_QUERY_VALUES:
+        return ExactSearch(candidates, k, width).lookalikes(asked)
+    return _as_lists(_scan(candidates, _as_queries(asked).toArrow(), k, width))
+
+
 class ApproximateSearch:
     """Near-best lists from each query's nearest cells. Listed cosines are still exact."""
 
@@ -134,11 +148,11 @@ def _counted(candidates: DataFrame) -> tuple[DataFrame, int]:
     return counted_checkpoint(candidates.select("account_id", "embedding"))
 
 
-def _as_queries(rows: DataFrame, key: str | None) -> DataFrame:
+def _as_queries(rows: DataFrame, key: str | None = None) -> DataFrame:
     return rows.select(key or "account_id", "account_id", "embedding").toDF(*QUERY_COLUMNS)
 
 
-def _as_lists(matches: DataFrame, key: str | None) -> DataFrame:
+def _as_lists(matches: DataFrame, key: str | None = None) -> DataFrame:
     leading = [f"list_id AS {key}"] if key else []
     return matches.selectExpr(*leading, "query_id", "rank", "account_id", "cosine")
 

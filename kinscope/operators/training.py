@@ -32,7 +32,7 @@ HISTORY_SCHEMA = (
     "epoch int, train_loss double, validation_loss double, stale_epochs int, is_best boolean"
 )
 # A whole-table gradient is added up over this many rows at a time.
-GRADIENT_ROWS = 512
+GRADIENT_ROWS = 192
 
 
 @dataclass(frozen=True)
@@ -225,7 +225,7 @@ def _shard_epoch(
     starts = range(0, len(rows), settings.batch_size)
     for step, start in enumerate(starts, start=(epoch - 1) * len(starts) + 1):
         batch = rows[start : start + settings.batch_size]
-        kept = draw.random((len(batch), widths[1]), np.float32) >= settings.dropout
+        kept = draw.random((widths[1], len(batch)), np.float32) >= settings.dropout
         dropout = kept / np.float32(1 - settings.dropout)
         batch_loss, gradient = model.loss_and_gradient(batch, dropout)
         loss += batch_loss

@@ -14,7 +14,7 @@ from kinscope.sources.files import is_file
 from kinscope.sources.saved import SavedTable, VersionedFolder
 from kinscope.sources.tables import conform, table_path
 
-# A backlog is taken in this many batches, or in more if a batch would have too many files.
+# A backlog is taken in about this many batches, or in more if those would have too many files.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 4_096
 ROWS_PER_REPLAY_FILE = 250_000
@@ -65,7 +65,8 @@ def stream_table(
         replay = _ReplayFiles(spark, f"{work_dir}/replay/{table}")
         stored = replay.load_or_build(partial(conform, stored, table, also))
         path = f"{replay.folder}/{replay.stamp()}"
-    per_batch = min(ceil(len(stored.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
+    share = max(round(len(stored.inputFiles()) / BACKLOG_BATCHES), 1)
+    per_batch = min(share, MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", per_batch)
     return conform(reader.parquet(path), table, also)
 

@@ -9,7 +9,7 @@ from kinscope import cli
 from kinscope.operators import artifacts
 from kinscope.operators.training import TrainingSettings
 from kinscope.plans import application, embeddings, profiles, profiles_sql
-from tests.support import brute_force_lists, fail, run_sql, tuples
+from tests.support import brute_force_lists, fail, frame, run_sql, tuples
 
 
 def test_a_cold_start_lists_accounts_that_are_really_alike(spark, medium_dir, tmp_path):
@@ -19,10 +19,15 @@ def test_a_cold_start_lists_accounts_that_are_really_alike(spark, medium_dir, tm
     assert set(codes) == set(roots)
     assert np.linalg.norm(list(codes.values()), axis=1) == pytest.approx(1, abs=1e-5)
 
-    exact = dict(tuples(application.build_index(spark, "/no/sources", str(tmp_path)).embeddings))
+    index = application.build_index(spark, "/no/sources", str(tmp_path))
+    exact = dict(tuples(index.embeddings))
     asked = {n: exact[n] for n in application.EXAMPLE_ACCOUNTS if n in exact}
     assert asked and [row[:3] for row in answers] == brute_force_lists(exact, asked)
     assert all(row[2:-1] == roots[row[2]] for row in answers)
+    requests = frame(spark, "account_id bigint", zip([*application.EXAMPLE_ACCOUNTS, None] * 2))
+    assert tuples(index.recommend_batch(requests)) == answers
+    assert tuples(index.recommend(answers[0][0])) == [row[1:] for row in answers[:5]]
+    assert index.recommend_accounts([-1]).isEmpty()
 
     slots = [value for *_, value in tuples(run_sql(profiles_sql.ACCOUNT_VECTORS, medium_dir))]
     vectors = dict(zip(roots, matrix := np.reshape(slots, (len(roots), -1))))

@@ -69,6 +69,12 @@ def test_queries_from_elsewhere_are_exact_and_skip_their_own_account(spark, ever
     assert listed(found) == brute_force_lists(candidates, queries, k=1)
 
 
+def test_accounts_named_by_id_get_the_same_lists(spark, every_route):
+    vectors, named = hard_vectors(1), [3, 4, 4, 500, 10_000]
+    found = search.search_by_id(embeddings(spark, vectors), named, width=WIDTH)
+    assert listed(found) == brute_force_lists(vectors, {n: vectors[n] for n in (3, 4, 500)})
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_candidates_give_short_lists(spark, every_route, count):
     vectors = dict(list(hard_vectors(3).items())[:count])

@@ -47,7 +47,7 @@ def random_vectors(spark, count):
 
 def test_gradients_match_finite_differences():
     draw, net = np.random.default_rng(0), Autoencoder.random(5, 3)
-    rows, dropout = draw.normal(size=(7, 5)) * 2, (draw.random((7, 128)) > 0.2) / 0.8
+    rows, dropout = draw.normal(size=(7, 5)) * 2, (draw.random((128, 7)) > 0.2) / 0.8
     gradient = net.loss_and_gradient(rows, dropout)[1]
     for nudge in draw.normal(scale=1e-8, size=(10, len(gradient))):
         up, down = (replace(net, parameters=net.parameters + s * nudge) for s in (1, -1))
