@@ -11,8 +11,9 @@ from kinscope.functions.matrices import to_matrix
 from kinscope.sources.workspace import checkpointed
 
 # Shards first multiply, up to BASE_SHARDS, then grow, up to MAX_SHARD_ROWS, and then multiply
-# again. Their number follows from the data alone, so results do not depend on the cluster.
-MIN_SHARD_ROWS = 4_096
+# again. Their number follows from the data alone, so results do not depend on the cluster. They
+# are kept large because an average of many short runs needs more epochs than one of a few long.
+MIN_SHARD_ROWS = 8_192
 BASE_SHARDS = 8
 MAX_SHARD_ROWS = 65_536
 # No task, and no collect, receives more partial sums than this.
