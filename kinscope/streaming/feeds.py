@@ -1,6 +1,7 @@
 """Tables as file streams, and the common way in which the streaming jobs run."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from math import ceil
 from typing import NamedTuple
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kinscope.sources.files import is_file
 from kinscope.sources.saved import SavedTable, VersionedFolder
 from kinscope.sources.tables import conform, table_path
+from kinscope.sources.workspace import is_local
 
 # A backlog is taken in about this many batches, or in more if those would have too many files.
 BACKLOG_BATCHES = 3
@@ -28,6 +30,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+MIN_CLUSTER_STATE_PARTITIONS = 200
 
 
 class Feed(NamedTuple):
@@ -104,12 +107,22 @@ def start(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
     # A stream copies the session's settings when it starts, so they can be put back at once.
-    settings = stream.sparkSession.conf
-    unset = [name for name in STATE_DEFAULTS if settings.get(name, None) is None]
+    with _stream_defaults(stream.sparkSession):
+        return writer.start()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    # State partitions are fixed at the first start and never coalesced: one machine is best
+    # served by one per core, and a cluster needs room to grow.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, MIN_CLUSTER_STATE_PARTITIONS)
+    defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            settings.set(name, STATE_DEFAULTS[name])
-        return writer.start()
+            spark.conf.set(name, defaults[name])
+        yield
     finally:
         for name in unset:
-            settings.unset(name)
+            spark.conf.unset(name)

@@ -104,6 +104,12 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, small
         assert len(list(tmp_path.rglob("commits/[0-9]*"))) == feeds.BACKLOG_BATCHES
 
 
+def test_state_goes_to_disk_and_the_session_keeps_its_settings(spark, small_dir, tmp_path):
+    settings = spark.conf.getAll
+    summaries.stream_login_recency(spark, small_dir, str(tmp_path))
+    assert any(tmp_path.rglob("*.changelog")) and spark.conf.getAll == settings
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     folder = tmp_path / "subscriptions.parquet"
     write_rows(folder / "0.parquet", "subscriptions", [(1, 7, "1.5", 0)])
