@@ -82,30 +82,37 @@ def _fit_size(features: DataFrame) -> list[ColumnStats]:
 
 def _fit_numeric(features: DataFrame) -> list[ColumnStats]:
     """One pass gathers the moments of the present values; the fills are then pooled into them."""
-    present = features.selectExpr(*(f"{_present(features, name)} AS {name}" for name in NUMERIC))
-    moments = ", ".join(_moments(name) for name in NUMERIC)
-    pooled = (
-        present.selectExpr("count(*) AS total", f"array({moments}) AS moments")
-        .selectExpr("total", "inline(moments)")
-        .selectExpr(
-            "*",
-            "if(logged, log1p(fill), fill) AS filled",
-            "(total - present) / greatest(total, 1) AS gaps",
-        )
-        .selectExpr(
-            "name",
-            "total - present",
-            "fill",
-            "if(constant, filled, mean + gaps * (filled - mean))",
-            "if(constant, 1, sqrt((1 - gaps) * (variance + gaps * pow(filled - mean, 2))))",
+    values = ", ".join(_present(features, name) for name in NUMERIC)
+    is_money = f"place IN {tuple(map(NUMERIC.index, MONEY))}"
+    measure = f"if({is_money}, log1p(value), value)"
+    moments = (
+        features.selectExpr(f"posexplode(array({values})) AS (place, value)")
+        .groupBy("place")
+        .agg(
+            F.expr("count(*) - count(value) AS missing"),
+            F.expr("1 - count(value) / count(*) AS gaps"),
+            # A rounded mean would make a constant column look as if it varied.
+            F.expr("min(value) <=> max(value) AS constant"),
+            F.expr("coalesce(if(min(value) = max(value), min(value), avg(value)), 0) AS fill"),
+            F.expr(f"avg({measure}) AS mean"),
+            F.expr(f"var_pop({measure}) AS variance"),
         )
     )
-    return [
-        ColumnStats(name, missing, fill_value=fill)
-        if name in FLAGS
-        else ColumnStats(name, missing, fill_value=fill, centre=centre, scale=scale or 1.0)
-        for name, missing, fill, centre, scale in pooled.collect()
-    ]
+    pooled = moments.withColumn("filled", F.expr(f"if({is_money}, log1p(fill), fill)")).selectExpr(
+        "place",
+        "missing",
+        "fill",
+        "if(constant, filled, mean + gaps * (filled - mean))",
+        "if(constant, 1, sqrt((1 - gaps) * (variance + gaps * pow(filled - mean, 2))))",
+    )
+    found = {NUMERIC[place]: numbers for place, *numbers in pooled.collect()}
+
+    def column_stats(name: str) -> ColumnStats:
+        missing, fill, centre, scale = found.get(name, (0, 0.0, 0.0, 1.0))
+        scaling = {} if name in FLAGS else {"centre": centre, "scale": scale or 1.0}
+        return ColumnStats(name, missing, fill_value=fill, **scaling)
+
+    return [column_stats(name) for name in NUMERIC]
 
 
 def _present(features: DataFrame, name: str) -> str:
@@ -116,16 +123,6 @@ def _present(features: DataFrame, name: str) -> str:
     return f"if(abs(double({name})) < double('inf'), {value}, NULL)"
 
 
-def _moments(name: str) -> str:
-    # A rounded mean would make a constant column look as if it varied, so its ends are compared.
-    constant = f"min({name}) <=> max({name})"
-    measure = f"log1p({name})" if name in MONEY else name
-    return f"""named_struct(
-        'name', '{name}', 'logged', {name in MONEY}, 'present', count({name}),
-        'constant', {constant}, 'fill', coalesce(if({constant}, min({name}), avg({name})), 0),
-        'mean', avg({measure}), 'variance', var_pop({measure}))"""
-
-
 def impute_mode(features: DataFrame, stats: FeatureStats) -> DataFrame:
     """Fill a missing company size or recency bucket with the most frequent one."""
     size = F.coalesce(blank_to_null(F.col(SIZE)), F.lit(stats[SIZE].fill_text))

@@ -18,6 +18,7 @@ from kinscope.operators.aggregates import aggregate_by_key
 from kinscope.operators.joins import changed_rows, join_many_to_one, named_in, union_all
 from kinscope.operators.ranking import top_per_list
 from kinscope.operators.search import ExactSearch
+from kinscope.operators.vectors import searchable
 from kinscope.rules import DEFAULT_RULES, EMBEDDING_WIDTH, LIST_LENGTH, FeatureRules
 from kinscope.schemas import ACTIVITY_COUNTS, INVITATION_COUNTS, SOURCE_COLUMNS
 from kinscope.session import run_concurrently
@@ -76,39 +77,42 @@ class FeatureStore:
 
 
 def refresh_lists(
-    lists: KeyedTable,
-    embeddings: DataFrame,
-    changed: DataFrame,
-    k: int = LIST_LENGTH,
-    width: int = EMBEDDING_WIDTH,
+    lists: KeyedTable, store: KeyedTable, k: int = LIST_LENGTH, width: int = EMBEDDING_WIDTH
 ) -> None:
-    """Make stored lists equal a fresh search of the searchable `embeddings`; write what differs.
+    """Make the stored lists equal a fresh search of an embedding store; write only what differs.
 
-    `changed` names the accounts that were added, restated or removed since the lists were made.
-    Each spoils its own list and about `k` others. If that reaches most lists, all are redone.
+    The lists are labelled with the version of the store that they reflect, so no change is
+    missed, whichever job made it. Each changed account spoils its own list and about `k` others.
+    If that reaches most lists, all are searched anew.
     """
-    stored, everyone = lists.load(), ExactSearch(embeddings, k, width)
-    changed, count = counted_checkpoint(changed.select("account_id").distinct())
-    if count * (k + 1) < everyone.count:
-        current = checkpointed(_repaired(stored, everyone, changed, count))
-    else:
-        current = checkpointed(everyone.lookalikes())
-    dropped = stored.join(current, list(LIST_KEYS), "left_anti")
-    lists.upsert(changed_rows(stored, current, LIST_KEYS), deleted=dropped)
-
-
-def _repaired(
-    stored: DataFrame, everyone: ExactSearch, changed: DataFrame, count: int
-) -> DataFrame:
-    """Search anew the lists of the changed accounts, and the lists that they were in.
+    version = str(store.versions()[-1].number)
+    if lists.holds(version):
+        return
+    search = ExactSearch(searchable(store.load(), width), k, width)
+    if not lists.exists():
+        lists.upsert(search.lookalikes(), version)
+        return
+    stored, changed = lists.load(), store.keys_written_since(int(lists.versions()[-1].label))
+    few_changes = changed.count() * (k + 1) < search.count
+    now = checkpointed(_repaired(stored, search, changed) if few_changes else search.lookalikes())
+    dropped = stored.join(now, list(LIST_KEYS), "left_anti")
+    lists.upsert(changed_rows(stored, now, LIST_KEYS), version, deleted=dropped)
+
+
+def _repaired(stored: DataFrame, search: ExactSearch, changed: DataFrame) -> DataFrame:
+    """Search anew the lists of the changed or departed accounts, and those that they were in.
 
     Any other list still holds the best of the unchanged accounts, so only the changed ones have
     to be tried against it.
     """
+    owners = stored.where("rank = 1").selectExpr("query_id AS account_id")
+    departed = owners.join(search.candidates, "account_id", "left_anti")
+    changed, count = counted_checkpoint(changed.union(departed).distinct())
     bereft = join_many_to_one(stored, changed, "account_id", max_keys=count)
     stale = checkpointed(changed.union(bereft.select("query_id")).distinct())
-    newcomers = ExactSearch(named_in(everyone.candidates, changed), everyone.k, everyone.width)
-    challengers = newcomers.lookalikes(everyone.candidates.join(stale, "account_id", "left_anti"))
+
+    newcomers = ExactSearch(named_in(search.candidates, changed), search.k, search.width)
+    challengers = newcomers.lookalikes(search.candidates.join(stale, "account_id", "left_anti"))
     holders = stored.join(stale.toDF("query_id"), "query_id", "left_anti")
-    defended = top_per_list(holders.unionByName(challengers), "query_id", everyone.k)
-    return everyone.for_accounts(stale).unionByName(defended)
+    defended = top_per_list(holders.unionByName(challengers), "query_id", search.k)
+    return search.for_accounts(stale).unionByName(defended)

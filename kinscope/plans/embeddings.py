@@ -22,9 +22,10 @@ def embedding_store(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def merge_delivery(book: SavedBook, store: KeyedTable) -> None:
     """Embed each delivered account's newest good line into the store; set broken lines aside."""
+    good, broken = book.lines
     writes = [
-        lambda: store.upsert(book.embed(newest_lines(book.lines.good), ["account_id", "line_id"])),
-        lambda: quarantine(book.spark, book.work_dir).upsert(book.lines.broken),
+        lambda: store.upsert(book.embed(newest_lines(good), ["account_id", "line_id"])),
+        lambda: quarantine(book.spark, book.work_dir).upsert(broken),
     ]
     run_concurrently(book.spark, writes)
 

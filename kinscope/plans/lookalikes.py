@@ -124,9 +124,10 @@ def lookalike_lists_refresh(
     book = SavedBook(spark, data_dir, work_folder(spark, work_dir))
     store = book.embedding_store()
     lists = KeyedTable(spark, f"{book.work_dir}/profile_lookalikes", LIST_KEYS)
-    before = lists.load_or_build(lambda: ExactSearch(searchable(store.load())).lookalikes())
+    refresh_lists(lists, store)
+    before = lists.load()
     merge_delivery(book, store)
-    refresh_lists(lists, searchable(store.load()), book.lines.good)
+    refresh_lists(lists, store)
     known = before.selectExpr("query_id", "account_id", "false AS is_new")
     after = with_similarity_score(lists.load())
     marked = after.join(known, ["query_id", "account_id"], "left").fillna(True, "is_new")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -10,20 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
+SESSION_DEFAULTS = {
+    "spark.app.name": "kinscope",
+    "spark.ui.enabled": "false",
+    # Spark drops its own checkpoints of this run once no DataFrame needs them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs. Under spark-submit, leave `master` to the cluster."""
-    builder = SparkSession.builder.appName("kinscope").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.config(map={**SESSION_DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, and return their results in order."""
     targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:

@@ -56,6 +56,10 @@ class VersionedFolder:
         """Whether the write with this label has finished."""
         return any(version.label == label for version in self.versions())
 
+    def load(self) -> DataFrame:
+        """The table as it is now. Raises FileNotFoundError if nothing is saved."""
+        return self._read([self._path(version) for version in self._live()])
+
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs, for a retention job to drop."""
         return [self._path(version) for version in self.versions()[: -len(self._live())]]
@@ -90,10 +94,6 @@ class VersionedFolder:
             reader = reader.schema(self._written_schema)
         return reader.parquet(*paths)
 
-    def load(self) -> DataFrame:
-        """The table as it is now. Raises FileNotFoundError if nothing is saved."""
-        return self._read([self._path(version) for version in self._live()])
-
 
 class SavedTable(VersionedFolder):
     """A table that is always replaced as a whole."""
@@ -189,6 +189,10 @@ class KeyedTable(VersionedFolder):
             self.upsert(build())
         return self.load()
 
+    def keys_written_since(self, number: int) -> DataFrame:
+        """The keys that were upserted after version `number`, each once."""
+        return super().load().where(f"_version > {number}").select(self.keys).distinct()
+
     def upsert(self, rows: DataFrame, label: str = "", deleted: DataFrame | None = None) -> None:
         """Insert or replace `rows`, at most one per key, and take out the keys in `deleted`.
 

@@ -134,12 +134,18 @@ def test_refreshed_lists_equal_a_fresh_search(spark, tmp_path, every):
     moved |= {1_000 + n: other[n] for n in range(30)}
     removed = range(-99, 800, 23)
     after = {n: vector for n, vector in (before | moved).items() if n not in removed}
-    changed = frame(spark, "account_id bigint", zip([*moved, *removed]))
-    lists = KeyedTable(spark, str(tmp_path), LIST_KEYS)
-    lists.upsert(ExactSearch(embeddings(spark, before), width=WIDTH).lookalikes())
+    store = KeyedTable(spark, f"{tmp_path}/store", ["account_id"], compact_every=2)
+    lists = KeyedTable(spark, f"{tmp_path}/lists", LIST_KEYS)
+    store.upsert(embeddings(spark, before))
+    refresh_lists(lists, store, width=WIDTH)
+
+    # Two writes pass between refreshes, and the second compacts the store.
+    store.upsert(embeddings(spark, moved))
+    store.upsert(embeddings(spark, {}), deleted=frame(spark, "account_id bigint", zip(removed)))
     for _ in range(2):
-        refresh_lists(lists, embeddings(spark, after), changed, width=WIDTH)
+        refresh_lists(lists, store, width=WIDTH)
         assert listed(lists.load()) == brute_force_lists(after, after)
+        assert len(lists.versions()) == 2
 
 
 def assert_near_best(found, vectors, asked):
