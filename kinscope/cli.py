@@ -52,6 +52,13 @@ OPTION_KINDS = {
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
     Mapping[str, str] | None: {"type": json.loads},
 }
+OPTION_HELP = {
+    "work_dir": "where results are saved, and loaded from on a later run",
+    "as_of": "the time that login recency is measured from",
+    "refresh": "rebuild even what is already saved",
+    "k": "look-alikes per account",
+    "names": "JSON that maps our table and column names to the database's",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -81,8 +88,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if kind := OPTION_KINDS.get(parameter.annotation):
                 flag = f"--{parameter.name.replace('_', '-')}"
-                default = {"default": parameter.default, "help": "default: %(default)s"}
-                command.add_argument(flag, **default, **kind)
+                meaning = f"{OPTION_HELP.get(parameter.name, '')} (default: %(default)s)"
+                command.add_argument(flag, default=parameter.default, help=meaning, **kind)
     return parser
 
 

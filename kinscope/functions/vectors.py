@@ -1,8 +1,4 @@
-"""Expressions over fixed-width vector columns.
-
-Sums over slots are spelled out term by term. Array lambdas would be interpreted row by row,
-while plain arithmetic stays inside whole-stage code generation.
-"""
+"""Expressions over vector columns, all in double precision."""
 
 from collections.abc import Sequence
 
@@ -20,28 +16,24 @@ def double_literal(number: float) -> str:
     return f"({float(number)!r}D)"
 
 
-def vector_norm(column: str, width: int = EMBEDDING_WIDTH) -> Column:
-    """Euclidean length in double precision; null if a slot is null or absent."""
-    squares = " + ".join(f"pow(get({column}, {slot}), 2)" for slot in range(width))
-    return F.expr(f"sqrt({squares})")
+def vector_norm(column: str) -> Column:
+    """Euclidean length; null if a slot is null."""
+    return F.expr(f"sqrt(aggregate({column}, 0D, (total, x) -> total + double(x) * x))")
 
 
 def dot_with(column: str, constant: Sequence[float]) -> Column:
     """The dot product of a vector column with one given vector."""
-    terms = (f"get({column}, {slot}) * {double_literal(x)}" for slot, x in enumerate(constant))
-    return F.expr(" + ".join(terms))
+    given = f"array({', '.join(map(double_literal, constant))})"
+    products = f"zip_with({column}, {given}, (x, y) -> x * y)"
+    return F.expr(f"aggregate({products}, 0D, (total, product) -> total + product)")
 
 
 def is_well_formed(column: str, width: int = EMBEDDING_WIDTH) -> Column:
     """True if the vector has exactly `width` values, all of them finite."""
-    # Looking for NaN also catches nulls, for which the answer is unknown rather than false.
-    return F.expr(
-        f"""size({column}) = {width} AND NOT array_contains({column}, float('NaN'))
-        AND array_min({column}) > float('-inf') AND array_max({column}) < float('inf')"""
-    )
+    return (F.size(column) == width) & (vector_norm(column) < float("inf"))
 
 
 def is_searchable(column: str, width: int = EMBEDDING_WIDTH) -> Column:
     """True if the vector is well formed and not all zero, so that it has a direction."""
-    not_all_zero = F.expr(f"array_min({column}) < 0 OR array_max({column}) > 0")
-    return is_well_formed(column, width) & not_all_zero
+    # The logarithm is null at zero, and below infinity for every other finite length.
+    return (F.size(column) == width) & (F.log(vector_norm(column)) < float("inf"))

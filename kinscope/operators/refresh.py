@@ -54,7 +54,7 @@ class FeatureStore:
         entries = {
             "accounts": sources["accounts"].select(*SOURCE_COLUMNS["accounts"]),
             "wallets": sources["wallets"].select(*SOURCE_COLUMNS["wallets"]),
-            "totals": union_all(summaries),
+            "totals": _per_account(union_all(summaries)),
         }
         appends = (partial(self._ledgers[n].append, rows, delivery) for n, rows in entries.items())
         run_concurrently(self.spark, appends)
@@ -65,17 +65,22 @@ class FeatureStore:
 
     def _current_features(self) -> DataFrame:
         accounts, wallets, entries = (ledger.load() for ledger in self._ledgers.values())
-        added = ("subscription_sum", "subscription_count", *ACTIVITY_COUNTS)
-        measures = {**{name: F.sum(name) for name in added}, "latest_login": F.max("latest_login")}
+        totals = _per_account(entries)
         if self.options.invitation_join == "left":
-            records = measures["recorded_interview_count"] > 0
-            measures |= {name: F.when(records, measures[name]) for name in INVITATION_COUNTS}
-        totals = aggregate_by_key(entries, "account_id", measures)
+            records = F.col("recorded_interview_count") > 0
+            totals = totals.withColumns({n: F.when(records, F.col(n)) for n in INVITATION_COUNTS})
         wallets = clean_wallets(wallets, self.options.clamp_negative)
         rows = rollup_accounts(clean_accounts(accounts), wallets, [totals], self.options)
         return one_row_per_account(rows)
 
 
+def _per_account(totals: DataFrame) -> DataFrame:
+    """Partial totals combined into one row per account."""
+    added = ("subscription_sum", "subscription_count", *ACTIVITY_COUNTS)
+    measures = {**{name: F.sum(name) for name in added}, "latest_login": F.max("latest_login")}
+    return aggregate_by_key(totals, "account_id", measures)
+
+
 def refresh_lists(
     lists: KeyedTable, store: KeyedTable, k: int = LIST_LENGTH, width: int = EMBEDDING_WIDTH
 ) -> None:

@@ -22,10 +22,11 @@ from kinscope.rules import EMBEDDING_WIDTH, LIST_LENGTH
 from kinscope.sources.saved import SavedTable
 from kinscope.sources.workspace import counted_checkpoint
 
-# A side is broadcast only if it has been counted and holds at most this many numbers: 16 MiB of
-# candidates, or few enough queries that one scan for them is cheaper than building an index.
-BROADCAST_CANDIDATE_VALUES = 65_536 * EMBEDDING_WIDTH
-BROADCAST_QUERY_VALUES = 2_048 * EMBEDDING_WIDTH
+# A side is broadcast only if it has been counted and holds at most this many numbers (16 MiB).
+BROADCAST_CANDIDATE_VALUES = BROADCAST_QUERY_VALUES = 2**21
+# One scan of the candidates is cheaper than an index up to this many queries, or this many pairs.
+SCAN_QUERIES = 2_048
+SCAN_PAIRS = 2**32
 
 # An approximate index probes as many cells as it takes to find this share of the true
 # look-alikes of a sample of its own accounts.
@@ -57,7 +58,8 @@ class ExactSearch:
         if self.count * self.width <= BROADCAST_CANDIDATE_VALUES:
             return _as_lists(self._against_broadcast(asking), key)
         asking, count = (asking, self.count) if queries is None else counted_checkpoint(asking)
-        if count * self.width <= BROADCAST_QUERY_VALUES:
+        scan_is_cheaper = count <= SCAN_QUERIES or count * self.count <= SCAN_PAIRS
+        if scan_is_cheaper and count * self.width <= BROADCAST_QUERY_VALUES:
             return _as_lists(_scan(self.candidates, asking.toArrow(), self.k, self.width), key)
         return _as_lists(self._index.search_exactly(asking), key)
 
@@ -93,7 +95,7 @@ def search_by_id(
 ) -> DataFrame:
     """The exact lists of the named candidates. A few take one scan, with nothing prepared."""
     asked = lookup_accounts(candidates, account_ids)
-    if len(account_ids) * width > BROADCAST_QUERY_VALUES:
+    if len(account_ids) > min(SCAN_QUERIES, BROADCAST_QUERY_VALUES // width):
         return ExactSearch(candidates, k, width).lookalikes(asked)
     return _as_lists(_scan(candidates, _as_queries(asked).toArrow(), k, width))
 

@@ -4,7 +4,7 @@ MLlib's k-means makes one attempt, from a start that depends on how rows are par
 several starts compete on a bounded weighted sample, and the best is then refined on all rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,6 +17,7 @@ from kinscope.functions.matrices import sum_by_label, unit_rows
 from kinscope.functions.sampling import uniform_draw
 from kinscope.operators.shards import Shards
 from kinscope.rules import EMBEDDING_WIDTH
+from kinscope.session import small_frame
 from kinscope.sources.workspace import checkpointed
 
 SEGMENTS = 8
@@ -40,7 +41,7 @@ def segment_accounts(
     vectors = checkpointed(embeddings.groupBy("embedding").agg(*copies))
     distinct, accounts = vectors.agg(F.count("*"), F.sum("copies")).first()
     if not distinct:
-        return embeddings.sparkSession.createDataFrame([], ASSIGNMENTS)
+        return small_frame(embeddings.sparkSession, [], ASSIGNMENTS)
 
     centres = _best_start(vectors, distinct, accounts, segments, width)
     weighted = "concat(CAST(embedding AS array<double>), array(double(copies))) AS vector"
@@ -97,7 +98,7 @@ def _spread_out(
     return np.array(chosen)
 
 
-def _refine(total, centres: np.ndarray, accounts: float) -> tuple[np.ndarray, np.ndarray]:
+def _refine(total: Callable, centres: np.ndarray, accounts: float) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's passes: the centres that settle the segments, and the means of those segments.
 
     `total` sums a measure over the data. A step that would leave a segment empty is not taken.

@@ -12,11 +12,11 @@ def searchable(embeddings: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame
     return embeddings.where(is_searchable("embedding", width))
 
 
-def l2_normalize(frame: DataFrame, column: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
+def l2_normalize(frame: DataFrame, column: str) -> DataFrame:
     """Scale a vector column to unit length, and add its former length as `norm`."""
     # Naming the length twice keeps Spark from moving it into the lambda, to be computed per slot.
     divisor = F.when(F.col("norm") > NORM_FLOOR, F.col("norm")).otherwise(NORM_FLOOR)
-    measured = frame.withColumn("norm", vector_norm(column, width))
+    measured = frame.withColumn("norm", vector_norm(column))
     return measured.withColumn(column, F.transform(column, lambda value: value / divisor))
 
 
