@@ -22,6 +22,7 @@ from kinscope.sources.workspace import checkpointed
 
 SEGMENTS = 8
 SAMPLE_ROWS = 2_048
+STRAY_ROWS = 256
 STARTS = 8
 MAX_PASSES = 100
 # Refinement ends when no more than this share of accounts would change segment.
@@ -43,37 +44,58 @@ def segment_accounts(
     if not distinct:
         return small_frame(embeddings.sparkSession, [], ASSIGNMENTS)
 
-    centres = _best_start(vectors, distinct, accounts, segments, width)
+    sample = _weighted_sample(vectors, distinct, accounts)
+    if len(sample) < distinct:
+        sample = _with_strays(sample, vectors, _best_start(sample, segments, width, starts=1))
+    centres = _best_start(sample, segments, width, STARTS)
     weighted = "concat(CAST(embedding AS array<double>), array(double(copies))) AS vector"
     shards = Shards(vectors.selectExpr("account_id", weighted), "account_id", width + 1, distinct)
     centres, means = _refine(shards.total, centres, accounts)
 
+    assigned = _assign(embeddings, centres, means).select("account_id", "segment", "distance")
+    assigned = checkpointed(assigned)
+    founders = dict(assigned.groupBy("segment").min("account_id").collect())
+    order = F.lit(sorted(founders, key=founders.get))
+    return assigned.withColumn("segment", F.array_position(order, F.col("segment")).cast("int") - 1)
+
+
+def _assign(embeddings: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
+    """Add the `segment` of each row's nearest centre, and its `distance` to that one's mean."""
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = directions(batch, width)
+            rows = directions(batch, centres.shape[1])
             labels = _nearest(rows, centres)
             distances = np.linalg.norm(rows - means[labels], axis=1)
-            yield pa.record_batch(
-                {"account_id": batch["account_id"], "segment": labels, "distance": distances}
-            )
+            labelled = batch.append_column("segment", pa.array(labels))
+            yield labelled.append_column("distance", pa.array(distances))
 
-    assigned = checkpointed(embeddings.mapInArrow(assign, ASSIGNMENTS))
-    founders = dict(assigned.groupBy("segment").min("account_id").collect())
-    order = F.lit(sorted(founders, key=founders.get))
-    return assigned.withColumn("segment", F.array_position(order, F.col("segment")).cast("int") - 1)
+    schema = f"{embeddings.schema.toDDL()}, segment int, distance double"
+    return embeddings.mapInArrow(assign, schema)
 
 
-def _best_start(
-    vectors: DataFrame, distinct: int, accounts: int, segments: int, width: int
-) -> np.ndarray:
-    """The best of several k-means++ runs on a sample of about 2 x SAMPLE_ROWS distinct vectors.
+def _weighted_sample(vectors: DataFrame, distinct: int, accounts: int) -> pa.Table:
+    """Up to about 2 x SAMPLE_ROWS distinct vectors, each weighted by the accounts it stands for.
 
-    A vector's chance has a flat part and a part that grows with its copies, so neither rare
-    vectors nor one that a third of all accounts share can be overlooked.
+    A vector's chance grows with its copies, so one that many accounts share is never missed.
     """
     chance = f"least(1D, {SAMPLE_ROWS}D * (1D / {distinct} + copies / {accounts}D))"
     drawn = vectors.where(uniform_draw("account_id", seed=0) < F.expr(chance))
-    sample = drawn.selectExpr("*", f"copies / {chance} AS weight").toArrow().sort_by("account_id")
+    return drawn.selectExpr("account_id", "embedding", f"copies / {chance} AS weight").toArrow()
+
+
+def _with_strays(sample: pa.Table, vectors: DataFrame, centres: np.ndarray) -> pa.Table:
+    """The sample, and at their true weight the vectors that lie furthest from its centres."""
+    furthest = _assign(vectors, centres, centres).orderBy(F.desc("distance"), "account_id")
+    columns = ("account_id", "embedding", "double(copies) AS weight")
+    strays = furthest.limit(STRAY_ROWS).selectExpr(*columns).toArrow()
+    others = sample.filter(~np.isin(sample["account_id"], strays["account_id"]))
+    return pa.concat_tables([others, strays], promote_options="default")
+
+
+def _best_start(sample: pa.Table, segments: int, width: int, starts: int) -> np.ndarray:
+    """The centres of the best of several k-means++ runs on a weighted sample."""
+    sample = sample.sort_by("account_id")
     rows, weights = directions(sample, width), sample["weight"].to_numpy()
     matrix = np.column_stack([rows, weights])
 
@@ -84,7 +106,7 @@ def _best_start(
     def cost(centres: np.ndarray) -> float:
         return weights @ np.square(rows - centres[_nearest(rows, centres)]).sum(axis=1)
 
-    return min(map(run, range(STARTS)), key=cost)
+    return min(map(run, range(starts)), key=cost)
 
 
 def _spread_out(

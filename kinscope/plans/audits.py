@@ -90,6 +90,7 @@ def _invalid_values(sources: Mapping[str, DataFrame], as_of: datetime) -> DataFr
         pointer = _account_column(table)
         marks = unknown.selectExpr(f"account_id AS {pointer}", "true AS dangling")
         if table == "accounts":
+            # As a parent, 0 marks a root; anywhere else it is an unknown account.
             marks = marks.where(~is_root())
         faults = {pointer: F.col("dangling")}
         for column, is_valid in value_checks.get(table, {}).items():
@@ -106,6 +107,8 @@ def _invalid_values(sources: Mapping[str, DataFrame], as_of: datetime) -> DataFr
             .unpivot("row_id", None, "column_name", "value")
         )
     return union_all(found).where("value IS NOT NULL").select("column_name", "row_id", "value")
+
+
 def _gap_counts(table: str, rows: DataFrame) -> DataFrame:
     empties = {name: f"count_if({name} = '')" for name, kind in rows.dtypes if kind == "string"}
     counts = ", ".join(

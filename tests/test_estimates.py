@@ -68,6 +68,14 @@ def test_rare_vectors_get_segments_beside_a_crowd_of_copies(spark, kinds):
     assert tuples(found) == [(n, kind, 0.0) for n, kind in enumerate(kind_of)]
 
 
+def test_strays_too_rare_for_the_sample_still_get_segments(spark):
+    crowd = np.eye(8)[0] + np.random.default_rng(0).normal(scale=1e-4, size=(30_000, 8))
+    rows = enumerate(np.vstack([np.eye(8)[1:5], crowd]).tolist())
+    stored = frame(spark, "account_id bigint, embedding array<double>", rows)
+    found = tuples(segments.segment_accounts(stored, width=8))
+    assert found[:4] == [(n, n, 0.0) for n in range(4)]
+
+
 def test_constant_and_empty_columns_encode_as_zero(spark):
     rows = [(n, None, None, "", 3, 0.1 if n % 4 else None) for n in range(1_000)]
     features = frame(spark, ddl(FEATURE_TABLE), rows)
