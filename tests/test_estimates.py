@@ -69,7 +69,7 @@ def test_rare_vectors_get_segments_beside_a_crowd_of_copies(spark, kinds):
 
 
 def test_strays_too_rare_for_the_sample_still_get_segments(spark):
-    crowd = np.eye(8)[0] + np.random.default_rng(0).normal(scale=1e-4, size=(30_000, 8))
+    crowd = np.eye(8)[0] + np.random.default_rng(0).normal(scale=3e-3, size=(30_000, 8))
     rows = enumerate(np.vstack([np.eye(8)[1:5], crowd]).tolist())
     stored = frame(spark, "account_id bigint, embedding array<double>", rows)
     found = tuples(segments.segment_accounts(stored, width=8))
