@@ -7,6 +7,9 @@ mini-batch Adam from the same start, and the results are averaged by row count (
 
 import io
 import logging
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, isfinite
@@ -142,14 +145,14 @@ def train_autoencoder(
     # One job validates the epoch just trained and already trains the next, halving the job count.
     sweep = partial(_sweep, data.shards, start.widths, settings)
     trained = None
-    while not progress.is_final(settings):
-        trained = trained or sweep(progress.state, len(progress.history) + 1)
-        following = sweep(trained.state, len(progress.history) + 2)
-        progress = progress.after(trained.state, trained.train_loss, following.loss_before)
-        trained = following
-        log.info("epoch %d: training loss %.6f, validation loss %.6f", *progress.history[-1][:3])
-        if progress_dir:
-            _save(data.spark, progress_dir, progress)
+    with _background_saver(data.spark, progress_dir) as save:
+        while not progress.is_final(settings):
+            trained = trained or sweep(progress.state, len(progress.history) + 1)
+            following = sweep(trained.state, len(progress.history) + 2)
+            progress = progress.after(trained.state, trained.train_loss, following.loss_before)
+            trained = following
+            log.info("epoch %d: loss %.6f, validation loss %.6f", *progress.history[-1][:3])
+            save(progress)
     return TrainedModel(Autoencoder(start.widths, progress.best.astype(float)), progress.history)
 
 
@@ -252,6 +255,23 @@ class _Progress(NamedTuple):
         return _Progress(state, state[0] if improved else self.best, [*self.history, epoch])
 
 
+@contextmanager
+def _background_saver(spark: SparkSession, folder: str | None) -> Iterator[Callable]:
+    """Gives a function that saves each epoch while the next runs. A failed save is raised."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pending = []
+
+        def save(progress: _Progress) -> None:
+            while pending:
+                pending.pop().result()
+            if folder:
+                pending.append(pool.submit(_save, spark, folder, progress))
+
+        yield save
+        while pending:
+            pending.pop().result()
+
+
 def _save(spark: SparkSession, folder: str, progress: _Progress) -> None:
     content = io.BytesIO()
     np.savez(content, **progress._asdict())
