@@ -53,7 +53,7 @@ def connected_groups(accounts: DataFrame, links: DataFrame) -> DataFrame:
 
     A group is named after its smallest account.
     """
-    labels = _component_labels(links).toDF("account_id", "label")
+    labels = component_labels(links).toDF("account_id", "label")
     labelled, total = counted_checkpoint(
         accounts.join(labels, "account_id", "left").selectExpr(
             "account_id", "coalesce(label, account_id) AS label"
@@ -64,7 +64,7 @@ def connected_groups(accounts: DataFrame, links: DataFrame) -> DataFrame:
     return join_many_to_one(labelled, groups, "label", max_rows_per_key=total).drop("label")
 
 
-def _component_labels(links: DataFrame) -> DataFrame:
+def component_labels(links: DataFrame) -> DataFrame:
     """(node, label), by randomised contraction (Bögeholz et al., ICDE 2020).
 
     In each pass every node merges into the lowest-hashing one among itself and its neighbours.
