@@ -38,8 +38,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft.toString(), path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    (file_system, old), (_, new) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise FileExistsError(new_path)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:
