@@ -6,7 +6,7 @@ bucket answers only with those that occur more than once, and the answers are gr
 block again. However common a fingerprint is, its bucket hears of it once per block.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,44 +17,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinscope.llm.arrays import bounds_of, byte_lengths, factorize, pack, run_starts, unpack
-from kinscope.llm.tables import bucketed, column, tasks_for
+from kinscope.llm.tables import ROW_BYTES, bucketed, column, corpus_size, tasks_for
 
 BLOCK_BYTES = 4 << 20
-# What a row counts for beside its text, so that a block of empty texts is bounded too.
-ROW_BYTES = 64
 BLOCKS_PER_TASK = 8
 BUCKET_KEYS = 2 << 20
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents as rows (block, position, doc_id, text, carried_0, carried_1, ...).
+    """Documents as rows (block, position, doc_id, text), followed by any carried columns.
 
     `position` numbers the rows in the order of the input, and tells all rows apart.
     """
 
     rows: DataFrame
     size: int
+    # Where each column of the input is stored, if they are all carried.
+    stored_as: Mapping[str, str]
 
     @classmethod
-    def of(cls, docs: DataFrame, carry: Sequence[str] = ()) -> "Blocks":
-        """Store documents, and their columns named in `carry`, in blocks."""
+    def of(cls, docs: DataFrame, carry: bool = False) -> "Blocks":
+        """Store documents in blocks; with `carry`, all their other columns too."""
+        stored_as = {
+            name: "text" if name.lower() == "text" else f"carried_{number}"
+            for number, name in enumerate(docs.columns if carry else ())
+        }
         rows = docs.select(
-            F.col("doc_id").cast("bigint"),
-            F.col("text").cast("string"),
-            *(column(name).alias(f"carried_{number}") for number, name in enumerate(carry)),
+            F.col("doc_id").cast("bigint").alias("doc_id"),
+            F.col("text").cast("string").alias("text"),
+            *(column(name).alias(new) for name, new in stored_as.items() if new != "text"),
         )
-        row_size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
-        size = rows.agg(F.sum(row_size)).first()[0] or 0
+        size = corpus_size(rows)
         schema = rows.selectExpr("0L AS block", "0L AS position", "*").schema
         tasks = tasks_for(docs.sparkSession, size, BLOCKS_PER_TASK * BLOCK_BYTES)
-        return cls(bucketed(rows.mapInArrow(_number_rows, schema), "block", tasks), size)
+        return cls(bucketed(rows.mapInArrow(_number_rows, schema), "block", tasks), size, stored_as)
 
     @property
     def carried(self) -> list[str]:
         """The names under which the carried columns are stored."""
         return self.rows.columns[4:]
 
+    def as_input(self, rows: DataFrame) -> DataFrame:
+        """Give rows that have `text` and the carried columns the shape of the input again."""
+        return rows.select(*self.stored_as.values()).toDF(*self.stored_as)
+
     def apply(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call `work` with the rows of each block, less the carried columns."""
         return self.rows.drop(*self.carried).groupBy("block").applyInArrow(work, schema)

@@ -65,8 +65,7 @@ def drop_near_duplicates(
 
     The row with the smallest id stays, or the first such row of the input; null ids come last.
     """
-    others = [name for name in docs.columns if name != "text"]
-    blocks = Blocks.of(docs, others)
+    blocks = Blocks.of(docs, carry=True)
     groups = _groups(blocks, threshold, shingle_words)
 
     def keep(rows: pa.Table, dropped: pa.Table) -> pa.Table:
@@ -74,9 +73,7 @@ def drop_near_duplicates(
         return kept.drop_columns(["block", "position", "doc_id"])
 
     dropped = groups.where("node <> leader").select("block", "node")
-    kept = blocks.apply_with(dropped, keep, "text string", carry=True)
-    stored_as = dict(zip(["text", *others], kept.columns))
-    return kept.select(*(stored_as[name] for name in docs.columns)).toDF(*docs.columns)
+    return blocks.as_input(blocks.apply_with(dropped, keep, "text string", carry=True))
 
 
 def _groups(blocks: Blocks, threshold: float, shingle_words: int) -> DataFrame:

@@ -8,7 +8,7 @@ The last level compares 64-bit fingerprints. Among a trillion candidates, a wind
 repeated is mistaken for one that is with a probability of 5e-8.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -55,34 +55,27 @@ class _Level:
         return self.tally.messages(rows, words.windows(self.length)[starts], owners)
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, carry: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Remove each word that lies in `window` consecutive words which also start earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Null ids come
     last, and rows with equal ids count in the order of the input, so one of several repeated rows
     keeps its words. Windows are judged on the input, not on what is left of it.
 
-    Returns a row per input row: doc_id, text, n_words, n_removed, `removed` (the start and length
-    of each removed run, in words), and the columns named in `carry`. A removed run takes the white
-    space after it along; all else stays as it was, and a null text stays null.
+    Returns a row per input row: doc_id, text, n_words, n_removed and `removed`, the start and
+    length in words of each removed run. A run takes the white space after it along; all else stays
+    as it was, and a null text stays null.
 
     The doubling ends at `window` even if candidates survive: a longer repeat is made of repeated
     windows, so it removes no further word.
     """
-    if window < 1:
-        raise ValueError("a window has at least one word")
-    lengths = [window]
-    while (half := (lengths[0] + 1) // 2) >= SHORTEST_LEVEL:
-        lengths.insert(0, half)
-    blocks = Blocks.of(docs, carry)
-    *_, (level, answers) = _double(blocks, lengths, exact_from=window)
+    return _remove(Blocks.of(docs), window)
 
-    def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, words = _in_order(rows)
-        return _cut_windows(rows, words, _later_windows(words, level, answers), window)
 
-    result = blocks.apply_with(answers, cut, _DEDUPLICATED, carry=True)
-    return result.toDF(*result.columns[: len(result.columns) - len(carry)], *carry)
+def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows with the text that `remove_repeats` leaves; one that loses every word goes."""
+    blocks = Blocks.of(docs, carry=True)
+    return blocks.as_input(_remove(blocks, window).where("n_removed < n_words OR n_words = 0"))
 
 
 def longest_repeats(docs: DataFrame, shortest: int = SHORTEST_LEVEL) -> DataFrame:
@@ -100,6 +93,21 @@ def longest_repeats(docs: DataFrame, shortest: int = SHORTEST_LEVEL) -> DataFram
     return by_row.agg(F.max("repeat_length").alias("repeat_length")).drop("position")
 
 
+def _remove(blocks: Blocks, window: int) -> DataFrame:
+    if window < 1:
+        raise ValueError("a window has at least one word")
+    lengths = [window]
+    while (half := (lengths[0] + 1) // 2) >= SHORTEST_LEVEL:
+        lengths.insert(0, half)
+    *_, (level, answers) = _double(blocks, lengths, exact_from=window)
+
+    def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, words = _in_order(rows)
+        return _cut_windows(rows, words, _later_windows(words, level, answers), window)
+
+    return blocks.apply_with(answers, cut, _DEDUPLICATED, carry=True)
+
+
 def _double(
     blocks: Blocks, lengths: Iterable[int], exact_from: int
 ) -> Iterator[tuple[_Level, DataFrame]]:

@@ -1,9 +1,11 @@
 """The corpus tables, and the intermediate tables that operators keep in the shared folder."""
 
+import pickle
 from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from kinscope.sources.workspace import work_folder
 
 # Spark's own limit on the buckets of a table.
 MAX_TABLE_BUCKETS = 100_000
+# What a row counts for beside its text, so that a limit in bytes also bounds rows without text.
+ROW_BYTES = 64
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -44,10 +48,29 @@ def bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
     return table
 
 
+def corpus_size(docs: DataFrame) -> int:
+    """The bytes of all texts, plus ROW_BYTES per row."""
+    row_size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    return docs.agg(F.sum(row_size)).first()[0] or 0
+
+
 def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
-    """Enough tasks for none to get over `per_task`, and up to eight times that for idle cores."""
+    """Enough tasks for none to get over `per_task`, and up to 32 times that for idle cores."""
     needed = -(-amount // per_task)
-    return max(1, needed, min(8 * amount // per_task, spark.sparkContext.defaultParallelism))
+    return max(1, needed, min(32 * amount // per_task, spark.sparkContext.defaultParallelism))
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size together with its class, which executors do not have."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self.pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)
 
 
 def column(name: str) -> Column:
