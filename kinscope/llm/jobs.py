@@ -1,13 +1,41 @@
 """Each corpus operator with its production settings, as a job over a folder of tables."""
 
+import zlib
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinscope.llm.decontamination import flag_contamination
+from kinscope.llm.html_text import extract_main_text
 from kinscope.llm.jaccard import near_duplicate_groups
+from kinscope.llm.language import train_identifier
+from kinscope.llm.packing import cut_pieces, pack_pieces
 from kinscope.llm.quality import judge_quality
 from kinscope.llm.substrings import remove_repeats
 from kinscope.llm.tables import read_corpus_table
+from kinscope.llm.token_files import read_token_files, write_token_files
+from kinscope.llm.tokens import tokenizer_file
+from kinscope.llm.urls import UrlRule, judge_urls, url_path
+from kinscope.llm.warc import read_records, resolve_revisits, write_archives
 from kinscope.llm.words import SPACES
+from kinscope.operators.joins import join_many_to_one
+from kinscope.sources.workspace import work_folder
+
+# Each vocabulary file with the id that ends a document.
+PACKING_VOCABULARY, PACKING_END_ID = "byte_bpe_50k.json", 2
+STORAGE_VOCABULARY, STORAGE_END_ID = "word_bpe_49k.json", 1
+
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +44,27 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     uneven_space = rf"[{SPACES}]{{2,}}|[\x09-\x0D]"
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), uneven_space, " "))
     digest = F.sha2(kept_words, 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the text of its article."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its likeliest language, by models that have not seen the `held_out` fifth.
+
+    A document without an id belongs to neither part: it is not learned from, and not held out.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    return (train_identifier(docs.where(fold != 0)).identify(docs)).select(
+        "doc_id",
+        fold.eqNullSafe(0).alias("held_out"),
+        F.col("closest").alias("lang_pred"),
+        *("score", "cross_entropy", "rejected"),
+    )
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +75,76 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_fit_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per piece of a document, a checksum of its ids and its place in a 1024-token sequence."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_VOCABULARY, tokenizer_dir), PACKING_END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Archive the pages under `work_dir`, and report per page what the archives then hold."""
+    folder = f"{work_folder(spark, work_dir)}/archives"
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
+    records = read_records(spark, folder).selectExpr(
+        *("record_id", "record_type", "refers_to", "page_id", "payload_digest", "status"),
+        "bigint(length(payload)) AS payload_bytes",
+    )
+    return resolve_revisits(records, ["page_id", "payload_bytes", "payload_digest"]).selectExpr(
+        "page_id",
+        "coalesce(payload_bytes, original.payload_bytes) AS payload_bytes",
+        "coalesce(payload_digest, original.payload_digest) AS payload_digest",
+        "record_type",
+        "original.page_id AS refers_to",
+        "status",
+    )
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of near duplicates at a 5-word-shingle similarity of 0.8."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds half or more of any benchmark item, and of which."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs, items)
+
+
+def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether URL_RULES or else its host's reputation allow it.
+
+    The last segment of a page's path is the id of the document that it shows. The page counts as
+    good if that document is labelled as of good quality and not toxic.
+    """
+    pages, labels = (read_corpus_table(spark, data_dir, name) for name in ("pages", "labels"))
+    shown = F.regexp_extract(url_path("url"), r"/([0-9]+)(?:\.html?|/)?\z", 1).try_cast("bigint")
+    is_good = F.bool_and((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("is_good")
+    linked = pages.select("url", shown.alias("doc_id"))
+    outcomes = join_many_to_one(linked, labels.groupBy("doc_id").agg(is_good), "doc_id")
+    return judge_urls(pages, outcomes, URL_RULES).drop("url")
+
+
+def token_id_files(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Store all token ids under `work_dir`, and report per document what the files then hold."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    folder = f"{work_folder(spark, work_dir)}/tokens"
+    vocabulary = tokenizer_file(STORAGE_VOCABULARY, tokenizer_dir)
+    write_token_files(docs, folder, vocabulary, STORAGE_END_ID)
+    report = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    return read_token_files(spark, folder).mapInArrow(_with_checksums, report)
+
+
+def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch["ids"].values.to_numpy().astype("<i4", copy=False)
+        bounds = pairwise(batch["ids"].offsets.to_pylist())
+        checksums = pa.array([zlib.crc32(ids[start:end]) for start, end in bounds], pa.int64())
+        yield batch.drop_columns(["ids"]).append_column("ids_crc32", checksums)
