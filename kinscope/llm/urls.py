@@ -26,7 +26,7 @@ LONG_SUFFIXES = (
 # A host is blocked if it is CONFIDENCE-certain that under MIN_GOOD_SHARE of its pages are good.
 MIN_GOOD_SHARE = 0.6
 CONFIDENCE = 0.95
-# A prior counts for between these many pages, and for the fewest if siblings cannot be compared.
+# A well-known parent counts for between these many pages; the fewest if no siblings can be compared.
 PRIOR_PAGES = (2.0, 200.0)
 
 
@@ -138,22 +138,25 @@ def _with_ancestors(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame
 def _with_priors(children: DataFrame) -> DataFrame:
     """Replace each row's `parent` by its own prior, Beta(alpha, beta).
 
-    The weight alpha + beta comes from the method of moments: with correlation r among the pages of
-    a child, the variance of its count is (1 + (labelled - 1) r) times the binomial one.
+    A child's share varies around the prior mean m by m (1 - m) times `doubt`, for what is unknown
+    about the parent, plus `spread` of the rest, for how siblings differ. The spread comes from the
+    method of moments, in which each child counts once however many pages it has.
     """
-    siblings = "(parent.alpha + parent.good - good)"
-    mean = f"{siblings} / (parent.alpha + parent.beta + parent.labelled - labelled) AS mean"
-    excess = "pow(good - labelled * mean, 2) / (labelled * mean * (1 - mean)) - 1"
+    others = "(parent.alpha + parent.beta + parent.labelled - labelled)"
+    beliefs = [f"(parent.alpha + parent.good - good) / {others} AS m", f"1 / ({others} + 1) AS doubt"]
+    share = "(good / labelled)"
+    error = f"pow({share} - m, 2) - {share} * (1 - {share}) / (labelled - 1)"
     children, figures = staged(
-        children.selectExpr("*", mean).drop("parent"),
-        excess=f"sum(if(labelled > 1, {excess}, 0))",
-        freedom="sum(greatest(labelled - 1, 0))",
+        children.selectExpr("*", *beliefs).drop("parent"),
+        seen=f"sum(if(labelled > 1, {error} - m * (1 - m) * doubt, 0))",
+        possible="sum(if(labelled > 1, m * (1 - m) * (1 - doubt), 0))",
     )
-    fewest, most = PRIOR_PAGES
-    correlation = figures["excess"] / figures["freedom"] if figures["freedom"] else 1
-    weight = max(fewest, 1 / max(correlation, 1 / (most + 1)) - 1)
-    prior = {"alpha": weight * F.col("mean"), "beta": weight * (1 - F.col("mean"))}
-    return children.withColumns(prior).drop("mean")
+    widest, narrowest = (1 / (pages + 1) for pages in PRIOR_PAGES)
+    spread = figures["seen"] / figures["possible"] if figures["possible"] else widest
+    spread = min(max(spread, narrowest), widest)
+    weight = 1 / (F.col("doubt") + (1 - F.col("doubt")) * spread) - 1
+    prior = {"alpha": weight * F.col("m"), "beta": weight * (1 - F.col("m"))}
+    return children.withColumns(prior).drop("m", "doubt")
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:

@@ -33,7 +33,8 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_a_host_with_few_labels_is_judged_by_its_domain_and_suffix(spark):
-    counts = {f"h{n}.site{n % 5}.example": (18, 20) for n in range(20)}
+    draw = np.random.default_rng(7)
+    counts = {f"h{n}.site{n % 60}.example": (draw.binomial(20, 0.9), 20) for n in range(240)}
     counts |= {f"h{n}.spam.example": (2, 20) for n in range(4)}
     counts |= {f"site{n}.invalid": (1, 30) for n in range(12)}
     counts |= {"unlucky.site0.example": (0, 1), "hacked.site1.example": (10, 100)}
