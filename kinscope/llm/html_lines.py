@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that group blocks, and so may be the one that holds an article.
@@ -46,6 +47,13 @@ _QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Kind(NamedTuple):
+    """What elements that play the same part on a page have in common."""
+
+    tag: str = ""
+    classes: str = ""
+
+
 @dataclass(slots=True)
 class Line:
     """A block's text, how many of its characters are in links, and the tags that came with it."""
@@ -53,18 +61,22 @@ class Line:
     text: str
     link_chars: int
     tags: int
-    is_heading: bool
+    kind: Kind
 
 
 @dataclass(slots=True)
 class Element:
     """A block-level element, which holds the lines from `start` up to `end`."""
 
-    tag: str
+    kind: Kind
     furniture_names: frozenset[str]
     start: int
     end: int = 0
 
+    @property
+    def tag(self) -> str:
+        return self.kind.tag
+
 
 class _LineParser(HTMLParser):
     def __init__(self):
@@ -91,7 +103,8 @@ class _LineParser(HTMLParser):
         elif tag in _BLOCKS:
             while self.open and self.open[-1].tag in ("p", *HEADINGS, *_ENDS.get(tag, ())):
                 self.close_element()
-            self.open.append(Element(tag, _furniture_names(tag, attrs), len(self.lines)))
+            kind = Kind(tag, dict(attrs).get("class") or "")
+            self.open.append(Element(kind, _furniture_names(tag, attrs), len(self.lines)))
             self.elements.append(self.open[-1])
             self.open_tags[tag] += 1
 
@@ -124,8 +137,8 @@ class _LineParser(HTMLParser):
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            is_heading = bool(self.open) and self.open[-1].tag in HEADINGS
-            self.lines.append(Line(text, self.link_chars, self.tags, is_heading))
+            kind = self.open[-1].kind if self.open else Kind()
+            self.lines.append(Line(text, self.link_chars, self.tags, kind))
             self.tags = 0
         self.parts, self.link_chars = [], 0
 

@@ -2,10 +2,10 @@
 
 An article has much text per tag, and what surrounds it has little. Each line's ratio is smoothed
 with a Gaussian kernel, so that a short line within an article gains from its neighbours, and the
-smoothed ratios are split into two clusters. The high cluster marks the content. Its region is then
-widened to the element around it, which keeps the article's title and its short paragraphs.
+smoothed ratios are split into two clusters. The high cluster marks the content. The region that
+holds most of it is taken whole, which keeps the article's title and its short paragraphs.
 
-Link text counts for nothing, nor does text that the page itself marks as a menu, advert or the like.
+Link text counts for nothing, nor does text that the page marks as a menu, an advert or the like.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinscope.llm.arrays import bounds_of, text_slices
-from kinscope.llm.html_lines import CONTAINERS, Element, parse_lines
+from kinscope.llm.html_lines import CONTAINERS, HEADINGS, Element, Kind, Line, parse_lines
 
 SMOOTHING_LINES = 1.0
-# The content region is the smallest element that holds this share of the high cluster's text.
-REGION_SHARE = 0.8
+# The region in which the content after the page's title begins counts this many times.
+TITLE_WEIGHT = 4
+# A box within the article is a teaser or an advert if over this share of its text is in links.
+BOX_LINK_SHARE = 0.5
+_ARTICLES = ("article", "main")
+_BOXES = ("div", "td")
 _RADIUS = round(3 * SMOOTHING_LINES)
 _KERNEL = np.exp(-0.5 * (np.arange(-_RADIUS, _RADIUS + 1) / SMOOTHING_LINES) ** 2)
 
@@ -47,19 +51,21 @@ def main_text(html: str) -> str:
     lines, elements = parse_lines(html)
     if not lines:
         return ""
-    figures = [(len(line.text), line.link_chars, line.tags, line.is_heading) for line in lines]
-    chars, link_chars, tags, is_heading = np.array(figures).T
-    is_heading = is_heading > 0
+    chars, link_chars, tags = np.array([(len(n.text), n.link_chars, n.tags) for n in lines]).T
+    is_heading = np.array([line.kind.tag in HEADINGS for line in lines])
     is_furniture = _furniture(elements, chars - link_chars, is_heading)
     prose = np.where(is_furniture, 0, chars - link_chars)
+    in_article = _covered([e for e in elements if e.tag in _ARTICLES], len(lines))
+    prose = prose * in_article if prose[in_article].any() else prose
     if not prose.any():
         return ""
     ratios = smooth(prose / np.maximum(tags, 1))
     # On a logarithmic scale, one very long paragraph does not make all the others look short.
     levels = np.where(prose > 0, np.log1p(ratios), 0)
     content = np.where(levels >= cluster_threshold(levels), prose, 0)
-    start, end = _region(elements, content, is_heading & ~is_furniture)
-    is_dropped = is_furniture | _link_lists(link_chars > 0.8 * chars, is_heading)
+    start, end = _region(lines, elements, content, prose > 0)
+    boxes = [e for e in elements if start < e.start and e.end <= end and e.tag == "div"]
+    is_dropped = is_furniture | _link_lists(boxes, chars, link_chars * ~is_heading)
     return "\n".join(lines[at].text for at in range(start, end) if not is_dropped[at])
 
 
@@ -82,56 +88,71 @@ def _furniture(
     elements: Sequence[Element], prose: np.ndarray, is_heading: np.ndarray
 ) -> np.ndarray:
     """Which lines lie in an element that is marked as something other than the article."""
+    count, marked = len(prose), [element for element in elements if element.furniture_names]
     unmarked = [element for element in elements if not element.furniture_names]
-    articles = [element for element in unmarked if element.tag in ("article", "main")]
-    in_article = _covered(articles, len(prose))
-    marked = [element for element in elements if element.furniture_names]
+    in_article = _covered([element for element in unmarked if element.tag in _ARTICLES], count)
     # The title in an article's own header belongs to it.
     headers = [e for e in marked if e.furniture_names == {"header"} and in_article[e.start]]
     others = [e for e in marked if e.furniture_names != {"header"} or not in_article[e.start]]
 
+    before, is_marked = bounds_of(prose), _covered(others, count)
+    is_landmark = in_article | _covered([e for e in unmarked if e.tag == "h1"], count)
+
+    def is_wrapper(element: Element) -> bool:
+        holds_most = 2 * (before[element.end] - before[element.start]) > before[-1]
+        holds_article = is_landmark[element.start : element.end].any()
+        return element.tag in CONTAINERS and holds_most and holds_article
+
     # Some pages wrap everything in a form, or in an element named after what else it holds.
-    before, outside = bounds_of(prose), prose[~_covered(others, len(prose))].sum()
-    if outside < 0.1 * before[-1]:
-        titles = [element for element in unmarked if element.tag in ("h1", "main")]
-        landmarks = _covered(titles, len(prose))
-        if not (landmarks & ~_covered(others, len(prose))).any():
-            others = [
-                element
-                for element in others
-                if 2 * (before[element.end] - before[element.start]) < before[-1]
-                or not landmarks[element.start : element.end].any()
-                or element.tag not in CONTAINERS
-            ]
-    return _covered(others, len(prose)) | (_covered(headers, len(prose)) & ~is_heading)
-
-
-def _region(elements: Sequence[Element], content: np.ndarray, is_title: np.ndarray) -> tuple:
-    """The first line and the end of the element that holds the content."""
-    before = bounds_of(content)
-    holders = [
-        element
-        for element in elements
-        if element.tag in CONTAINERS
-        and before[element.end] - before[element.start] >= REGION_SHARE * before[-1]
-    ]
-    # The holders are nested, outermost first. Parts of an article do not stand for all of it.
-    if articles := [element for element in holders if element.tag == "article"]:
+    if is_marked[is_landmark].all():
+        is_marked = _covered([element for element in others if not is_wrapper(element)], count)
+    return is_marked | (_covered(headers, count) & ~is_heading)
+
+
+def _region(
+    lines: Sequence[Line], elements: Sequence[Element], content: np.ndarray, is_prose: np.ndarray
+) -> tuple[int, int]:
+    """The first line and the end of the region whose own lines have the most content."""
+    regions = [Element(Kind(), frozenset(), 0, len(lines))]
+    regions += [e for e in elements if e.tag in CONTAINERS and e.end - e.start > (e.tag in _BOXES)]
+    owners = np.zeros(len(lines), int)
+    for number, region in enumerate(regions):
+        owners[region.start : region.end] = number
+    amounts = np.bincount(owners, content, len(regions))
+    is_title = is_prose & [line.kind.tag in HEADINGS for line in lines]
+    titles = [at for at in np.flatnonzero(is_title) if lines[at].kind.tag == "h1"]
+    if titles:
+        following = titles[-1] + np.flatnonzero((content * ~is_title)[titles[-1] :])
+        amounts[owners[following[:1]]] *= TITLE_WEIGHT
+    core = regions[amounts.argmax()]
+    around = [region for region in regions if region.start <= core.start and core.end <= region.end]
+    if articles := [region for region in around if region.tag == "article"]:
         return articles[-1].start, articles[-1].end
-    titles = bounds_of(is_title)
-    whole = [e for e in holders if e.tag not in ("body", "html") and titles[e.end] > titles[e.start]]
-    start, end = next(((e.start, e.end) for e in reversed(holders)), (0, len(content)))
-    if whole and end - start == 1:
-        start, end = whole[-1].start, whole[-1].end
-    while start and is_title[start - 1]:
+
+    # Boxes at either end of the region are not the article, unless its paragraphs are like them.
+    own = np.flatnonzero(is_prose & (owners == amounts.argmax()))
+    paragraph = lines[own[content[own].argmax()]].kind
+    body = [at for at in own if lines[at].kind == paragraph or lines[at].kind.tag not in _BOXES]
+    start, end = body[0], body[-1] + 1
+    # An article may go on in sections, or in more regions of the same class.
+    for region in (region for region, amount in zip(regions, amounts) if amount):
+        is_section = region.tag == "section" and core.start < region.start < core.end
+        is_alike = region.kind == core.kind and (core.kind.classes or core.tag == "section")
+        if is_section or (is_alike and region is not core):
+            start, end = min(start, region.start), max(end, region.end)
+    outer = [region.start for region in around[-2:] if region.tag not in ("", "body", "html")]
+    start = max((at for at in titles if min(outer, default=start) <= at <= start), default=start)
+    if start and is_title[start - 1] and not is_title[start]:
         start -= 1
     return start, end
 
 
-def _link_lists(is_link: np.ndarray, is_heading: np.ndarray) -> np.ndarray:
-    """Which lines are links next to other such lines, as in a menu or a list of related pages."""
-    padded = np.pad(is_link & ~is_heading, 1)
-    return padded[1:-1] & (padded[:-2] | padded[2:])
+def _link_lists(boxes: Sequence[Element], chars: np.ndarray, link_chars: np.ndarray) -> np.ndarray:
+    """Which lines are links next to other links, or lie in a box that is mostly links."""
+    is_link = np.r_[False, link_chars > 0.8 * chars, False]
+    surplus = np.r_[0, np.cumsum(link_chars - BOX_LINK_SHARE * chars)]
+    linked = [box for box in boxes if surplus[box.end] > surplus[box.start]]
+    return (is_link[1:-1] & (is_link[:-2] | is_link[2:])) | _covered(linked, len(chars))
 
 
 def _covered(elements: Sequence[Element], line_count: int) -> np.ndarray:

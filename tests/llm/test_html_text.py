@@ -22,6 +22,14 @@ LAYOUTS = {
         <div class="post">{ARTICLE}<div class="ad-slot">{REMARK}</div></div>
         <div class="comments">{LONG_REMARK * 9}</div></div>""",
     "unnamed": f"<body><div>{MENU}</div><div>{ARTICLE}</div><div>{REMARK}{MENU}</div></body>",
+    "unnamed comments": f"""<div>{MENU}</div><div>{ARTICLE}</div>
+        <div>{f"<div><h4>A reader</h4>{LONG_REMARK}</div>" * 5}</div>""",
+    "flat": f"<body>{MENU}<div>{sentence(7, 30)}</div>{ARTICLE}<div>{sentence(8, 30)}</div></body>",
+    "boxes as paragraphs": f"{MENU}<div>{ARTICLE.replace('p>', 'div>')}</div><div>Imprint</div>",
+    "sections": f"""<div>{REMARK}{MENU}</div><div><h1>The title</h1><p>{PARAGRAPHS[0]}</p>
+        <section><h2>{PARAGRAPHS[1]}</h2><p>{PARAGRAPHS[2]}</p></section>
+        <div>Try <a href=x>{sentence(9, 5)}</a></div>
+        <section><p>{PARAGRAPHS[3]}</p><ul><li>{PARAGRAPHS[4]}</ul></section></div>{REMARK}""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{REMARK}{MENU}</table><p>Imprint",
     "own header": f"""<article><header><h1>The title</h1><p>Share this</p></header>
         <section>{BODY}</section><form><label>Your reply</label></form></article>""",
@@ -39,7 +47,7 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_blocks_are_decoded_and_evenly_spaced():
-    html = "<article><p> Fish\n &amp;\t<b>chi</b>ps &#233;&lt;i&gt; <a href=x>here</a><br>next</article>"
+    html = "<article><p> Fish\n &amp;\t<b>chi</b>ps &#233;&lt;i&gt; <a href=x>here</a><br>next"
     assert main_text(html) == "Fish & chips é<i> here\nnext"
 
 
@@ -52,7 +60,8 @@ def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
 @given(
     st.lists(
         st.sampled_from(
-            "<p>|</p>|<div class>|</div>|<nav>|<h1>|<a href>|<![x|<!--|&#x|<td>|<svg/>|word| |<|>".split("|")
+            "<p>|</p>|<div class>|</div>|<nav>|<h1>|<a href>|<![x|<!--|&#x|<td>|<svg/>".split("|")
+            + ["<article>", "<section>", "<header>", "word", "word", " ", "<", ">"]
         )
     )
 )
