@@ -1,10 +1,11 @@
 """K-means segments of embeddings that come out the same on every run and every cluster.
 
 MLlib's k-means makes one attempt, from a start that depends on how rows are partitioned. Here
-several starts compete on a bounded weighted sample, and the best is then refined on all rows.
+several k-means++ starts are drawn from all rows and refined side by side, in the same passes.
+Centres are an array by start, segment and slot, in which a centre still to be drawn is NaN.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,19 +15,18 @@ from pyspark.sql import functions as F
 
 from kinscope.functions.matching import directions
 from kinscope.functions.matrices import sum_by_label, unit_rows
-from kinscope.functions.sampling import uniform_draw
 from kinscope.operators.shards import Shards
 from kinscope.rules import EMBEDDING_WIDTH
 from kinscope.session import small_frame
-from kinscope.sources.workspace import checkpointed
+from kinscope.sources.workspace import checkpointed, counted_checkpoint
 
 SEGMENTS = 8
-SAMPLE_ROWS = 2_048
-STRAY_ROWS = 256
 STARTS = 8
-MAX_PASSES = 100
-# Refinement ends when no more than this share of accounts would change segment.
+MAX_PASSES = 300
+# A start has settled when no more than this share of accounts would change segment.
 SETTLED_SHARE = 0.01
+# Distances that differ by less than this may owe the difference to rounding.
+ROUNDING = 1e-12
 
 ASSIGNMENTS = "account_id bigint, segment int, distance double"
 
@@ -36,21 +36,19 @@ def segment_accounts(
 ) -> DataFrame:
     """(account_id, segment, distance to the segment's mean) for searchable embeddings.
 
-    Vectors count at unit length. Segments are numbered by their smallest account.
+    Vectors count at unit length. Segments are numbered by their smallest account. Raises
+    RuntimeError if no start settles within MAX_PASSES.
     """
     copies = [F.min("account_id").alias("account_id"), F.count("*").alias("copies")]
-    vectors = checkpointed(embeddings.groupBy("embedding").agg(*copies))
-    distinct, accounts = vectors.agg(F.count("*"), F.sum("copies")).first()
+    weighted = "concat(CAST(embedding AS array<double>), array(double(copies))) AS vector"
+    vectors = embeddings.groupBy("embedding").agg(*copies).selectExpr("account_id", weighted)
+    vectors, distinct = counted_checkpoint(vectors)
     if not distinct:
         return small_frame(embeddings.sparkSession, [], ASSIGNMENTS)
 
-    sample = _weighted_sample(vectors, distinct, accounts)
-    if len(sample) < distinct:
-        sample = _with_strays(sample, vectors, _best_start(sample, segments, width, starts=1))
-    centres = _best_start(sample, segments, width, STARTS)
-    weighted = "concat(CAST(embedding AS array<double>), array(double(copies))) AS vector"
-    shards = Shards(vectors.selectExpr("account_id", weighted), "account_id", width + 1, distinct)
-    centres, means = _refine(shards.total, centres, accounts)
+    shards = Shards(vectors, "account_id", width + 1, distinct)
+    seeds = _draw_missing(shards, np.full((STARTS, segments, width), np.nan), seed=0)
+    centres, means = _refine(shards, seeds[:, ~_is_missing(seeds).any(axis=0)])
 
     assigned = _assign(embeddings, centres, means).select("account_id", "segment", "distance")
     assigned = checkpointed(assigned)
@@ -66,92 +64,100 @@ def _assign(embeddings: DataFrame, centres: np.ndarray, means: np.ndarray) -> Da
         for batch in batches:
             rows = directions(batch, centres.shape[1])
             labels = _nearest(rows, centres)
-            distances = np.linalg.norm(rows - means[labels], axis=1)
             labelled = batch.append_column("segment", pa.array(labels))
-            yield labelled.append_column("distance", pa.array(distances))
+            yield labelled.append_column("distance", pa.array(_distances(rows, means[labels])))
 
     schema = f"{embeddings.schema.toDDL()}, segment int, distance double"
     return embeddings.mapInArrow(assign, schema)
 
 
-def _weighted_sample(vectors: DataFrame, distinct: int, accounts: int) -> pa.Table:
-    """Up to about 2 x SAMPLE_ROWS distinct vectors, each weighted by the accounts it stands for.
-
-    A vector's chance grows with its copies, so one that many accounts share is never missed.
-    """
-    chance = f"least(1D, {SAMPLE_ROWS}D * (1D / {distinct} + copies / {accounts}D))"
-    drawn = vectors.where(uniform_draw("account_id", seed=0) < F.expr(chance))
-    return drawn.selectExpr("account_id", "embedding", f"copies / {chance} AS weight").toArrow()
-
-
-def _with_strays(sample: pa.Table, vectors: DataFrame, centres: np.ndarray) -> pa.Table:
-    """The sample, and at their true weight the vectors that lie furthest from its centres."""
-    furthest = _assign(vectors, centres, centres).orderBy(F.desc("distance"), "account_id")
-    columns = ("account_id", "embedding", "double(copies) AS weight")
-    strays = furthest.limit(STRAY_ROWS).selectExpr(*columns).toArrow()
-    others = sample.filter(~np.isin(sample["account_id"], strays["account_id"]))
-    return pa.concat_tables([others, strays], promote_options="default")
-
-
-def _best_start(sample: pa.Table, segments: int, width: int, starts: int) -> np.ndarray:
-    """The centres of the best of several k-means++ runs on a weighted sample."""
-    sample = sample.sort_by("account_id")
-    rows, weights = directions(sample, width), sample["weight"].to_numpy()
-    matrix = np.column_stack([rows, weights])
-
-    def run(seed: int) -> np.ndarray:
-        start = _spread_out(rows, weights, segments, np.random.default_rng(seed))
-        return _refine(lambda measure: measure(0, matrix), start, weights.sum())[0]
+def _draw_missing(shards: Shards, centres: np.ndarray, seed: int) -> np.ndarray:
+    """Draw each start's missing centres, one per pass, until no vector is left to draw."""
 
-    def cost(centres: np.ndarray) -> float:
-        return weights @ np.square(rows - centres[_nearest(rows, centres)]).sum(axis=1)
+    def sooner(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        ours, theirs = ours.reshape(len(centres), -1), theirs.reshape(len(centres), -1)
+        return np.where(ours[:, :1] <= theirs[:, :1], ours, theirs).ravel()
 
-    return min(map(run, range(starts)), key=cost)
-
-
-def _spread_out(
-    rows: np.ndarray, weights: np.ndarray, count: int, draw: np.random.Generator
-) -> np.ndarray:
-    """Up to `count` different rows, each drawn by its squared distance to those before it."""
-    chosen, gaps = [], np.full(len(rows), 4.0)
-    while len(chosen) < count and gaps.any():
-        chosen.append(rows[draw.choice(len(rows), p=gaps * weights / (gaps @ weights))])
-        gaps = np.minimum(gaps, np.square(rows - chosen[-1]).sum(axis=1))
-    return np.array(chosen)
+    centres = centres.copy()
+    while (missing := _is_missing(centres)).any():
+        race = partial(_race, centres, [seed, int(missing.sum())])
+        winners = shards.total(race, sooner).reshape(len(centres), -1)
+        drawn = missing.any(axis=1) & np.isfinite(winners[:, 0])
+        if not drawn.any():
+            break
+        centres[drawn, missing.argmax(axis=1)[drawn]] = winners[drawn, 1:]
+    return centres
 
 
-def _refine(total: Callable, centres: np.ndarray, accounts: float) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's passes: the centres that settle the segments, and the means of those segments.
+def _race(centres: np.ndarray, seed: list[int], shard: int, matrix: np.ndarray) -> np.ndarray:
+    """Per start, the time and the vector of the shard's first arrival.
 
-    `total` sums a measure over the data. A step that would leave a segment empty is not taken.
+    A vector arrives at the rate of its accounts times its squared distance to the centres so far,
+    so the first of all shards is a k-means++ draw.
     """
-
-    def sweep(now: np.ndarray, before: np.ndarray) -> tuple[float, bool, np.ndarray]:
-        totals = total(partial(_segment_sums, now, before))
-        sums = totals[1:].reshape(len(now), -1)
-        sizes = sums[:, -1:]
-        return totals[0], sizes.all(), np.divide(sums[:, :-1], sizes, now.copy(), where=sizes > 0)
-
-    means = sweep(centres, centres)[2]
-    for _ in range(MAX_PASSES):
-        moved, all_used, next_means = sweep(means, centres)
-        if moved <= SETTLED_SHARE * accounts or not all_used:
+    rows, draw, firsts = unit_rows(matrix[:, :-1]), np.random.default_rng([*seed, shard]), []
+    for start in centres:
+        chosen, rates = start[~_is_missing(start)], matrix[:, -1]
+        if len(chosen):
+            rates = rates * _distances(rows, chosen[_nearest(rows, chosen)]) ** 2
+        never = np.full(len(rows), np.inf)
+        times = np.divide(draw.exponential(size=len(rows)), rates, never, where=rates > 0)
+        firsts.append(np.append(times.min(), rows[times.argmin()]))
+    return np.concatenate(firsts)
+
+
+def _refine(shards: Shards, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's passes: the centres of the tightest start, and the means of their segments."""
+
+    def sweep(now: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        totals = shards.total(partial(_segment_sums, now, before)).reshape(len(now), -1)
+        return totals[:, 0], totals[:, 1:].reshape(*now.shape[:2], -1)
+
+    settled, (_, sums) = [], sweep(centres, centres)
+    for number in range(1, MAX_PASSES + 1):
+        sizes = sums[..., -1]
+        means = sums[..., :-1] / np.where(sizes > 0, sizes, np.nan)[..., None]
+        following = _draw_missing(shards, means, seed=number)
+        following = np.where(np.isnan(following), centres, following)
+        moved, sums = sweep(following, centres)
+        is_done = sizes.all(axis=1) & (moved <= SETTLED_SHARE * sizes.sum(axis=1))
+        # The squared distances of unit vectors to their mean add up to this.
+        costs = (sizes * (1 - np.square(means).sum(axis=2))).sum(axis=1)
+        settled += zip(costs[is_done], centres[is_done], means[is_done])
+        centres, sums = following[~is_done], sums[~is_done]
+        if is_done.all():
             break
-        centres, means = means, next_means
-    return centres, means
+    if not settled:
+        raise RuntimeError(f"the segments did not settle in {MAX_PASSES} passes")
+    return min(settled, key=lambda start: start[0])[1:]
 
 
 def _segment_sums(now: np.ndarray, before: np.ndarray, _: int, matrix: np.ndarray) -> np.ndarray:
-    """The weight that changes segment, followed by each segment's vector sum and weight."""
-    rows, weights = unit_rows(matrix[:, :-1]), matrix[:, -1:]
-    labels = _nearest(rows, now)
-    moved = weights[labels != _nearest(rows, before)].sum()
-    return np.append(moved, sum_by_label(np.hstack([rows * weights, weights]), labels, len(now)))
+    """Per start, the weight that changes segment, then each segment's vector sum and weight."""
+    rows, weights, totals = unit_rows(matrix[:, :-1]), matrix[:, -1], []
+    weighted = np.asfortranarray(np.column_stack([rows * weights[:, None], weights]))
+    for centres, earlier in zip(now, before):
+        labels, old = _nearest(rows, centres), _nearest(rows, earlier)
+        movers = np.flatnonzero(labels != old)
+        stay, move = (_distances(rows[movers], centres[to[movers]]) for to in (old, labels))
+        moved = weights[movers] @ (stay - move > ROUNDING)
+        totals.append(np.append(moved, sum_by_label(weighted, labels, len(centres))))
+    return np.concatenate(totals)
 
 
 def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    # Measured from the middle of the centres, where tiny differences are not lost to rounding.
-    middle = centres.mean(axis=0)
-    offsets = centres - middle
-    closeness = (rows - middle) @ offsets.T - np.square(offsets).sum(axis=1) / 2
-    return closeness.argmax(axis=1).astype(np.int32)
+    closeness = centres @ rows.T - np.square(centres).sum(axis=1, keepdims=True) / 2
+    labels = closeness.argmax(axis=0).astype(np.int32)
+    # Between centres that all but coincide, only the differences themselves can decide.
+    unsure = (closeness > closeness.max(axis=0) - ROUNDING).sum(axis=0) > 1
+    labels[unsure] = np.argmin([_distances(rows[unsure], centre) for centre in centres], axis=0)
+    return labels
+
+
+def _distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    differences = rows - others
+    return np.sqrt(np.einsum("ij,ij->i", differences, differences))
+
+
+def _is_missing(centres: np.ndarray) -> np.ndarray:
+    return np.isnan(centres[..., 0])

@@ -1,6 +1,7 @@
 """Vectors packed into bounded shards, for jobs that sweep over them many times."""
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -21,6 +22,8 @@ FAN_IN = 64
 
 PACKED = "shard int, numbers binary"
 
+Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def shard_count(row_count: int) -> int:
     """How many shards a table of this size is cut into."""
@@ -52,10 +55,13 @@ class Shards:
             .mapInArrow(pack, PACKED)
         )
 
-    def total(self, measure: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    def total(
+        self, measure: Callable[[int, np.ndarray], np.ndarray], add: Merge = np.add
+    ) -> np.ndarray:
         """The sum over all shards of `measure(shard number, matrix)`, a flat array of fixed size.
 
-        Partial sums are added in a fixed tree, so the total is repeatable to the last bit.
+        Partial sums are added in a fixed tree, so the total is repeatable to the last bit. `add`
+        may be any associative way to merge two of them.
         """
         width = self.width
 
@@ -65,7 +71,7 @@ class Shards:
                     yield _packed(shard, measure(shard, numbers.reshape(-1, width)))
 
         def combine(key: tuple, group: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([_packed(key[0].as_py(), _sum_in_order(group))])
+            return pa.Table.from_batches([_packed(key[0].as_py(), _sum_in_order(group, add))])
 
         partials, count = self._shards.mapInArrow(sweep, self._shards.schema), self.count
         while count > FAN_IN:
@@ -73,7 +79,7 @@ class Shards:
             branches = partials.selectExpr("*", f"int(shard DIV {FAN_IN}) AS branch")
             groups = branches.repartition(count, "branch").groupBy("branch")
             partials = groups.applyInArrow(combine, PACKED)
-        return _sum_in_order(partials.toArrow())
+        return _sum_in_order(partials.toArrow(), add)
 
 
 def _packed(shard: int, numbers: np.ndarray) -> pa.RecordBatch:
@@ -86,5 +92,6 @@ def _unpacked(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray
         yield shard.as_py(), np.frombuffer(numbers.as_buffer(), np.float64)
 
 
-def _sum_in_order(partials: pa.Table) -> np.ndarray:
-    return sum(numbers for _, numbers in sorted(_unpacked(partials), key=lambda part: part[0]))
+def _sum_in_order(partials: pa.Table, add: Merge) -> np.ndarray:
+    in_order = sorted(_unpacked(partials), key=lambda part: part[0])
+    return reduce(add, (numbers for _, numbers in in_order))

@@ -5,6 +5,7 @@ import pytest
 
 from kinscope.operators import segments
 from kinscope.operators.preprocessing import assemble_features, fit_feature_stats
+from kinscope.operators.shards import Shards
 from kinscope.plans import audits, audits_sql, embeddings, profiles
 from kinscope.plans.book import SavedBook
 from kinscope.schemas import FEATURE_TABLE, ddl
@@ -68,7 +69,7 @@ def test_rare_vectors_get_segments_beside_a_crowd_of_copies(spark, kinds):
     assert tuples(found) == [(n, kind, 0.0) for n, kind in enumerate(kind_of)]
 
 
-def test_strays_too_rare_for_the_sample_still_get_segments(spark):
+def test_single_strays_get_segments_beside_a_crowd(spark):
     crowd = np.eye(8)[0] + np.random.default_rng(0).normal(scale=3e-3, size=(30_000, 8))
     rows = enumerate(np.vstack([np.eye(8)[1:5], crowd]).tolist())
     stored = frame(spark, "account_id bigint, embedding array<double>", rows)
@@ -76,6 +77,27 @@ def test_strays_too_rare_for_the_sample_still_get_segments(spark):
     assert found[:4] == [(n, n, 0.0) for n in range(4)]
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_eight_directions_at_any_lengths_give_eight_segments(spark, partitions):
+    draw = np.random.default_rng(partitions)
+    kinds = draw.permutation([0] * 39_734 + [7] * 260 + [1, 2, 3, 4, 5, 6])
+    vectors = np.vstack([np.eye(8)[:7], -np.eye(1, 8)])[kinds] * draw.uniform(1, 9, (40_000, 1))
+    stored = frame(spark, "account_id bigint, embedding array<double>", enumerate(vectors.tolist()))
+    found = tuples(segments.segment_accounts(stored.repartition(partitions), width=8))
+    numbers = list(dict.fromkeys(kinds))
+    assert found == [(n, numbers.index(kind), 0.0) for n, kind in enumerate(kinds)]
+
+
+def test_an_empty_segment_is_drawn_anew_and_an_unsettled_run_fails(spark, monkeypatch):
+    rows = [(n, [*vector, 1.0]) for n, vector in enumerate(np.eye(2).tolist())]
+    shards = Shards(frame(spark, "account_id bigint, vector array<double>", rows), "account_id", 3)
+    start = np.array([[[0.5, 0.5], [-9.0, -9.0]]])
+    assert sorted(segments._refine(shards, start)[1].tolist()) == [[0, 1], [1, 0]]
+    monkeypatch.setattr(segments, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments._refine(shards, start)
+
+
 def test_constant_and_empty_columns_encode_as_zero(spark):
     rows = [(n, None, None, "", 3, 0.1 if n % 4 else None) for n in range(1_000)]
     features = frame(spark, ddl(FEATURE_TABLE), rows)
