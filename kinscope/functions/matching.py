@@ -61,8 +61,13 @@ def match(queries: Rows, block: tuple[np.ndarray, np.ndarray], k: int) -> Matche
     """Each query's `k` best candidates of the block, other than its own account."""
     ids, vectors = block
     places, cosines = best_matches(directions(queries, vectors.shape[1]), vectors, k + 1)
-    others = ids[places] != queries["query_id"].to_numpy()[:, None]
-    return Matches(ids[places], cosines, others & (others.cumsum(axis=1) <= k))
+    return others_only(queries, ids[places], cosines, k)
+
+
+def others_only(queries: Rows, accounts: np.ndarray, cosines: np.ndarray, k: int) -> Matches:
+    """List the first `k` of each query's ranked accounts that are not its own."""
+    others = accounts != queries["query_id"].to_numpy()[:, None]
+    return Matches(accounts, cosines, others & (others.cumsum(axis=1) <= k))
 
 
 def single_precision_error(width: int) -> float:
@@ -84,7 +89,7 @@ def best_matches(
     exact = np.empty(shortlist.shape)
     for column, chosen in zip(exact.T, shortlist.T):
         column[:] = np.einsum("ij,ij->i", queries, candidates[chosen])
-    places, cosines = _leading(shortlist, exact, count)
+    places, cosines = leading(shortlist, exact, count)
     if shortlist.shape[1] < len(candidates):
         doubtful = cosines[:, -1] <= estimates[:, -1] + single_precision_error(queries.shape[1])
         places[doubtful], cosines[doubtful] = _best_by_product(queries[doubtful], candidates, count)
@@ -100,7 +105,7 @@ def _best_by_product(
     for start in range(0, len(queries) if offsets else 0, PRODUCT_QUERIES):
         rows = slice(start, start + PRODUCT_QUERIES)
         runs = [_best_runs(queries[rows], candidates, offset, count) for offset in offsets]
-        places[rows], scores[rows] = _leading(*map(np.hstack, zip(*runs)), count)
+        places[rows], scores[rows] = leading(*map(np.hstack, zip(*runs)), count)
     return places, scores
 
 
@@ -118,7 +123,8 @@ def _best_runs(
     return places + offset, scores.take(places * len(queries) + np.arange(len(queries))[:, None])
 
 
-def _leading(places: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def leading(places: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's `count` best places and their scores; the leftmost of tied ones leads."""
     best = _leading_columns(scores, count)
     return np.take_along_axis(places, best, axis=1), np.take_along_axis(scores, best, axis=1)
 

@@ -5,10 +5,14 @@ from math import ceil
 
 import numpy as np
 
-from kinscope.functions.matching import single_precision_error
+from kinscope.functions.matching import TIE_MARGIN, best_matches, leading, single_precision_error
 from kinscope.functions.matrices import sum_by_label, unit_rows
 
-PIVOT_PASSES = 5
+PIVOT_PASSES = 3
+# Within a task, members are grouped once more, into leaves of about this many.
+LEAF_ROWS = 256
+# Stands for the cosine of a place in a list that is still empty.
+VACANT = -2.0
 # Scores are computed for about this many pairs at a time.
 CHUNK_PAIRS = 524_288
 # Bounds are widened by this much, which is more than rounding errors and tied scores amount to.
@@ -33,27 +37,28 @@ def nearest_pivots(rows: np.ndarray, pivots: np.ndarray, count: int = 1) -> np.n
     return nearest
 
 
-def fit_pivots(sample: np.ndarray, count: int, min_members: int) -> np.ndarray:
-    """Up to `count` pivots from a shuffled sample, by a few passes of spherical k-means.
+def fit_pivots(rows: np.ndarray, count: int, min_members: int) -> np.ndarray:
+    """Up to `count` pivots for the rows that one task holds, by spherical k-means.
 
-    Pivots start on sample rows, so dense regions get more of them; copies count once. A pivot
-    with too few rows is dropped, which only adds to the other cells.
+    Pivots start on random rows, so dense regions get more of them. A pivot with too few rows is
+    dropped, which only adds to the other cells.
     """
-    if not len(sample):
-        return np.eye(1, sample.shape[1])
-    different = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
-    sample, pivots = different, different[: ceil(count * len(different) / len(sample))]
+    pivots = np.random.default_rng(0).choice(rows, count, replace=False)
     for _ in range(PIVOT_PASSES):
-        sums = sum_by_label(sample, nearest_pivots(sample, pivots)[:, 0], len(pivots))
+        sums = sum_by_label(rows, nearest_pivots(rows, pivots)[:, 0], len(pivots))
         pivots = unit_rows(np.where(sums.any(axis=1, keepdims=True), sums, pivots))
-    members = np.bincount(nearest_pivots(sample, pivots)[:, 0], minlength=len(pivots))
+    members = np.bincount(nearest_pivots(rows, pivots)[:, 0], minlength=len(pivots))
     return pivots[members >= min(min_members, members.max())]
 
 
 def reachable_cells(
-    queries: np.ndarray, floors: np.ndarray, home: int, pivots: np.ndarray, radii: np.ndarray
+    queries: np.ndarray,
+    floors: np.ndarray,
+    homes: np.ndarray,
+    pivots: np.ndarray,
+    radii: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The other cells where queries of the cell `home` might find a cosine at or above their floor.
+    """The cells beside their `homes` where queries might find a cosine at or above their floor.
 
     Returns how many each query has, and the cells of all queries one after another. A cell is
     ruled out if the cone of such vectors around the query misses the cone around the cell's
@@ -61,11 +66,14 @@ def reachable_cells(
     """
     angles = np.arccos((floors - SLACK).clip(-1, 1))[:, None]
     reach = np.where(angles < np.pi / 2, np.sin(angles), 2)
-    apart = np.linalg.norm(pivots - pivots[home], axis=1)
+    used, home_numbers = np.unique(homes, return_inverse=True)
+    apart = np.array([np.linalg.norm(pivots - pivots[home], axis=1) for home in used])
     counts, cells = [], []
     for chunk, scores in score_chunks(queries, pivots):
-        crosses_plane = scores[:, [home]] - scores <= reach[chunk] * apart + SLACK**2
-        crosses_plane[:, home] = False
+        own = np.arange(len(scores)), homes[chunk]
+        allowed = reach[chunk] * apart[home_numbers[chunk]] + SLACK**2
+        crosses_plane = scores[own][:, None] - scores <= allowed
+        crosses_plane[own] = False
         query, cell = crosses_plane.nonzero()
         gap = np.arccos(scores[query, cell].clip(-1, 1)) - radii[cell]
         meets_cone = gap <= angles[chunk][query, 0] + SLACK
@@ -80,6 +88,50 @@ def might_reach(queries: np.ndarray, floors: np.ndarray, members: np.ndarray) ->
     The margin covers the worst error of that arithmetic, so no such query is missed.
     """
     peaks = np.empty(len(queries))
-    for chunk, scores in score_chunks(queries.astype(np.float32), members.astype(np.float32)):
+    rough = (np.asarray(side, np.float32) for side in (queries, members))
+    for chunk, scores in score_chunks(*rough):
         peaks[chunk] = scores.max(axis=1, initial=-np.inf)
     return peaks >= floors - single_precision_error(members.shape[1])
+
+
+def best_by_leaves(
+    queries: np.ndarray, floors: np.ndarray, members: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """`best_matches` for at least one query and member, as far down as each query's floor.
+
+    A query is scored against its nearest leaf first. That raises its floor, which then rules out
+    other leaves as it rules out cells.
+    """
+    pivots = fit_pivots(members, ceil(len(members) / LEAF_ROWS), count)
+    leaves, radii = nearest_pivots(members, pivots)[:, 0], np.zeros(len(pivots))
+    np.maximum.at(radii, leaves, angles_between(members, pivots[leaves]))
+    contents = _by_label(np.arange(len(members)), leaves, len(pivots))
+    places, cosines = np.zeros((len(queries), count), int), np.full((len(queries), count), VACANT)
+    floors, rough = floors.copy(), queries.astype(np.float32)
+
+    def visit(askers: np.ndarray, targets: np.ndarray) -> None:
+        for asking, leaf in zip(_by_label(askers, targets, len(pivots)), contents):
+            asking = asking[might_reach(rough[asking], floors[asking] - TIE_MARGIN, members[leaf])]
+            if len(asking):
+                new_places, new_cosines = best_matches(queries[asking], members[leaf], count)
+                both = np.hstack([places[asking], leaf[new_places]])
+                scores = np.hstack([cosines[asking], new_cosines])
+                scores = np.take_along_axis(scores, both.argsort(kind="stable"), axis=1)
+                places[asking], cosines[asking] = leading(np.sort(both), scores, count)
+                floors[asking] = np.maximum(floors[asking], cosines[asking, -1])
+
+    homes = nearest_pivots(queries, pivots)[:, 0]
+    visit(np.arange(len(queries)), homes)
+    visits, others = reachable_cells(queries, floors, homes, pivots, radii)
+    visit(np.repeat(np.arange(len(queries)), visits), others)
+    return places, cosines
+
+
+def angles_between(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The angle between each unit row and its counterpart."""
+    return np.arccos(np.einsum("ij,ij->i", rows, others).clip(-1, 1))
+
+
+def _by_label(values: np.ndarray, labels: np.ndarray, label_count: int) -> list[np.ndarray]:
+    order = labels.astype(np.min_scalar_type(label_count)).argsort(kind="stable")
+    return np.split(values[order], np.bincount(labels, minlength=label_count).cumsum()[:-1])

@@ -2,6 +2,8 @@
 
 A query meets only the members of the cells it is sent to. The exact search sends it to every cell
 that geometry cannot rule out (Lu et al., VLDB 2012); the approximate search to its nearest few.
+The exact search has large cells, so that a query is shuffled to few, and each task cuts its cell
+into small leaves that are ruled out in the same way.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,27 +16,47 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinscope.functions.matching import MATCHES, TIE_MARGIN, candidate_block, directions, match
-from kinscope.functions.matrices import ragged_lists, to_lists, to_matrix
-from kinscope.functions.pivots import fit_pivots, might_reach, nearest_pivots, reachable_cells
+from kinscope.functions.matching import (
+    MATCHES,
+    TIE_MARGIN,
+    Matches,
+    candidate_block,
+    directions,
+    match,
+    others_only,
+)
+from kinscope.functions.matrices import ragged_lists, sum_by_label, to_lists, to_matrix, unit_rows
+from kinscope.functions.pivots import (
+    PIVOT_PASSES,
+    angles_between,
+    best_by_leaves,
+    nearest_pivots,
+    reachable_cells,
+    score_chunks,
+)
 from kinscope.functions.sampling import uniform_draw
+from kinscope.operators.joins import join_many_to_one
 from kinscope.operators.ranking import top_per_list
 from kinscope.session import small_frame
-from kinscope.sources.workspace import checkpointed
+from kinscope.sources.workspace import checkpointed, counted_checkpoint
 
 # Cells are planned at MIN_CELL_ROWS, or at CELL_GROWTH times the square root of the table's size
-# if that is more. The pivots are broadcast and are fitted on a sample; both have a fixed ceiling.
+# if that is more. The pivots are broadcast, so beyond 70 billion rows only the cells grow.
 MIN_CELL_ROWS = 1_024
 CELL_GROWTH = 4
-MAX_CELLS = 16_384
-SAMPLE_ROWS_PER_CELL = 64
-MAX_SAMPLE_ROWS = 262_144
+BROADCAST_PIVOTS = 65_536
+# Cells for the exact search are so many times larger, as long as two of them fit a block.
+EXACT_CELL_FACTOR = 8
+# Directions are added up as whole multiples of this, so that their order does not matter.
+SUM_UNIT = 2.0**-20
 
 # A tile pairs a block of a cell's members with a stripe of its queries. However crowded or
 # popular the cell, no tile is larger than this.
-BLOCK_MEMBERS = 16_384
+BLOCK_MEMBERS = 65_536
 STRIPE_QUERIES = 16_384
 ROWS_PER_TASK = 131_072
+# With fewer queries or members than this, cutting a tile into leaves costs more than it saves.
+LEAF_QUERIES = 512
 
 TILE = ("cell", "block", "stripe")
 QUERY_COLUMNS = ("list_id", "query_id", "embedding")
@@ -56,13 +78,15 @@ class CellIndex:
         self._shared_pivots = members.sparkSession.sparkContext.broadcast(self.pivots)
 
     @classmethod
-    def build(cls, candidates: DataFrame, count: int, width: int, k: int) -> "CellIndex":
-        """Index `count` searchable rows (account_id, embedding), whatever their order."""
-        wanted = min(ceil(count / max(MIN_CELL_ROWS, CELL_GROWTH * isqrt(count))), MAX_CELLS)
-        sample = sample_rows(candidates, count, min(wanted * SAMPLE_ROWS_PER_CELL, MAX_SAMPLE_ROWS))
-        pivots = fit_pivots(directions(sample, width), wanted, min_members=k + 1)
+    def build(cls, candidates: DataFrame, width: int, k: int, exact: bool) -> "CellIndex":
+        """Index searchable rows (account_id, embedding), whatever their order."""
+        members, count = counted_checkpoint(without_surplus_copies(candidates, k))
+        rows = max(MIN_CELL_ROWS, CELL_GROWTH * isqrt(count), count / BROADCAST_PIVOTS)
+        if exact:
+            rows = max(rows, min(EXACT_CELL_FACTOR * rows, BLOCK_MEMBERS // 2))
+        pivots = _fit_pivots(members, count, ceil(count / rows), width, min_members=k + 1)
         shared = candidates.sparkSession.sparkContext.broadcast(pivots)
-        placed = _with_nearest_cells(without_surplus_copies(candidates, k), shared, 1)
+        placed = _with_nearest_cells(members, shared, 1)
         placed = checkpointed(placed.selectExpr("* EXCEPT (cells)", "cells[0] AS cell"))
 
         sizes, radii = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
@@ -99,6 +123,24 @@ class CellIndex:
         far = self._join_tiles(first_lists, search_onward, MATCHES, "floor").drop("rank")
         return top_per_list(near.unionByName(far), "list_id", self.k)
 
+    def probes_needed(self, queries: DataFrame) -> list[tuple[int, int]]:
+        """For each number of probes, how many true matches of the queries take just that many."""
+        pivots, width = self._shared_pivots, self.width
+
+        def count_nearer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cells = batch["cell"].to_numpy()[:, None]
+                for chunk, scores in score_chunks(directions(batch, width), pivots.value):
+                    needed = scores >= np.take_along_axis(scores, cells[chunk], axis=1)
+                    yield pa.record_batch({"probes": needed.sum(axis=1)})
+
+        truth, count = counted_checkpoint(self.search_exactly(queries))
+        homes = self.members.select("account_id", "cell")
+        found = join_many_to_one(truth, homes, "account_id", max_rows_per_key=count)
+        pairs = found.join(queries, "list_id").select("embedding", "cell")
+        histogram = pairs.mapInArrow(count_nearer, "probes bigint").groupBy("probes").count()
+        return sorted(map(tuple, histogram.collect()))
+
     def _join_tiles(
         self, routes: DataFrame, search: TileSearch, schema: str, *carried: str
     ) -> DataFrame:
@@ -129,10 +171,44 @@ class CellIndex:
         return left.cogroup(right).applyInArrow(lambda tile, a, b: search(tile, a, b), schema)
 
 
-def sample_rows(rows: DataFrame, row_count: int, size: int, seed: int = 0) -> pa.Table:
-    """At most `size` rows in shuffled order, chosen by a hash of `account_id` alone."""
-    draw = uniform_draw("account_id", seed)
-    return rows.where(draw * row_count < size).orderBy(draw, "account_id").limit(size).toArrow()
+def _fit_pivots(
+    members: DataFrame, count: int, wanted: int, width: int, min_members: int
+) -> np.ndarray:
+    """Up to `wanted` pivots, by passes of spherical k-means over all `count` members.
+
+    They start on members drawn by a hash of their id, so crowded regions get more of them. A pivot
+    with too few members is dropped, which only adds to the other cells.
+    """
+    if not count:
+        return np.eye(1, width)
+    seeds = members.orderBy(uniform_draw("account_id", seed=0), "account_id").limit(wanted)
+    pivots = directions(seeds.toArrow(), width)
+    for _ in range(PIVOT_PASSES if wanted > 1 else 0):
+        totals = _cell_totals(members, pivots)
+        sums, sizes = totals[:, :-1], totals[:, -1]
+        pivots = unit_rows(np.where(sums.any(axis=1, keepdims=True), sums, pivots))
+        pivots = pivots[sizes >= min(min_members, sizes.max())]
+    return pivots
+
+
+def _cell_totals(members: DataFrame, pivots: np.ndarray) -> np.ndarray:
+    """Per pivot, the sum of the directions that are nearest to it, followed by their number."""
+    shared, width = members.sparkSession.sparkContext.broadcast(pivots), pivots.shape[1]
+    names = ["cell", *(f"slot{number}" for number in range(width + 1))]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = directions(batch, width)
+            cells, labels = np.unique(nearest_pivots(rows, shared.value)[:, 0], return_inverse=True)
+            whole = np.column_stack([np.rint(rows / SUM_UNIT), np.ones(len(rows))])
+            columns = np.vstack([cells, sum_by_label(whole, labels, len(cells)).T])
+            yield pa.record_batch(list(columns.astype(np.int64)), names)
+
+    parts = members.select("embedding").mapInArrow(add_up, ", ".join(f"{n} bigint" for n in names))
+    cells, *sums = parts.groupBy("cell").sum(*names[1:]).toArrow().columns
+    totals = np.zeros((len(pivots), width + 1))
+    totals[cells.to_numpy()] = np.column_stack(sums)
+    return totals
 
 
 def without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
@@ -153,9 +229,9 @@ def _with_nearest_cells(rows: DataFrame, pivots: Broadcast, count: int) -> DataF
         for batch in batches:
             vectors = directions(batch, pivots.value.shape[1])
             cells = nearest_pivots(vectors, pivots.value, count)
-            cosines = np.einsum("ij,ij->i", vectors, pivots.value[cells[:, 0]])
+            angles = angles_between(vectors, pivots.value[cells[:, 0]])
             routed = batch.append_column("cells", to_lists(cells))
-            yield routed.append_column("angle", pa.array(np.arccos(cosines.clip(-1, 1))))
+            yield routed.append_column("angle", pa.array(angles))
 
     return rows.mapInArrow(route, f"{rows.schema.toDDL()}, cells array<int>, angle double")
 
@@ -171,13 +247,14 @@ def _search_home(
     """The queries with their list from this block, its floor, and the cells still to visit."""
     cell, block, _ = (part.as_py() for part in tile)
     width = pivots.value.shape[1]
-    found = match(queries, candidate_block(members, width), k)
+    found = _match_above(np.full(len(queries), -1.0), queries, members, width, k)
     lengths = found.listed.sum(axis=1)
     floors = np.where(lengths == k, found.cosines.min(axis=1, where=found.listed, initial=1), -1)
     # A query meets every block of its own cell, and only the first one sends it on.
     onward = np.zeros(len(queries), int), np.empty(0, np.int32)
     if block == 0 and len(queries):
-        onward = reachable_cells(directions(queries, width), floors, cell, pivots.value, radii)
+        homes = np.full(len(queries), cell)
+        onward = reachable_cells(directions(queries, width), floors, homes, pivots.value, radii)
     return pa.table(
         {
             **{name: queries[name] for name in QUERY_COLUMNS},
@@ -192,10 +269,19 @@ def _search_home(
 def _search_above_floor(
     width: int, k: int, _: tuple, queries: pa.Table, members: pa.Table
 ) -> pa.Table:
-    """The matches that beat or tie a query's floor. Most visits find none, and end early."""
-    block, floors = candidate_block(members, width), queries["floor"].to_numpy() - TIE_MARGIN
-    hopeful = might_reach(directions(queries, width), floors, block[1])
-    queries = queries.filter(hopeful)
-    found = match(queries, block, k)
-    found.listed[found.cosines < floors[hopeful, None]] = False
+    found = _match_above(queries["floor"].to_numpy(), queries, members, width, k)
     return pa.Table.from_batches([found.as_rows(queries)])
+
+
+def _match_above(
+    floors: np.ndarray, queries: pa.Table, members: pa.Table, width: int, k: int
+) -> Matches:
+    """Each query's `k` best members, as far as they beat or tie its floor."""
+    ids, vectors = block = candidate_block(members, width)
+    if min(len(queries), len(members)) < LEAF_QUERIES:
+        found = match(queries, block, k)
+    else:
+        places, cosines = best_by_leaves(directions(queries, width), floors, vectors, k + 1)
+        found = others_only(queries, ids[places], cosines, k)
+    found.listed[found.cosines < floors[:, None] - TIE_MARGIN] = False
+    return found

@@ -11,10 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kinscope.functions.matching import MATCHES, candidate_block, directions, match
-from kinscope.operators.cells import QUERY_COLUMNS, CellIndex, sample_rows
+from kinscope.functions.matching import MATCHES, candidate_block, match
+from kinscope.functions.sampling import uniform_draw
+from kinscope.operators.cells import QUERY_COLUMNS, CellIndex
 from kinscope.operators.filters import lookup_accounts
 from kinscope.operators.joins import named_in
 from kinscope.operators.ranking import top_per_list
@@ -29,8 +29,9 @@ SCAN_QUERIES = 2_048
 SCAN_PAIRS = 2**32
 
 # An approximate index probes as many cells as it takes to find this share of the true
-# look-alikes of a sample of its own accounts.
+# look-alikes of a share of its own accounts, or of CALIBRATION_QUERIES of them if that is more.
 TARGET_RECALL = 0.97
+CALIBRATION_SHARE = 0.002
 CALIBRATION_QUERIES = 512
 
 
@@ -46,7 +47,8 @@ class ExactSearch:
         self, candidates: DataFrame, k: int = LIST_LENGTH, width: int = EMBEDDING_WIDTH
     ) -> None:
         self.k, self.width = k, width
-        self.candidates, self.count = _counted(candidates)
+        vectors = candidates.select("account_id", "embedding")
+        self.candidates, self.count = counted_checkpoint(vectors)
 
     def lookalikes(self, queries: DataFrame | None = None, key: str | None = None) -> DataFrame:
         """One list per query; without `queries`, one per candidate.
@@ -55,9 +57,9 @@ class ExactSearch:
         apart, and leads the result.
         """
         asking = _as_queries(self.candidates if queries is None else queries, key)
+        asking, count = (asking, self.count) if queries is None else counted_checkpoint(asking)
         if self.count * self.width <= BROADCAST_CANDIDATE_VALUES:
             return _as_lists(self._against_broadcast(asking), key)
-        asking, count = (asking, self.count) if queries is None else counted_checkpoint(asking)
         scan_is_cheaper = count <= SCAN_QUERIES or count * self.count <= SCAN_PAIRS
         if scan_is_cheaper and count * self.width <= BROADCAST_QUERY_VALUES:
             return _as_lists(_scan(self.candidates, asking.toArrow(), self.k, self.width), key)
@@ -69,7 +71,7 @@ class ExactSearch:
 
     @cached_property
     def _index(self) -> CellIndex:
-        return CellIndex.build(self.candidates, self.count, self.width, self.k)
+        return CellIndex.build(self.candidates, self.width, self.k, exact=True)
 
     @cached_property
     def _block(self) -> Broadcast:
@@ -84,7 +86,9 @@ class ExactSearch:
                 yield match(batch, block.value, k).as_rows(batch)
 
         cores = queries.sparkSession.sparkContext.defaultParallelism
-        return queries.repartition(cores, "list_id").mapInArrow(search, MATCHES)
+        if queries.rdd.getNumPartitions() < cores:
+            queries = queries.repartition(cores, "list_id")
+        return queries.mapInArrow(search, MATCHES)
 
 
 def search_by_id(
@@ -115,7 +119,7 @@ class ApproximateSearch:
         recall: float = TARGET_RECALL,
     ) -> "ApproximateSearch":
         """Index the candidates, and measure on them how many cells a query has to probe."""
-        index = CellIndex.build(*_counted(candidates), width, k)
+        index = CellIndex.build(candidates.select("account_id", "embedding"), width, k, exact=False)
         cells = len(index.pivots)
         return cls(index, min(_probes_for(index, recall), cells) if cells > 1 else 1)
 
@@ -146,10 +150,6 @@ class ApproximateSearch:
         return _as_lists(self.index.search_nearest(_as_queries(queries, key), self.probes), key)
 
 
-def _counted(candidates: DataFrame) -> tuple[DataFrame, int]:
-    return counted_checkpoint(candidates.select("account_id", "embedding"))
-
-
 def _as_queries(rows: DataFrame, key: str | None = None) -> DataFrame:
     return rows.select(key or "account_id", "account_id", "embedding").toDF(*QUERY_COLUMNS)
 
@@ -174,12 +174,9 @@ def _scan(candidates: DataFrame, queries: pa.Table, k: int, width: int) -> DataF
 def _probes_for(index: CellIndex, recall: float) -> int:
     """How many nearest cells hold `recall` of the true look-alikes of a sample of the members."""
     sizes = index.cells["size"].to_numpy()
-    sample = sample_rows(index.members, int(sizes.sum()), CALIBRATION_QUERIES, seed=1)
-    columns = [np.arange(len(sample)), sample["account_id"], sample["embedding"]]
-    queries = pa.table(columns, QUERY_COLUMNS)
-    truth = F.broadcast(_scan(index.members, queries, index.k, index.width))
-    found = index.members.join(truth, "account_id").select("list_id", "cell").collect()
-    scores = directions(queries, index.width) @ index.pivots.T
-    needed = [(scores[query] >= scores[query, cell]).sum() for query, cell in found]
+    share = max(CALIBRATION_SHARE, CALIBRATION_QUERIES / sizes.sum())
+    queries = _as_queries(index.members.where(uniform_draw("account_id", seed=1) < float(share)))
+    probes, matches = np.array(index.probes_needed(queries)).T
+    needed = probes[matches.cumsum().searchsorted(recall * matches.sum())]
     # Whatever the sample says, one of the probed cells must be able to fill a list.
-    return int(max(np.quantile(needed, recall, method="higher"), 1 + (sizes <= index.k).sum()))
+    return int(max(needed, 1 + (sizes <= index.k).sum()))

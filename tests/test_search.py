@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kinscope.functions import pivots as geometry
 from kinscope.functions.matching import best_matches
 from kinscope.functions.pivots import fit_pivots, might_reach, nearest_pivots, reachable_cells
 from kinscope.operators import cells, search
@@ -51,6 +52,9 @@ def every_route(request, monkeypatch):
         monkeypatch.setattr(search, "BROADCAST_QUERY_VALUES", -1)
         monkeypatch.setattr(cells, "MIN_CELL_ROWS", 20)
         monkeypatch.setattr(cells, "CELL_GROWTH", 1)
+        monkeypatch.setattr(cells, "EXACT_CELL_FACTOR", 2)
+        monkeypatch.setattr(cells, "LEAF_QUERIES", 10)
+        monkeypatch.setattr(geometry, "LEAF_ROWS", 8)
     if request.param == "split cells":
         monkeypatch.setattr(cells, "BLOCK_MEMBERS", 8)
         monkeypatch.setattr(cells, "STRIPE_QUERIES", 150)
@@ -105,10 +109,35 @@ def test_no_bound_rules_out_a_vector_that_reaches_the_floor(seed, width, spread)
         cosines, home = members @ query[0], nearest_pivots(query, pivots)[0, 0]
         floor = np.sort(cosines)[[-draw.choice([1, 5, 250])]]
         needed = set(homes[cosines.round(9) >= floor.round(9)])
-        assert needed <= {home, *reachable_cells(query, floor, home, pivots, radii)[1]}
+        assert needed <= {home, *reachable_cells(query, floor, home[None], pivots, radii)[1]}
         assert all(might_reach(query, floor, members[homes == cell])[0] for cell in needed)
 
 
+@pytest.mark.parametrize("leaf_rows", [3, 40])
+def test_leaves_change_no_match_and_spare_most_pairs(monkeypatch, leaf_rows):
+    scored = []
+
+    def counting(queries, floors, members):
+        scored.append(len(queries) * len(members))
+        return might_reach(queries, floors, members)
+
+    monkeypatch.setattr(geometry, "LEAF_ROWS", leaf_rows)
+    monkeypatch.setattr(geometry, "might_reach", counting)
+    points = unit(np.array(list(hard_vectors(7).values())))
+    places, _ = geometry.best_by_leaves(points, np.full(len(points), -1.0), points, 6)
+    assert (places == best_matches(points, points, 6)[0]).all()
+    assert sum(scored) < 0.4 * len(points) ** 2
+
+
+def test_pivots_are_the_mean_directions_of_all_members(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MIN_CELL_ROWS", 1_500)
+    noise = np.random.default_rng(8).normal(0, 0.05, (2, 1_500, WIDTH))
+    sides = unit(np.eye(WIDTH)[:2, None] + noise)
+    stored = embeddings(spark, dict(enumerate(np.concatenate(sides))))
+    found = cells.CellIndex.build(stored, WIDTH, 5, exact=False).pivots
+    assert found[found[:, 1].argsort()] == pytest.approx(unit(sides.sum(axis=1)), abs=1e-6)
+
+
 def test_one_account_gets_ranked_profiles(spark):
     vectors = [[1, 0], [2, 0], [4, 3], [4, -3], [1, 1], [0, 1], [-1, 0], [0, 0], [1, 0]]
     stored = embeddings(spark, dict(enumerate(vectors, start=1)))
