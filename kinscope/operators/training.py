@@ -104,9 +104,9 @@ class TrainingSet:
         total, held = sides.selectExpr("count(*)", "count_if(side = 'validation')").first()
         if not total:
             raise ValueError("there are no rows to train on")
-        # Two marks follow each vector: is it trained on, and is it validated on. When a handful
-        # of accounts all fall on one side, they have to serve for both.
-        marks = "int(side = 'train'), int(side = 'validation')" if 0 < held < total else "1, 1"
+        # Two marks follow each vector: is it trained on, and is it validated on.
+        is_held = "side = 'validation'" if 0 < held < total else _one_account_moved(sides, held > 0)
+        marks = f"int(NOT ({is_held})), int({is_held})" if is_held else "1, 1"
         marked = sides.selectExpr(key, f"concat(vector, array({marks})) AS vector")
         self.shards = Shards(marked, key, width + 2, total)
 
@@ -126,6 +126,16 @@ class TrainingSet:
         return float(loss / values)
 
 
+def _one_account_moved(vectors: DataFrame, all_held: bool) -> str | None:
+    """SQL for the rows to hold out if all accounts drew one side: the nearest draw changes over."""
+    draws = vectors.select("account_id", portable_draw("account_id", SEED).alias("draw")).distinct()
+    nearest = draws.orderBy("draw", "account_id", ascending=not all_held).take(2)
+    if len(nearest) < 2:
+        log.warning("there is only one account, so nothing is held out from training")
+        return None
+    return f"account_id {'<>' if all_held else '='} {nearest[0].account_id}"
+
+
 def train_autoencoder(
     data: TrainingSet,
     settings: TrainingSettings = DEFAULT_TRAINING,
@@ -225,7 +235,8 @@ def _shard_epoch(
     rows = rows[draw.permutation(len(rows))].astype(np.float32)
     state = state.copy()
     model, loss = Autoencoder(widths, state[0]), 0.0
-    starts = range(0, len(rows), settings.batch_size)
+    # The sweep after the last epoch only validates.
+    starts = range(0, len(rows) if epoch <= settings.epochs else 0, settings.batch_size)
     for step, start in enumerate(starts, start=(epoch - 1) * len(starts) + 1):
         batch = rows[start : start + settings.batch_size]
         kept = draw.random((widths[1], len(batch)), np.float32) >= settings.dropout

@@ -125,6 +125,13 @@ def test_validation_rows_never_move_the_weights(spark):
         assert one.train_loss == other.train_loss and one.validation_loss != other.validation_loss
 
 
+@pytest.mark.parametrize("fraction", [0.0, 1.0])
+def test_two_accounts_get_separate_sides_whatever_they_draw(spark, fraction):
+    vectors = frame(spark, "account_id bigint, vector array<double>", [(1, [0.0]), (2, [3.0])])
+    # Answering the trained account's value is off by 3 for the other one.
+    assert TrainingSet(vectors, "account_id", 1, fraction).baseline_loss() == 2.5
+
+
 def test_one_row_is_enough_and_none_is_an_error(spark):
     assert train_autoencoder(TrainingSet(random_vectors(spark, 1), "account_id", 4), SHORT).history
     with pytest.raises(ValueError, match="no rows"):
