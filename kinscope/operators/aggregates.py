@@ -3,7 +3,7 @@
 Rows without a key belong to no group and are left out.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +54,24 @@ def column_mode(frame: DataFrame, column: str) -> DataFrame:
     return value_counts(frame, column).orderBy(F.desc("frequency"), column).limit(1).select(column)
 
 
+def finite_mean(column: str) -> Column:
+    """The mean of finite values: exact if they are all equal, and finite however large they are."""
+    mean = _without_overflow(F.avg, column)
+    return F.greatest(F.min(column), F.least(F.max(column), mean))
+
+
+def finite_deviation(column: str) -> Column:
+    """Their population standard deviation: 0 if they are all equal, and likewise finite."""
+    spread = _without_overflow(F.stddev_pop, column)
+    return F.when(F.min(column) == F.max(column), 0.0).otherwise(spread)
+
+
+def _without_overflow(aggregate: Callable[[Column], Column], column: str) -> Column:
+    plain, unit = aggregate(F.col(column)), 2.0**600
+    rescaled = aggregate(F.col(column) / unit) * unit
+    return F.when(F.abs(plain) < float("inf"), plain).otherwise(rescaled)
+
+
 def first_by_key(frame: DataFrame, key: str, *order: Column | str) -> DataFrame:
     """Each key's first row in the given order. Later rows are dropped before the shuffle."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))

@@ -41,14 +41,18 @@ class SavedModel(NamedTuple):
 
 
 def store_feature_stats(
-    spark: SparkSession, folder: str, features: Callable[[], DataFrame], fit: bool = True
+    spark: SparkSession,
+    folder: str,
+    features: Callable[[], DataFrame],
+    fit: bool = True,
+    overdrafts: bool = False,
 ) -> SavedTable:
     """The statistics saved in `folder`; if there are none, fit them or raise FileNotFoundError."""
     table = SavedTable(spark, folder)
     if not table.exists():
         if not fit:
             raise FileNotFoundError(f"no statistics are saved in {folder}, and fitting is off")
-        table.save(stats_table(spark, fit_feature_stats(features())))
+        table.save(stats_table(spark, fit_feature_stats(features(), overdrafts)))
     return table
 
 

@@ -14,12 +14,14 @@ from pyspark.sql.types import IntegralType
 
 from kinscope.functions.cleaning import blank_to_null
 from kinscope.functions.vectors import double_literal
+from kinscope.operators.aggregates import finite_mean
 from kinscope.rules import SIZE_BANDS, STALEST_BUCKET
 from kinscope.schemas import COUNTS, FLAGS, MONEY, NUMERIC, RECENCY, SIZE
 from kinscope.session import run_concurrently, small_frame
+from kinscope.sources.workspace import checkpointed
 
-# More distinct values than this mean that the column holds something other than buckets.
-MAX_CATEGORIES = 10_000
+# Beyond this many recency values, statistics do not list them, and serve all but one-hot output.
+MAX_LISTED_BUCKETS = 1_000_000
 
 STATS_SCHEMA = (
     "column_name string, missing_count bigint, fill_text string, fill_value double, "
@@ -57,20 +59,34 @@ def read_stats(table: DataFrame) -> FeatureStats:
     return {row.column_name: ColumnStats(**row.asDict()) for row in rows}
 
 
-def fit_feature_stats(features: DataFrame) -> FeatureStats:
-    """Learn fill values, recency categories, centres and scales from all rows."""
-    fits = (_fit_recency, _fit_size, _fit_numeric)
+def fit_feature_stats(features: DataFrame, overdrafts: bool = False) -> FeatureStats:
+    """Learn fill values, recency categories, centres and scales from all rows.
+
+    Negative money counts as 0; with `overdrafts`, only from -1 down, where it has no logarithm.
+    """
+    fits = (_fit_recency, _fit_size, partial(_fit_numeric, overdrafts=overdrafts))
     fitted = run_concurrently(features.sparkSession, (partial(fit, features) for fit in fits))
     return {column.column_name: column for columns in fitted for column in columns}
 
 
+def seen_buckets(stats: FeatureStats) -> list[int]:
+    """The recency buckets seen at fit, ascending, for output that has a slot for each."""
+    if stats[RECENCY].categories is None:
+        raise ValueError(f"{RECENCY} has over {MAX_LISTED_BUCKETS} values, too many to list")
+    return stats[RECENCY].categories
+
+
 def _fit_recency(features: DataFrame) -> list[ColumnStats]:
-    counts = dict(features.groupBy(RECENCY).count().orderBy(RECENCY).take(MAX_CATEGORIES + 2))
-    missing = counts.pop(None, 0)
-    if len(counts) > MAX_CATEGORIES:
-        raise ValueError(f"{RECENCY} has over {MAX_CATEGORIES} different values")
-    mode = max(counts, key=counts.get, default=STALEST_BUCKET)
-    return [ColumnStats(RECENCY, missing, fill_text=str(mode), categories=list(counts) or [mode])]
+    counts = checkpointed(features.groupBy(RECENCY).count())
+    missing, mode, kinds = counts.selectExpr(
+        f"coalesce(sum(count) FILTER (WHERE {RECENCY} IS NULL), 0)",
+        f"min_by({RECENCY}, struct(-count, {RECENCY})) FILTER (WHERE {RECENCY} IS NOT NULL)",
+        f"count({RECENCY})",
+    ).first()
+    mode, buckets = STALEST_BUCKET if mode is None else mode, None
+    if kinds <= MAX_LISTED_BUCKETS:
+        buckets = sorted(counts.toArrow()[RECENCY].drop_null().to_pylist()) or [mode]
+    return [ColumnStats(RECENCY, missing, fill_text=str(mode), categories=buckets)]
 
 
 def _fit_size(features: DataFrame) -> list[ColumnStats]:
@@ -80,9 +96,9 @@ def _fit_size(features: DataFrame) -> list[ColumnStats]:
     return [ColumnStats(SIZE, counts.pop(None, 0), fill_text=next(iter(counts), None))]
 
 
-def _fit_numeric(features: DataFrame) -> list[ColumnStats]:
+def _fit_numeric(features: DataFrame, overdrafts: bool) -> list[ColumnStats]:
     """One pass gathers the moments of the present values; the fills are then pooled into them."""
-    values = ", ".join(_present(features, name) for name in NUMERIC)
+    values = ", ".join(_present(features, name, overdrafts) for name in NUMERIC)
     is_money = f"place IN {tuple(map(NUMERIC.index, MONEY))}"
     measure = f"if({is_money}, log1p(value), value)"
     moments = (
@@ -93,7 +109,7 @@ def _fit_numeric(features: DataFrame) -> list[ColumnStats]:
             F.expr("1 - count(value) / count(*) AS gaps"),
             # A rounded mean would make a constant column look as if it varied.
             F.expr("min(value) <=> max(value) AS constant"),
-            F.expr("coalesce(if(min(value) = max(value), min(value), avg(value)), 0) AS fill"),
+            F.zeroifnull(finite_mean("value")).alias("fill"),
             F.expr(f"avg({measure}) AS mean"),
             F.expr(f"var_pop({measure}) AS variance"),
         )
@@ -115,11 +131,12 @@ def _fit_numeric(features: DataFrame) -> list[ColumnStats]:
     return [column_stats(name) for name in NUMERIC]
 
 
-def _present(features: DataFrame, name: str) -> str:
-    """A numeric column as a double: null where it is missing, and money never below 0."""
+def _present(features: DataFrame, name: str, overdrafts: bool) -> str:
+    """A numeric column as a double: null where it is missing, and 0 for too little money."""
     if name not in MONEY and isinstance(features.schema[name].dataType, IntegralType):
         return f"double({name})"
-    value = f"greatest(0D, {name})" if name in MONEY else f"double({name})"
+    lowest = -1 if overdrafts else 0
+    value = f"if({name} > {lowest}, {name}, 0D)" if name in MONEY else f"double({name})"
     return f"if(abs(double({name})) < double('inf'), {value}, NULL)"
 
 
@@ -131,13 +148,16 @@ def impute_mode(features: DataFrame, stats: FeatureStats) -> DataFrame:
 
 
 def impute_mean(
-    features: DataFrame, stats: FeatureStats, columns: Sequence[str] = NUMERIC
+    features: DataFrame,
+    stats: FeatureStats,
+    columns: Sequence[str] = NUMERIC,
+    overdrafts: bool = False,
 ) -> DataFrame:
     """Fill null, NaN and infinite numbers with their column's mean. Negative money becomes 0."""
 
     def filled(name: str) -> Column:
         mean = double_literal(stats[name].fill_value)
-        return F.expr(f"coalesce({_present(features, name)}, {mean})")
+        return F.expr(f"coalesce({_present(features, name, overdrafts)}, {mean})")
 
     return features.withColumns({name: filled(name) for name in columns})
 
@@ -171,6 +191,12 @@ def log_scale(features: DataFrame, stats: FeatureStats) -> DataFrame:
     return standard_scale(logged, stats, MONEY)
 
 
+def fill_and_scale(features: DataFrame, stats: FeatureStats, overdrafts: bool = False) -> DataFrame:
+    """Fill every gap in a model column, and replace counts and money with their z-scores."""
+    filled = impute_mean(impute_mode(features, stats), stats, overdrafts=overdrafts)
+    return log_scale(standard_scale(filled, stats), stats)
+
+
 def vector_width(buckets: Sequence[int]) -> int:
     """The number of slots of a vector with indicators for these recency buckets."""
     return len(buckets) + 1 + len(NUMERIC)
@@ -181,14 +207,14 @@ def apply_features(
     stats: FeatureStats,
     keys: Sequence[str],
     buckets: Sequence[int] | None = None,
+    overdrafts: bool = False,
 ) -> DataFrame:
     """Encode rows with statistics fitted earlier: `keys`, and the `vector`.
 
     `buckets` fixes the recency slots, for a model that expects others than those seen at fit.
     """
-    filled = impute_mean(impute_mode(features, stats), stats)
-    scaled = log_scale(standard_scale(filled, stats), stats)
-    indicators = one_hot_encode(RECENCY, buckets or stats[RECENCY].categories)
+    scaled = fill_and_scale(features, stats, overdrafts)
+    indicators = one_hot_encode(RECENCY, buckets or seen_buckets(stats))
     vector = F.array(*indicators, ordinal_encode(SIZE), *NUMERIC)
     return scaled.select(*keys, vector.alias("vector"))
 

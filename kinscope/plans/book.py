@@ -14,12 +14,12 @@ from kinscope.operators.preprocessing import (
     apply_features,
     fit_feature_stats,
     read_stats,
+    seen_buckets,
     vector_width,
 )
 from kinscope.operators.training import TrainingSet
 from kinscope.operators.vectors import searchable
 from kinscope.rules import RECENCY_BUCKETS
-from kinscope.schemas import RECENCY
 from kinscope.sources.feature_files import ParsedLines, parse_feature_lines
 from kinscope.sources.saved import KeyedTable
 from kinscope.sources.tables import read_table
@@ -88,4 +88,4 @@ class SavedBook:
     def training_set(self) -> TrainingSet:
         """All profiles as vectors for a new model, split for training and validation."""
         vectors = apply_features(self.profiles, self.stats, ["profile_id", "account_id"])
-        return TrainingSet(vectors, "profile_id", vector_width(self.stats[RECENCY].categories))
+        return TrainingSet(vectors, "profile_id", vector_width(seen_buckets(self.stats)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kinscope.functions.cleaning import finite_or_null
 from kinscope.operators import preprocessing
 from kinscope.operators.accounts import account_features, one_row_per_account
-from kinscope.operators.aggregates import aggregate_by_key
+from kinscope.operators.aggregates import aggregate_by_key, finite_deviation, finite_mean
 from kinscope.operators.joins import union_all
 from kinscope.operators.vectors import vector_slots
 from kinscope.plans.book import SavedBook
@@ -29,7 +29,10 @@ def feature_stats_store(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, fit: bool = True
 ) -> DataFrame:
     """The saved fills, categories, centres and scales. Without `fit`, they must already exist."""
-    return SavedBook(spark, data_dir, work_folder(spark, work_dir)).saved_stats(fit)
+    saved = SavedBook(spark, data_dir, work_folder(spark, work_dir)).saved_stats(fit)
+    too_many = F.raise_error(f"{RECENCY} has too many values to list")
+    listed = F.coalesce("categories", F.when(F.col("column_name") == RECENCY, too_many))
+    return saved.withColumn("categories", listed)
 
 
 def impute_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +45,7 @@ def impute_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's size band as a rank, and its login recency as indicator slots."""
     book = SavedBook(spark, data_dir)
-    indicators = preprocessing.one_hot_encode(RECENCY, book.stats[RECENCY].categories)
+    indicators = preprocessing.one_hot_encode(RECENCY, preprocessing.seen_buckets(book.stats))
     return preprocessing.impute_mode(book.profiles, book.stats).select(
         "profile_id",
         preprocessing.ordinal_encode(SIZE).alias("size_code"),
@@ -69,7 +72,7 @@ def root_vectors(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[D
     features = checkpointed(account_features(read_sources(spark, data_dir), FeatureRules(as_of)))
     stats = preprocessing.fit_feature_stats(features)
     vectors = preprocessing.apply_features(one_row_per_account(features), stats, ["account_id"])
-    return vectors, preprocessing.vector_width(stats[RECENCY].categories)
+    return vectors, preprocessing.vector_width(preprocessing.seen_buckets(stats))
 
 
 def account_vectors(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -98,8 +101,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_name",
         {
             "saved_count": F.count("value"),
-            "saved_mean": F.avg("value"),
-            "saved_deviation": F.stddev_pop("value"),
+            "saved_mean": finite_mean("value"),
+            "saved_deviation": finite_deviation("value"),
             "lowest": F.min("value"),
             "highest": F.max("value"),
         },
@@ -111,7 +114,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_name",
         {
             "new_count": F.count("value"),
-            "new_mean": F.avg("value"),
+            "new_mean": finite_mean("value"),
             "outside_count": F.expr("count_if(value NOT BETWEEN lowest AND highest)"),
         },
     )
@@ -134,9 +137,7 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         "value_count": F.count("value"),
         "found": F.percentile_approx("value", shares, QUANTILE_ACCURACY),
     }
-    # One task merges all sketches of a column, so there is one sketch per core, not one per file.
     values = _finite_values(SavedBook(spark, data_dir).profiles, MEASURES)
-    values = values.coalesce(spark.sparkContext.defaultParallelism + 1)
     return (
         aggregate_by_key(values, "column_name", measures)
         .selectExpr("*", f"posexplode(array{PERCENTILES}) AS (place, percentile)")

@@ -222,7 +222,7 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered line's unfilled bucket as indicators; all zero if it was not seen at fit."""
     book = SavedBook(spark, data_dir)
-    slots = F.array(*preprocessing.one_hot_encode(RECENCY, book.stats[RECENCY].categories))
+    slots = F.array(*preprocessing.one_hot_encode(RECENCY, preprocessing.seen_buckets(book.stats)))
     return book.lines.good.select("line_id", RECENCY, slots.alias("recency_slots"))
 
 
