@@ -47,19 +47,27 @@ FEATURE_DEFAULTS = {
 }
 
 
-def clean_accounts(accounts: DataFrame) -> DataFrame:
+def commonest_size(accounts: DataFrame) -> DataFrame:
+    """One row with the most frequent company size of the verified accounts, if any has one."""
+    sizes = filter_verified(accounts).select(blank_to_null(F.col("company_size")).alias("size"))
+    return column_mode(sizes, "size")
+
+
+def clean_accounts(accounts: DataFrame, population: DataFrame | None = None) -> DataFrame:
     """Verified accounts with numeric flags, their number of sub-accounts and a company size.
 
-    A lapsed subscription counts as none, and a blank size takes the most frequent one.
+    A lapsed subscription counts as none, and a blank size takes the most frequent one; that of the
+    `population`, if these accounts are only a part of it.
     """
     size = blank_to_null(F.col("company_size"))
     verified = filter_verified(accounts).drop("verified").withColumn("company_size", size)
+    usual_size = commonest_size(accounts if population is None else population).scalar()
     status = coerce_numeric(F.col("subscription_status"))
     lapsed_as_none = recode_values(status, {rules.STATUS_LAPSED: rules.STATUS_NONE})
     cleaned = {
         "is_premium": truncate_to_int(coerce_numeric(F.col("is_premium"))),
         "subscription_status": truncate_to_int(lapsed_as_none),
-        "company_size": F.coalesce("company_size", column_mode(verified, "company_size").scalar()),
+        "company_size": F.coalesce("company_size", usual_size),
     }
     counted = attach_child_count(verified).withColumns(cleaned)
     return counted.select("account_id", "parent_id", *cleaned, "sub_user")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +12,28 @@ from kinscope.operators.accounts import (
     account_summaries,
     clean_accounts,
     clean_wallets,
+    commonest_size,
     one_row_per_account,
     rollup_accounts,
 )
 from kinscope.operators.aggregates import aggregate_by_key
-from kinscope.operators.joins import changed_rows, join_many_to_one, named_in, union_all
-from kinscope.operators.ranking import top_per_list
+from kinscope.operators.hierarchy import FAMILY_HEAD
+from kinscope.operators.joins import (
+    broadcast_if_few,
+    changed_rows,
+    join_many_to_one,
+    named_in,
+    union_all,
+)
+from kinscope.operators.ranking import top_per_list, with_similarity_score
 from kinscope.operators.search import ExactSearch
 from kinscope.operators.vectors import searchable
 from kinscope.rules import DEFAULT_RULES, EMBEDDING_WIDTH, LIST_LENGTH, FeatureRules
 from kinscope.schemas import ACTIVITY_COUNTS, INVITATION_COUNTS, SOURCE_COLUMNS
 from kinscope.session import run_concurrently
+from kinscope.sources.deliveries import Delivery, record_delivery
 from kinscope.sources.saved import AppendedTable, KeyedTable
-from kinscope.sources.workspace import checkpointed, counted_checkpoint
+from kinscope.sources.workspace import checkpointed, counted_checkpoint, scratch_table
 
 LEDGERS = ("accounts", "wallets", "totals")
 LIST_KEYS = ("query_id", "rank")
@@ -33,20 +43,36 @@ class FeatureStore:
     """A feature table with one row per account, fed by deliveries of new source rows.
 
     A delivery is reduced to per-account totals once, on arrival. Later refreshes read those
-    totals, never the payments, logins and activity behind them.
+    totals, never the payments, logins and activity behind them, and rebuild only the families that
+    the delivery touches.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, options: FeatureRules = DEFAULT_RULES
     ) -> None:
-        self.spark, self.options = spark, options
+        self.spark, self.folder, self.options = spark, folder, options
         self.features = KeyedTable(spark, f"{folder}/features", ["account_id"])
         self._ledgers = {name: AppendedTable(spark, f"{folder}/{name}") for name in LEDGERS}
 
-    def apply(self, delivery: str, sources: Mapping[str, DataFrame]) -> None:
+    def catch_up(self, data_dir: str, cutoff: datetime | None = None) -> None:
+        """Merge what a data folder has gained since the last call, less rows from `cutoff` on.
+
+        Only new files are read. If a known file was rewritten or removed, all are totalled anew.
+        """
+        delivery = Delivery.of(self.spark, data_dir)._replace(cutoff=cutoff and cutoff.isoformat())
+        number, earlier = record_delivery(self.spark, f"{self.folder}/deliveries", delivery)
+        if self.features.holds(f"files{number}"):
+            return
+        follows = self.features.holds(f"files{number - 1}") and delivery.extends(earlier)
+        adds = follows and not cutoff
+        rows = delivery.rows(self.spark, data_dir, since=earlier if adds else None)
+        self.apply(f"files{number}", rows, restate=not adds)
+
+    def apply(self, delivery: str, sources: Mapping[str, DataFrame], restate: bool = False) -> None:
         """Merge new rows of the seven source tables, and write the accounts that they change.
 
-        A delivery is known by its name: applying it again, also after a stop, counts it once.
+        A delivery is known by its name: applying it again, also after a stop, counts it once. With
+        `restate`, its rows take the place of all earlier ones.
         """
         if self.features.holds(delivery):
             return
@@ -56,22 +82,50 @@ class FeatureStore:
             "wallets": sources["wallets"].select(*SOURCE_COLUMNS["wallets"]),
             "totals": _per_account(union_all(summaries)),
         }
-        appends = (partial(self._ledgers[n].append, rows, delivery) for n, rows in entries.items())
+        appends = (partial(self._ledgers[n].append, entries[n], delivery, restate) for n in LEDGERS)
         run_concurrently(self.spark, appends)
-        current = self._current_features()
-        if self.features.exists():
-            current = changed_rows(self.features.load(), current, ["account_id"])
-        self.features.upsert(current, delivery)
-
-    def _current_features(self) -> DataFrame:
-        accounts, wallets, entries = (ledger.load() for ledger in self._ledgers.values())
+        ledgers = [ledger.load() for ledger in self._ledgers.values()]
+        population = ledgers[0]
+        if not self.features.exists():
+            self.features.upsert(self._build(population, *ledgers), delivery)
+            return
+        if not restate:
+            members = broadcast_if_few(*counted_checkpoint(self._touched_families(population)))
+            ledgers = [rows.join(members, "account_id", "left_semi") for rows in ledgers]
+        stored = self.features.load()
+        current, count = scratch_table(self._build(population, *ledgers))
+        ids = broadcast_if_few(current.select("account_id"), count)
+        changed = changed_rows(stored.join(ids, "account_id", "left_semi"), current, ["account_id"])
+        gone = stored.join(ids, "account_id", "left_anti") if restate else None
+        self.features.upsert(changed, delivery, gone)
+
+    def _touched_families(self, accounts: DataFrame) -> DataFrame:
+        """The ids of all members of the families that deliveries not yet merged can change."""
+        merged = {version.label for version in self.features.versions()}
+        pending = {
+            name: ledger.rows_of([v for v in ledger.versions() if v.label not in merged])
+            for name, ledger in self._ledgers.items()
+        }
+        named = [rows.select("account_id") for rows in pending.values()]
+        ledger = self._ledgers["accounts"]
+        earlier = ledger.load(max(v.number for v in ledger.versions() if v.label in merged))
+        if commonest_size(earlier).first() != commonest_size(accounts).first():
+            named.append(accounts.where("coalesce(company_size, '') = ''").select("account_id"))
+        touched, count = counted_checkpoint(union_all(named).distinct())
+        families = accounts.selectExpr("account_id", f"{FAMILY_HEAD} AS head")
+        heads = families.join(broadcast_if_few(touched, count), "account_id").select("head")
+        return join_many_to_one(families, heads.distinct(), "head", max_keys=count).drop("head")
+
+    def _build(
+        self, population: DataFrame, accounts: DataFrame, wallets: DataFrame, entries: DataFrame
+    ) -> DataFrame:
         totals = _per_account(entries)
         if self.options.invitation_join == "left":
             records = F.col("recorded_interview_count") > 0
             totals = totals.withColumns({n: F.when(records, F.col(n)) for n in INVITATION_COUNTS})
         wallets = clean_wallets(wallets, self.options.clamp_negative)
-        rows = rollup_accounts(clean_accounts(accounts), wallets, [totals], self.options)
-        return one_row_per_account(rows)
+        accounts = clean_accounts(accounts, population)
+        return one_row_per_account(rollup_accounts(accounts, wallets, [totals], self.options))
 
 
 def _per_account(totals: DataFrame) -> DataFrame:
@@ -82,26 +136,45 @@ def _per_account(totals: DataFrame) -> DataFrame:
 
 
 def refresh_lists(
-    lists: KeyedTable, store: KeyedTable, k: int = LIST_LENGTH, width: int = EMBEDDING_WIDTH
+    lists: KeyedTable,
+    store: KeyedTable,
+    k: int = LIST_LENGTH,
+    width: int = EMBEDDING_WIDTH,
+    version: int | None = None,
 ) -> None:
     """Make the stored lists equal a fresh search of an embedding store; write only what differs.
 
     The lists are labelled with the version of the store that they reflect, so no change is
     missed, whichever job made it. Each changed account spoils its own list and about `k` others.
-    If that reaches most lists, all are searched anew.
+    If that reaches most lists, all are searched anew. With `version`, they go only that far.
     """
-    version = str(store.versions()[-1].number)
-    if lists.holds(version):
+    version = version or store.versions()[-1].number
+    reflected = int(lists.versions()[-1].label) if lists.exists() else 0
+    if reflected >= version:
         return
-    search = ExactSearch(searchable(store.load(), width), k, width)
-    if not lists.exists():
-        lists.upsert(search.lookalikes(), version)
+    search = ExactSearch(searchable(store.load(version), width), k, width)
+    if not reflected:
+        lists.upsert(search.lookalikes(), str(version))
         return
-    stored, changed = lists.load(), store.keys_written_since(int(lists.versions()[-1].label))
+    stored, changed = lists.load(), store.keys_written_since(reflected, version)
     few_changes = changed.count() * (k + 1) < search.count
     now = checkpointed(_repaired(stored, search, changed) if few_changes else search.lookalikes())
     dropped = stored.join(now, list(LIST_KEYS), "left_anti")
-    lists.upsert(changed_rows(stored, now, LIST_KEYS), version, deleted=dropped)
+    lists.upsert(changed_rows(stored, now, LIST_KEYS), str(version), deleted=dropped)
+
+
+def lists_with_previous_ranks(lists: KeyedTable, store: KeyedTable) -> DataFrame:
+    """The refreshed lists, each entry with the `previous_rank` it had before the latest write.
+
+    Both states are saved versions, so the result is the same after a stop at any step.
+    """
+    before = store.versions()[-2].number
+    refresh_lists(lists, store, version=before)
+    refresh_lists(lists, store)
+    earlier = lists.load(max(v.number for v in lists.versions() if int(v.label) <= before))
+    ranks = earlier.selectExpr("query_id", "account_id", "rank AS previous_rank")
+    now = with_similarity_score(lists.load())
+    return now.join(ranks, ["query_id", "account_id"], "left").select(*now.columns, "previous_rank")
 
 
 def _repaired(stored: DataFrame, search: ExactSearch, changed: DataFrame) -> DataFrame:

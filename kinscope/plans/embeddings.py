@@ -10,7 +10,7 @@ from kinscope.plans.book import SavedBook
 from kinscope.session import run_concurrently
 from kinscope.sources.feature_files import quarantine
 from kinscope.sources.saved import KeyedTable
-from kinscope.sources.tables import read_table
+from kinscope.sources.tables import locate_table, read_table
 from kinscope.sources.workspace import work_folder
 
 
@@ -23,8 +23,10 @@ def embedding_store(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def merge_delivery(book: SavedBook, store: KeyedTable) -> None:
     """Embed each delivered account's newest good line into the store; set broken lines aside."""
     good, broken = book.lines
+    delivery = locate_table(book.spark, book.data_dir, "profile_lines").stamp()
+    embeddings = book.embed(newest_lines(good), ["account_id", "line_id"])
     writes = [
-        lambda: store.upsert(book.embed(newest_lines(good), ["account_id", "line_id"])),
+        lambda: store.take_delivery(delivery, embeddings),
         lambda: quarantine(book.spark, book.work_dir).upsert(broken),
     ]
     run_concurrently(book.spark, writes)

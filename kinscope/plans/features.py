@@ -1,17 +1,16 @@
 """The feature table and the per-account summaries that it is made of."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kinscope.functions.recency import instant
 from kinscope.operators import accounts
 from kinscope.operators.filters import verified_roots
 from kinscope.operators.joins import compare_by_key, outer_join_counts
 from kinscope.operators.refresh import FeatureStore
-from kinscope.rules import AS_OF, FeatureRules
+from kinscope.rules import AS_OF, SECOND_RULES, FeatureRules
 from kinscope.sources.feature_files import SavedFeatureFile
 from kinscope.sources.saved import DatedTable
 from kinscope.sources.tables import read_sources, read_table, read_tables
@@ -68,14 +67,16 @@ def merged_accounts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return accounts.merge_accounts(read_sources(spark, data_dir), FeatureRules(as_of))
 
 
+def feature_file(spark: SparkSession, work_dir: str, options: FeatureRules) -> SavedFeatureFile:
+    """Where the features of a rule set, as-of instant included, are saved."""
+    return SavedFeatureFile(spark, f"{work_dir}/features/{fingerprint(options)}")
+
+
 def saved_features(
     spark: SparkSession, data_dir: str, work_dir: str, options: FeatureRules, refresh: bool = False
 ) -> SavedFeatureFile:
-    """The feature file for a rule set, built from the sources unless a complete one is saved.
-
-    Each rule set, as-of instant included, has a folder of its own.
-    """
-    table = SavedFeatureFile(spark, f"{work_dir}/features/{fingerprint(options)}")
+    """The feature file for a rule set, built from the sources unless a complete one is saved."""
+    table = feature_file(spark, work_dir, options)
     if refresh or not table.exists():
         table.save(accounts.account_features(read_sources(spark, data_dir), options))
     return table
@@ -101,7 +102,7 @@ def account_features_variant(
     refresh: bool = False,
 ) -> DataFrame:
     """The feature table with overdrafts kept, and invitations only of accounts that record."""
-    options = FeatureRules(as_of, clamp_negative=False, invitation_join="left")
+    options = replace(SECOND_RULES, as_of=as_of)
     return saved_features(spark, data_dir, work_folder(spark, work_dir), options, refresh).load()
 
 
@@ -118,22 +119,18 @@ def account_features_refresh(
     as_of: datetime = AS_OF,
     cutoff: datetime = REFRESH_CUTOFF,
 ) -> DataFrame:
-    """Merge the source rows created since `cutoff` into the features stored before it.
+    """Merge the source rows that have arrived since the last run into the stored features.
 
-    Returns the table afterwards, with what the merge did to each account in `change`.
+    The first run stores the features as they stood before `cutoff`, and takes the later rows as
+    its arrival. Returns the table, with what the latest arrival did to each account in `change`.
     """
-    arrived = F.coalesce(F.col("created_at") >= instant(cutoff), F.lit(False))
-    earlier, later = {}, {}
-    for name, rows in read_sources(spark, data_dir, also=["created_at"]).items():
-        is_new = arrived if "created_at" in rows.columns else F.lit(False)
-        earlier[name], later[name] = rows.where(~is_new), rows.where(is_new)
-
-    folder = f"{work_folder(spark, work_dir)}/feature_store/{fingerprint(as_of, cutoff)}"
+    folder = f"{work_folder(spark, work_dir)}/feature_store/{fingerprint(as_of)}"
     store = FeatureStore(spark, folder, FeatureRules(as_of))
-    store.apply("before_cutoff", earlier)
-    stored = store.features.load()
-    store.apply("since_cutoff", later)
-    return compare_by_key(stored, store.features.load(), ["account_id"])
+    if not store.features.exists():
+        store.catch_up(data_dir, cutoff)
+    store.catch_up(data_dir)
+    before = store.features.load(through=store.features.versions()[-2].number)
+    return compare_by_key(before, store.features.load(), ["account_id"])
 
 
 def login_recency_backfill(

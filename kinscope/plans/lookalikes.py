@@ -13,7 +13,7 @@ from kinscope.operators import recommend
 from kinscope.operators.accounts import first_profiles
 from kinscope.operators.joins import named_in, union_all
 from kinscope.operators.ranking import with_similarity_score
-from kinscope.operators.refresh import LIST_KEYS, refresh_lists
+from kinscope.operators.refresh import LIST_KEYS, lists_with_previous_ranks
 from kinscope.operators.search import ApproximateSearch, ExactSearch
 from kinscope.operators.vectors import searchable
 from kinscope.plans.book import SavedBook
@@ -21,7 +21,7 @@ from kinscope.plans.embeddings import merge_delivery
 from kinscope.rules import LIST_LENGTH, SIZE_BANDS
 from kinscope.session import run_concurrently
 from kinscope.sources.saved import KeyedTable, SavedTable
-from kinscope.sources.tables import read_table, read_tables
+from kinscope.sources.tables import locate_table, read_table, read_tables
 from kinscope.sources.workspace import scratch_table, work_folder
 
 # The account that is asked about when a caller names none.
@@ -123,12 +123,24 @@ def lookalike_lists_refresh(
     """The stored lists after a delivered file has been taken in; `is_new` marks new entries."""
     book = SavedBook(spark, data_dir, work_folder(spark, work_dir))
     store = book.embedding_store()
-    lists = KeyedTable(spark, f"{book.work_dir}/profile_lookalikes", LIST_KEYS)
-    refresh_lists(lists, store)
-    before = lists.load()
     merge_delivery(book, store)
-    refresh_lists(lists, store)
-    known = before.selectExpr("query_id", "account_id", "false AS is_new")
-    after = with_similarity_score(lists.load())
-    marked = after.join(known, ["query_id", "account_id"], "left").fillna(True, "is_new")
-    return marked.select(*after.columns, "is_new")
+    lists = KeyedTable(spark, f"{book.work_dir}/profile_lookalikes", LIST_KEYS)
+    entries = lists_with_previous_ranks(lists, store)
+    return entries.withColumn("is_new", F.isnull("previous_rank")).drop("previous_rank")
+
+
+def closed_account_purge(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Delete the accounts without a profile from the stored embeddings and lists; refill the lists.
+
+    Returns the lists afterwards. `previous_rank` is null for an entry that fills a gap.
+    """
+    profiles, embeddings = read_tables(spark, data_dir, "saved_profiles", "saved_embeddings")
+    folder = f"{work_folder(spark, work_dir)}/open_accounts"
+    store = KeyedTable(spark, f"{folder}/embeddings", ["account_id"])
+    stored = store.load_or_build(lambda: embeddings)
+    closed = stored.join(profiles.select("account_id").distinct(), "account_id", "left_anti")
+    purge = locate_table(spark, data_dir, "saved_profiles").stamp()
+    store.take_delivery(purge, stored.where("false"), deleted=closed)
+    return lists_with_previous_ranks(KeyedTable(spark, f"{folder}/lookalikes", LIST_KEYS), store)

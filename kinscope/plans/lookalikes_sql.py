@@ -79,3 +79,8 @@ later AS MATERIALIZED ({lists("FROM merged")})
 SELECT *, NOT EXISTS (FROM earlier WHERE earlier.query_id = later.query_id
                                      AND earlier.account_id = later.account_id) AS is_new
 FROM later"""
+
+LISTS_AFTER_PURGE = f"""
+WITH earlier AS MATERIALIZED ({LOOKALIKES_ALL_ACCOUNTS}), later AS MATERIALIZED ({lists(PROFILED)})
+SELECT later.*, earlier.rank AS previous_rank
+FROM later LEFT JOIN earlier USING (query_id, account_id)"""

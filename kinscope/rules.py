@@ -57,3 +57,4 @@ class FeatureRules:
 
 
 DEFAULT_RULES = FeatureRules()
+SECOND_RULES = FeatureRules(clamp_negative=False, invitation_join="left")

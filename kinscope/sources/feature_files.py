@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinscope.functions.cleaning import blank_to_null
+from kinscope.operators.ranking import rank_all
 from kinscope.schemas import FEATURE_TABLE, Schema, ddl
 from kinscope.sources.saved import MARK_SUCCESS, KeyedTable, SavedTable
 
@@ -66,6 +67,14 @@ class ParsedLines(NamedTuple):
     broken: DataFrame
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(line_id, line_text) of a text file, or of a folder's files by name, numbered from 1."""
+    place = ("_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() n")
+    lines = spark.read.text(path).selectExpr("value", *place)
+    numbered = rank_all(lines, [F.col(name) for name in lines.columns[1:]])
+    return numbered.selectExpr("rank AS line_id", "value AS line_text")
+
+
 def parse_feature_lines(lines: DataFrame) -> ParsedLines:
     """Check delivered lines (line_id, line_text) against the feature table's schema.
 

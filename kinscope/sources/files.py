@@ -13,10 +13,25 @@ def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 
+def file_stamps(spark: SparkSession, path: str) -> dict[str, str]:
+    """Each data file at or under `path`, with a text that changes when the file is rewritten."""
+    file_system, location = _locate(spark, path)
+    stamps = {}
+    for status in file_system.listStatus(location):
+        entry = status.getPath()
+        if entry.getName().startswith(("_", ".")):
+            continue
+        if status.isFile():
+            stamps[entry.toString()] = f"{status.getLen()}@{status.getModificationTime()}"
+        else:
+            stamps |= file_stamps(spark, entry.toString())
+    return dict(sorted(stamps.items()))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether an existing path is a file rather than a folder."""
+    """Whether a file, rather than a folder or nothing, is at this path."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).isFile()
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -44,6 +59,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file a name that is not taken yet."""
     (file_system, old), (_, new) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(new.getParent())
     if file_system.exists(new) or not file_system.rename(old, new):
         raise FileExistsError(new_path)
 

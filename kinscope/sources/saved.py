@@ -8,6 +8,7 @@ table expects one writer at a time.
 
 import re
 from collections.abc import Callable, Sequence
+from math import inf
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -58,14 +59,18 @@ class VersionedFolder:
 
     def load(self) -> DataFrame:
         """The table as it is now. Raises FileNotFoundError if nothing is saved."""
-        return self._read([self._path(version) for version in self._live()])
+        return self.rows_of(self._live())
+
+    def rows_of(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows that these writes hold."""
+        return self._read([self._path(version) for version in versions])
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs, for a retention job to drop."""
         return [self._path(version) for version in self.versions()[: -len(self._live())]]
 
-    def _live(self) -> list[Version]:
-        versions = self.versions()
+    def _live(self, through: float = inf) -> list[Version]:
+        versions = [version for version in self.versions() if version.number <= through]
         if not versions:
             raise FileNotFoundError(f"nothing is saved in {self.folder}")
         last_whole = max((n for n, version in enumerate(versions) if version.whole), default=0)
@@ -123,10 +128,14 @@ def materialize_table(
 class AppendedTable(VersionedFolder):
     """A table that grows by labelled deliveries, each of which is taken once."""
 
-    def append(self, frame: DataFrame, label: str) -> None:
-        """Add the rows, unless the delivery with this label is already in."""
+    def load(self, through: float = inf) -> DataFrame:
+        """The table as it is now, or as it was after the version numbered `through`."""
+        return self.rows_of(self._live(through))
+
+    def append(self, frame: DataFrame, label: str, restate: bool = False) -> None:
+        """Add the rows, or with `restate` start over from them, unless this label is already in."""
         if not self.holds(label):
-            self._write(frame, self._path(self._next_version(whole=False, label=label)))
+            self._write(frame, self._path(self._next_version(restate, label)))
 
 
 class DatedTable(VersionedFolder):
@@ -178,10 +187,11 @@ class KeyedTable(VersionedFolder):
         self.newest_by = newest_by
         self.compact_every = compact_every
 
-    def load(self) -> DataFrame:
-        live = self._live()
-        rows = self._read([self._path(version) for version in live])
-        return (rows if len(live) == 1 else self._merged(rows)).drop("_version", "_deleted")
+    def load(self, through: float = inf) -> DataFrame:
+        """The table as it is now, or as it was after the version numbered `through`."""
+        base, *deltas = self._live(through)
+        rows = self._patched(base, self.rows_of(deltas)) if deltas else self.rows_of([base])
+        return rows.drop("_version", "_deleted")
 
     def load_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The table, started from `build()` if it has never been written."""
@@ -189,9 +199,16 @@ class KeyedTable(VersionedFolder):
             self.upsert(build())
         return self.load()
 
-    def keys_written_since(self, number: int) -> DataFrame:
+    def keys_written_since(self, number: int, through: float = inf) -> DataFrame:
         """The keys that were upserted after version `number`, each once."""
-        return super().load().where(f"_version > {number}").select(self.keys).distinct()
+        written = self.rows_of(self._live(through)).where(f"_version > {number}")
+        return written.select(self.keys).distinct()
+
+    def take_delivery(self, name: str, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Upsert, unless the latest write is this very delivery. Afterwards, it always is."""
+        versions = self.versions()
+        if not versions or versions[-1].label.rpartition(".")[0] != name:
+            self.upsert(rows, f"{name}.{len(versions)}", deleted)
 
     def upsert(self, rows: DataFrame, label: str = "", deleted: DataFrame | None = None) -> None:
         """Insert or replace `rows`, at most one per key, and take out the keys in `deleted`.
@@ -209,10 +226,19 @@ class KeyedTable(VersionedFolder):
             changes = changes.unionByName(gone, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version.number))
         if version.whole and versions:
-            changes = self._merged(super().load().unionByName(changes))
+            base, *deltas = self._live()
+            changes = self.rows_of(deltas).unionByName(changes) if deltas else changes
+            changes = self._patched(base, changes)
         self._write(changes, self._path(version))
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
+    def _patched(self, base: Version, changes: DataFrame) -> DataFrame:
+        """Only the changes are sorted. Spark broadcasts their keys if their files are small."""
+        stored = self.rows_of([base])
+        keys = changes.select(self.keys).toDF(*(f"_{key}" for key in self.keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
+        if self.newest_by:
+            changes = changes.unionByName(stored.join(keys, same_key, "left_semi"))
         order = [F.desc(name) for name in (self.newest_by, "_version") if name]
         age = F.row_number().over(Window.partitionBy(self.keys).orderBy(order))
-        return rows.withColumn("_age", age).where("_age = 1 AND NOT _deleted").drop("_age")
+        latest = changes.withColumn("_age", age).where("_age = 1 AND NOT _deleted").drop("_age")
+        return stored.join(keys, same_key, "left_anti").unionByName(latest)

@@ -1,12 +1,17 @@
-"""The input tables: one Parquet file or folder `NAME.parquet` each, in a data folder."""
+"""The input tables of a data folder: each a Parquet file or folder `NAME.parquet`, or landed."""
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinscope.rules import VERIFIED
 from kinscope.schemas import SOURCE_COLUMNS, TABLES
 from kinscope.session import run_concurrently
+from kinscope.sources.files import file_stamps
+from kinscope.sources.saved import SavedTable
+from kinscope.sources.workspace import fingerprint
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -14,6 +19,42 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def landed_table(spark: SparkSession, data_dir: str, table: str) -> SavedTable:
+    """Where an extract of the source database puts a table."""
+    return SavedTable(spark, f"{data_dir}/extract/{table}")
+
+
+class StoredTable(NamedTuple):
+    """The Parquet files of an input table."""
+
+    spark: SparkSession
+    name: str
+    path: str
+    is_extract: bool
+
+    def read(self, also: Sequence[str] = (), files: Sequence[str] | None = None) -> DataFrame:
+        """The table, or only some of its files, in its declared types."""
+        rows = self.conform(self.spark.read.parquet(*(files or [self.path])), also)
+        return rows if files or files is None else rows.where("false")
+
+    def conform(self, rows: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+        """Rows of these files in the declared types. An extract may hold only verified accounts."""
+        if self.is_extract and self.name == "accounts" and "verified" not in rows.columns:
+            rows = rows.selectExpr("*", f"'{VERIFIED}' AS verified")
+        return conform(rows, self.name, also)
+
+    def stamp(self) -> str:
+        """A name that changes whenever a file is added, removed or rewritten."""
+        return fingerprint(file_stamps(self.spark, self.path))
+
+
+def locate_table(spark: SparkSession, data_dir: str, table: str) -> StoredTable:
+    """A table's latest complete extract if the data folder has one, or else `NAME.parquet`."""
+    if (landed := landed_table(spark, data_dir, table)).exists():
+        return StoredTable(spark, table, f"{landed.folder}/{landed.stamp()}", True)
+    return StoredTable(spark, table, table_path(data_dir, table), False)
+
+
 def conform(frame: DataFrame, table: str, also: Sequence[str] = ()) -> DataFrame:
     """Project a frame onto a table's declared schema, and fail if a needed column is missing.
 
@@ -36,7 +77,7 @@ def read_table(
     The files' own schema is checked, because a reader given the declared one would quietly turn
     a missing column into nulls.
     """
-    return conform(spark.read.parquet(table_path(data_dir, table)), table, also)
+    return locate_table(spark, data_dir, table).read(also)
 
 
 def read_tables(

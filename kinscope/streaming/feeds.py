@@ -2,18 +2,18 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kinscope.sources.files import is_file
-from kinscope.sources.saved import SavedTable, VersionedFolder
-from kinscope.sources.tables import conform, table_path
+from kinscope.sources.files import file_stamps, find_files, is_file, read_bytes, rename, write_bytes
+from kinscope.sources.saved import AppendedTable, VersionedFolder
+from kinscope.sources.tables import StoredTable, locate_table
 from kinscope.sources.workspace import is_local
 
 # A backlog is taken in about this many batches, or in more if those would have too many files.
@@ -45,8 +45,26 @@ class Feed(NamedTuple):
         return self.table.load()
 
 
-class _ReplayFiles(SavedTable):
-    """A table saved as enough files for several batches."""
+class _Replay(AppendedTable):
+    """The rows of one large file, cut into enough files for several batches."""
+
+    def catch_up(self, stored: StoredTable, also: Sequence[str]) -> str:
+        """Add the rows that the file has gained, and return the folder to stream from.
+
+        Files move there only once their write has finished, so a stop never doubles a row.
+        """
+        inbox = f"{self.folder}/inbox"
+        self._move_files_to(inbox)
+        if is_file(self.spark, stored.path) and not self.holds(stamp := stored.stamp()):
+            rows = stored.read(also)
+            self.append(rows.exceptAll(self._read([inbox])) if self.exists() else rows, stamp)
+            self._move_files_to(inbox)
+        return inbox
+
+    def _move_files_to(self, inbox: str) -> None:
+        for version in self.versions():
+            for file in find_files(self.spark, self._path(version), "part-*"):
+                rename(self.spark, file, f"{inbox}/{file.rpartition('/')[2]}")
 
     def _write(self, frame: DataFrame, path: str) -> None:
         count = frame.count()
@@ -59,19 +77,34 @@ def stream_table(
 ) -> DataFrame:
     """An input table as a stream in its declared types.
 
-    A folder is streamed where it lies, and files added to it later are picked up. A table that
-    is a single file is cut into several in the work folder first, once.
+    A folder is streamed where it lies, and files added to it later are picked up. A backlog that
+    is a single file is cut into several in the work folder first; if that file has gained rows by
+    a later start, they follow.
     """
-    path = table_path(data_dir, table)
-    stored = spark.read.parquet(path)
-    if is_file(spark, path):
-        replay = _ReplayFiles(spark, f"{work_dir}/replay/{table}")
-        stored = replay.load_or_build(partial(conform, stored, table, also))
-        path = f"{replay.folder}/{replay.stamp()}"
+    stored = locate_table(spark, data_dir, table)
+    replay = _Replay(spark, f"{work_dir}/replay/{table}")
+    if is_file(spark, stored.path):
+        return _file_stream(spark, replay.catch_up(stored, also))
+    # A stream's sources cannot change, so the first start decides whether a file is replayed.
+    choice = f"{replay.folder}/replayed_file"
+    if not find_files(spark, replay.folder, "replayed_file"):
+        files = list(file_stamps(spark, stored.path))
+        write_bytes(spark, choice, files[0].encode() if len(files) == 1 else b"")
+    files = _file_stream(spark, stored.path)
+    if not (backlog := read_bytes(spark, choice).decode()):
+        return stored.conform(files, also)
+    # Spark states a file's name as part of a URI.
+    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    later = files.where(name != backlog.rpartition("/")[2])
+    replayed = _file_stream(spark, replay.catch_up(stored._replace(path=backlog), also))
+    return replayed.union(stored.conform(later, also))
+
+
+def _file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    stored = spark.read.parquet(folder)
     share = max(round(len(stored.inputFiles()) / BACKLOG_BATCHES), 1)
-    per_batch = min(share, MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", per_batch)
-    return conform(reader.parquet(path), table, also)
+    reader = spark.readStream.schema(stored.schema)
+    return reader.option("maxFilesPerTrigger", min(share, MAX_FILES_PER_BATCH)).parquet(folder)
 
 
 def each_id_once(stream: DataFrame, row_id: str) -> DataFrame:

@@ -13,7 +13,7 @@ from kinscope.plans import features, profiles
 from kinscope.rules import FeatureRules
 from kinscope.sources.saved import KeyedTable
 from kinscope.sources.tables import read_sources
-from tests.support import assert_same_rows, fail, tuples, write_tables
+from tests.support import assert_same_rows, fail, tuples, write_rows, write_tables
 
 BOOK = {
     "accounts": [
@@ -156,6 +156,32 @@ def test_deliveries_add_up_to_a_fresh_build_even_across_a_stop(
     assert sorted(pq.read_table(written)["account_id"].to_pylist()) == [1, 6, 99]
 
 
+def test_each_arrival_of_files_leaves_the_table_of_a_fresh_build(spark, tmp_path):
+    data, early, late = tmp_path / "data", datetime(2021, 1, 1), datetime(2024, 6, 5)
+
+    def changes_after(file, cutoff=features.REFRESH_CUTOFF, **tables):
+        for table, rows in tables.items():
+            write_rows(data / f"{table}.parquet" / f"{file}.parquet", table, rows)
+        refreshed = features.account_features_refresh(
+            spark, str(data), str(tmp_path), cutoff=cutoff
+        )
+        rows = tuples(refreshed)
+        fresh = accounts.account_features(read_sources(spark, str(data)))
+        assert [row[:-1] for row in rows] == tuples(fresh)
+        return {row[0]: row[-1] for row in rows if row[-1] != "unchanged"}
+
+    assert changes_after("a", **BOOK | {"kits": [*BOOK["kits"], (7, 6, late)]}) == {6: "updated"}
+    # A copy of a known row, and a row that is years late.
+    second = {6: "updated", 7: "updated"}
+    assert changes_after("b", kits=[(7, 6, late), (8, 7, early)]) == second
+    writes = sorted(tmp_path.rglob("_SUCCESS"))
+    assert changes_after("none", cutoff=late) == second
+    assert sorted(tmp_path.rglob("_SUCCESS")) == writes
+    assert changes_after("c", **ARRIVALS) == {1: "updated", 6: "updated", 99: "inserted"}
+    # A known file is rewritten without account 99.
+    assert changes_after("c", accounts=[]) == {6: "updated"}
+
+
 def test_rerunning_a_backfill_date_leaves_the_other_dates(spark, book_dir, tmp_path):
     work, may, june = str(tmp_path / "work"), date(2024, 5, 1), date(2024, 6, 1)
     features.login_recency_backfill(spark, book_dir, work, [may, june])

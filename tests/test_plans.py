@@ -4,7 +4,10 @@ import re
 
 from kinscope.operators import accounts, recommend
 from kinscope.operators.cells import without_surplus_copies
+from kinscope.operators.search import ExactSearch
+from kinscope.operators.vectors import searchable
 from kinscope.plans import families, features, profiles, steps
+from kinscope.sources.saved import KeyedTable
 from kinscope.sources.tables import read_sources, read_table
 from tests.support import plan_of
 
@@ -42,3 +45,19 @@ def test_surplus_rows_of_a_group_are_dropped_before_the_shuffle(spark, small_dir
     firsts = accounts.first_profiles(read_table(spark, small_dir, "saved_profiles"))
     for rows in (copies, firsts):
         assert re.search(r"row_number\(\), \d, Partial", plan_of(rows))
+
+
+def test_a_small_upsert_does_not_shuffle_the_stored_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(100_000))
+    table.upsert(spark.range(3))
+    stored_side = plan_of(table.load()).split("Scan parquet")[0]
+    assert "BroadcastHashJoin LeftAnti" in stored_side
+    assert not re.search("Exchange|Sort|Window", stored_side)
+
+
+def test_many_input_partitions_are_not_squeezed_into_few_tasks(spark, small_dir):
+    assert "Coalesce" not in plan_of(profiles.feature_quantiles_approx(spark, small_dir))
+    stored = searchable(read_table(spark, small_dir, "saved_embeddings"))
+    many = spark.sparkContext.defaultParallelism + 3
+    assert ExactSearch(stored).lookalikes(stored.repartition(many)).rdd.getNumPartitions() == many

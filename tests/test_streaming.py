@@ -1,6 +1,7 @@
 """Streams that are stopped at the worst moment, restarted, and fed rows out of order."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -104,6 +105,18 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, small
         assert len(list(tmp_path.rglob("commits/[0-9]*"))) == feeds.BACKLOG_BATCHES
 
 
+@pytest.mark.parametrize("later_file", ["a b+%.parquet", "next.parquet"], ids=["grown", "added"])
+def test_a_folder_of_one_file_gives_several_batches_and_later_rows(spark, tmp_path, later_file):
+    folder, payments = tmp_path / "subscriptions.parquet", [(1, 7, "1", 0)] * 6
+    write_rows(folder / "a b+%.parquet", "subscriptions", payments)
+    run = partial(summaries.stream_subscription_summary, spark, str(tmp_path), f"{tmp_path}/work")
+    assert tuples(run()) == [(7, 6.0, 6)]
+    assert len(list(tmp_path.rglob("commits/[0-9]*"))) == feeds.BACKLOG_BATCHES
+    earlier = payments if (folder / later_file).exists() else []
+    write_rows(folder / later_file, "subscriptions", [*earlier, payments[0]])
+    assert tuples(run()) == [(7, 7.0, 7)]
+
+
 def test_state_goes_to_disk_and_the_session_keeps_its_settings(spark, small_dir, tmp_path):
     settings = spark.conf.getAll
     summaries.stream_login_recency(spark, small_dir, str(tmp_path))
