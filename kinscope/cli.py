@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from kinscope.plans import (
     audits,
     embeddings,
     evaluation,
+    explanations,
     families,
     features,
     ingest,
@@ -36,6 +38,7 @@ JOB_MODULES = (
     embeddings,
     lookalikes,
     evaluation,
+    explanations,
     summaries,
     serving,
     steps,
@@ -58,14 +61,16 @@ OPTION_HELP = {
     "refresh": "rebuild even what is already saved",
     "k": "look-alikes per account",
     "names": "JSON that maps our table and column names to the database's",
+    "complete": "also land row ids, creation times and unverified accounts",
+    "path": "a comma-separated feature file with a header",
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function from a session and a data folder to a DataFrame, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -75,11 +80,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser("kinscope", description="Account look-alike jobs on Spark.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    """The parser for all jobs of these modules."""
+    parser = argparse.ArgumentParser("kinscope", description="Data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder that holds the tables")
@@ -93,10 +98,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run one job, and write or print its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output, shown = jobs()[options.pop("job")], options.pop("output"), options.pop("show")
+    options = vars(build_parser(modules).parse_args(arguments))
+    job = jobs(modules)[options.pop("job")]
+    output, shown = options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("kinscope").setLevel(logging.INFO)
     result = job(build_session(), **options)

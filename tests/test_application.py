@@ -1,6 +1,8 @@
 """From the source tables to look-alikes, with its saved stages, and the command line."""
 
 from collections import Counter
+from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -8,8 +10,20 @@ import pytest
 from kinscope import cli
 from kinscope.operators import artifacts
 from kinscope.operators.training import TrainingSettings
-from kinscope.plans import application, embeddings, profiles, profiles_sql
-from tests.support import brute_force_lists, fail, frame, run_sql, tuples
+from kinscope.plans import application, embeddings, features_sql, ingest_sql, profiles, profiles_sql
+from kinscope.rules import SECOND_RULES
+from kinscope.sources import feature_files
+from kinscope.sources.tables import read_table
+from tests.support import (
+    brute_force_lists,
+    fail,
+    frame,
+    plan_of,
+    read_rows,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 
 def test_a_cold_start_lists_accounts_that_are_really_alike(spark, medium_dir, tmp_path):
@@ -62,6 +76,52 @@ def test_a_restart_keeps_finished_stages_and_a_rebuild_renews_later_ones(
     assert finished_writes() == [2, 2, 3, 3]
 
 
+def test_the_feature_file_is_parsed_once_and_lookups_reach_parquet(spark, small_dir, monkeypatch):
+    scans = Mock(wraps=feature_files.scan_csv)
+    monkeypatch.setattr(feature_files, "scan_csv", scans)
+    index = application.build_index(spark, small_dir, settings=TrainingSettings(epochs=1))
+    # Saving the file also returns a frame over it, which is never run.
+    assert scans.call_count == 2
+    assert all(file.endswith(".parquet") for file in index.features.inputFiles())
+    answer = index.recommend_accounts([index.embeddings.first().account_id])
+    assert "Scan parquet" in plan_of(answer) and "In(account_id" in plan_of(answer)
+
+
+def test_the_second_rule_set_answers_from_its_own_features(spark, small_dir, tmp_path):
+    requests = read_table(spark, small_dir, "lookalike_requests")
+    answers = tuples(application.lookalikes_second_rule_set(spark, small_dir, str(tmp_path)))
+    again = application.lookalikes_second_rule_set(spark, "/no/sources", str(tmp_path), requests)
+    assert tuples(again) == answers
+
+    variant = features_sql.ACCOUNT_FEATURES_VARIANT
+    variant = f"FROM ({variant}) QUALIFY {features_sql.FULLEST_WALLET}"
+    roots = {row[0]: row for row in tuples(run_sql(variant, small_dir))}
+    [folder] = tmp_path.glob("rule_sets/*")
+    codes = dict(tuples(application.build_index(spark, "", str(folder), SECOND_RULES).embeddings))
+    asked = {n: codes[n] for _, n in tuples(requests) if n in roots}
+    own_rows = [(n, 0, n) for n in asked]
+    assert [row[:3] for row in answers] == sorted(own_rows + brute_force_lists(codes, asked))
+    for _, rank, *profile, score, embedding in answers:
+        assert tuple(profile) == roots[profile[0]] and (score is None) == (rank == 0)
+        assert embedding == pytest.approx(codes[profile[0]], abs=1e-6)
+
+
+def test_a_users_feature_file_is_all_that_is_needed(spark, small_dir, tmp_path, monkeypatch):
+    lines = [text or "" for _, text in sorted(read_rows(small_dir, "profile_lines"))]
+    (tmp_path / "features.csv").write_text("\n".join(lines))
+    numbered = write_tables(tmp_path, {"profile_lines": enumerate(lines, start=1)})
+    job = partial(application.lookalikes_from_feature_file, spark, "/no/tables", f"{tmp_path}/work")
+    found = tuples(job(path=f"{tmp_path}/features.csv"))
+
+    firsts = f"SELECT account_id, min(line_id) FROM ({ingest_sql.FEATURE_FILE_LOAD}) GROUP BY 1"
+    assert [row[:2] for row in found] == tuples(run_sql(firsts, numbered))
+    codes = {row[0]: row[2] for row in found}
+    listed = [(row[0], *entry) for row in found for entry in enumerate(row[3], start=1)]
+    assert listed == brute_force_lists(codes, codes)
+    monkeypatch.setattr(artifacts, "train_autoencoder", fail)
+    assert tuples(job(path=f"{tmp_path}/features.csv")) == found
+
+
 def test_statistics_are_loaded_or_else_need_permission_to_fit(spark, small_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         profiles.feature_stats_store(spark, small_dir, str(tmp_path), fit=False)

@@ -11,6 +11,8 @@ from kinscope.plans import (
     embeddings_sql,
     evaluation,
     evaluation_sql,
+    explanations,
+    explanations_sql,
     families,
     families_sql,
     features,
@@ -80,6 +82,9 @@ STATED_IN_SQL = {
     lookalikes.lookalikes_same_size: lookalikes_sql.LOOKALIKES_SAME_SIZE,
     lookalikes.premium_audience: lookalikes_sql.PREMIUM_AUDIENCE,
     lookalikes.lookalike_lists_refresh: lookalikes_sql.LOOKALIKE_LISTS_REFRESH,
+    lookalikes.closed_account_purge: lookalikes_sql.LISTS_AFTER_PURGE,
+    explanations.lookalike_reasons: explanations_sql.LOOKALIKE_REASONS,
+    explanations.peer_benchmark: explanations_sql.PEER_BENCHMARK,
     evaluation.lookalike_agreement: evaluation_sql.LOOKALIKE_AGREEMENT,
     evaluation.lookalike_exposure: evaluation_sql.LOOKALIKE_EXPOSURE,
     evaluation.lookalike_groups: evaluation_sql.LOOKALIKE_GROUPS,
