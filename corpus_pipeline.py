@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last
+Each stage takes (spark, docs, sf_dir) and works on all that the one before kept. All but the last
 return the columns of their input. An empty table stays empty, and null ids, languages and sources
 pass through. Null and empty texts go in the first stage and repeated rows in the second; a later
 stage that is given some treats them as its operator says.

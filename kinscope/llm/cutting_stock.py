@@ -99,7 +99,7 @@ def _knapsack(lengths: np.ndarray, prices: np.ndarray) -> tuple[np.ndarray, list
 def _reweigh(
     amounts: dict[Configuration, float], prices: np.ndarray, demand: np.ndarray
 ) -> tuple[dict[Configuration, float], np.ndarray]:
-    """Multiply each amount by its configuration's worth, and each price by its length's shortage."""
+    """Multiply each amount by its configuration's worth, and each price by its shortage."""
     weights = np.fromiter(amounts.values(), float)
     sizes = np.fromiter(map(len, amounts), int)
     owners, pieces = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(list(amounts))

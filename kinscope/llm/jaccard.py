@@ -103,7 +103,7 @@ def _groups(blocks: Blocks, threshold: float, shingle_words: int) -> DataFrame:
         F.expr("min(struct(doc_id IS NULL, doc_id, node)).node AS leader"),
     )
     signed = join_many_to_one(signed, components, "component", "inner", row_count, class_count)
-    alone = alone.selectExpr("*", "doc_id AS component_id", "1L AS component_size", "node AS leader")
+    alone = alone.selectExpr("*", "doc_id component_id", "1L component_size", "node leader")
     return union_all([signed, alone])
 
 
@@ -168,7 +168,9 @@ def _connect(entries: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
         buckets, open_ones = staged(_open_buckets(entries, ratio), largest="max(members)")
         if not open_ones["rows"]:
             return labels
-        by_bucket = partial(join_many_to_one, key="signature", max_rows_per_key=open_ones["largest"])
+        by_bucket = partial(
+            join_many_to_one, key="signature", max_rows_per_key=open_ones["largest"]
+        )
         entries = by_bucket(entries, buckets.drop("members"), max_keys=open_ones["rows"])
         entries, figures = staged(entries.where(_can_link("reach", "size + smallest", ratio)))
         pivots, _ = staged(_choose_pivots(entries, pivot_count))
@@ -188,7 +190,8 @@ def _connect(entries: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
 
 def _can_link(overlap: str, both_sizes: str, ratio: Fraction) -> str:
     """SQL for whether such an overlap makes two sets similar."""
-    return f"{ratio.numerator + ratio.denominator} * {overlap} >= {ratio.numerator} * ({both_sizes})"
+    above, below = ratio.as_integer_ratio()
+    return f"{above + below} * {overlap} >= {above} * ({both_sizes})"
 
 
 def _open_buckets(entries: DataFrame, ratio: Fraction) -> DataFrame:

@@ -25,7 +25,8 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE
 split AS (SELECT doc_id, {_WORDS.format(_LOWER.format("text"))} AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) s
+    SELECT DISTINCT doc_id,
+           unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS s
     FROM split WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 links AS (
@@ -35,7 +36,8 @@ links AS (
     JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * shared >= 80 * (x.n + y.n - shared)),
 reached(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, count(*) AS component_size
 FROM reached JOIN sizes USING (doc_id) GROUP BY ALL"""
 
@@ -69,5 +71,6 @@ parts AS (
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages)
 SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule
-FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+FROM parts
+LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 GROUP BY ALL"""

@@ -37,7 +37,7 @@ _FOLDED = np.array(
 
 @dataclass(frozen=True)
 class HashArray:
-    """A map from grams to numbers, as their hashes in ascending order and the values beside them."""
+    """A map from grams to numbers: their hashes in ascending order, and the values beside them."""
 
     hashes: np.ndarray
     values: np.ndarray
@@ -121,7 +121,8 @@ def estimate_models(counts: DataFrame, max_grams: int) -> dict[int, CharacterMod
     for label in table["label"].unique():
         rows = table.filter(pc.equal(table["label"], label))
         keys, own = rows["gram"].to_numpy().view(np.uint64), rows["own"].to_numpy()
-        models[label.as_py()] = CharacterModel(HashArray.of(keys, own), HashArray.of(keys >> 16, own))
+        by_gram, by_context = HashArray.of(keys, own), HashArray.of(keys >> 16, own)
+        models[label.as_py()] = CharacterModel(by_gram, by_context)
     return models
 
 

@@ -41,7 +41,7 @@ _BINS_PER_BIT = 100
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Per language, its model, its usual cross-entropy, and the excess over that which it allows."""
+    """Per language, its model, its usual cross-entropy, and the excess that it allows."""
 
     languages: Sequence[str]
     models: Sequence[CharacterModel]
@@ -130,13 +130,15 @@ def _score(rows: DataFrame, models: Sequence[CharacterModel]) -> DataFrame:
                 }
             )
 
-    return rows.mapInArrow(score, "key long, has_letter boolean, characters long, bits array<double>")
+    scored = "key bigint, has_letter boolean, characters bigint, bits array<double>"
+    return rows.mapInArrow(score, scored)
 
 
 def _probability(bits: Column, sharpness: float) -> Column:
     """The softmax probability, among all of the row's languages, of one with this cross-entropy."""
     scale = sharpness * F.sqrt("characters")
-    return 1 / F.aggregate("bits", F.lit(0.0), lambda odds, other: odds + F.exp(scale * (bits - other)))
+    odds = F.transform("bits", lambda other: F.exp(scale * (bits - other)))
+    return 1 / F.aggregate(odds, F.lit(0.0), lambda total, each: total + each)
 
 
 def _excess(bits: Column, usual: Column) -> Column:
@@ -160,6 +162,7 @@ def _rejection_limits(scored: DataFrame, rate: float) -> list:
     excess = _excess(F.col("own"), F.col("usual"))
     edge = (F.ceil(excess * _BINS_PER_BIT) / _BINS_PER_BIT).alias("edge")
     histogram = scored.join(F.broadcast(usual), "key").groupBy("key", "usual", edge).count()
-    below, total = (f"sum(count) OVER (PARTITION BY key {order})" for order in ("ORDER BY edge", ""))
+    below = "sum(count) OVER (PARTITION BY key ORDER BY edge)"
+    total = "sum(count) OVER (PARTITION BY key)"
     covering = histogram.selectExpr("*", f"{below} >= {1 - rate}D * ({total} + 1) AS covers")
     return covering.where("covers").groupBy("key", "usual").agg(F.min("edge")).collect()

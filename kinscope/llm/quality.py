@@ -192,7 +192,7 @@ def _words_in_repeated_windows() -> Column:
         sort_array({starts}),
         struct(0 AS words, -{REPEAT_WINDOW} AS last),
         (so_far, start) ->
-            struct(so_far.words + least(start - so_far.last, {REPEAT_WINDOW}) AS words, start AS last)
+            struct(so_far.words + least(start - so_far.last, {REPEAT_WINDOW}) words, start last)
     ).words"""
     return F.expr(f"if(size(array_distinct(windows)) = size(windows), 0, {covered})")
 

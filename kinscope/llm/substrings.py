@@ -165,10 +165,12 @@ def _cut_windows(rows: pa.Table, words: Words, starts: np.ndarray, window: int)
     opens_run[1:] = (np.diff(starts) > window) | (np.diff(texts) > 0)
     first, end, texts = starts[opens_run], starts[np.roll(opens_run, -1)] + window, texts[opens_run]
     run_bounds = texts.searchsorted(np.arange(len(rows) + 1))
-    runs = pa.StructArray.from_arrays([first - words.bounds[texts], end - first], ["start", "length"])
+    places = first - words.bounds[texts]
+    runs = pa.StructArray.from_arrays([places, end - first], ["start", "length"])
 
     from_byte = words.starts[first]
-    to_byte = np.minimum(np.append(words.starts, len(words.data))[end], words.byte_bounds[texts + 1])
+    next_word = np.append(words.starts, len(words.data))[end]
+    to_byte = np.minimum(next_word, words.byte_bounds[texts + 1])
     stretches = np.diff(np.c_[from_byte, to_byte].ravel(), prepend=0, append=len(words.data))
     is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     kept = pack(words.data[is_kept], words.byte_bounds - bounds_of(to_byte - from_byte)[run_bounds])

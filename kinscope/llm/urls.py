@@ -26,7 +26,7 @@ LONG_SUFFIXES = (
 # A host is blocked if it is CONFIDENCE-certain that under MIN_GOOD_SHARE of its pages are good.
 MIN_GOOD_SHARE = 0.6
 CONFIDENCE = 0.95
-# A well-known parent counts for between these many pages; the fewest if no siblings can be compared.
+# A well-known parent counts for between these many pages; the fewest where nothing tells.
 PRIOR_PAGES = (2.0, 200.0)
 
 
@@ -72,7 +72,9 @@ def judge_urls(
 
 
 def host_reputations(
-    outcomes: DataFrame, confidence: float = CONFIDENCE, long_suffixes: Sequence[str] = LONG_SUFFIXES
+    outcomes: DataFrame,
+    confidence: float = CONFIDENCE,
+    long_suffixes: Sequence[str] = LONG_SUFFIXES,
 ) -> DataFrame:
     """(host, domain, suffix, pages, labelled, good, reputation, reputation_bound) per host.
 
@@ -103,7 +105,8 @@ def host_reputations(
     margin = z * F.sqrt(weight * mean * (1 - mean) + z**2 / 4)
     bound = (weight * mean + z**2 / 2 + margin) / (weight + z**2)
     scores = {"reputation": mean, "reputation_bound": bound}
-    return level.withColumns(scores).select("host", "domain", "suffix", *counts.columns[1:], *scores)
+    described = ("host", "domain", "suffix", "pages", "labelled", "good")
+    return level.withColumns(scores).select(*described, *scores)
 
 
 def url_host(url: str) -> Column:
@@ -143,7 +146,7 @@ def _with_priors(children: DataFrame) -> DataFrame:
     method of moments, in which each child counts once however many pages it has.
     """
     others = "(parent.alpha + parent.beta + parent.labelled - labelled)"
-    beliefs = [f"(parent.alpha + parent.good - good) / {others} AS m", f"1 / ({others} + 1) AS doubt"]
+    beliefs = [f"(parent.alpha + parent.good - good) / {others} m", f"1 / ({others} + 1) doubt"]
     share = "(good / labelled)"
     error = f"pow({share} - m, 2) - {share} * (1 - {share}) / (labelled - 1)"
     children, figures = staged(
@@ -166,7 +169,9 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     fits = (
         F.when(
             dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in ordered
     )

@@ -25,7 +25,7 @@ ARCHIVE_BYTES = 128 << 20
 _MAX_SEGMENT_BYTES = 8 << 20
 _RECORDS_PER_BATCH = 512
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_UNFIT_FOR_A_FIELD = re.compile(r"[\x00-\x20\x7f]")
+_UNSAFE = re.compile(r"[\x00-\x20\x7f]")
 
 _DESCRIPTION = """record_id string, record_type string, url string, date string, page_id bigint,
                   refers_to string, stated_digest string, content_type string"""
@@ -97,13 +97,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             if origin := _origin(fields):
                 number = _integer(fields["warc-segment-number"])
                 total = _integer(fields.get("warc-segment-total-length"))
-                yield _describe(fields) | dict(origin=origin, number=number, total=total, block=block)
+                segment = {"origin": origin, "number": number, "total": total, "block": block}
+                yield _describe(fields) | segment
 
     def rejoined_records(group: Mapping) -> Iterator[dict]:
         yield _decoded(group["first"], b"".join(filter(None, group["blocks"])), group["fault"])
 
     # Parsing the archives twice is cheaper than shuffling the records that are already whole.
-    rejoined = _flat_map(_rejoin(_flat_map(archives, segments, _SEGMENT)), rejoined_records, _RECORD)
+    groups = _rejoin(_flat_map(archives, segments, _SEGMENT))
+    rejoined = _flat_map(groups, rejoined_records, _RECORD)
     return _flat_map(archives, whole_records, _RECORD).union(rejoined)
 
 
@@ -148,7 +150,7 @@ def _members(page: Mapping, date: str, segment_bytes: int) -> Iterator[bytes]:
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": record_id(page["capture"]),
         "WARC-Date": date,
-        "WARC-Target-URI": page["url"] and _UNFIT_FOR_A_FIELD.sub(lambda m: quote(m[0]), page["url"]),
+        "WARC-Target-URI": page["url"] and _UNSAFE.sub(lambda found: quote(found[0]), page["url"]),
         "WARC-Payload-Digest": f"sha1:{warc_format.payload_digest(page['payload'])}",
         "WARC-Profile": _REVISIT_PROFILE if is_revisit else None,
         "WARC-Refers-To": record_id(page["original"]) if is_revisit else None,

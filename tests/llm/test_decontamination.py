@@ -43,7 +43,7 @@ def test_only_the_rows_that_hold_an_item_go_also_without_broadcasts(spark, monke
     monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
     item = sentence(1, 20)
     clean = [(1, sentence(2, 50)), (2, "What is two plus two?"), *ODD_DOCUMENTS]
-    leaking = [(1, f"{sentence(3, 50)} {item}"), (None, item), (3, item), (3, item), (4, "Two plus")]
+    leaking = [(1, f"{sentence(3, 50)} {item}"), (None, item), *[(3, item)] * 2, (4, "Two plus")]
     items = benchmark(spark, [(None, item), (1, "two plus")])
     kept = drop_contaminated(documents(spark, [*clean, *leaking]), items)
     assert bag(kept.collect()) == bag(documents(spark, clean).collect())

@@ -3,7 +3,6 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -83,7 +82,8 @@ def test_similar_sets_share_a_signature_that_reaches_their_overlap(seed, overlap
     reaches = []
     for lacking in (differing[is_first], differing[~is_first]):
         own = np.delete(np.arange(union), lacking)
-        reaches.append(dict(zip(*prefixes.signatures(tokens[own], frequencies[own], len(own), ratio))))
+        keys, reach = prefixes.signatures(tokens[own], frequencies[own], len(own), ratio)
+        reaches.append(dict(zip(keys, reach)))
     first, second = reaches
     assert max(min(first[key], second[key]) for key in first.keys() & second.keys()) >= overlap
 

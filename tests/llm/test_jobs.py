@@ -52,7 +52,7 @@ def test_held_out_languages_are_predicted(spark, medium_dir):
 def test_extracted_text_is_that_of_the_article_element(spark, medium_dir):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        return "\n".join(" ".join(html.unescape(text).split()) for text in blocks if text.strip())
 
     _, rows = query(medium_dir, "SELECT page_id, html FROM pages")
     found = jobs.html_extraction(spark, medium_dir).select("page_id", "text")
@@ -61,7 +61,7 @@ def test_extracted_text_is_that_of_the_article_element(spark, medium_dir):
 
 def test_archives_report_each_payload(spark, tmp_path):
     rows = [(1, "a", "<p>é"), (2, "b", "<p>é"), (3, "c", None)]
-    table(spark, rows, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
     full, empty = (b32encode(sha1(text.encode()).digest()).decode() for text in ("<p>é", ""))
     assert sorted(jobs.warc_round_trip(spark, str(tmp_path)).collect()) == [
         (1, 5, full, "revisit", 2, "ok"),
@@ -94,7 +94,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     kept = {1: clean(1), 2: f"{clean(2)}\n{passage}", None: clean(7)}
     # The junk in document 6 is made up for this test.
     rows = [*kept.items(), (1, kept[1]), (3, f"{kept[1]} More."), (4, f"{clean(4)}\n{passage}")]
-    rows += [(5, f"{clean(5)} {item}"), (6, clean(6).upper().replace(" ", "!! ")), *ODD_DOCUMENTS[:3]]
+    rows += [(5, f"{clean(5)} {item}"), (6, clean(6).upper().replace(" ", "!! "))]
+    rows += ODD_DOCUMENTS[:3]
     packed = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, rows, [(0, item)])).collect()
 
     tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))

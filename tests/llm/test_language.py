@@ -43,14 +43,15 @@ def test_cross_entropy_equals_the_textbook_formula(spark):
     training = [speak("lo", seed, 12) for seed in range(8)] + ["한국어 한국"]
     counts = count_grams(table(spark, [(0, text) for text in training], "label int, text string"))
     texts = [speak("lo", 99, 10), speak("zh", 99, 5), "a", "한국어"]
-    bits, _ = cross_entropies([f"1. {text.upper()}!" for text in texts], [estimate_models(counts, 999)[0]])
+    model = estimate_models(counts, 999)[0]
+    bits, _ = cross_entropies([f"1. {text.upper()}!" for text in texts], [model])
     assert bits[:, 0] == pytest.approx([brute_force(training, text) for text in texts])
     assert 0 < len(estimate_models(counts, 20)[0].own.hashes) <= 4 * 20
 
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    rows = [(speak(name, seed, 10 + seed % 90), name) for name in ("ka", "lo") for seed in range(600)]
+    rows = [(speak(name, n, 10 + n % 90), name) for name in ("ka", "lo") for n in range(600)]
     rows += [(None, "ka"), ("123", "digits"), (speak("zh", 0, 50), None), rows[0]]
     return train_identifier(table(spark, rows, "text string, lang string"), rejection_rate=0.05)
 

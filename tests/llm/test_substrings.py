@@ -63,4 +63,5 @@ def test_doubling_goes_on_until_no_window_is_repeated(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, sentence(1, 50))]])
 def test_a_corpus_without_repeats_is_unchanged(spark, rows):
-    assert bag(remove_repeats(documents(spark, rows)).select("doc_id", "text").collect()) == bag(rows)
+    cleaned = remove_repeats(documents(spark, rows))
+    assert bag(cleaned.select("doc_id", "text").collect()) == bag(rows)

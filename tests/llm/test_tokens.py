@@ -28,7 +28,8 @@ def encoder_of(name):
 
 def assert_same_ids(encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts, pa.string()))
-    expected = [[*encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, 7] for t in texts]
+    whole = encoder.tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    expected = [[*encoding.ids, 7] for encoding in whole]
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected
 
 
@@ -72,7 +73,7 @@ def test_token_files_hold_every_row_in_order(spark, tmp_path, monkeypatch):
 
 def test_a_lookup_skips_row_groups_by_index_and_bloom_filter(spark, tmp_path):
     path = str(tmp_path / "tokens")
-    docs = spark.range(0, 24_000, 2).selectExpr("id AS doc_id", "repeat(md5(string(id)), 2) AS text")
+    docs = spark.range(0, 24_000, 2).selectExpr("id doc_id", "repeat(md5(string(id)), 2) text")
     write_token_files(docs, path, vocabulary("word_bpe_49k.json"), 1, stripe_bytes=1 << 16)
     assert sum(orc.ORCFile(file).nstripes for file in Path(path).glob("*.orc")) > 3
 

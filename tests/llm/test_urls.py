@@ -7,7 +7,9 @@ from tests.llm.corpus import bag, pages, table
 
 def outcomes(spark, counts):
     rows = [
-        (f"https://{host}/{n}", n < good) for host, (good, total) in counts.items() for n in range(total)
+        (f"https://{host}/{n}", n < good)
+        for host, (good, total) in counts.items()
+        for n in range(total)
     ]
     return table(spark, rows, "url string, is_good boolean")
 
@@ -28,7 +30,8 @@ def test_the_longest_fitting_rule_decides(spark):
         (f"//://{'a.' * 50_000}org/", f"{'a.' * 50_000}org", "/", "org/", "allow"),
     ]
     rules = [*URL_RULES, UrlRule("allow", "net", "/x"), UrlRule("block", "net", "/x")]
-    judged = judge_urls(pages(spark, [(None, case[0], None) for case in cases]), outcomes(spark, {}), rules)
+    rows = [(None, url, None) for url, *_ in cases]
+    judged = judge_urls(pages(spark, rows), outcomes(spark, {}), rules)
     assert bag(judged.select("url", "host", "path", "rule", "verdict").collect()) == bag(cases)
 
 
@@ -55,7 +58,8 @@ def test_a_host_with_few_labels_is_judged_by_its_domain_and_suffix(spark):
 def test_shrinking_beats_raw_shares_and_its_bound_holds(spark):
     draw = np.random.default_rng(6)
     domain_shares = draw.beta(6, 3, 40)
-    truth = {f"h{n}.d{n % 40}.co.uk": draw.beta(*20 * np.array([s, 1 - s])) for n, s in enumerate(np.tile(domain_shares, 15))}
+    means = enumerate(np.tile(domain_shares, 15))
+    truth = {f"h{n}.d{n % 40}.co.uk": draw.beta(20 * mean, 20 * (1 - mean)) for n, mean in means}
     counts = {host: (draw.binomial(6, share), 6) for host, share in truth.items()}
     found = host_reputations(outcomes(spark, counts)).collect()
     assert {(row.suffix, row.domain.count(".")) for row in found} == {("co.uk", 2)}

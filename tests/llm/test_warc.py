@@ -16,7 +16,8 @@ CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 def test_pages_come_back_whole(spark, tmp_path):
     tricky = "WARC/1.1\r\nContent-Length: 3\r\n\r\n0\r\n\r\n\0é😀"
     responses = [(n, f"http://a.example/{n}", sentence(n, 9 * n)) for n in range(1, 30)]
-    responses += [(40, None, tricky), (41, "u", sentence(0, 40_000)), (42, "u", ""), (None, "u", "x")]
+    responses += [(40, None, tricky), (41, "u", sentence(0, 40_000)), (42, "u", "")]
+    responses += [(None, "u", "x")]
     responses += [responses[0], responses[20]]
     revisits = {(-1, "v", tricky): 40, (None, "w", tricky): 40, (-2, "x", None): 42}
     path = str(tmp_path / "archives")
@@ -25,10 +26,12 @@ def test_pages_come_back_whole(spark, tmp_path):
     records = resolve_revisits(read_records(spark, path), ["page_id", "payload"]).collect()
     assert {row.status for row in records} == {"ok"}
     found = [
-        (row.page_id, row.url, bytes((row.original or row).payload), row.original and row.original[0])
-        for row in records
+        (r.page_id, r.url, bytes((r.original or r).payload), r.original and r.original.page_id)
+        for r in records
+    ]
+    expected = [
+        (*row[:2], (row[2] or "").encode(), revisits.get(row)) for row in [*responses, *revisits]
     ]
-    expected = [(*row[:2], (row[2] or "").encode(), revisits.get(row)) for row in [*responses, *revisits]]
     assert bag(found) == bag(expected)
     for row in records:
         if row.record_type == "response":
@@ -90,7 +93,7 @@ def test_segments_are_rejoined_across_archives_and_damage_is_named(spark, tmp_pa
 @pytest.mark.parametrize(
     ("message", "payload"),
     [
-        (CHUNKED + b"2;name=x\r\nab\r\nA\r\n0\r\n\r\n12345\r\n0\r\nTrailer: y\r\n\r\n", b"ab0\r\n\r\n12345"),
+        (CHUNKED + b"2;a=b\r\nab\r\nA\r\n0\r\n\r\n12345\r\n0\r\nT: y\r\n\r\n", b"ab0\r\n\r\n12345"),
         (CHUNKED + b"0\r\n\r\n", b""),
         (CHUNKED + b"2\r\nabc\r\n0\r\n\r\n", None),
         (CHUNKED + b"-2\r\nab\r\n0\r\n\r\n", None),
