@@ -9,19 +9,17 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinscope.llm.arrays import bounds_of, pack, ranges
 from kinscope.llm.cutting_stock import Configuration, plan_sequences
-from kinscope.llm.tables import column, staged, tasks_for
+from kinscope.llm.tables import column, staged
 from kinscope.llm.tokens import encoded_slices, share_encoder
 from kinscope.operators.joins import broadcast_if_few
 
 CAPACITY = 1024
-# The pieces of one length are ranked in lanes of at most about this many.
-LANE_PIECES = 50_000
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACE = StructType().add("sequence_id", "long").add("offset", "long")
@@ -67,25 +65,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark, pieces = pieces.sparkSession, pieces.drop(*_PLACE.names)
     whole = F.struct(*map(column, pieces.columns)).alias("piece")
-    number = F.monotonically_increasing_id().alias("number")
-    rows, figures = staged(pieces.select(whole, number, F.col("length").cast("bigint")))
-    lane_count = tasks_for(spark, figures["rows"], LANE_PIECES)
-    rows = rows.withColumn("lane", F.pmod(F.xxhash64("number"), F.lit(lane_count)))
-
-    lanes, figures = staged(rows.groupBy("length", "lane").count())
+    rows = pieces.select(whole, F.col("length").cast("bigint")).sortWithinPartitions("length")
+    # A task's pieces of one length get consecutive numbers, so ranking them takes only counts.
+    numbering = ("spark_partition_id() AS task", "monotonically_increasing_id() AS number")
+    rows, _ = staged(rows.selectExpr("*", *numbering))
+    runs = rows.groupBy("length", "task").agg(F.expr("min(number) first"), F.expr("count(*) count"))
+    runs, figures = staged(runs)
     demand = np.zeros(capacity + 1, np.int64)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    for length, count in lanes.groupBy(fitting).sum("count").collect():
+    for length, count in runs.groupBy(fitting).sum("count").collect():
         if length is None:
             raise ValueError(f"{count} pieces do not have a length between 1 and {capacity}")
         demand[length] = count
     slots = _Slots(plan_sequences(demand), demand)
 
-    through_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
-    lanes = lanes.select("length", "lane", (through_lane - F.col("count")).alias("before"))
-    rows = rows.join(broadcast_if_few(lanes, figures["rows"]), ["length", "lane"])
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("number"))
-    ranked = rows.withColumn("rank", F.col("before") + in_lane - 1)
+    before = "sum(count) OVER (PARTITION BY length ORDER BY task) - count"
+    shifts = runs.selectExpr("length", "task", f"{before} - first AS shift")
+    rows = rows.join(broadcast_if_few(shifts, figures["rows"]), ["length", "task"])
+    ranked = rows.withColumn("rank", F.col("number") + F.col("shift"))
 
     @F.arrow_udf(_PLACE)
     def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:

@@ -6,7 +6,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from kinscope.llm import packing
 from kinscope.llm.cutting_stock import plan_sequences, relaxations
 from kinscope.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, sentence, table, vocabulary
@@ -44,8 +43,7 @@ def test_a_broad_histogram_leaves_next_to_no_room_unused():
     assert sum(plan.values()) <= 1.001 * lengths.sum() / 1024
 
 
-def test_sequences_hold_every_token_once(spark, monkeypatch):
-    monkeypatch.setattr(packing, "LANE_PIECES", 500)
+def test_sequences_hold_every_token_once(spark):
     rows = [(n, sentence(n, n % 35)) for n in range(200)] + ODD_DOCUMENTS
     name = vocabulary("byte_bpe_50k.json")
     packed = pack_pieces(cut_pieces(documents(spark, rows), name, 2, 64), 64)
