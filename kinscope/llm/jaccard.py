@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from kinscope.llm.arrays import bounds_of, look_up, pack, unpack
 from kinscope.llm.blocks import Blocks, Tally
 from kinscope.llm.prefixes import signatures
-from kinscope.llm.tables import staged, tasks_for
+from kinscope.llm.tables import pinned, staged, tasks_for
 from kinscope.llm.words import shingle_sets
 from kinscope.operators.graph import component_labels
 from kinscope.operators.joins import broadcast_if_few, join_many_to_one, union_all
@@ -122,7 +122,7 @@ def _sign(blocks: Blocks, ratio: Fraction, shingle_words: int) -> tuple[DataFram
         return _describe_sets(rows, tokens, frequencies, bounds, ratio)
 
     messages = blocks.apply(lambda rows: tally.messages(rows, sets_of(rows)[0]), Tally.MESSAGES)
-    answers, _ = staged(tally.answers(messages).drop("leads"))
+    answers, _ = pinned(tally.answers(messages).drop("leads"))
     return staged(blocks.apply_with(answers, sign, _SETS))
 
 

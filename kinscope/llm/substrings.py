@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kinscope.llm.arrays import bounds_of, look_up, pack, unpack
 from kinscope.llm.blocks import Blocks, Tally
-from kinscope.llm.tables import staged
+from kinscope.llm.tables import pinned
 from kinscope.llm.words import Words
 from kinscope.operators.joins import union_all
 
@@ -117,7 +117,7 @@ def _double(
         level = _Level(length, Tally.sized_for(candidates, exact=length >= exact_from))
         messages = _extended(blocks, level, *below) if below else _all_windows(blocks, level)
         answers = level.tally.answers(messages).drop("totals")
-        answers, figures = staged(answers, survivors="sum(octet_length(leads))")
+        answers, figures = pinned(answers, survivors="sum(octet_length(leads))")
         yield (below := (level, answers))
         if not (candidates := figures["survivors"]):
             return

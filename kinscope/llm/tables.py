@@ -1,7 +1,7 @@
 """The corpus tables, and the intermediate tables that operators keep in the shared folder."""
 
 import pickle
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kinscope.operators.joins import broadcast_if_few
 from kinscope.sources.tables import table_path
-from kinscope.sources.workspace import work_folder
+from kinscope.sources.workspace import checkpointed, work_folder
 
 # Spark's own limit on the buckets of a table.
 MAX_TABLE_BUCKETS = 100_000
@@ -29,12 +29,27 @@ def staged(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]
 
     The figures are `rows` and the given SQL aggregates, which ride on the write; null becomes 0.
     """
-    spark = frame.sparkSession
-    folder, seen = work_folder(spark), Observation()
+    spark, folder = frame.sparkSession, work_folder(frame.sparkSession)
+
+    def write(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(folder, compression="zstd")
+        return spark.read.schema(frame.schema).parquet(folder)
+
+    return _observed(frame, measures, write)
+
+
+def pinned(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """The same as a checkpoint, which cannot be read by column but which Spark drops after use."""
+    return _observed(frame, measures, checkpointed)
+
+
+def _observed(
+    frame: DataFrame, measures: Mapping[str, str], store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, dict[str, Any]]:
+    seen = Observation()
     figures = (F.expr(sql).alias(name) for name, sql in {"rows": "count(*)", **measures}.items())
-    frame.observe(seen, *figures).write.parquet(folder, compression="zstd")
-    table = spark.read.schema(frame.schema).parquet(folder)
-    return table, {name: value or 0 for name, value in seen.get.items()}
+    stored = store(frame.observe(seen, *figures))
+    return stored, {name: value or 0 for name, value in seen.get.items()}
 
 
 def bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
