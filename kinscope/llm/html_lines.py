@@ -44,6 +44,8 @@ _FURNITURE_WORDS = frozenset(
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A class such as "has-sidebar" or "tag-social" says something about an element without naming it.
 _QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
+# No character has such a number, and Python refuses to convert one of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -151,7 +153,7 @@ class _LineParser(HTMLParser):
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's visible lines, and the elements that hold any, in the order in which they open."""
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     parser.close()
     parser.end_line()
     while parser.open:

@@ -49,6 +49,7 @@ def test_only_the_article_is_kept(layout):
 def test_blocks_are_decoded_and_evenly_spaced():
     html = "<article><p> Fish\n &amp;\t<b>chi</b>ps &#233;&lt;i&gt; <a href=x>here</a><br>next"
     assert main_text(html) == "Fish & chips é<i> here\nnext"
+    assert main_text(f"<p>a&#{'9' * 5000};&#xD800;b") == "a\ufffd\ufffdb"
 
 
 def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
