@@ -107,7 +107,7 @@ class Tally:
     exact: bool
 
     MESSAGES = "bucket bigint, block bigint, keys binary, counts binary, owners binary"
-    ANSWERS = "bucket bigint, block bigint, keys binary, totals binary, leads binary"
+    ANSWERS = "bucket bigint, block bigint, keys binary, totals binary, leads binary, found bigint"
 
     @classmethod
     def sized_for(cls, fingerprints: int, exact: bool = False) -> "Tally":
@@ -144,14 +144,15 @@ class Tally:
         )
 
     def answers(self, messages: DataFrame) -> DataFrame:
-        """For each message, its keys that occur more than once in the corpus."""
+        """For each message, its keys that the corpus repeats, and how often its block has them."""
         buckets = messages.repartition(2**self.bucket_bits, "bucket").groupBy("bucket")
         return buckets.applyInArrow(lambda bucket: self._answer(bucket), self.ANSWERS)
 
     def _answer(self, messages: pa.Table) -> pa.Table:
         keys, bounds = unpack(messages["keys"], self._wire_type)
         _, codes = factorize(keys)
-        totals = np.bincount(codes, unpack(messages["counts"], np.uint32)[0])[codes]
+        counts, _ = unpack(messages["counts"], np.uint32)
+        totals = np.bincount(codes, counts)[codes]
         repeated = np.flatnonzero(totals > 1)
         codes, bounds = codes[repeated], repeated.searchsorted(bounds)
         leads = np.zeros(len(repeated), bool)
@@ -166,6 +167,7 @@ class Tally:
             "keys": pack(keys[repeated], bounds),
             "totals": pack(totals[repeated].astype(np.float32), bounds),
             "leads": pack(leads, bounds),
+            "found": np.diff(bounds_of(counts[repeated])[bounds]),
         }
         return pa.table(answers).filter(np.diff(bounds) > 0)
 

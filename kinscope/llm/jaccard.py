@@ -3,7 +3,7 @@
 1. Count in how many documents each shingle stands.
 2. Give each document its token-combination signatures (see `prefixes`). One with too many shingles
    of its own has none, and of equal sets only one goes on.
-3. The sets that share a signature form a bucket. In each round, a few pivots per bucket are
+3. The sets that share a signature form a bucket. In each pass, a few pivots per bucket are
    verified against the members that are not yet in their component, and then leave the bucket. A
    bucket is done when what remains of it lies in one component.
 
@@ -33,7 +33,7 @@ from kinscope.operators.joins import broadcast_if_few, join_many_to_one, union_a
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# Pivots per bucket in every round but the first, which takes one.
+# Pivots per bucket in every pass but the first, which takes one.
 PIVOTS = 256
 # The members of a bucket are verified in tiles of about this many shingles.
 TILE_SHINGLES = 250_000

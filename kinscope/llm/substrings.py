@@ -117,7 +117,7 @@ def _double(
         level = _Level(length, Tally.sized_for(candidates, exact=length >= exact_from))
         messages = _extended(blocks, level, *below) if below else _all_windows(blocks, level)
         answers = level.tally.answers(messages).drop("totals")
-        answers, figures = pinned(answers, survivors="sum(octet_length(leads))")
+        answers, figures = pinned(answers, survivors="sum(found)")
         yield (below := (level, answers))
         if not (candidates := figures["survivors"]):
             return

@@ -1,7 +1,9 @@
 import random
+from unittest.mock import Mock
 
 import pytest
 
+from kinscope.llm.blocks import Tally
 from kinscope.llm.substrings import drop_repeats, longest_repeats, remove_repeats
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, sentence, words_of
 
@@ -55,6 +57,14 @@ def test_dropping_keeps_layout_and_other_columns(spark):
     assert bag(cleaned.collect()) == bag(documents(spark, expected).collect())
 
 
+def test_buckets_stay_small_when_few_words_make_many_windows(spark, monkeypatch):
+    sizing = Mock(wraps=Tally.sized_for)
+    monkeypatch.setattr(Tally, "sized_for", sizing)
+    remove_repeats(documents(spark, [(1, " ".join(random.Random(0).choices("ab", k=30_000)))]))
+    # There are only 1,024 different halves, but nearly every window is a new candidate.
+    assert sizing.call_args.args[0] > 29_000
+
+
 def test_doubling_goes_on_until_no_window_is_repeated(spark):
     rows = [(1, sentence(1, 45)), (2, sentence(1, 41)), (3, sentence(1, 12)), (4, "a b"), (5, None)]
     found = longest_repeats(documents(spark, rows))
