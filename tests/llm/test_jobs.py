@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kinscope.llm import jobs, jobs_sql
-from tests.llm.corpus import ODD_DOCUMENTS, bag, sentence, table, vocabulary
+from tests.llm.corpus import ODD_DOCUMENTS, bag, pages, sentence, table, vocabulary
 
 
 def query(data_dir, sql):

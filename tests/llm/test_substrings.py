@@ -1,9 +1,8 @@
 import random
-from unittest.mock import Mock
 
 import pytest
 
-from kinscope.llm.blocks import Tally
+from kinscope.llm import blocks, substrings
 from kinscope.llm.substrings import drop_repeats, longest_repeats, remove_repeats
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, sentence, words_of
 
@@ -58,11 +57,11 @@ def test_dropping_keeps_layout_and_other_columns(spark):
 
 
 def test_buckets_stay_small_when_few_words_make_many_windows(spark, monkeypatch):
-    sizing = Mock(wraps=Tally.sized_for)
-    monkeypatch.setattr(Tally, "sized_for", sizing)
-    remove_repeats(documents(spark, [(1, " ".join(random.Random(0).choices("ab", k=30_000)))]))
+    monkeypatch.setattr(blocks, "BUCKET_KEYS", 4_000)
+    docs = documents(spark, [(1, " ".join(random.Random(0).choices("ab", k=30_000)))])
+    *_, (last, _) = substrings._double(blocks.Blocks.of(docs), [10, 20], exact_from=20)
     # There are only 1,024 different halves, but nearly every window is a new candidate.
-    assert sizing.call_args.args[0] > 29_000
+    assert 2**last.tally.bucket_bits * 4_000 >= 30_000
 
 
 def test_doubling_goes_on_until_no_window_is_repeated(spark):
