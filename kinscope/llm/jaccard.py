@@ -35,8 +35,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # Pivots per bucket in every pass but the first, which takes one.
 PIVOTS = 256
-# The members of a bucket are verified in tiles of about this many shingles.
-TILE_SHINGLES = 250_000
+# The members of a bucket are verified in tiles of about this many.
+TILE_MEMBERS = 64
 _BYTES_PER_SHINGLE = 5
 
 _SETS = """block bigint, node bigint, doc_id bigint, size bigint, digest binary, shared binary,
@@ -199,7 +199,7 @@ def _open_buckets(entries: DataFrame, ratio: Fraction) -> DataFrame:
     buckets = entries.groupBy("signature").agg(
         F.count("*").alias("members"),
         F.min("size").alias("smallest"),
-        F.expr(f"sum(size) DIV {TILE_SHINGLES} + 1 AS tiles"),
+        F.expr(f"count(*) DIV {TILE_MEMBERS} + 1 AS tiles"),
         F.expr("max_by(component, weight) FILTER (WHERE weight > 1) AS heaviest"),
         F.expr("min(component) <> max(component) AS is_mixed"),
         F.expr(f"{_can_link('max(reach)', '2 * min(size)', ratio)} AS is_within_reach"),

@@ -37,7 +37,7 @@ def variant(words, draw, edits):
 def test_groups_equal_brute_force(spark, tiny_blocks, monkeypatch):
     monkeypatch.setattr(prefixes, "CLASS_LIMITS", (3, 20))
     monkeypatch.setattr(jaccard, "PIVOTS", 12)
-    monkeypatch.setattr(jaccard, "TILE_SHINGLES", 500)
+    monkeypatch.setattr(jaccard, "TILE_MEMBERS", 7)
     draw, chain = random.Random(2), prose(50, 400)
     texts = [variant(prose(n % 3, 40 + n % 3 * 30), draw, draw.randint(0, 3)) for n in range(120)]
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 300, 10)]
