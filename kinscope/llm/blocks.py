@@ -4,10 +4,16 @@ The documents are written once, in blocks of bounded size, to a table bucketed b
 sends its distinct fingerprints, packed into one row per bucket, to the buckets that own them. A
 bucket answers only with those that occur more than once, and the answers are grouped with the
 block again. However common a fingerprint is, its bucket hears of it once per block.
+
+A large corpus has more buckets than a block has fingerprints, so that each would travel alone, and
+the bucket of a common one would hear from millions of blocks. Messages then go through relays,
+each of which merges those of some blocks for a range of buckets, and hands the answers back. So no
+block, relay or bucket deals with more than a few thousand others. The counts are the same.
 """
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +22,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinscope.llm.arrays import bounds_of, byte_lengths, factorize, pack, run_starts, unpack
-from kinscope.llm.tables import ROW_BYTES, bucketed, column, corpus_size, tasks_for
+from kinscope.llm.arrays import (
+    bounds_of,
+    byte_lengths,
+    factorize,
+    look_up,
+    pack,
+    run_starts,
+    unpack,
+)
+from kinscope.llm.tables import (
+    MAX_TABLE_BUCKETS,
+    ROW_BYTES,
+    bucketed,
+    column,
+    corpus_size,
+    pinned,
+    tasks_for,
+)
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 8
 BUCKET_KEYS = 2 << 20
+# A sender writes to at most 2 ** FAN_OUT_BITS addresses. One leg serves 40 GB of text, two 170 TB.
+FAN_OUT_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -96,14 +120,17 @@ def _number_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class Tally:
-    """One count of fingerprints over all blocks, in 2 ** `bucket_bits` buckets.
+    """One count of fingerprints over all blocks.
+
+    `hops` are the numbers of leading bits that address a message on each leg of its way. The last
+    leg ends in the buckets, and the others end in relays.
 
-    An exact tally also finds the block in which each fingerprint comes first. An inexact one sends
+    An exact tally also finds the block in which each fingerprint comes first. An inexact one keeps
     only 32 bits beyond those that choose the bucket. It overcounts about one fingerprint in two
     thousand and undercounts none, which is all that a filter needs.
     """
 
-    bucket_bits: int
+    hops: tuple[int, ...]
     exact: bool
 
     MESSAGES = "bucket bigint, block bigint, keys binary, counts binary, owners binary"
@@ -111,16 +138,27 @@ class Tally:
 
     @classmethod
     def sized_for(cls, fingerprints: int, exact: bool = False) -> "Tally":
-        """A tally whose buckets each get at most BUCKET_KEYS of so many fingerprints."""
-        return cls(max(1, (fingerprints // BUCKET_KEYS).bit_length()), exact)
+        """A tally whose relays and buckets each get about BUCKET_KEYS of so many fingerprints."""
+        bits = max(1, (fingerprints // BUCKET_KEYS).bit_length())
+        legs = ceil(bits / FAN_OUT_BITS)
+        return cls(tuple(ceil(bits * leg / legs) for leg in range(1, legs + 1)), exact)
+
+    @property
+    def bucket_bits(self) -> int:
+        """The number of leading bits that choose a bucket."""
+        return self.hops[-1]
+
+    @property
+    def _key_bits(self) -> int:
+        return 64 if self.exact else 32 + self.bucket_bits
 
     @property
     def _wire_type(self) -> type:
-        return np.uint64 if self.exact else np.uint32
+        return np.uint32 if self._key_bits - self.hops[0] <= 32 else np.uint64
 
     def keys(self, fingerprints: np.ndarray) -> np.ndarray:
         """What this tally keeps of each fingerprint."""
-        return fingerprints if self.exact else fingerprints >> (32 - self.bucket_bits)
+        return fingerprints if self.exact else fingerprints >> (64 - self._key_bits)
 
     def messages(
         self, block: pa.Table, fingerprints: np.ndarray, owners: np.ndarray | None = None
@@ -128,53 +166,111 @@ class Tally:
         """A block's counts by bucket. An exact tally takes each one's document id, ascending."""
         if self.exact:
             keys, firsts, counts = np.unique(fingerprints, return_index=True, return_counts=True)
+            owners = owners[firsts]
         else:
             keys, counts = np.unique(self.keys(fingerprints), return_counts=True)
-        buckets = keys >> (64 - self.bucket_bits if self.exact else 32)
-        starts = np.flatnonzero(run_starts(buckets))
-        bounds, no_owners = np.append(starts, len(keys)), pa.nulls(len(starts), pa.binary())
-        return pa.table(
-            {
-                "bucket": buckets[starts].astype(np.int64),
-                "block": pa.repeat(block["block"][0], len(starts)),
-                "keys": pack(keys.astype(self._wire_type), bounds),
-                "counts": pack(counts.astype(np.uint32), bounds),
-                "owners": pack(owners[firsts], bounds) if self.exact else no_owners,
-            }
-        )
+        return self._addressed(block["block"][0], self.hops[0], keys, counts, owners=owners)
 
-    def answers(self, messages: DataFrame) -> DataFrame:
+    def answers(self, messages: DataFrame, leg: int = 0) -> DataFrame:
         """For each message, its keys that the corpus repeats, and how often its block has them."""
-        buckets = messages.repartition(2**self.bucket_bits, "bucket").groupBy("bucket")
-        return buckets.applyInArrow(lambda bucket: self._answer(bucket), self.ANSWERS)
+        tasks = min(2**self.bucket_bits, MAX_TABLE_BUCKETS)
+        relays_per_address = 2 ** (self.bucket_bits - self.hops[leg])
+        if relays_per_address == 1:
+            buckets = messages.repartition(tasks, "bucket").groupBy("bucket")
+            return buckets.applyInArrow(lambda bucket: self._answer(bucket), self.ANSWERS)
+
+        turn = F.pmod(F.xxhash64("block"), F.lit(relays_per_address))
+        routed = messages.withColumn("relay", F.col("bucket") * relays_per_address + turn)
+        relays = bucketed(routed.repartition(tasks, "relay"), "relay", tasks).groupBy("relay")
+        merged = relays.applyInArrow(
+            lambda held: self._merge(held, self.hops[leg + 1]), f"{self.MESSAGES}, origins binary"
+        )
+        replies, _ = pinned(self.answers(merged, leg + 1))
+        answered = relays.cogroup(replies.groupBy("block"))
+        return answered.applyInArrow(lambda held, reply: self._answer(held, reply), self.ANSWERS)
+
+    def repeated_keys(self, answers: pa.Table) -> np.ndarray:
+        """The keys in a block's answers, in the order of their `totals` and `leads`."""
+        keys, bounds = unpack(answers["keys"], self._wire_type)
+        if self._wire_type is np.uint64:
+            return keys
+        buckets = answers["bucket"].to_numpy().astype(np.uint64)
+        return np.repeat(buckets << 32, np.diff(bounds)) | keys
+
+    def _addressed(
+        self,
+        sender: pa.Scalar,
+        bits: int,
+        keys: np.ndarray,
+        counts: np.ndarray,
+        **details: np.ndarray | None,
+    ) -> pa.Table:
+        """Ascending keys as one message per value of their leading `bits`."""
+        buckets = keys >> (self._key_bits - bits)
+        starts = np.flatnonzero(run_starts(buckets))
+        bounds, absent = np.append(starts, len(keys)), pa.nulls(len(starts), pa.binary())
+        columns = {
+            "bucket": buckets[starts].astype(np.int64),
+            "block": pa.repeat(sender, len(starts)),
+            "keys": pack(keys.astype(self._wire_type), bounds),
+            "counts": pack(counts.astype(np.uint32), bounds),
+        }
+        for name, values in details.items():
+            columns[name] = absent if values is None else pack(values, bounds)
+        return pa.table(columns)
 
-    def _answer(self, messages: pa.Table) -> pa.Table:
+    def _merge(self, messages: pa.Table, bits: int) -> pa.Table:
+        """A relay's messages added up, and sent on as if the relay were a block."""
         keys, bounds = unpack(messages["keys"], self._wire_type)
-        _, codes = factorize(keys)
+        distinct, codes = np.unique(keys, return_inverse=True)
+        counts = np.bincount(codes, unpack(messages["counts"], np.uint32)[0])
+        counts = np.minimum(counts, np.iinfo(np.uint32).max)
+        owners = origins = None
+        if self.exact:
+            owners, origins = _first_places(messages, bounds)
+            firsts = _earliest(codes, owners, origins)
+            owners, origins = owners[firsts], origins[firsts]
+        sender = messages["relay"][0]
+        return self._addressed(sender, bits, distinct, counts, owners=owners, origins=origins)
+
+    def _answer(self, messages: pa.Table, replies: pa.Table | None = None) -> pa.Table:
+        """A bucket answers from its own count, and a relay from the `replies` that it got."""
+        keys, bounds = unpack(messages["keys"], self._wire_type)
+        distinct, codes = factorize(keys)
         counts, _ = unpack(messages["counts"], np.uint32)
-        totals = np.bincount(codes, counts)[codes]
-        repeated = np.flatnonzero(totals > 1)
-        codes, bounds = codes[repeated], repeated.searchsorted(bounds)
-        leads = np.zeros(len(repeated), bool)
+        if replies is None:
+            totals, may_lead = np.bincount(codes, counts), np.ones(len(distinct), bool)
+        else:
+            known = self.repeated_keys(replies)
+            totals = look_up(distinct, known, unpack(replies["totals"], np.float32)[0], 1)
+            may_lead = look_up(distinct, known, unpack(replies["leads"], bool)[0], 0)
+        repeated = np.flatnonzero((totals > 1)[codes])
+        codes, leads = codes[repeated], np.zeros(len(repeated), bool)
         if self.exact:
-            owners = unpack(messages["owners"], np.int64)[0][repeated]
-            blocks = np.repeat(messages["block"].to_numpy(), np.diff(bounds))
-            order = np.lexsort((blocks, owners, codes))
-            leads[order] = run_starts(codes[order])
+            owners, origins = _first_places(messages, bounds)
+            firsts = _earliest(codes, owners[repeated], origins[repeated])
+            leads[firsts] = may_lead[codes[firsts]]
+        bounds = repeated.searchsorted(bounds)
         answers = {
             "bucket": messages["bucket"],
             "block": messages["block"],
             "keys": pack(keys[repeated], bounds),
-            "totals": pack(totals[repeated].astype(np.float32), bounds),
+            "totals": pack(totals[codes].astype(np.float32), bounds),
             "leads": pack(leads, bounds),
             "found": np.diff(bounds_of(counts[repeated])[bounds]),
         }
         return pa.table(answers).filter(np.diff(bounds) > 0)
 
-    def repeated_keys(self, answers: pa.Table) -> np.ndarray:
-        """The keys in a block's answers, in the order of their `totals` and `leads`."""
-        keys, bounds = unpack(answers["keys"], self._wire_type)
-        if self.exact:
-            return keys
-        buckets = answers["bucket"].to_numpy().astype(np.uint64)
-        return np.repeat(buckets << 32, np.diff(bounds)) | keys
+
+def _first_places(messages: pa.Table, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key of exact messages, the document and the block where its sender first saw it."""
+    owners, _ = unpack(messages["owners"], np.int64)
+    if "origins" in messages.column_names:
+        return owners, unpack(messages["origins"], np.int64)[0]
+    return owners, np.repeat(messages["block"].to_numpy(), np.diff(bounds))
+
+
+def _earliest(codes: np.ndarray, owners: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    """Where each code, in ascending order, stands with its smallest document and then block."""
+    order = np.lexsort((origins, owners, codes))
+    return order[run_starts(codes[order])]

@@ -3,9 +3,10 @@ import pytest
 from kinscope.llm import blocks
 
 
-@pytest.fixture
-def tiny_blocks(monkeypatch):
-    """Spread even a small corpus over many blocks and several buckets."""
+@pytest.fixture(params=[blocks.FAN_OUT_BITS, 1], ids=["direct", "relayed"])
+def tiny_blocks(request, monkeypatch):
+    """Spread even a small corpus over many blocks and several buckets, without and with relays."""
+    monkeypatch.setattr(blocks, "FAN_OUT_BITS", request.param)
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 4_000)
     monkeypatch.setattr(blocks, "BLOCKS_PER_TASK", 4_000)
     monkeypatch.setattr(blocks, "BUCKET_KEYS", 40_000)
