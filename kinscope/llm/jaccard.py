@@ -8,13 +8,15 @@
    bucket is done when what remains of it lies in one component.
 
 So every pair that could join two components is verified, but a group of n near copies costs about
-n comparisons rather than all its pairs. Shingles are compared by 64-bit fingerprints.
+n comparisons rather than all its pairs. Where the pairs themselves are wanted, `similarity_join`
+verifies all that the signatures leave. Shingles are compared by 64-bit fingerprints.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,31 @@ _BYTES_PER_SHINGLE = 5
 
 _SETS = """block bigint, node bigint, doc_id bigint, size bigint, digest binary, shared binary,
            signatures array<struct<signature: bigint, reach: bigint>>"""
+_LINK = ["a", "b", "overlap", "either"]
+
+
+class SimilarityJoin(NamedTuple):
+    """All links of a corpus, with the documents that have equal sets folded into classes."""
+
+    # (class_a, class_b, overlap, similarity), once for each two classes that are linked.
+    pairs: DataFrame
+    # (doc_id, n_shingles, class_id, n_links) for each input row.
+    members: DataFrame
+
+
+class _Index(NamedTuple):
+    """The signed documents, their classes of equal sets, and each class's signatures."""
+
+    ratio: Fraction
+    sets: DataFrame
+    row_count: int
+    classes: DataFrame
+    class_count: int
+    entries: DataFrame
+
+    def attach(self, rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+        """Join documents to what is known per class or per component, however large these are."""
+        return join_many_to_one(rows, facts, key, "inner", self.row_count, self.class_count)
 
 
 def near_duplicate_groups(
@@ -76,35 +103,74 @@ def drop_near_duplicates(
     return blocks.as_input(blocks.apply_with(dropped, keep, "text string", carry=True))
 
 
+def similarity_join(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> SimilarityJoin:
+    """Every link of `near_duplicate_groups`, with its exact overlap and similarity.
+
+    A class is named by its smallest id, which is null only if all its ids are, and `class_a` is the
+    smaller of a pair, null first. `n_links` counts the other rows that are linked to a row, its
+    copies and repeats included. A null or wordless text is a class of its own without links.
+
+    Exact copies cost nothing, but n different texts that are all alike have n (n - 1) / 2 pairs.
+    These are verified in tiles of bounded size. Prefer the groups where they are enough.
+    """
+    index = _index(Blocks.of(docs), threshold, shingle_words)
+    links = _verify(_all_candidates(index.entries, index.ratio), index.sets, index.ratio)
+    links, figures = staged(links)
+    signed, alone = index.sets.where("digest IS NOT NULL"), index.sets.where("digest IS NULL")
+    named = signed.groupBy("digest").agg(F.expr("struct(min(doc_id) id, count(*) copies) class"))
+    classes, _ = staged(index.classes.join(named, "digest"))
+    for end in ("a", "b"):
+        facts = classes.selectExpr(f"stand_in AS {end}", f"class AS of_{end}")
+        links = join_many_to_one(links, facts, end, "inner", figures["rows"], index.class_count)
+    pairs = links.withColumn("ids", F.sort_array(F.array("of_a.id", "of_b.id"))).selectExpr(
+        "ids[0] AS class_a", "ids[1] AS class_b", "overlap", "overlap / either AS similarity"
+    )
+
+    ends = links.selectExpr("stack(2, a, of_b.copies, b, of_a.copies) AS (stand_in, copies)")
+    reached = ends.groupBy("stand_in").agg(F.sum("copies").alias("others"))
+    classes = classes.join(reached, "stand_in", "left").selectExpr(
+        "digest", "class.id AS class_id", "class.copies - 1 + coalesce(others, 0) AS n_links"
+    )
+    alone = alone.selectExpr("doc_id", "size", "doc_id AS class_id", "0L AS n_links")
+    members = index.attach(signed, classes, "digest").select(alone.columns).union(alone)
+    return SimilarityJoin(pairs, members.withColumnRenamed("size", "n_shingles"))
+
+
 def _groups(blocks: Blocks, threshold: float, shingle_words: int) -> DataFrame:
     """Each row's block, node, doc_id and size, and its component's id, size and leading node."""
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold lies in (0, 1], and a shingle has at least one word")
-    ratio = Fraction(threshold).limit_denominator(10_000)
-    sets, figures = _sign(blocks, ratio, shingle_words)
-    rows, row_count = sets.select("block", "node", "doc_id", "size", "digest"), figures["rows"]
+    index = _index(blocks, threshold, shingle_words)
+    rows = index.sets.select("block", "node", "doc_id", "size", "digest")
     signed, alone = rows.where("digest IS NOT NULL"), rows.where("digest IS NULL")
+    labels = _connect(index.entries, index.sets, index.ratio)
+    labels = labels.selectExpr("node AS stand_in", "component")
 
-    classes, figures = staged(signed.groupBy("digest").agg(F.min("node").alias("stand_in")))
-    class_count = figures["rows"]
-    stand_ins = broadcast_if_few(classes.selectExpr("stand_in AS node"), class_count)
-    entries = sets.join(stand_ins, "node", "left_semi").selectExpr(
-        "node", "size", "inline(signatures)"
-    )
-    labels = _connect(entries, sets, ratio).selectExpr("node AS stand_in", "component")
-
-    classes = classes.join(labels, "stand_in", "left").selectExpr(
+    classes = index.classes.join(labels, "stand_in", "left").selectExpr(
         "digest", "coalesce(component, stand_in) AS component"
     )
-    signed, _ = staged(join_many_to_one(signed, classes, "digest", "inner", row_count, class_count))
+    signed, _ = staged(index.attach(signed, classes, "digest"))
     components = signed.groupBy("component").agg(
         F.min("doc_id").alias("component_id"),
         F.count("*").alias("component_size"),
         F.expr("min(struct(doc_id IS NULL, doc_id, node)).node AS leader"),
     )
-    signed = join_many_to_one(signed, components, "component", "inner", row_count, class_count)
     alone = alone.selectExpr("*", "doc_id component_id", "1L component_size", "node leader")
-    return union_all([signed, alone])
+    return union_all([index.attach(signed, components, "component"), alone])
+
+
+def _index(blocks: Blocks, threshold: float, shingle_words: int) -> _Index:
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("the threshold lies in (0, 1], and a shingle has at least one word")
+    ratio = Fraction(threshold).limit_denominator(10_000)
+    sets, signed = _sign(blocks, ratio, shingle_words)
+    copies = sets.where("digest IS NOT NULL").groupBy("digest")
+    classes, distinct = staged(copies.agg(F.min("node").alias("stand_in")))
+    stand_ins = broadcast_if_few(classes.selectExpr("stand_in AS node"), distinct["rows"])
+    entries = sets.join(stand_ins, "node", "left_semi").selectExpr(
+        "node", "size", "inline(signatures)", "node AS component", "1L AS weight"
+    )
+    return _Index(ratio, sets, signed["rows"], classes, distinct["rows"], entries)
 
 
 def _sign(blocks: Blocks, ratio: Fraction, shingle_words: int) -> tuple[DataFrame, dict]:
@@ -162,7 +228,6 @@ def _describe_sets(
 
 def _connect(entries: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """(node, component, weight) for the nodes that have a link; weight counts a component."""
-    entries = entries.selectExpr("*", "node AS component", "1L AS weight")
     labels, links, pivot_count = entries.select("node", "component", "weight").limit(0), [], 1
     while True:
         buckets, open_ones = staged(_open_buckets(entries, ratio), largest="max(members)")
@@ -230,8 +295,34 @@ def _candidates(paired: DataFrame, ratio: Fraction) -> DataFrame:
     return pairs.groupBy("pivot", "node").agg(F.min("tile").alias("tile"))
 
 
+def _all_candidates(entries: DataFrame, ratio: Fraction) -> DataFrame:
+    """(tile, pivot, node) for each pair in reach of a link. A tile is two parts of a bucket."""
+    buckets, figures = staged(_open_buckets(entries, ratio), largest="max(members)")
+    bounds = figures["largest"], figures["rows"]
+    entries = join_many_to_one(entries, buckets, "signature", "inner", *bounds)
+    entries = entries.where(_can_link("reach", "size + smallest", ratio)).selectExpr(
+        "signature", "node", "size", "reach", "pmod(xxhash64(node), tiles) AS part"
+    )
+    entries, _ = staged(entries)
+    parts = entries.groupBy("signature", F.col("part").alias("other_part")).agg(
+        F.collect_list(F.struct("node", "size", "reach")).alias("others")
+    )
+    visits = entries.withColumn("other_part", F.expr("explode(sequence(0L, part))"))
+    in_reach = _can_link("least(reach, p.reach)", "size + p.size", ratio)
+    pairs = visits.join(parts, ["signature", "other_part"]).selectExpr(
+        "xxhash64(signature, part, other_part) AS tile",
+        f"explode(filter(others, p -> (other_part < part OR p.node < node) AND {in_reach}).node) a",
+        "node AS b",
+    )
+    ends = F.least("a", "b").alias("pivot"), F.greatest("a", "b").alias("node")
+    return pairs.groupBy(*ends).agg(F.min("tile").alias("tile"))
+
+
 def _verify(candidates: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The candidates (a, b) that are similar. A set travels once per tile, not once per pair."""
+    """The candidates (a, b) that are similar, with the shingles in both (`overlap`) and `either`.
+
+    A set travels once per tile, not once per pair.
+    """
     members = candidates.groupBy("tile", "node").agg(F.collect_list("pivot").alias("pivots"))
     members, figures = staged(members, pairs="sum(size(pivots))")
     pivots = members.selectExpr("tile", "explode(pivots) AS node").distinct()
@@ -253,23 +344,23 @@ def _verify(candidates: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFram
                 if pivots is None:
                     held[node] = size, tokens[start:end].copy()
                 for pivot in pivots or ():
-                    if _is_similar(size, tokens[start:end], *held[pivot], ratio):
-                        links.append((pivot, node))
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+                    pivot_size, pivot_tokens = held[pivot]
+                    overlap = _overlap(tokens[start:end], pivot_tokens)
+                    either = size + pivot_size - overlap
+                    if ratio.denominator * overlap >= ratio.numerator * either:
+                        links.append((pivot, node, overlap, either))
+            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, len(_LINK)).T), _LINK)
 
     pivots_first = tiles.sortWithinPartitions("tile", F.isnotnull("pivots"))
-    return pivots_first.mapInArrow(verify, "a bigint, b bigint")
+    return pivots_first.mapInArrow(verify, ", ".join(f"{name} bigint" for name in _LINK))
 
 
-def _is_similar(
-    size: int, tokens: np.ndarray, other_size: int, others: np.ndarray, ratio: Fraction
-) -> bool:
-    overlap = np.count_nonzero(others.take(others.searchsorted(tokens), mode="clip") == tokens)
-    return ratio.denominator * overlap >= ratio.numerator * (size + other_size - overlap)
+def _overlap(tokens: np.ndarray, others: np.ndarray) -> int:
+    return np.count_nonzero(others.take(others.searchsorted(tokens), mode="clip") == tokens)
 
 
 def _label(links: DataFrame) -> tuple[DataFrame, int]:
-    labels, figures = staged(component_labels(links).toDF("node", "component"))
+    labels, figures = staged(component_labels(links.select("a", "b")).toDF("node", "component"))
     weights = labels.groupBy("component").agg(F.count("*").alias("weight"))
     count = figures["rows"]
     return join_many_to_one(labels, weights, "component", "inner", count, count), count

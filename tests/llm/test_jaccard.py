@@ -3,19 +3,21 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kinscope.llm import jaccard, prefixes
-from kinscope.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from kinscope.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similarity_join
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, sentence, words_of
 
 
-def brute_force(rows):
-    def shingles(text):
-        words = [word.encode().lower() for word in words_of(text)]
-        return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+def shingles(text):
+    words = [word.encode().lower() for word in words_of(text)]
+    return frozenset(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
+
 
+def brute_force(rows):
     sets = [shingles(text) for _, text in rows]
     labels = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
@@ -34,7 +36,9 @@ def variant(words, draw, edits):
     return " ".join(words)
 
 
-def test_groups_equal_brute_force(spark, tiny_blocks, monkeypatch):
+@pytest.fixture
+def crowded_rows(monkeypatch):
+    """Families of variants, a chain and odd rows, with limits so low that their buckets are cut."""
     monkeypatch.setattr(prefixes, "CLASS_LIMITS", (3, 20))
     monkeypatch.setattr(jaccard, "PIVOTS", 12)
     monkeypatch.setattr(jaccard, "TILE_MEMBERS", 7)
@@ -44,8 +48,33 @@ def test_groups_equal_brute_force(spark, tiny_blocks, monkeypatch):
     # Exactly at the threshold, and just under it.
     texts += [sentence(60, 14), sentence(60, 12), sentence(61, 104), sentence(61, 83)]
     texts += ["Two words", "two  WORDS", "two", "words two", "É", "é"]
-    rows = [*zip(draw.sample(range(1000), len(texts)), texts), *ODD_DOCUMENTS]
-    assert bag(near_duplicate_groups(documents(spark, rows)).collect()) == bag(brute_force(rows))
+    return [*zip(draw.sample(range(1000), len(texts)), texts), *ODD_DOCUMENTS]
+
+
+def test_groups_equal_brute_force(spark, tiny_blocks, crowded_rows):
+    found = near_duplicate_groups(documents(spark, crowded_rows)).collect()
+    assert bag(found) == bag(brute_force(crowded_rows))
+
+
+def test_the_join_loses_no_link(spark, crowded_rows):
+    crowded_rows += [(2000 + n, f"{sentence(70, 60)} number{n % 30}") for n in range(40)]
+    classes, members, pairs = {}, [], []
+    for doc_id, text in crowded_rows:
+        classes.setdefault(shingles(text), []).append(doc_id)
+    members += [(doc_id, 0, doc_id, 0) for doc_id in classes.pop(frozenset())]
+    names = {own: min(set(ids) - {None}, default=None) for own, ids in classes.items()}
+    links = {own: len(ids) - 1 for own, ids in classes.items()}
+    for a, b in combinations(classes, 2):
+        overlap = len(a & b)
+        if 100 * overlap >= 80 * (either := len(a) + len(b) - overlap):
+            pairs.append((*sorted((names[a], names[b])), overlap, overlap / either))
+            links[a], links[b] = links[a] + len(classes[b]), links[b] + len(classes[a])
+    members += [(n, len(own), names[own], links[own]) for own, ids in classes.items() for n in ids]
+
+    joined = similarity_join(documents(spark, crowded_rows))
+    assert len(pairs) > 200
+    assert bag(joined.pairs.collect()) == bag(pairs)
+    assert bag(joined.members.collect()) == bag(members)
 
 
 def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch):
@@ -67,6 +96,7 @@ def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert [part.collect() for part in similarity_join(documents(spark, []))] == [[], []]
 
 
 @settings(max_examples=400, deadline=None)
