@@ -54,6 +54,7 @@ def main_text(html: str) -> str:
     chars, link_chars, tags = np.array([(len(n.text), n.link_chars, n.tags) for n in lines]).T
     is_heading = np.array([line.kind.tag in HEADINGS for line in lines])
     is_furniture = _furniture(elements, chars - link_chars, is_heading)
+    is_furniture |= _other_articles(elements, ~is_furniture & (chars > link_chars), is_heading)
     prose = np.where(is_furniture, 0, chars - link_chars)
     in_article = _covered([e for e in elements if e.tag in _ARTICLES], len(lines))
     prose = prose * in_article if prose[in_article].any() else prose
@@ -64,8 +65,10 @@ def main_text(html: str) -> str:
     levels = np.where(prose > 0, np.log1p(ratios), 0)
     content = np.where(levels >= cluster_threshold(levels), prose, 0)
     start, end = _region(lines, elements, content, prose > 0)
-    boxes = [e for e in elements if start < e.start and e.end <= end and e.tag == "div"]
+    parts = [e for e in elements if start < e.start and e.end <= end and e.tag in CONTAINERS]
+    boxes = [part for part in parts if part.tag == "div"]
     is_dropped = is_furniture | _link_lists(boxes, chars, link_chars * ~is_heading)
+    is_dropped |= _emptied(parts, is_heading, ~is_dropped, start)
     return "\n".join(lines[at].text for at in range(start, end) if not is_dropped[at])
 
 
@@ -109,6 +112,25 @@ def _furniture(
     return is_marked | (_covered(headers, count) & ~is_heading)
 
 
+def _other_articles(
+    elements: Sequence[Element], is_prose: np.ndarray, is_heading: np.ndarray
+) -> np.ndarray:
+    """Which lines lie in `article` elements beside or within the one that has the headline.
+
+    That is how HTML marks reader comments and teasers. Nothing is marked unless just one article
+    has both an `h1` and text of its own.
+    """
+    articles = [element for element in elements if element.tag == "article"]
+    if len(articles) < 2:
+        return np.zeros_like(is_prose)
+    owners = np.zeros(len(is_prose), int)
+    for number, article in enumerate(articles, 1):
+        owners[article.start : article.end] = number
+    titled = {owners[e.start] for e in elements if e.tag == "h1" and is_prose[e.start]}
+    stories = titled.intersection(owners[is_prose & ~is_heading]) - {0}
+    return ~np.isin(owners, [0, *stories]) & (len(stories) == 1)
+
+
 def _region(
     lines: Sequence[Line], elements: Sequence[Element], content: np.ndarray, is_prose: np.ndarray
 ) -> tuple[int, int]:
@@ -127,7 +149,9 @@ def _region(
     core = regions[amounts.argmax()]
     around = [region for region in regions if region.start <= core.start and core.end <= region.end]
     if articles := [region for region in around if region.tag == "article"]:
-        return articles[-1].start, articles[-1].end
+        titled = [each for each in articles if any(each.start <= at < each.end for at in titles)]
+        article = (titled or articles)[-1]
+        return article.start, article.end
 
     # Boxes at either end of the region are not the article, unless its paragraphs are like them.
     own = np.flatnonzero(is_prose & (owners == amounts.argmax()))
@@ -155,6 +179,22 @@ def _link_lists(boxes: Sequence[Element], chars: np.ndarray, link_chars: np.ndar
     return (is_link[1:-1] & (is_link[:-2] | is_link[2:])) | _covered(linked, len(chars))
 
 
+def _emptied(
+    parts: Sequence[Element], is_heading: np.ndarray, is_kept: np.ndarray, start: int
+) -> np.ndarray:
+    """Which lines lie in a part that has lost all but its headings, as a list of related links has.
+
+    Before the first text of the article that begins at `start`, such a heading is its title.
+    """
+    had, has = bounds_of(~is_heading), bounds_of(is_kept & ~is_heading)
+    emptied = [
+        part
+        for part in parts
+        if had[part.end] > had[part.start] and has[part.end] == has[part.start] > has[start]
+    ]
+    return _covered(emptied, len(is_kept))
+
+
 def _covered(elements: Sequence[Element], line_count: int) -> np.ndarray:
     changes = np.zeros(line_count + 1, int)
     for element in elements:

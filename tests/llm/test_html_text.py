@@ -37,6 +37,14 @@ LAYOUTS = {
     "wrapped in a form": f"<form><div>{MENU}</div><div>{ARTICLE}</div><button>Send</button></form>",
     "hidden parts": f"""<div>{ARTICLE}<p hidden>no<p style="display: none">no</p>
         <noscript><p>no</p></noscript><!-- <p>no</p> -->{MENU}</div>""",
+    "comments as articles": f"""<article>{ARTICLE}</article>
+        <article><h4>A reader</h4>{LONG_REMARK * 9}</article>""",
+    "nested comments": f"""<article>{ARTICLE}<section><h2>What readers say</h2>
+        <article>{REMARK}</article><article>{LONG_REMARK * 9}</article></section></article>""",
+    "nested body": f"<article><h1>The title</h1><article>{BODY}</article></article>{REMARK}",
+    "headed links": f"<article>{ARTICLE}<section><h3>Read on</h3>{MENU}</section></article>",
+    "title in a box": f"""<article><nav>{MENU}</nav><div><h1>The title</h1>
+        <p class="share">Tell a friend</p></div>{BODY}</article>""",
     "cut off": f"<nav>{MENU}</nav><div><div>{ARTICLE.replace('</p>', '')}",
 }
 
