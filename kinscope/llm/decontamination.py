@@ -6,6 +6,9 @@ so no one signature length suits all documents. They are partitioned by size (Zh
 the shortest item needs. Items are signed once per partition. A pair whose signatures agree in
 enough bins is then verified on its whole shingle sets.
 
+Nearly all of a corpus's bins agree with no item. A bitmap of bounded size rules them out as the
+documents are signed, so they are not shuffled even if the benchmark is too large to broadcast.
+
 Case and ASCII punctuation are ignored. Shingles are compared by 64-bit fingerprints.
 """
 
@@ -17,11 +20,12 @@ from math import ceil, expm1, log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinscope.llm.arrays import ArrowColumn, pack, run_starts, text_slices, unpack
-from kinscope.llm.tables import row_key, staged, without_rows
+from kinscope.llm.tables import row_key, share, staged, without_rows
 from kinscope.llm.words import shingle_sets
 from kinscope.operators.joins import broadcast_if_few
 
@@ -31,6 +35,12 @@ THRESHOLD = 0.5
 MISS_RATE = 1e-4
 # The texts of the items are broadcast if they have at most this many bytes.
 BROADCAST_ITEM_BYTES = 32 << 20
+# The bitmap has this many bits per shingle of the items, up to 2 ** MAX_BITMAP_BITS (32 MiB). A
+# fuller one lets more through to the join, and never holds back a match.
+BITS_PER_SHINGLE = 256
+MAX_BITMAP_BITS = 28
+# The low bits of a bin's minimum, which also tell its partition.
+_PARTITION_BITS = 6
 
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -60,10 +70,12 @@ def find_leaks(
 
     items = items.selectExpr("bigint(item_id)", "string(text)").distinct()
     items = items.withColumns({"item": F.monotonically_increasing_id(), "size": set_size("text")})
-    items, figures = staged(items, shortest="min(nullif(size, 0))", bytes="sum(octet_length(text))")
+    items, figures = staged(
+        items, shortest="min(nullif(size, 0))", total="sum(size)", bytes="sum(octet_length(text))"
+    )
     search = _Search(shingle_words, ratio, miss_rate, figures["shortest"] or 1)
 
-    candidates, found = staged(search.candidates(docs, items))
+    candidates, found = staged(search.candidates(docs, items, figures["total"]))
     texts = items.selectExpr("item", "struct(item_id, text) AS suspect")
     if figures["bytes"] <= BROADCAST_ITEM_BYTES:
         texts = broadcast_if_few(texts, figures["rows"])
@@ -99,6 +111,23 @@ def _sets(texts: ArrowColumn, shingle_words: int) -> tuple[np.ndarray, np.ndarra
     return shingle_sets(pack(plain, bounds), shingle_words)
 
 
+def _bitmap(index: DataFrame, shingles: int) -> np.ndarray:
+    """64-bit words in which the bit of each `minimum` of the index is set."""
+    bits = min(max((shingles * BITS_PER_SHINGLE).bit_length(), 6), MAX_BITMAP_BITS)
+    places = index.selectExpr(f"shiftright(minimum, {_PARTITION_BITS}) & {2**bits - 1} AS place")
+    filled = places.groupBy(F.expr("place DIV 64 AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(place % 64))) AS value")
+    )
+    filled, bitmap = filled.toArrow(), np.zeros(2**bits // 64, np.int64)
+    bitmap[filled["word"].to_numpy()] = filled["value"].to_numpy()
+    return bitmap
+
+
+def _is_marked(bitmap: np.ndarray, minima: np.ndarray) -> np.ndarray:
+    places = (minima >> _PARTITION_BITS) & (64 * len(bitmap) - 1)
+    return ((bitmap[places >> 6] >> (places & 63)) & 1).astype(bool)
+
+
 class _Search:
     """Partition p holds the sets of up to 2 ** p shingles, and has 2 ** (p + spare_bits) bins."""
 
@@ -117,7 +146,7 @@ class _Search:
         per_bin = 2.0**-self.spare_bits / self.ratio
         return -expm1(-per_bin) / per_bin
 
-    def candidates(self, docs: DataFrame, items: DataFrame) -> DataFrame:
+    def candidates(self, docs: DataFrame, items: DataFrame, item_shingles: int) -> DataFrame:
         """The (row_key, item) whose signatures agree as often as containment makes likely."""
         # A shingle takes at least two bytes of text.
         longest = docs.agg(F.max(F.octet_length("text"))).first()[0] or 0
@@ -127,13 +156,18 @@ class _Search:
         needed = (expected - F.sqrt(-2 * log(self.miss_rate) * expected)).alias("needed")
         signed = items.select("item", needed, "text", partitions.alias("partition"))
         index, figures = staged(self._signatures(signed))
-        signatures = self._signatures(docs.selectExpr("row_key", "text", "int(NULL) AS partition"))
+        bitmap = share(docs.sparkSession, _bitmap(index, item_shingles))
+        unsorted = docs.selectExpr("row_key", "text", "int(NULL) AS partition")
+        signatures = self._signatures(unsorted, bitmap)
         agreeing = signatures.join(broadcast_if_few(index, figures["rows"]), "minimum")
         pairs = agreeing.groupBy("row_key", "item", "needed").count()
         return pairs.where("count >= needed").select("row_key", "item")
 
-    def _signatures(self, rows: DataFrame) -> DataFrame:
-        """A row per bin that a text fills in the given partition, or else in that of its size."""
+    def _signatures(self, rows: DataFrame, bitmap: Broadcast | None = None) -> DataFrame:
+        """A row per bin that a text fills in the given partition, or else in that of its size.
+
+        With a `bitmap`, only the bins whose minimum it marks.
+        """
         others = rows.drop("text", "partition")
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +180,10 @@ class _Search:
                 # The leading bits name the bin, so its minimum comes first in an ascending set.
                 is_minimum = run_starts(shingles >> np.repeat(shifts, sizes))
                 is_minimum[bounds[:-1][sizes > 0]] = True
-                minima = np.flatnonzero(is_minimum)
                 keyed = shingles.view(np.int64) ^ np.repeat(partitions, sizes)
+                if bitmap:
+                    is_minimum &= _is_marked(bitmap.value, keyed)
+                minima = np.flatnonzero(is_minimum)
                 lists = pa.ListArray.from_arrays(minima.searchsorted(bounds), keyed[minima])
                 yield batch.drop_columns(["text", "partition"]).append_column("minima", lists)
 

@@ -1,6 +1,9 @@
 import random
 import re
 
+import pytest
+
+from kinscope.llm import decontamination
 from kinscope.llm.decontamination import drop_contaminated, flag_contamination
 from kinscope.operators import joins
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, sentence, table, words_of
@@ -23,7 +26,9 @@ def brute_force(rows, items):
         yield doc_id, bool(held), sorted(held), max(held.values(), default=0.0)
 
 
-def test_search_equals_brute_force_in_documents_of_every_size(spark):
+@pytest.mark.parametrize("bits", [decontamination.MAX_BITMAP_BITS, 9], ids=["sparse", "crowded"])
+def test_search_equals_brute_force_in_documents_of_every_size(spark, monkeypatch, bits):
+    monkeypatch.setattr(decontamination, "MAX_BITMAP_BITS", bits)
     draw = random.Random(5)
     items = [(n, sentence(5000 + n, 14 + 3 * n)) for n in range(25)]
     rows = list(ODD_DOCUMENTS)
@@ -49,6 +54,20 @@ def test_only_the_rows_that_hold_an_item_go_also_without_broadcasts(spark, monke
     assert bag(kept.collect()) == bag(documents(spark, clean).collect())
 
 
+def test_few_bins_of_clean_documents_reach_the_join(spark, monkeypatch):
+    counts, sign = [], decontamination._Search._signatures
+
+    def counting(*arguments):
+        signatures = sign(*arguments)
+        counts.append(signatures.count())
+        return signatures
+
+    monkeypatch.setattr(decontamination._Search, "_signatures", counting)
+    docs = documents(spark, [(n, sentence(n, 1000)) for n in range(20)])
+    assert drop_contaminated(docs, benchmark(spark, [(1, sentence(99, 40))])).count() == 20
+    assert counts[-1] < 200
+
+
 def test_empty_tables(spark):
     rows = [(1, sentence(1, 20))]
     assert flag_contamination(documents(spark, []), benchmark(spark, rows)).collect() == []
