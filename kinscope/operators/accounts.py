@@ -196,7 +196,8 @@ def rollup_accounts(
     wallet_rows = count_by_key(wallets, "account_id", "wallet_rows")
     figures = left_join_all(accounts, [*summaries, wallet_rows], "account_id")
     figures = with_recency(figures, instant(options.as_of))
-    roots = add_child_totals(figures, ACTIVITY_COUNTS, child_weight="coalesce(wallet_rows, 1)")
+    # Counting the children here lets Spark drop the scan and the join that counted them before.
+    roots = add_child_totals(figures, ACTIVITY_COUNTS, "coalesce(wallet_rows, 1)", "sub_user")
     if options.inherit_child_login:
         bucket = F.col("since_last_login")
         freshest = min_by_key(sub_accounts(figures), "parent_id", bucket, "child_bucket")

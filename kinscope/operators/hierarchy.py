@@ -32,21 +32,26 @@ def child_sums(accounts: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def add_child_totals(
-    accounts: DataFrame, columns: Sequence[str], child_weight: str = "1"
+    accounts: DataFrame,
+    columns: Sequence[str],
+    child_weight: str = "1",
+    child_count: str | None = None,
 ) -> DataFrame:
     """The root accounts, with their direct children's `columns` added to their own.
 
     `child_weight` is a SQL expression for how many times a child counts. Missing values are 0.
-    Roots and children are summed in one aggregate, so the plan behind `columns` runs once.
+    Roots and children are summed in one aggregate, so the plan behind `columns` runs once. The same
+    aggregate counts each root's children, once each, into the column `child_count` if one is named.
     """
     weight = f"if(parent_id = {NO_PARENT}, 1, {child_weight})"
-    totals = aggregate_by_key(
-        accounts.withColumn("account_id", F.expr(FAMILY_HEAD)),
-        "account_id",
-        {name: F.expr(f"coalesce(sum({name} * {weight}), 0)") for name in columns},
-    )
-    roots = filter_hierarchy_level(accounts, roots=True).drop(*columns)
-    return roots.join(totals, "account_id", "left").select(accounts.columns)
+    sums = {name: F.expr(f"coalesce(sum({name} * {weight}), 0)") for name in columns}
+    if child_count:
+        sums[child_count] = F.expr(f"count_if(parent_id <> {NO_PARENT})")
+    families = accounts.withColumn("account_id", F.expr(FAMILY_HEAD))
+    totals = aggregate_by_key(families, "account_id", sums)
+    roots = filter_hierarchy_level(accounts, roots=True).drop(*sums)
+    added = [name for name in sums if name not in accounts.columns]
+    return roots.join(totals, "account_id", "left").select(*accounts.columns, *added)
 
 
 def family_members(accounts: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ def test_the_feature_build_scans_each_large_table_once_inside_the_jvm(spark, sma
     plan = plan_of(accounts.account_features(read_sources(spark, small_dir)))
     for table in ("subscriptions", "logins", "invitations", "kits", "job_postings"):
         assert plan.count(f"/{table}.parquet") == 1
+    # For the roots, for the families, and for the commonest company size.
+    assert plan.count("/accounts.parquet") == 3
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window", plan)
     assert not re.search("company_name|description|created_at", plan)
 
