@@ -28,6 +28,12 @@ def file_stamps(spark: SparkSession, path: str) -> dict[str, str]:
     return dict(sorted(stamps.items()))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a file, rather than a folder or nothing, is at this path."""
     file_system, location = _locate(spark, path)

@@ -9,28 +9,38 @@ table expects one writer at a time.
 import re
 from collections.abc import Callable, Sequence
 from math import inf
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinscope.sources.files import find_files
+from kinscope.sources.files import find_files, folder_bytes
 
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-VERSION_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]{8}-(?P<kind>whole|part)(?:-(?P<label>.+))?")
+VERSION_NAME = re.compile(
+    r"(?P<number>\d+)-[0-9a-f]{8}-(?P<kind>whole|part|merged)(?:-(?P<label>.+))?"
+)
 LABEL = re.compile(r"[A-Za-z0-9_.-]*")
+# A keyed table is rewritten only once its changes take this share of its bytes.
+REWRITE_SHARE = 0.25
+
+type Kind = Literal["whole", "part", "merged"]
 
 
 class Version(NamedTuple):
-    """One finished write: the whole table, or a part that adds to earlier writes."""
+    """One finished write: the whole table, a part that adds to it, or all its parts merged."""
 
     number: int
     name: str
-    whole: bool
+    kind: Kind
     label: str
 
+    @property
+    def whole(self) -> bool:
+        return self.kind == "whole"
+
 
 class VersionedFolder:
     """A folder of versions. Subclasses say how the versions add up to a table."""
@@ -45,7 +55,7 @@ class VersionedFolder:
         markers = find_files(self.spark, self.folder, "*/_SUCCESS")
         names = filter(None, (VERSION_NAME.fullmatch(path.split("/")[-2]) for path in markers))
         return sorted(
-            Version(int(name["number"]), name[0], name["kind"] == "whole", name["label"] or "")
+            Version(int(name["number"]), name[0], name["kind"], name["label"] or "")
             for name in names
         )
 
@@ -67,24 +77,27 @@ class VersionedFolder:
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs, for a retention job to drop."""
-        return [self._path(version) for version in self.versions()[: -len(self._live())]]
+        versions, live = self.versions(), self._live()
+        return [self._path(version) for version in versions if version not in live]
 
     def _live(self, through: float = inf) -> list[Version]:
         versions = [version for version in self.versions() if version.number <= through]
         if not versions:
             raise FileNotFoundError(f"nothing is saved in {self.folder}")
         last_whole = max((n for n, version in enumerate(versions) if version.whole), default=0)
-        return versions[last_whole:]
+        base, *parts = versions[last_whole:]
+        last_merged = max((n for n, part in enumerate(parts) if part.kind == "merged"), default=0)
+        return [base, *parts[last_merged:]]
 
     def _path(self, version: Version) -> str:
         return f"{self.folder}/{version.name}"
 
-    def _next_version(self, whole: bool, label: str = "") -> Version:
+    def _next_version(self, kind: Kind, label: str = "") -> Version:
         if not LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits and _ . -, unlike {label!r}")
         number = max((version.number for version in self.versions()), default=0) + 1
-        parts = (f"{number:06d}", uuid4().hex[:8], "whole" if whole else "part", label)
-        return Version(number, "-".join(filter(None, parts)), whole, label)
+        parts = (f"{number:06d}", uuid4().hex[:8], kind, label)
+        return Version(number, "-".join(filter(None, parts)), kind, label)
 
     def _writer(self, frame: DataFrame) -> DataFrameWriter:
         self._written_schema = frame.schema
@@ -105,7 +118,7 @@ class SavedTable(VersionedFolder):
 
     def save(self, frame: DataFrame) -> DataFrame:
         """Make `frame` the table, and return it as read back."""
-        path = self._path(self._next_version(whole=True))
+        path = self._path(self._next_version("whole"))
         self._write(frame, path)
         return self._read([path])
 
@@ -135,7 +148,8 @@ class AppendedTable(VersionedFolder):
     def append(self, frame: DataFrame, label: str, restate: bool = False) -> None:
         """Add the rows, or with `restate` start over from them, unless this label is already in."""
         if not self.holds(label):
-            self._write(frame, self._path(self._next_version(restate, label)))
+            version = self._next_version("whole" if restate else "part", label)
+            self._write(frame, self._path(version))
 
 
 class DatedTable(VersionedFolder):
@@ -148,7 +162,7 @@ class DatedTable(VersionedFolder):
     def replace_dates(self, frame: DataFrame) -> None:
         """Make these rows the content of their dates."""
         writer = self._writer(frame.withColumn("date", F.col(self.date_column)))
-        writer.partitionBy("date").parquet(self._path(self._next_version(whole=False)))
+        writer.partitionBy("date").parquet(self._path(self._next_version("part")))
 
     def date_folders(self) -> list[str]:
         """The current folder of each date, in date order."""
@@ -170,8 +184,9 @@ class KeyedTable(VersionedFolder):
     """A table with one row per key, where an upsert writes only the rows it is given.
 
     Reading picks each key's row from the latest write, or the one with the highest `newest_by`
-    if that column is named. Every `compact_every`-th upsert writes the whole table instead, which
-    bounds what a reader has to merge.
+    if that column is named. So that a reader never merges over `compact_every` writes of changes,
+    an upsert at times merges them into its own. The stored rows are rewritten with them only when
+    the changes have reached REWRITE_SHARE of their size, so small upserts stay cheap.
     """
 
     def __init__(
@@ -218,19 +233,24 @@ class KeyedTable(VersionedFolder):
         versions = self.versions()
         if label and any(version.label == label for version in versions):
             return
-        recent = versions[max(len(versions) - self.compact_every + 1, 0) :]
-        version = self._next_version(not any(earlier.whole for earlier in recent), label)
+        version = self._next_version(self._next_kind() if versions else "whole", label)
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None and versions:
             gone = deleted.select(self.keys).withColumn("_deleted", F.lit(True))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version.number))
-        if version.whole and versions:
+        if version.kind != "part" and versions:
             base, *deltas = self._live()
             changes = self.rows_of(deltas).unionByName(changes) if deltas else changes
-            changes = self._patched(base, changes)
+            changes = self._patched(base, changes) if version.whole else self._latest(changes)
         self._write(changes, self._path(version))
 
+    def _next_kind(self) -> Kind:
+        if len(live := self._live()) < self.compact_every:
+            return "part"
+        stored, *changed = (folder_bytes(self.spark, self._path(version)) for version in live)
+        return "whole" if sum(changed) >= REWRITE_SHARE * stored else "merged"
+
     def _patched(self, base: Version, changes: DataFrame) -> DataFrame:
         """Only the changes are sorted. Spark broadcasts their keys if their files are small."""
         stored = self.rows_of([base])
@@ -238,7 +258,10 @@ class KeyedTable(VersionedFolder):
         same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
         if self.newest_by:
             changes = changes.unionByName(stored.join(keys, same_key, "left_semi"))
+        latest = self._latest(changes).where("NOT _deleted")
+        return stored.join(keys, same_key, "left_anti").unionByName(latest)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
         order = [F.desc(name) for name in (self.newest_by, "_version") if name]
         age = F.row_number().over(Window.partitionBy(self.keys).orderBy(order))
-        latest = changes.withColumn("_age", age).where("_age = 1 AND NOT _deleted").drop("_age")
-        return stored.join(keys, same_key, "left_anti").unionByName(latest)
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -46,6 +46,29 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     assert [version.whole for version in table.versions()] == [True, False, False] * 2 + [True]
 
 
+def test_small_upserts_rewrite_a_large_table_only_once_they_add_up(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=3)
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    for step in range(5):
+        rows = frame(spark, PAIRS, {0: step, 10 + step: step}.items())
+        table.upsert(rows, f"step{step}", deleted=frame(spark, "key bigint", [(12 + step,)]))
+    table.upsert(frame(spark, PAIRS, [(0, -1)]), "step0")
+    kinds = [version.kind for version in table.versions()]
+    assert kinds == ["whole", "part", "part", "merged", "part", "merged"]
+    assert table.rows_of(table.versions()[-1:]).count() == 8
+    assert table.superseded() == [f"{tmp_path}/{version.name}" for version in table.versions()[1:5]]
+    touched = "key = 0 OR key BETWEEN 10 AND 16"
+    expected = [(0, 4), (10, 0), (11, 1), (12, 2), (13, 3), (14, 4)]
+    assert tuples(table.load().where(touched)) == expected
+    assert tuples(table.load(4).where("key BETWEEN 10 AND 14")) == expected[1:4]
+    assert tuples(table.keys_written_since(5)) == [(0,), (14,), (16,)]
+
+    table.upsert(spark.range(40_000, 60_000).selectExpr("id AS key", "xxhash64(-id) AS value"))
+    table.upsert(frame(spark, PAIRS, []))
+    assert table.versions()[-1].whole and table.load().count() == 59_998
+    assert tuples(table.load().where(touched)) == expected
+
+
 def test_a_labelled_write_is_taken_once(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), ["key"])
     appended = AppendedTable(spark, str(tmp_path / "appended"))
