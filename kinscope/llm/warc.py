@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from hashlib import md5
 from itertools import batched
@@ -15,14 +16,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kinscope.llm import warc_format
+from kinscope.llm.file_streams import file_streams, read_raw_lines
 from kinscope.llm.tables import staged
 from kinscope.operators.joins import join_many_to_one
 from kinscope.sources.files import find_files, rename
 
 SEGMENT_BYTES = 16 << 10
-# An archive holds at most this many bytes of blocks, so that a task can load one whole.
+# An archive holds at most this many bytes of blocks, as each is read by one task.
 ARCHIVE_BYTES = 128 << 20
+EXTENSIONS = (".warc", ".gz")
 _MAX_SEGMENT_BYTES = 8 << 20
+_RENAMES_AT_ONCE = 16
 _RECORDS_PER_BATCH = 512
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
@@ -71,29 +75,34 @@ def write_archives(
 
     lines = rows.mapInArrow(serialize, "line binary").selectExpr("string(line)")
     lines.write.option("maxRecordsPerFile", ARCHIVE_BYTES // segment_bytes).text(path, "none", "\0")
-    for file in find_files(spark, path, "part-*.txt"):
+
+    def name_as_archive(file: str) -> None:
         rename(spark, file, f"{file.removesuffix('.txt')}.warc.gz")
 
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(name_as_archive, find_files(spark, path, "part-*.txt")))
+
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """A row per logical record in the plain or gzipped archives at `path`.
+    """A row per logical record in the archives at `path`, the files named `*.warc` or `*.gz`.
 
     The columns are record_id, record_type, url, date, page_id, refers_to (a record id),
     stated_digest, content_type, payload, payload_digest and status. Segments may lie in any order
     and in different archives. A revisit has no payload of its own; see `resolve_revisits`.
 
     `status` is 'ok', or else says why there is no payload: 'truncated', 'missing_segment',
-    'length_mismatch', 'bad_framing' or 'digest_mismatch'. Each archive has to fit a task's memory.
+    'length_mismatch', 'bad_framing' or 'digest_mismatch'. Archives are streamed and may be of any
+    size; a single record has to fit a task's memory.
     """
-    archives = spark.read.format("binaryFile").load(path).select("content")
+    archives = read_raw_lines(spark, path, EXTENSIONS)
 
-    def whole_records(archive: Mapping) -> Iterator[dict]:
-        for fields, block in warc_format.parse_archive(archive["content"]):
+    def whole_records(archive: Iterator[bytes]) -> Iterator[dict]:
+        for fields, block in warc_format.parse_archive(archive):
             if not _origin(fields):
                 yield _decoded(_describe(fields), block, "truncated" if block is None else None)
 
-    def segments(archive: Mapping) -> Iterator[dict]:
-        for fields, block in warc_format.parse_archive(archive["content"]):
+    def segments(archive: Iterator[bytes]) -> Iterator[dict]:
+        for fields, block in warc_format.parse_archive(archive):
             if origin := _origin(fields):
                 number = _integer(fields["warc-segment-number"])
                 total = _integer(fields.get("warc-segment-total-length"))
@@ -104,9 +113,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         yield _decoded(group["first"], b"".join(filter(None, group["blocks"])), group["fault"])
 
     # Parsing the archives twice is cheaper than shuffling the records that are already whole.
-    groups = _rejoin(_flat_map(archives, segments, _SEGMENT))
-    rejoined = _flat_map(groups, rejoined_records, _RECORD)
-    return _flat_map(archives, whole_records, _RECORD).union(rejoined)
+    groups = _rejoin(_flat_map(archives, file_streams, segments, _SEGMENT))
+    rejoined = _flat_map(groups, _rows_of, rejoined_records, _RECORD)
+    return _flat_map(archives, file_streams, whole_records, _RECORD).union(rejoined)
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -206,12 +215,17 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, _RECORDS_PER_BATCH).to_pylist()
 
 
-def _flat_map(frame: DataFrame, expand: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
-    """The rows that `expand` makes of each row, moved in small Arrow batches."""
+def _flat_map[T](
+    frame: DataFrame,
+    items_of: Callable[[Iterator[pa.RecordBatch]], Iterator[T]],
+    expand: Callable[[T], Iterator[dict]],
+    schema: str,
+) -> DataFrame:
+    """The rows that `expand` makes of each item of a task, moved in small Arrow batches."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = (result for row in _rows_of(batches) for result in expand(row))
+        made = (result for item in items_of(batches) for result in expand(item))
         for some in batched(made, _RECORDS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 

@@ -3,7 +3,7 @@
 import re
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from hashlib import sha1
 from itertools import count
 from uuid import NAMESPACE_URL, uuid5
@@ -12,7 +12,9 @@ BLANK_LINE = b"\r\n\r\n"
 CHUNK_BYTES = 4096
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-_INFLATE_BYTES = 1 << 14
+_PIECE_BYTES = 1 << 14
+# A damaged member can run on into the next ones, so this much is kept to search for them.
+_LOOK_BACK_BYTES = 1 << 20
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
@@ -71,43 +73,73 @@ def compressed_segments(
         yield _member(continuation, block[at : at + segment_bytes])
 
 
-def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes | None]]:
+def parse_archive(chunks: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes | None]]:
     """The fields, by lower-case name, and the block of each record in a plain or gzipped archive.
 
-    A record that is cut short or unreadable has no block. Reading goes on at the next gzip member.
+    One record is held at a time, and it does not matter where the chunks were cut. A record that is
+    cut short or unreadable has no block. Reading goes on at the next gzip member.
     """
-    pending, at = bytearray(), 0
-    for piece in _inflate(content) if content.startswith(_GZIP_MAGIC) else (content, None):
-        pending += piece or b""
-        while (head_end := pending.find(BLANK_LINE, at)) >= 0:
-            fields = _parse_fields(pending[at:head_end])
+    stream, pending, is_damaged = _Stream(chunks), bytearray(), False
+    is_gzipped = stream.peek(0, len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    for piece in _inflated_pieces(stream) if is_gzipped else _plain_pieces(stream):
+        if piece and not is_damaged:
+            pending += piece
+        while not is_damaged and (head_end := pending.find(BLANK_LINE)) >= 0:
+            fields, start = _parse_fields(pending[:head_end]), head_end + len(BLANK_LINE)
             length = fields.get("content-length", "")
-            if not (pending.startswith(b"WARC/", at) and length.isdecimal()):
+            if is_damaged := not (pending.startswith(b"WARC/") and length.isdecimal()):
                 break
-            end = head_end + len(BLANK_LINE) + int(length[:20])
-            if pending[end : end + len(BLANK_LINE)] != BLANK_LINE:
+            end = start + int(length[:20])
+            if (closing := pending[end : end + len(BLANK_LINE)]) != BLANK_LINE:
+                is_damaged = len(closing) == len(BLANK_LINE)
                 break
-            yield fields, bytes(pending[head_end + len(BLANK_LINE) : end])
-            at = end + len(BLANK_LINE)
-        del pending[:at]
-        at = 0
+            yield fields, bytes(pending[start:end])
+            del pending[: end + len(BLANK_LINE)]
         if piece is None and pending:
             yield _parse_fields(pending.partition(BLANK_LINE)[0]), None
-            pending.clear()
+            pending, is_damaged = bytearray(), False
 
 
-def _inflate(content: bytes) -> Iterator[bytes | None]:
+class _Stream:
+    """Chunks as one sequence of bytes, held from the first not dropped to the last looked at."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self.chunks, self.held = filter(None, chunks), bytearray()
+
+    def peek(self, at: int, size: int) -> bytearray:
+        while len(self.held) < at + size and (chunk := next(self.chunks, None)):
+            self.held += chunk
+        return self.held[at : at + size]
+
+    def drop(self, size: int) -> None:
+        del self.held[:size]
+
+    def skip_to(self, marker: bytes) -> None:
+        while (some := self.peek(0, _PIECE_BYTES)) and not some.startswith(marker):
+            self.drop(some.find(marker) if marker in some else _PIECE_BYTES - len(marker))
+
+
+def _plain_pieces(stream: _Stream) -> Iterator[bytearray | None]:
+    while piece := stream.peek(0, _PIECE_BYTES):
+        yield piece
+        stream.drop(len(piece))
+    yield None
+
+
+def _inflated_pieces(stream: _Stream) -> Iterator[bytes | None]:
     """The data of consecutive gzip members piece by piece, with None at the end of each."""
-    view, at = memoryview(content), 0
-    while 0 <= at < len(content):
-        member, start = zlib.decompressobj(_GZIP), at
+    while stream.peek(0, 1):
+        member, at = zlib.decompressobj(_GZIP), 0
         try:
-            while not member.eof and at < len(content):
-                some = view[at : at + _INFLATE_BYTES]
+            while not member.eof and (some := stream.peek(at, _PIECE_BYTES)):
                 yield member.decompress(some)
                 at += len(some) - len(member.unused_data)
+                stream.drop(max(at - _LOOK_BACK_BYTES, 0))
+                at = min(at, _LOOK_BACK_BYTES)
+            stream.drop(at)
         except zlib.error:
-            at = content.find(_GZIP_MAGIC, start + 1)
+            stream.drop(1)
+            stream.skip_to(_GZIP_MAGIC)
         if not member.eof:
             # A stray byte, so that the damage is reported even if it gave no data.
             yield b"\0"

@@ -1,12 +1,15 @@
 import gzip
+import random
+import tracemalloc
 from base64 import b32encode
 from datetime import UTC, datetime
 from hashlib import sha1
+from itertools import chain, repeat
 
 import pytest
 
 from kinscope.llm.warc import read_records, resolve_revisits, write_archives
-from kinscope.llm.warc_format import http_payload
+from kinscope.llm.warc_format import http_payload, parse_archive
 from tests.llm.corpus import bag, pages, sentence
 
 CAPTURED_AT = datetime(2024, 6, 10, tzinfo=UTC)
@@ -90,6 +93,39 @@ def test_segments_are_rejoined_across_archives_and_damage_is_named(spark, tmp_pa
     )
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 16_383, 10**6])
+def test_an_archive_reads_the_same_wherever_it_is_cut(chunk_bytes):
+    blocks = [random.Random(size).randbytes(size) for size in (0, 5, 40_000, 300)]
+    records = [record("name", block) for block in blocks]
+    members = list(map(gzip.compress, records))
+    # Made up, and damaged on purpose: a member that breaks off, and a long stretch of junk.
+    damaged = [members[0], members[2][:900], members[2], b"junk" * 9_000, members[3]]
+    for parts, expected in (
+        (records, blocks),
+        (members, blocks),
+        ([gzip.compress(b"".join(records))], blocks),
+        (damaged, [blocks[0], None, blocks[2], None, blocks[3]]),
+        ([], []),
+    ):
+        content = b"".join(parts)
+        chunks = (content[at : at + chunk_bytes] for at in range(0, len(content), chunk_bytes))
+        assert [block for _, block in parse_archive(chunks)] == expected
+
+
+@pytest.mark.parametrize(
+    ("lead", "pack", "records"),
+    [(b"", bytes, 500), (b"", gzip.compress, 500), (b"junk\r\n\r\n", bytes, 1)],
+)
+def test_memory_does_not_grow_with_the_archive(lead, pack, records):
+    chunks = chain([lead], repeat(pack(record("name", random.Random(1).randbytes(100_000))), 500))
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in parse_archive(chunks)) == records
+        assert tracemalloc.get_traced_memory()[1] < 2_000_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize(
     ("message", "payload"),
     [
