@@ -31,6 +31,7 @@ from kinscope.llm.arrays import (
     run_starts,
     unpack,
 )
+from kinscope.llm.memory import tidied
 from kinscope.llm.tables import (
     MAX_TABLE_BUCKETS,
     ROW_BYTES,
@@ -88,7 +89,8 @@ class Blocks:
 
     def apply(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call `work` with the rows of each block, less the carried columns."""
-        return self.rows.drop(*self.carried).groupBy("block").applyInArrow(work, schema)
+        blocks = self.rows.drop(*self.carried).groupBy("block")
+        return blocks.applyInArrow(lambda block: tidied(work(block)), schema)
 
     def apply_with(
         self,
@@ -104,7 +106,7 @@ class Blocks:
         rows = self.rows if carry else self.rows.drop(*self.carried)
         fields = [*StructType.fromDDL(schema), *rows.schema[4:]]
         blocks = rows.groupBy("block").cogroup(other.groupBy("block"))
-        return blocks.applyInArrow(work, StructType(fields))
+        return blocks.applyInArrow(lambda own, named: tidied(work(own, named)), StructType(fields))
 
 
 def _number_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +179,7 @@ class Tally:
         relays_per_address = 2 ** (self.bucket_bits - self.hops[leg])
         if relays_per_address == 1:
             buckets = messages.repartition(tasks, "bucket").groupBy("bucket")
-            return buckets.applyInArrow(lambda bucket: self._answer(bucket), self.ANSWERS)
+            return buckets.applyInArrow(lambda bucket: tidied(self._answer(bucket)), self.ANSWERS)
 
         turn = F.pmod(F.xxhash64("block"), F.lit(relays_per_address))
         routed = messages.withColumn("relay", F.col("bucket") * relays_per_address + turn)

@@ -1,8 +1,6 @@
 """Token ids for whole texts, from a vocabulary file of the `tokenizers` library."""
 
-import ctypes
 import os
-import platform
 import string
 from array import array
 from collections.abc import Iterator, Sequence
@@ -17,6 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from kinscope.llm.arrays import ArrowColumn, bounds_of, factorize, pack, ranges, text_slices, unpack
+from kinscope.llm.memory import release_free_memory
 from kinscope.llm.tables import share
 from kinscope.llm.words import is_space, span_fingerprints
 
@@ -163,11 +162,4 @@ def encoded_slices(
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     for rows in text_slices(batches):
         yield rows, *encoder.value.encode(rows["text"])
-        _release_free_memory()
-
-
-def _release_free_memory() -> None:
-    """The growing table of words leaves gaps, which the allocators would keep for themselves."""
-    pa.default_memory_pool().release_unused()
-    if platform.libc_ver()[0] == "glibc":
-        ctypes.CDLL(None).malloc_trim(0)
+        release_free_memory()
