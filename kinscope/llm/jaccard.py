@@ -3,9 +3,12 @@
 1. Count in how many documents each shingle stands.
 2. Give each document its token-combination signatures (see `prefixes`). One with too many shingles
    of its own has none, and of equal sets only one goes on.
-3. The sets that share a signature form a bucket. In each pass, a few pivots per bucket are
-   verified against the members that are not yet in their component, and then leave the bucket. A
-   bucket is done when what remains of it lies in one component.
+3. The sets that share a signature form a bucket. In each pass, some pivots per bucket are
+   compared with the members that are not yet in their component, and then leave the bucket. Every
+   pass takes more pivots. A bucket is done when what remains of it lies in one component.
+4. Two sets are compared by their sketches first, which give a lower bound on the shingles that only
+   one of them has (Sandes et al., Information Systems 2020). Only the pairs that this bound allows
+   are verified, so the many variants of a template that just miss each other are cheap.
 
 So every pair that could join two components is verified, but a group of n near copies costs about
 n comparisons rather than all its pairs. Where the pairs themselves are wanted, `similarity_join`
@@ -35,15 +38,23 @@ from kinscope.operators.joins import broadcast_if_few, join_many_to_one, union_a
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# Pivots per bucket in every pass but the first, which takes one.
+# Pivots per bucket: one in the first pass, PIVOTS in the second, then PIVOT_GROWTH times as many.
 PIVOTS = 256
+PIVOT_GROWTH = 32
+# A sketch has this many 64-bit words. Each bit is the parity of the shingles that hash to it.
+SKETCH_WORDS = 16
+# The members of a bucket meet its pivots' sketches in parts of about this many.
+PART_MEMBERS = 1_024
 # The members of a bucket are verified in tiles of about this many.
 TILE_MEMBERS = 64
 _BYTES_PER_SHINGLE = 5
 
 _SETS = """block bigint, node bigint, doc_id bigint, size bigint, digest binary, shared binary,
+           n_own bigint, sketch array<bigint>,
            signatures array<struct<signature: bigint, reach: bigint>>"""
 _LINK = ["a", "b", "overlap", "either"]
+# The order in which a bucket's members become pivots.
+_TURN = "struct(size - reach AS lost, node)"
 
 
 class SimilarityJoin(NamedTuple):
@@ -200,6 +211,7 @@ def _describe_sets(
     may_link = (sizes > 0) & (ratio.denominator * shared_counts >= ratio.numerator * sizes)
     digests, seen = [None] * len(rows), set()
     keys, reaches, counts = [tokens[:0]], [sizes[:0]], np.zeros_like(sizes)
+    sketches = [None] * len(rows)
     for row in np.flatnonzero(may_link):
         own = slice(bounds[row], bounds[row + 1])
         digests[row] = xxhash.xxh3_128_digest(tokens[own])
@@ -209,7 +221,7 @@ def _describe_sets(
             key, reach = signatures(tokens[shared], frequencies[shared], int(sizes[row]), ratio)
             keys.append(key)
             reaches.append(reach)
-            counts[row] = len(key)
+            counts[row], sketches[row] = len(key), _sketch(tokens[shared])
     fields = [np.concatenate(keys).view(np.int64), np.concatenate(reaches)]
     entries = pa.StructArray.from_arrays(fields, ["signature", "reach"])
     stored = tokens[is_shared & np.repeat(counts > 0, sizes)]
@@ -221,11 +233,18 @@ def _describe_sets(
             "size": sizes,
             "digest": pa.array(digests, pa.binary()),
             "shared": pack(stored, bounds_of(shared_counts * (counts > 0))),
+            "n_own": sizes - shared_counts,
+            "sketch": pa.array(sketches, pa.list_(pa.int64())),
             "signatures": pa.ListArray.from_arrays(bounds_of(counts), entries),
         }
     )
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    bits = 64 * SKETCH_WORDS
+    return np.packbits(np.bincount((tokens % bits).view(int), minlength=bits) & 1).view(np.int64)
+
+
 def _connect(entries: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """(node, component, weight) for the nodes that have a link; weight counts a component."""
     labels, links, pivot_count = entries.select("node", "component", "weight").limit(0), [], 1
@@ -234,23 +253,25 @@ def _connect(entries: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
         if not open_ones["rows"]:
             return labels
         by_bucket = partial(
-            join_many_to_one, key="signature", max_rows_per_key=open_ones["largest"]
+            join_many_to_one,
+            key="signature",
+            max_rows_per_key=open_ones["largest"],
+            max_keys=open_ones["rows"],
         )
-        entries = by_bucket(entries, buckets.drop("members"), max_keys=open_ones["rows"])
-        entries, figures = staged(entries.where(_can_link("reach", "size + smallest", ratio)))
+        entries = by_bucket(entries, buckets).where(_can_link("reach", "size + smallest", ratio))
+        entries, figures = staged(_merge_equal_buckets(entries))
         pivots, _ = staged(_choose_pivots(entries, pivot_count))
-        paired = by_bucket(entries, pivots)
 
-        links.append(staged(_verify(_candidates(paired, ratio), sets, ratio))[0])
+        links.append(staged(_verify(_candidates(entries, pivots, sets, ratio), sets, ratio))[0])
         labels, label_count = _label(union_all(links))
 
-        waiting = paired.where(f"size(pivots) = {pivot_count}")
-        waiting = waiting.where("NOT array_contains(pivots.node, node)")
+        lasts = pivots.where(f"rank = {pivot_count}").selectExpr("signature", f"{_TURN} AS last")
+        waiting = by_bucket(entries, lasts).where(f"component <=> heaviest OR {_TURN} > last")
         waiting = waiting.select("node", "size", "signature", "reach")
         entries = join_many_to_one(waiting, labels, "node", "left", figures["rows"], label_count)
         entries = entries.fillna({"weight": 1})
         entries = entries.withColumn("component", F.coalesce("component", "node"))
-        pivot_count = PIVOTS
+        pivot_count = PIVOTS * PIVOT_GROWTH ** (len(links) - 1)
 
 
 def _can_link(overlap: str, both_sizes: str, ratio: Fraction) -> str:
@@ -260,18 +281,28 @@ def _can_link(overlap: str, both_sizes: str, ratio: Fraction) -> str:
 
 
 def _open_buckets(entries: DataFrame, ratio: Fraction) -> DataFrame:
-    """The buckets that may still join two components, each with its `heaviest` component."""
+    """The buckets that may still join two components, each with its `heaviest` component.
+
+    `roster` is a fingerprint of a bucket's members.
+    """
     buckets = entries.groupBy("signature").agg(
         F.count("*").alias("members"),
         F.min("size").alias("smallest"),
         F.expr(f"count(*) DIV {TILE_MEMBERS} + 1 AS tiles"),
         F.expr("max_by(component, weight) FILTER (WHERE weight > 1) AS heaviest"),
+        F.expr("bit_xor(xxhash64(node)) AS roster"),
         F.expr("min(component) <> max(component) AS is_mixed"),
         F.expr(f"{_can_link('max(reach)', '2 * min(size)', ratio)} AS is_within_reach"),
     )
     return buckets.where("is_mixed AND is_within_reach").drop("is_mixed", "is_within_reach")
 
 
+def _merge_equal_buckets(entries: DataFrame) -> DataFrame:
+    """Keep one of the buckets that have the same members, as those of a shared passage do."""
+    renamed = entries.withColumn("signature", F.xxhash64("roster", "heaviest")).drop("roster")
+    return renamed.groupBy(renamed.drop("reach").columns).agg(F.max("reach").alias("reach"))
+
+
 def _choose_pivots(entries: DataFrame, count: int) -> DataFrame:
     """Up to `count` members of each bucket from outside its heaviest component.
 
@@ -280,17 +311,37 @@ def _choose_pivots(entries: DataFrame, count: int) -> DataFrame:
     nearest_first = Window.partitionBy("signature").orderBy(F.expr("size - reach"), "node")
     outsiders = entries.where("NOT component <=> heaviest")
     chosen = outsiders.withColumn("rank", F.row_number().over(nearest_first))
-    pivots = F.collect_list(F.struct("node", "size", "reach", "component")).alias("pivots")
-    return chosen.where(f"rank <= {count}").groupBy("signature").agg(pivots)
+    return chosen.where(f"rank <= {count}")
 
 
-def _candidates(paired: DataFrame, ratio: Fraction) -> DataFrame:
+def _candidates(
+    entries: DataFrame, pivots: DataFrame, sets: DataFrame, ratio: Fraction
+) -> DataFrame:
     """(tile, pivot, node) for each pair to verify. Pairs of one group gather in few tiles."""
-    in_reach = _can_link("least(reach, p.reach)", "size + p.size", ratio)
-    pairs = paired.selectExpr(
-        "signature + pmod(xxhash64(node), tiles) * if(signature < 0, 1, -1) AS tile",
-        f"explode(filter(pivots, p -> p.component <> component AND {in_reach}).node) AS pivot",
-        "node",
+    sketches = sets.where("sketch IS NOT NULL").select("node", "n_own", "sketch").hint("merge")
+    members, pivots = (side.join(sketches, "node") for side in (entries, pivots))
+    last_part = f"members DIV {PART_MEMBERS}"
+    members = members.withColumn("part", F.expr(f"pmod(xxhash64(node), {last_part} + 1)"))
+    pivots = pivots.selectExpr(
+        "signature",
+        f"explode(sequence(0L, {last_part})) AS part",
+        *(f"{name} AS p_{name}" for name in pivots.columns),
+    )
+    # Two pivots of a bucket meet only once, in the turn of the earlier.
+    is_later = """component <=> heaviest OR size - reach > p_size - p_reach
+                  OR size - reach = p_size - p_reach AND node > p_node"""
+    in_reach = _can_link("least(reach, p_reach)", "size + p_size", ratio)
+    by_word = "zip_with(sketch, p_sketch, (a, b) -> bit_count(a ^ b))"
+    differing = f"aggregate({by_word}, 0, (total, bits) -> total + bits)"
+    most_shared = f"shiftright(size - n_own + p_size - p_n_own - {differing}, 1)"
+    is_alike = _can_link(most_shared, "size + p_size", ratio)
+    place = f"pmod(xxhash64(node), tiles) + tiles * ((p_rank - 1) DIV {PIVOTS})"
+    pairs = (
+        members.join(pivots.hint("merge"), ["signature", "part"])
+        .where(f"component <> p_component AND ({is_later}) AND {in_reach} AND {is_alike}")
+        .selectExpr(
+            f"signature + ({place}) * if(signature < 0, 1, -1) AS tile", "p_node AS pivot", "node"
+        )
     )
     return pairs.groupBy("pivot", "node").agg(F.min("tile").alias("tile"))
 

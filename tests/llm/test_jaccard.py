@@ -94,6 +94,23 @@ def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < 2000
 
 
+def test_variants_that_just_miss_each_other_take_few_passes_and_checks(spark, monkeypatch):
+    compared, verify = [], jaccard._verify
+
+    def counting(candidates, *others):
+        compared.append(candidates.count())
+        assert len(compared) <= 3 and sum(compared) < 1_000
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    monkeypatch.setattr(jaccard, "PIVOTS", 16)
+    monkeypatch.setattr(jaccard, "PART_MEMBERS", 50, raising=False)
+    monkeypatch.setattr(prefixes, "CLASS_LIMITS", (1, 100))
+    draw = random.Random(3)
+    rows = [(n, variant(prose(4, 150), draw, 6 if n % 20 else 1)) for n in range(400)]
+    assert bag(near_duplicate_groups(documents(spark, rows)).collect()) == bag(brute_force(rows))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     assert [part.collect() for part in similarity_join(documents(spark, []))] == [[], []]
