@@ -83,7 +83,8 @@ def retrain_stability(
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
     """The overlap of the lists by two sets of embeddings, among accounts searchable in both."""
     sides = searchable(old).toDF("account_id", "old"), searchable(new).toDF("account_id", "new")
-    both, _ = scratch_table(sides[0].join(sides[1], "account_id"))
+    # Spark sizes a computed vector as if it held one number, and would broadcast all of them.
+    both, _ = scratch_table(sides[0].join(sides[1].hint("merge"), "account_id"))
 
     def lists(side: str) -> DataFrame:
         return ExactSearch(both.withColumnRenamed(side, "embedding")).lookalikes()

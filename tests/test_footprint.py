@@ -1,11 +1,15 @@
 """What the jobs that search all accounts keep on disk, broadcast and shuffle."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
 from kinscope.operators.search import ExactSearch
-from kinscope.plans import explanations
+from kinscope.plans import evaluation, explanations
 from kinscope.sources import workspace
+from tests.support import plan_of
 
 
 def checkpoints(spark):
@@ -32,3 +36,17 @@ def test_work_frees_no_checkpoints_but_its_own(spark):
     earlier = checkpoints(spark)
     assert workspace.with_own_checkpoints(spark, lambda: workspace.checkpointed(kept).count()) == 5
     assert checkpoints(spark) <= earlier and kept.count() == 5
+
+
+def assert_embeddings_are_not_broadcast(job, spark, data_dir, monkeypatch):
+    def stop_with_plan(rows):
+        raise RuntimeError(plan_of(rows))
+
+    monkeypatch.setattr(evaluation, "scratch_table", stop_with_plan)
+    with pytest.raises(RuntimeError, match="MapInArrow") as stopped:
+        job(spark, data_dir)
+    assert set(re.findall(r"\w+Join", str(stopped.value))) == {"SortMergeJoin"}
+
+
+def test_comparing_with_saved_embeddings_broadcasts_none(spark, small_dir, monkeypatch):
+    assert_embeddings_are_not_broadcast(evaluation.lookalike_overlap, spark, small_dir, monkeypatch)
