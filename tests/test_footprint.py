@@ -50,3 +50,7 @@ def assert_embeddings_are_not_broadcast(job, spark, data_dir, monkeypatch):
 
 def test_comparing_with_saved_embeddings_broadcasts_none(spark, small_dir, monkeypatch):
     assert_embeddings_are_not_broadcast(evaluation.lookalike_overlap, spark, small_dir, monkeypatch)
+
+
+def test_comparing_two_trainings_broadcasts_no_embeddings(spark, small_dir, monkeypatch):
+    assert_embeddings_are_not_broadcast(evaluation.retrain_stability, spark, small_dir, monkeypatch)
