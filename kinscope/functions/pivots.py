@@ -11,6 +11,8 @@ from kinscope.functions.matrices import sum_by_label, unit_rows
 PIVOT_PASSES = 3
 # Within a task, members are grouped once more, into leaves of about this many.
 LEAF_ROWS = 256
+# So many queries at a time are sent on to other leaves, which bounds the list of their visits.
+ROUTED_QUERIES = 16_384
 # Stands for the cosine of a place in a list that is still empty.
 VACANT = -2.0
 # Scores are computed for about this many pairs at a time.
@@ -122,8 +124,9 @@ def best_by_leaves(
 
     homes = nearest_pivots(queries, pivots)[:, 0]
     visit(np.arange(len(queries)), homes)
-    visits, others = reachable_cells(queries, floors, homes, pivots, radii)
-    visit(np.repeat(np.arange(len(queries)), visits), others)
+    for some in np.array_split(homes.argsort(kind="stable"), ceil(len(queries) / ROUTED_QUERIES)):
+        visits, others = reachable_cells(queries[some], floors[some], homes[some], pivots, radii)
+        visit(np.repeat(some, visits), others)
     return places, cosines
 
 

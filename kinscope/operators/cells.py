@@ -45,16 +45,19 @@ from kinscope.sources.workspace import checkpointed, counted_checkpoint
 MIN_CELL_ROWS = 1_024
 CELL_GROWTH = 4
 BROADCAST_PIVOTS = 65_536
-# Cells for the exact search are so many times larger, as long as two of them fit a block.
+# A query is shuffled once per cell that it visits, so the exact search has only EXACT_CELLS cells
+# while two of them fit a block. None is planned below EXACT_CELL_FACTOR times MIN_CELL_ROWS.
+EXACT_CELLS = 16
 EXACT_CELL_FACTOR = 8
 # Directions are added up as whole multiples of this, so that their order does not matter.
 SUM_UNIT = 2.0**-20
 
 # A tile pairs a block of a cell's members with a stripe of its queries. However crowded or
-# popular the cell, no tile is larger than this.
-BLOCK_MEMBERS = 65_536
-STRIPE_QUERIES = 16_384
-ROWS_PER_TASK = 131_072
+# popular the cell, no tile is larger than this. A block is shuffled once per stripe, so a stripe is
+# the larger: the copies of members then stay a fraction of the queries that visit them.
+BLOCK_MEMBERS = 131_072
+STRIPE_QUERIES = 2 * BLOCK_MEMBERS
+ROWS_PER_TASK = 65_536
 # With fewer queries or members than this, cutting a tile into leaves costs more than it saves.
 LEAF_QUERIES = 512
 
@@ -83,7 +86,8 @@ class CellIndex:
         members, count = counted_checkpoint(without_surplus_copies(candidates, k))
         rows = max(MIN_CELL_ROWS, CELL_GROWTH * isqrt(count), count / BROADCAST_PIVOTS)
         if exact:
-            rows = max(rows, min(EXACT_CELL_FACTOR * rows, BLOCK_MEMBERS // 2))
+            large = max(EXACT_CELL_FACTOR * MIN_CELL_ROWS, ceil(count / EXACT_CELLS))
+            rows = max(rows, min(large, BLOCK_MEMBERS // 2))
         pivots = _fit_pivots(members, count, ceil(count / rows), width, min_members=k + 1)
         shared = candidates.sparkSession.sparkContext.broadcast(pivots)
         placed = _with_nearest_cells(members, shared, 1)

@@ -1,6 +1,7 @@
 """Every way of searching, against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -129,6 +130,29 @@ def test_leaves_change_no_match_and_spare_most_pairs(monkeypatch, leaf_rows):
     assert sum(scored) < 0.4 * len(points) ** 2
 
 
+def test_routing_queries_in_batches_changes_no_match(monkeypatch):
+    monkeypatch.setattr(geometry, "LEAF_ROWS", 20)
+    monkeypatch.setattr(geometry, "ROUTED_QUERIES", 70)
+    points = unit(np.array(list(hard_vectors(7).values())))
+    places, _ = geometry.best_by_leaves(points, np.full(len(points), -1.0), points, 6)
+    assert (places == best_matches(points, points, 6)[0]).all()
+
+
+def test_a_popular_cell_is_not_shuffled_many_times_over(spark):
+    members = spark.range(60_000).selectExpr("id account_id", "array(1D) embedding", "0 cell")
+    cell = pa.table({"cell": [0], "pivot": [[1.0]], "size": [60_000], "radius": [0.0]})
+    routes = spark.range(400_000).selectExpr(
+        "id list_id", "id query_id", "array(1D) embedding", "array(0) cells"
+    )
+
+    def count_rows(_tile, queries, block):
+        return pa.table({"queries": [len(queries)], "members": [len(block)]})
+
+    index = cells.CellIndex(members, cell, 5)
+    tiles = index._join_tiles(routes, count_rows, "queries bigint, members bigint")
+    assert tuple(tiles.groupBy().sum().first()) == (400_000, 120_000)
+
+
 def test_pivots_are_the_mean_directions_of_all_members(spark, monkeypatch):
     monkeypatch.setattr(cells, "MIN_CELL_ROWS", 1_500)
     noise = np.random.default_rng(8).normal(0, 0.05, (2, 1_500, WIDTH))
