@@ -19,6 +19,8 @@ BASE_SHARDS = 8
 MAX_SHARD_ROWS = 65_536
 # No task, and no collect, receives more partial sums than this.
 FAN_IN = 64
+# Of partial sums as large as a model, a collect receives no more than this.
+BULKY_FAN_IN = 2
 
 PACKED = "shard int, numbers binary"
 
@@ -56,12 +58,16 @@ class Shards:
         )
 
     def total(
-        self, measure: Callable[[int, np.ndarray], np.ndarray], add: Merge = np.add
+        self,
+        measure: Callable[[int, np.ndarray], np.ndarray],
+        add: Merge = np.add,
+        bulky: bool = False,
     ) -> np.ndarray:
         """The sum over all shards of `measure(shard number, matrix)`, a flat array of fixed size.
 
         Partial sums are added in a fixed tree, so the total is repeatable to the last bit. `add`
-        may be any associative way to merge two of them.
+        may be any associative way to merge two of them. The tree of `bulky` sums ends on an
+        executor, which costs a stage and keeps what is collected from growing with the table.
         """
         width = self.width
 
@@ -70,15 +76,16 @@ class Shards:
                 for shard, numbers in _unpacked(batch):
                     yield _packed(shard, measure(shard, numbers.reshape(-1, width)))
 
-        def combine(key: tuple, group: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([_packed(key[0].as_py(), _sum_in_order(group, add))])
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                branch = pa.Table.from_batches(batches)
+                yield _packed(branch["branch"][0].as_py(), _sum_in_order(branch, add))
 
         partials, count = self._shards.mapInArrow(sweep, self._shards.schema), self.count
-        while count > FAN_IN:
+        while count > (BULKY_FAN_IN if bulky else FAN_IN):
             count = ceil(count / FAN_IN)
             branches = partials.selectExpr("*", f"int(shard DIV {FAN_IN}) AS branch")
-            groups = branches.repartition(count, "branch").groupBy("branch")
-            partials = groups.applyInArrow(combine, PACKED)
+            partials = branches.repartitionById(count, "branch").mapInArrow(combine, PACKED)
         return _sum_in_order(partials.toArrow(), add)
 
 

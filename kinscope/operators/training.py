@@ -178,7 +178,8 @@ def fine_tune(
     state, losses = _adam_state(model), []
     for step in range(steps + 1):
         model = Autoencoder(model.widths, state[0].copy())
-        means = shards.total(partial(_shard_gradient, model)) / (shards.row_count * shards.width)
+        sums = shards.total(partial(_shard_gradient, model), bulky=True)
+        means = sums / (shards.row_count * shards.width)
         losses.append(float(means[0]))
         log.info("after %d updates: loss %.6f", step, losses[-1])
         adam_update(state, means[1:], step + 1, settings.learning_rate, settings.weight_decay)
@@ -210,7 +211,7 @@ def _sweep(
     shards: Shards, widths: tuple, settings: TrainingSettings, state: np.ndarray, epoch: int
 ) -> _Sweep:
     """Validate `state`, then train it for one epoch, on all shards at once."""
-    sums = shards.total(partial(_shard_epoch, widths, settings, state, epoch))
+    sums = shards.total(partial(_shard_epoch, widths, settings, state, epoch), bulky=True)
     held_loss, held_values, loss, values = sums[:4].tolist()
     if not isfinite(held_loss + loss):
         raise FloatingPointError(f"training diverged by epoch {epoch}")

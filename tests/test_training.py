@@ -76,6 +76,26 @@ def test_shard_totals_are_the_same_through_a_tree(spark, monkeypatch):
     assert packed.total(lambda _, matrix: matrix.sum(axis=0)).tolist() == [19_900, 200]
 
 
+def test_what_training_collects_does_not_grow_with_the_shards(spark, monkeypatch):
+    vectors, collected = random_vectors(spark, 240), []
+    to_arrow = type(vectors).toArrow
+
+    def counting(rows):
+        collected.append(len(table := to_arrow(rows)))
+        return table
+
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 30)
+    monkeypatch.setattr(type(vectors), "toArrow", counting)
+    data, settings = TrainingSet(vectors, "account_id", 4), TrainingSettings(epochs=1)
+    merged = train_autoencoder(data, settings)
+    assert data.shards.count == 8 and collected == [1, 1]
+
+    monkeypatch.setattr(shards, "BULKY_FAN_IN", 8)
+    direct = train_autoencoder(data, settings)
+    assert merged.history == direct.history
+    assert (merged.model.parameters == direct.model.parameters).all()
+
+
 def test_training_stops_on_time_keeps_the_best_epoch_and_is_not_repeated(
     spark, medium_dir, tmp_path, monkeypatch
 ):
