@@ -18,17 +18,17 @@ def checkpoints(spark):
 
 
 def test_blanked_features_do_not_pile_up_on_disk(spark, small_dir, monkeypatch):
-    earlier, searches, held = checkpoints(spark), [], []
+    searches, held = [], []
 
     def watched(*arguments):
         searches.append(search := ExactSearch(*arguments))
-        held.append(len(checkpoints(spark) - earlier))
+        held.append(checkpoints(spark))
         return search
 
     monkeypatch.setattr(explanations, "ExactSearch", watched)
     assert explanations.feature_influence(spark, small_dir).count() == 14
-    # The embeddings and the candidates of the base, and of two features.
-    assert len(searches) == 15 and max(held) <= 6
+    # Beyond what the base search holds: the embeddings and the candidates of two features.
+    assert len(searches) == 15 and max(len(now - held[0]) for now in held) <= 4
 
 
 def test_work_frees_no_checkpoints_but_its_own(spark):
