@@ -68,6 +68,9 @@ def join_many_to_one(
     if max_keys <= BROADCAST_KEYS and how != "right":
         return many.join(F.broadcast(one), key, how)
     hot = hot_keys(many, key) if max_rows_per_key > HOT_KEY_ROWS else []
+    if how == "right":
+        # Spark can only broadcast `many` here, and judges that by the size of its compressed files.
+        many = many.hint("merge")
     if not hot:
         return many.join(one, key, how)
     is_hot = F.isnotnull(key) & F.col(key).isin([value for value in hot if value is not None])

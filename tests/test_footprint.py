@@ -6,10 +6,13 @@ from urllib.parse import urlparse
 
 import pytest
 
+from kinscope.operators import accounts, joins
 from kinscope.operators.search import ExactSearch
 from kinscope.plans import evaluation, explanations
+from kinscope.schemas import SOURCE_COLUMNS
 from kinscope.sources import workspace
-from tests.support import plan_of
+from kinscope.sources.tables import read_sources
+from tests.support import plan_of, write_tables
 
 
 def checkpoints(spark):
@@ -54,3 +57,21 @@ def test_comparing_with_saved_embeddings_broadcasts_none(spark, small_dir, monke
 
 def test_comparing_two_trainings_broadcasts_no_embeddings(spark, small_dir, monkeypatch):
     assert_embeddings_are_not_broadcast(evaluation.retrain_stability, spark, small_dir, monkeypatch)
+
+
+def broadcast_columns(rows):
+    inputs = re.findall(r"\) BroadcastExchange\nInput.*", plan_of(rows))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+@pytest.mark.parametrize("hot_key_rows", [2, joins.HOT_KEY_ROWS])
+def test_the_feature_build_broadcasts_no_wallet_rows(spark, tmp_path, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+    tables = dict.fromkeys(SOURCE_COLUMNS, ()) | {
+        "accounts": [(account, "1", 0) for account in (1, 2, 3)],
+        "wallets": [(1, 1, "10"), (2, 1, "20"), (3, 1, "30"), (4, 2, "40"), (5, None, "50")],
+    }
+    features = accounts.account_features(read_sources(spark, write_tables(tmp_path, tables)))
+    assert "wallet_amount" not in broadcast_columns(features)
+    balances = sorted(features.select("account_id", "wallet_amount").collect())
+    assert balances == [(1, 10), (1, 20), (1, 30), (2, 40), (3, 0)]
