@@ -9,9 +9,10 @@ import pytest
 from kinscope.operators import accounts, joins
 from kinscope.operators.search import ExactSearch
 from kinscope.plans import evaluation, explanations
+from kinscope.plans.application import AccountIndex
 from kinscope.schemas import SOURCE_COLUMNS
 from kinscope.sources import workspace
-from kinscope.sources.tables import read_sources
+from kinscope.sources.tables import read_sources, read_tables
 from tests.support import plan_of, write_tables
 
 
@@ -75,3 +76,16 @@ def test_the_feature_build_broadcasts_no_wallet_rows(spark, tmp_path, monkeypatc
     assert "wallet_amount" not in broadcast_columns(features)
     balances = sorted(features.select("account_id", "wallet_amount").collect())
     assert balances == [(1, 10), (1, 20), (1, 30), (2, 40), (3, 0)]
+
+
+def test_answering_requests_broadcasts_neither_profiles_nor_embeddings(spark, tmp_path):
+    tables = {
+        "saved_profiles": [(n, n, 0, 0, "1-25", 0, 10.0 * n, 0) for n in range(500)],
+        "saved_embeddings": [(n, [1.0, n]) for n in range(500)],
+        "lookalike_requests": [(1, 0), (2, 0), (3, None), (4, 999)],
+    }
+    profiles, embeddings, requests = read_tables(spark, write_tables(tmp_path, tables), *tables)
+    answers = AccountIndex(profiles, embeddings, 2).answer(requests, str(tmp_path / "work"), k=2)
+    assert broadcast_columns(answers).isdisjoint({"wallet_amount", "embedding"})
+    listed = sorted(answers.select("rank", "account_id", "wallet_amount", "embedding").collect())
+    assert listed == [(0, 0, 0, [1, 0]), (1, 1, 10, [1, 1]), (2, 2, 20, [1, 2])]
